@@ -25,6 +25,8 @@ _MODULES = (
     "plans.labels.jobs",
     "plans.labels.reports",
     "plans.searches.reports",
+    "plans.learned.jobs",
+    "plans.learned.reports",
     "streaming.history",
     "streaming.repositories",
     "streaming.totals",

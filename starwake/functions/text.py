@@ -17,7 +17,12 @@ def search_text() -> Column:
     return F.lower(F.concat(name, F.lit(" "), description))
 
 
-def distinct_terms(*columns: str) -> Column:
+def split_camel_case(column: str) -> Column:
+    """Put a space wherever a capital follows a small letter, as in names like VectorStore."""
+    return F.regexp_replace(column, r"(?<=\p{Ll})(?=\p{Lu})", " ")
+
+
+def distinct_terms(*columns: Column | str) -> Column:
     """The distinct lower-cased terms of the columns, as an array that is never null.
 
     Terms are cut before they are lower-cased, since lower-casing can add marks that are not

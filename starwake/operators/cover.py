@@ -10,17 +10,22 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwake.functions.numbers import percent, total
+from starwake.functions.numbers import total
 from starwake.operators.reduce import single_value
+from starwake.sources.datasets import small_table
 from starwake.sources.scratch import materialize
 
 CONTENDERS = 18
+_SCHEMA = (
+    "pick_no INT, search_query STRING, new_repos BIGINT, covered_repos BIGINT, covered_pct DOUBLE"
+)
 
 
 class _Gain(NamedTuple):
@@ -87,14 +92,9 @@ def _next_picks(uncovered: DataFrame) -> Iterator[_Gain]:
 
 
 def _as_table(spark: SparkSession, picks: list[_Gain], all_repos: int) -> DataFrame:
-    new_repos = [pick.repos for pick in picks]
-    columns = F.arrays_zip(
-        F.lit(list(range(1, len(picks) + 1))).cast("array<int>"),
-        F.lit([pick.search for pick in picks]).cast("array<string>"),
-        F.lit(new_repos).cast("array<bigint>"),
-        F.lit(np.cumsum(new_repos).tolist()).cast("array<bigint>"),
-    )
-    table = spark.range(1, numPartitions=1).select(
-        F.inline(columns).alias("pick_no", "search_query", "new_repos", "covered_repos")
-    )
-    return table.withColumn("covered_pct", percent(F.col("covered_repos"), F.lit(all_repos)))
+    covered = accumulate(pick.repos for pick in picks)
+    rows = [
+        (number, *pick, so_far, 100 * so_far / all_repos)
+        for number, (pick, so_far) in enumerate(zip(picks, covered), start=1)
+    ]
+    return small_table(spark, rows, _SCHEMA)

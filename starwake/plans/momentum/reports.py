@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starwake.operators import momentum, periods
+from starwake.operators import momentum, periods, regimes
 from starwake.operators.scd2 import SNAPSHOT_LAYOUT
 from starwake.sources.schemas import HISTORY, SNAPSHOT
 from starwake.sources.warehouse import read_table
@@ -17,6 +17,11 @@ def momentum_onset(spark: SparkSession, source: str) -> DataFrame:
     return momentum.current_streaks(read_table(spark, source, SNAPSHOT), SNAPSHOT_LAYOUT)
 
 
+def growth_regimes(spark: SparkSession, source: str) -> DataFrame:
+    """Split each star series into quiet, steady and breakout periods that survive small dips."""
+    return regimes.regime_periods(read_table(spark, source, HISTORY))
+
+
 def rolling_momentum(spark: SparkSession, source: str) -> DataFrame:
     """Show trailing star gains and their acceleration at every change."""
     return momentum.trailing_gains(read_table(spark, source, HISTORY))

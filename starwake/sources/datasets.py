@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from starwake.sources import files
 from starwake.sources.schemas import Table
@@ -54,3 +59,13 @@ def no_rows(spark: SparkSession, table: Table) -> DataFrame:
     """Return an empty table that the optimizer knows to be empty."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema]
     return spark.range(1).select(*columns).limit(0)
+
+
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """Turn a few computed rows, such as a model's weights, into a table.
+
+    Going through Arrow puts them into the plan itself, so reading them starts no Python workers.
+    """
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
