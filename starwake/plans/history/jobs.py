@@ -14,6 +14,7 @@ from starwake.operators.reduce import single_value
 from starwake.operators.runs import latest_valid_run
 from starwake.operators.scd2 import HISTORY_LAYOUT, SNAPSHOT_LAYOUT, roll_back
 from starwake.plans.stored import quarantine, rewrite_history, stored_history, stored_snapshot
+from starwake.sources.datasets import spread
 from starwake.sources.schemas import (
     BIGINT,
     FINISHED_RUNS,
@@ -65,7 +66,7 @@ def scd2_snapshot(
 def replay_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Rebuild the history from the raw layer alone, as if every run were merged in time order."""
     warehouse = Warehouse(spark, target, source)
-    with cached(hits.triage(warehouse.input(RAW))) as triaged:
+    with cached(hits.triage(spread(warehouse.input(RAW)))) as triaged:
         rebuilt = versions.rebuild(versions.as_states(hits.observations_of(triaged)))
         warehouse.commit(rewrite_history(rebuilt), quarantine(warehouse, hits.rejects_of(triaged)))
     return warehouse.table(HISTORY.name)
@@ -144,7 +145,7 @@ def retire_vanished_repos(
     current = history.live
     if latest_run := latest_valid_run(raw):
         limit = instant(latest_run - absence)
-        found = hits.valid_hits(raw.where(F.col("run_ts") > limit)).select("repo_id")
+        found = hits.valid_hits(spread(raw.where(F.col("run_ts") > limit))).select("repo_id")
         changed = history.rows.where(F.col("start_date") > limit).select("repo_id")
         current = versions.close_absent(current, found.union(changed), latest_run)
     warehouse.commit(history.advance(current))

@@ -18,6 +18,7 @@ from starwake.operators.runs import landing_summary, latest_valid_run
 from starwake.plans.models.views import publish_models
 from starwake.plans.stored import quarantine, stored_history, stored_snapshot
 from starwake.sources import raw_store
+from starwake.sources.datasets import spread
 from starwake.sources.schemas import FINISHED_RUNS, HISTORY, QUARANTINE, RAW, SNAPSHOT, STAGING
 from starwake.sources.scratch import cached, new_folder
 from starwake.sources.warehouse import Warehouse, Write
@@ -43,7 +44,7 @@ def land_raw(
 def quarantine_raw(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Set aside the raw rows that describe no repository, with the reason, to be fetched again."""
     warehouse = Warehouse(spark, target, source)
-    warehouse.commit(quarantine(warehouse, hits.rejected_hits(warehouse.input(RAW))))
+    warehouse.commit(quarantine(warehouse, hits.rejected_hits(spread(warehouse.input(RAW)))))
     return warehouse.table(QUARANTINE.name)
 
 
@@ -116,7 +117,7 @@ def _catch_up(warehouse: Warehouse, until: datetime | None) -> Iterator[_Pending
     if until:
         raw = raw.where(F.col("run_ts") <= instant(until))
 
-    with cached(hits.triage(raw)) as triaged:
+    with cached(hits.triage(spread(raw))) as triaged:
         staged = hits.as_staged(hits.observations_of(triaged))
         runs = distinct_values(staged, "loaded_at")
         with cached(merge_staged(history.live, staged)) as merged:

@@ -5,30 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starwake.operators import hits, runs
+from starwake.plans.stored import read_hits
+from starwake.sources.datasets import spread
 from starwake.sources.schemas import RAW
 from starwake.sources.warehouse import read_table
 
 
 def parse_raw(spark: SparkSession, source: str) -> DataFrame:
     """Type every distinct hit whose payload is a JSON object with an integer id."""
-    return hits.valid_hits(read_table(spark, source, RAW)).distinct()
+    return read_hits(spark, source).distinct()
 
 
 def dedupe_observations(spark: SparkSession, source: str) -> DataFrame:
     """Reduce each run to one fingerprinted row per repository: its first hit from any search."""
-    return hits.counted_observations(hits.valid_hits(read_table(spark, source, RAW)))
+    return hits.counted_observations(read_hits(spark, source))
 
 
 def run_change_summary(spark: SparkSession, source: str) -> DataFrame:
     """Show how many repositories each run found new, changed, unchanged or missing."""
-    return runs.change_summary(hits.observations(hits.valid_hits(read_table(spark, source, RAW))))
+    return runs.change_summary(hits.observations(read_hits(spark, source)))
 
 
 def payload_field_profile(spark: SparkSession, source: str) -> DataFrame:
     """Watch for schema drift: which payload fields each run delivers, and how often as null."""
-    return runs.field_profile(read_table(spark, source, RAW))
+    return runs.field_profile(spread(read_table(spark, source, RAW)))
 
 
 def owner_leaderboard(spark: SparkSession, source: str) -> DataFrame:
     """Rank owners by the stars their repositories gained. Only the raw layer knows the owners."""
-    return runs.owner_gains(read_table(spark, source, RAW))
+    return runs.owner_gains(spread(read_table(spark, source, RAW)))

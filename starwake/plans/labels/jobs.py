@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starwake.operators import hits, rules
 from starwake.operators.expansion import expand_labels
+from starwake.sources.datasets import spread
 from starwake.sources.schemas import KEYWORD_RULES, RAW, STAGING
 from starwake.sources.warehouse import Warehouse, Write
 
@@ -13,7 +14,7 @@ from starwake.sources.warehouse import Warehouse, Write
 def reclassify_from_raw(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Label each repository's newest hit under the keyword_rules table and show what changes."""
     warehouse = Warehouse(spark, target, source)
-    repos = hits.newest_observations(hits.valid_hits(warehouse.input(RAW)))
+    repos = hits.newest_observations(hits.valid_hits(spread(warehouse.input(RAW))))
     relabelled = rules.relabel(repos, warehouse.input(KEYWORD_RULES))
     return warehouse.replace("revised_labels", relabelled)
 

@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starwake.operators import classify, labels, terms
+from starwake.sources.datasets import spread
 from starwake.sources.schemas import HISTORY, REVIEWS, SNAPSHOT, STAGING
 from starwake.sources.warehouse import read_table
 
 
 def label_history(spark: SparkSession, source: str) -> DataFrame:
     """Label every stored version and show when repositories moved between DE, AI and OTHER."""
-    return labels.label_spells(read_table(spark, source, HISTORY))
+    return labels.label_spells(spread(read_table(spark, source, HISTORY)))
 
 
 def category_weekly_growth(spark: SparkSession, source: str) -> DataFrame:
     """Compare the weekly star gains of DE, AI and OTHER, each version under its own label."""
-    return labels.weekly_growth_by_label(read_table(spark, source, HISTORY))
+    return labels.weekly_growth_by_label(spread(read_table(spark, source, HISTORY)))
 
 
 def topic_agreement(spark: SparkSession, source: str) -> DataFrame:
@@ -45,4 +46,4 @@ def approx_frequent_terms(
     spark: SparkSession, source: str, *, min_share: float = 0.005, tolerance: float = 0.001
 ) -> DataFrame:
     """Estimate the most frequent description terms of each ingest topic, over all versions."""
-    return terms.frequent_terms(read_table(spark, source, HISTORY), min_share, tolerance)
+    return terms.frequent_terms(spread(read_table(spark, source, HISTORY)), min_share, tolerance)

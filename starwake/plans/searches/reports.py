@@ -5,28 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starwake.operators import cover, searches
-from starwake.operators.hits import valid_hits
-from starwake.sources.schemas import RAW
-from starwake.sources.warehouse import read_table
+from starwake.plans.stored import read_hits
 
 
 def search_yield(spark: SparkSession, source: str) -> DataFrame:
     """Measure what each search still contributes after deduplication."""
-    return searches.yields(valid_hits(read_table(spark, source, RAW)))
+    return searches.yields(read_hits(spark, source))
 
 
 def search_cover(spark: SparkSession, source: str, *, target_pct: float = 90.0) -> DataFrame:
     """Choose few searches that still find `target_pct` percent of all repositories."""
-    return cover.covering_searches(valid_hits(read_table(spark, source, RAW)), target_pct)
+    return cover.covering_searches(read_hits(spark, source), target_pct)
 
 
 def approx_distinct_repos(spark: SparkSession, source: str) -> DataFrame:
     """Estimate how many different repositories are reached per search, per week and in total."""
-    return searches.estimated_reach(valid_hits(read_table(spark, source, RAW)))
+    return searches.estimated_reach(read_hits(spark, source))
 
 
 def approx_search_overlap(
     spark: SparkSession, source: str, *, min_similarity: float = 0.2
 ) -> DataFrame:
     """Find the pairs of searches that return largely the same repositories."""
-    return searches.similar_searches(valid_hits(read_table(spark, source, RAW)), min_similarity)
+    return searches.similar_searches(read_hits(spark, source), min_similarity)

@@ -1,14 +1,15 @@
-"""How jobs keep the Type 2 tables and the quarantine in a warehouse."""
+"""How jobs read the raw layer and keep the Type 2 tables and the quarantine in a warehouse."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwake.operators.hits import valid_hits
 from starwake.operators.scd2 import HISTORY_LAYOUT, SNAPSHOT_LAYOUT, Layout
-from starwake.sources.datasets import no_rows
-from starwake.sources.schemas import HISTORY, QUARANTINE, SNAPSHOT, Table
-from starwake.sources.warehouse import Warehouse, Write
+from starwake.sources.datasets import no_rows, spread
+from starwake.sources.schemas import HISTORY, QUARANTINE, RAW, SNAPSHOT, Table
+from starwake.sources.warehouse import Warehouse, Write, read_table
 
 LIVE_PART = "live"
 CLOSED_PART = "closed"
@@ -62,6 +63,11 @@ def stored_snapshot(warehouse: Warehouse) -> StoredVersions:
     return StoredVersions(warehouse, SNAPSHOT, SNAPSHOT_LAYOUT, optional=True)
 
 
+def read_hits(spark: SparkSession, location: str) -> DataFrame:
+    """The valid hits of a location's raw layer, redelivered copies included."""
+    return valid_hits(spread(read_table(spark, location, RAW)))
+
+
 def quarantine(warehouse: Warehouse, rejects: DataFrame) -> Write:
     """Append the rejected hits that the quarantine table does not have yet."""
     known = warehouse.table_or_empty(QUARANTINE)

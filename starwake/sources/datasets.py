@@ -55,6 +55,15 @@ def stream_dataset(
     return reader.option("maxFileAge", "36500d").parquet(path).select(*table.columns)
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan out over all cores if it has too few splits to occupy them.
+
+    This pays before costly per-row work such as parsing. A large table is never shuffled by it.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def no_rows(spark: SparkSession, table: Table) -> DataFrame:
     """Return an empty table that the optimizer knows to be empty."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starwake.functions.instants import day_of
 from starwake.operators.reduce import distinct_values
-from starwake.sources.datasets import stream_dataset
+from starwake.sources.datasets import spread, stream_dataset
 from starwake.sources.schemas import RAW, Table
 from starwake.sources.warehouse import Warehouse, Write
 
@@ -72,7 +72,7 @@ class HitStream:
             )
         if progress is None or batch_id > progress["batch"]:
             warehouse.set_note(self.name, {"identity": identity, "batch": batch_id})
-            self.fold(warehouse, batch)
+            self.fold(warehouse, spread(batch))
 
 
 def days_of(rows: DataFrame, column: str) -> list[str]:
