@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starwake.functions.instants import MICROS_PER_DAY, epoch_micros, instant, micros
 from starwake.functions.numbers import total
 from starwake.operators.momentum import star_series
-from starwake.sources.scratch import materialize
+from starwake.sources.scratch import materialize_counted
 
 # How many earlier cut-offs, each one horizon further back, supply training examples.
 TRAINING_CUTOFFS = 2
@@ -31,7 +31,7 @@ def forecast_gains(history: DataFrame, cutoff: datetime, horizon: timedelta) ->
     Every training outcome ends by `cutoff`, so nothing at or after it reaches a forecast.
     """
     is_example = F.col("horizons_back") > 0
-    cases, example_count = materialize(_cases(history, cutoff, horizon), counting=is_example)
+    cases, example_count = materialize_counted(_cases(history, cutoff, horizon), where=is_example)
     scaled = _fit(cases.where(is_example)) if example_count else F.asinh("prior_gain")
     bounded = F.greatest(F.least(scaled, F.lit(_LARGEST_SCALED_GAIN)), F.lit(-_LARGEST_SCALED_GAIN))
     return cases.where(~is_example).select(

@@ -66,7 +66,7 @@ def growth_profiles(history: DataFrame, min_rise: int) -> DataFrame:
 
 def cluster_profiles(profiles: DataFrame, k: int) -> Shapes:
     """Form `k` non-empty clusters, or one per distinct profile; the earliest growth is number 1."""
-    profiles, _ = materialize(profiles)
+    profiles = materialize(profiles)
     centres = [row.profile for row in profiles.select("profile").distinct().take(k + 1)]
     if len(centres) > k:
         centres = _k_means(profiles, k) if k > 1 else centres[:1]

@@ -21,7 +21,7 @@ from starwake.operators.classify import LABELS
 from starwake.operators.ranking import top_per_group
 from starwake.operators.trends import star_trends
 from starwake.sources.datasets import small_table
-from starwake.sources.scratch import materialize
+from starwake.sources.scratch import materialize, materialize_counted
 
 # The size of the model: its correlation matrix has the square of this many entries.
 VOCABULARY_SIZE = 1_000
@@ -47,7 +47,7 @@ def discover_themes(snapshot: DataFrame) -> Themes:
     """Find the themes of the open versions. Theme 0 takes those that use no term of any theme."""
     terms = distinct_terms(split_camel_case("name"), "description")
     trends = star_trends(snapshot, keeping=["description"])
-    repos, repo_count = materialize(trends.withColumn("terms", terms).drop("description"))
+    repos, repo_count = materialize_counted(trends.withColumn("terms", terms).drop("description"))
     frequency = _vocabulary(repos, repo_count)
     vocabulary = list(frequency)
 
@@ -61,7 +61,7 @@ def discover_themes(snapshot: DataFrame) -> Themes:
             rows += [(number, vocabulary[i], w) for i, w in zip(group, weights.tolist())]
     schema = "theme_no INT, term STRING, weight DOUBLE"
     theme_terms = small_table(snapshot.sparkSession, rows, schema)
-    return Themes(theme_terms, _members(repos, theme_terms))
+    return Themes(theme_terms, materialize(_members(repos, theme_terms)))
 
 
 def _vocabulary(repos: DataFrame, repo_count: int) -> dict[str, int]:

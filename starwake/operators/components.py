@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwake.operators.skew import lookup_join
-from starwake.sources.scratch import materialize
+from starwake.sources.scratch import materialize_counted
 
 
 def connected_components(edges: DataFrame) -> tuple[DataFrame, int]:
@@ -21,12 +21,12 @@ def connected_components(edges: DataFrame) -> tuple[DataFrame, int]:
     Return the rows (vertex, component) and their number. Loops are ignored, so a vertex that has
     no other edge is absent.
     """
-    edges, edge_count = materialize(_simple(edges))
+    edges, edge_count = materialize_counted(_simple(edges))
     passes: list[tuple[DataFrame, int]] = []
     while edge_count:
-        merged, vertex_count = materialize(_merge_into_neighbours(edges, seed=len(passes)))
+        merged, vertex_count = materialize_counted(_merge_into_neighbours(edges, seed=len(passes)))
         passes.append((merged, vertex_count))
-        edges, edge_count = materialize(_contract(edges, merged, vertex_count))
+        edges, edge_count = materialize_counted(_contract(edges, merged, vertex_count))
 
     if not passes:
         return edges.toDF("vertex", "component"), 0

@@ -42,7 +42,7 @@ def covering_searches(hits: DataFrame, target_pct: float) -> DataFrame:
         raise ValueError("target_pct must lie between 0 and 100")
     # Repositories found by the same searches are interchangeable, so they become one weighted row.
     # A set is no longer than the list of searches, however many hits a repository has.
-    found_by, _ = materialize(
+    found_by = materialize(
         hits.groupBy("repo_id")
         .agg(F.sort_array(F.collect_set("search_query")).alias("searches"))
         .groupBy("searches")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starwake.functions.text import distinct_terms
 from starwake.operators.classify import with_label
 from starwake.operators.skew import lookup_join
-from starwake.sources.scratch import materialize
+from starwake.sources.scratch import materialize, materialize_counted
 
 
 class Expansion(NamedTuple):
@@ -33,14 +33,14 @@ def expand_labels(
     """
     if min_share <= Fraction(1, 2):
         raise ValueError("min_share must exceed one half, or a term could point both ways")
-    repos, _ = materialize(
+    repos = materialize(
         with_label(staged).select(
             "repo_id",
             F.col("topic_reclassified").alias("label"),
             distinct_terms("name", "description").alias("terms"),
         )
     )
-    vocabulary, term_count = materialize(
+    vocabulary, term_count = materialize_counted(
         _tally(_mentions(repos, counted=True)).where(F.col("repos") >= min_repos)
     )
     others = repos.where(F.col("label") == "OTHER")
@@ -51,9 +51,9 @@ def expand_labels(
         pointing = _pointing_terms(tallies.where(F.col("repos") >= min_repos), min_share)
         undecided = others.drop("label").join(moved, "repo_id", "left_anti")
         decided = undecided.join(_majorities(undecided, pointing, term_count), "repo_id")
-        moved, newly_moved = materialize(
+        moved, newly_moved = materialize_counted(
             moved.unionByName(decided.withColumn("changed_in_round", F.lit(number))),
-            counting=F.col("changed_in_round") == number,
+            where=F.col("changed_in_round") == number,
         )
         if not newly_moved:
             break

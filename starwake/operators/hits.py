@@ -120,7 +120,7 @@ def newest_observations(hits: DataFrame) -> DataFrame:
 def triage(raw: DataFrame) -> DataFrame:
     """Reduce raw rows to observations and distinct rejects, with one parse and one shuffle.
 
-    Jobs that need both cache this and split it with `observations_of` and `rejects_of`.
+    Jobs that need both store this and split it with `observations_of` and `rejects_of`.
     """
     rows = decode_payloads(raw).select(
         *HIT_COLUMNS,

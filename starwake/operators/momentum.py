@@ -180,7 +180,7 @@ def rank_movement(history: DataFrame, start: datetime, end: datetime) -> DataFra
         known = F.when(F.col("start_date") <= instant(moment), F.col("start_date"))
         return F.max_by("stars", known)
 
-    repos, _ = materialize(
+    repos = materialize(
         starred(history)
         .groupBy("repo_id")
         .agg(stars_at(start).alias("start_stars"), stars_at(end).alias("end_stars"))

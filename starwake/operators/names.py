@@ -9,7 +9,7 @@ from starwake.functions.numbers import total
 from starwake.operators.components import connected_components
 from starwake.operators.scd2 import HISTORY_LAYOUT, live_state
 from starwake.operators.skew import lookup_join
-from starwake.sources.scratch import materialize
+from starwake.sources.scratch import materialize, materialize_counted
 
 
 def collisions(open_rows: DataFrame, staged: DataFrame) -> DataFrame:
@@ -67,8 +67,8 @@ def lineage_groups(named: DataFrame) -> DataFrame:
     Each holder of a name is linked only to its lowest holder, so a name makes as many edges as it
     has holders rather than their square.
     """
-    holdings, _ = materialize(named.select("repo_id", "name").distinct())
-    shared_names, name_count = materialize(
+    holdings = materialize(named.select("repo_id", "name").distinct())
+    shared_names, name_count = materialize_counted(
         holdings.where(F.col("name").isNotNull())
         .groupBy("name")
         .agg(F.min("repo_id").alias("hub"), F.count("*").alias("holders"))

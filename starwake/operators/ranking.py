@@ -55,8 +55,7 @@ def with_totals_ahead(rows: DataFrame, order: Order, weights: Mapping[str, Colum
 
 def _pinned_ranges(ranged: DataFrame) -> DataFrame:
     """Store each row with its range. Range bounds are sampled, so a second sort could differ."""
-    stored, _ = materialize(ranged.withColumn("_range", F.spark_partition_id()))
-    return stored
+    return materialize(ranged.withColumn("_range", F.spark_partition_id()))
 
 
 def _totals_of_earlier_ranges(

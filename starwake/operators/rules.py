@@ -11,7 +11,7 @@ from starwake.functions.numbers import total
 from starwake.functions.text import search_text
 from starwake.operators.classify import Signal, label, with_flags, with_label, with_scores
 from starwake.operators.skew import lookup_join
-from starwake.sources.scratch import materialize
+from starwake.sources.scratch import materialize, materialize_counted
 
 # Up to this many terms become expressions of one projection; more are matched by a join.
 MAX_INLINED_TERMS = 300
@@ -62,8 +62,8 @@ def _score_inline(repos: DataFrame, terms: list[Row]) -> DataFrame:
 
 def _score_by_join(repos: DataFrame, terms: DataFrame) -> DataFrame:
     """Look up every substring that is as long as some term. Each match joins just its own rules."""
-    repos, _ = materialize(repos)
-    terms, term_count = materialize(terms)
+    repos = materialize(repos)
+    terms, term_count = materialize_counted(terms)
     lengths = terms.select(F.collect_set(F.length("term"))).scalar()
     text, length = F.col("text"), F.col("length")
     substrings = (

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwake.functions.instants import week_of
 from starwake.functions.numbers import percent, total
-from starwake.operators.hits import distinct_hits, observations
+from starwake.operators.hits import distinct_hits
 from starwake.operators.ranking import top_per_group
 from starwake.sources.scratch import materialize
 
@@ -20,25 +18,27 @@ SIGNATURE_SIZE = 1_000
 
 
 def yields(hits: DataFrame) -> DataFrame:
-    """Count each search's hits, repositories, surviving hits and exclusive repositories.
-
-    All four counts branch off one shuffle of the distinct hits, so payloads are parsed once.
-    """
-    hits = distinct_hits(hits, "search_query", "repo_id")
-    finds = hits.groupBy("search_query", "repo_id").agg(F.count("*").alias("hits"))
-    exclusive = (
-        hits.groupBy("repo_id")
-        .agg(F.min("search_query").alias("search_query"), F.max("search_query").alias("last"))
-        .where(F.col("search_query") == F.col("last"))
+    """Count each search's hits, repositories, surviving hits and exclusive repositories."""
+    # After this a repository has at most one row per run and search, however many hits it had.
+    finds = (
+        distinct_hits(hits, "search_query", "repo_id")
+        .groupBy("repo_id", "run_ts", "search_query")
+        .agg(F.count("*").alias("hits"), F.min("seq").alias("seq"))
     )
-    tallies = [
-        finds.select("search_query", "hits", F.lit(1).alias("repos")),
-        observations(hits).select("search_query", F.lit(1).alias("kept_hits")),
-        exclusive.select("search_query", F.lit(1).alias("exclusive_repos")),
-    ]
-    combined = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tallies)
-    counts = combined.groupBy("search_query").agg(
-        *[total(column).alias(column) for column in combined.columns[1:]]
+    survives = F.col("seq") == F.min("seq").over(Window.partitionBy("repo_id", "run_ts"))
+    counts = (
+        finds.repartition("repo_id")
+        .withColumn("survives", survives)
+        .groupBy("repo_id", "search_query")
+        .agg(F.sum("hits").alias("hits"), F.count_if("survives").alias("kept_hits"))
+        .withColumn("searches", F.count("*").over(Window.partitionBy("repo_id")))
+        .groupBy("search_query")
+        .agg(
+            F.sum("hits").alias("hits"),
+            F.count("*").alias("repos"),
+            F.sum("kept_hits").alias("kept_hits"),
+            F.count_if(F.col("searches") == 1).alias("exclusive_repos"),
+        )
     )
     duplicates = F.col("hits") - F.col("kept_hits")
     return counts.withColumn("duplicate_pct", percent(duplicates, F.col("hits")))
@@ -80,7 +80,7 @@ def similar_searches(hits: DataFrame, min_similarity: float) -> DataFrame:
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
     hashes = hits.select("search_query", F.xxhash64("repo_id").alias("hash")).distinct()
-    least, _ = materialize(top_per_group(hashes, ["search_query"], ["hash"], SIGNATURE_SIZE))
+    least = materialize(top_per_group(hashes, ["search_query"], ["hash"], SIGNATURE_SIZE))
     signatures = least.groupBy("search_query").agg(F.collect_list("hash"))
 
     sample = F.slice(F.sort_array(F.array_union("hashes_a", "hashes_b")), 1, SIGNATURE_SIZE)

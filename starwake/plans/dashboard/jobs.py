@@ -10,7 +10,7 @@ from starwake.operators.trends import star_trends
 from starwake.plans.dashboard.reports import PANEL_ROWS
 from starwake.plans.stored import stored_history
 from starwake.sources.schemas import SNAPSHOT, STAGING
-from starwake.sources.scratch import cached
+from starwake.sources.scratch import materialize
 from starwake.sources.warehouse import Warehouse, Write
 
 HEADER_TABLE = "dashboard_header"
@@ -23,18 +23,15 @@ def dashboard_refresh(spark: SparkSession, source: str, target: str | None = Non
     viewer never sees two states side by side.
     """
     warehouse = Warehouse(spark, target, source)
-    labelled_names = classification(warehouse.input(STAGING)).select("name", "topic_reclassified")
-    with (
-        cached(star_trends(warehouse.input(SNAPSHOT))) as trends,
-        cached(labelled_names) as labels,
-        cached(board.filter_totals(trends, labels)) as totals,
-    ):
-        warehouse.commit(
-            Write(HEADER_TABLE, board.header(totals)),
-            Write("topic_summary", board.category_summary(totals)),
-            Write("category_split", board.category_shares(totals)),
-            Write("ranked_table", board.ranking(trends, labels)),
-            Write("top_growth_pct", board.fastest_growers(trends, labels, PANEL_ROWS)),
-            Write("top_languages", languages.most_used(stored_history(warehouse).live, PANEL_ROWS)),
-        )
+    trends = materialize(star_trends(warehouse.input(SNAPSHOT)))
+    labels = materialize(classification(warehouse.input(STAGING)))
+    totals = materialize(board.filter_totals(trends, labels))
+    warehouse.commit(
+        Write(HEADER_TABLE, board.header(totals)),
+        Write("topic_summary", board.category_summary(totals)),
+        Write("category_split", board.category_shares(totals)),
+        Write("ranked_table", board.ranking(trends, labels)),
+        Write("top_growth_pct", board.fastest_growers(trends, labels, PANEL_ROWS)),
+        Write("top_languages", languages.most_used(stored_history(warehouse).live, PANEL_ROWS)),
+    )
     return warehouse.table(HEADER_TABLE)

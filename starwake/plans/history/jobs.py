@@ -25,7 +25,7 @@ from starwake.sources.schemas import (
     STAGING,
     declare,
 )
-from starwake.sources.scratch import cached, materialize
+from starwake.sources.scratch import materialize
 from starwake.sources.warehouse import Warehouse, Write
 
 DEFAULT_SNAPSHOT_TIME = datetime(2024, 5, 1)
@@ -66,9 +66,9 @@ def scd2_snapshot(
 def replay_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Rebuild the history from the raw layer alone, as if every run were merged in time order."""
     warehouse = Warehouse(spark, target, source)
-    with cached(hits.triage(spread(warehouse.input(RAW)))) as triaged:
-        rebuilt = versions.rebuild(versions.as_states(hits.observations_of(triaged)))
-        warehouse.commit(rewrite_history(rebuilt), quarantine(warehouse, hits.rejects_of(triaged)))
+    triaged = materialize(hits.triage(spread(warehouse.input(RAW))))
+    rebuilt = versions.rebuild(versions.as_states(hits.observations_of(triaged)))
+    warehouse.commit(rewrite_history(rebuilt), quarantine(warehouse, hits.rejects_of(triaged)))
     return warehouse.table(HISTORY.name)
 
 
@@ -96,16 +96,16 @@ def backfill_late_runs(
 
     key = ABSORBED_VERSIONS.columns
     merged_starts = history.select(*key).union(warehouse.table_or_empty(ABSORBED_VERSIONS))
-    late, _ = materialize(
+    late = materialize(
         versions.unmerged_states(hits.observations(hits.valid_hits(raw)), merged_starts)
     )
     affected = history.join(late, "repo_id", "left_semi")
-    with cached(versions.splice(affected, late)) as spliced:
-        absorbed = affected.select(*key).join(spliced, key, "left_anti")
-        warehouse.commit(
-            rewrite_history(history.join(late, "repo_id", "left_anti").unionByName(spliced)),
-            Write(ABSORBED_VERSIONS.name, absorbed, replacing=()),
-        )
+    spliced = materialize(versions.splice(affected, late))
+    absorbed = affected.select(*key).join(spliced, key, "left_anti")
+    warehouse.commit(
+        rewrite_history(history.join(late, "repo_id", "left_anti").unionByName(spliced)),
+        Write(ABSORBED_VERSIONS.name, absorbed, replacing=()),
+    )
     return warehouse.table(HISTORY.name)
 
 

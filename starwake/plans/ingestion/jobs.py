@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import datetime
 from typing import NamedTuple
 
@@ -20,7 +18,7 @@ from starwake.plans.stored import quarantine, stored_history, stored_snapshot
 from starwake.sources import raw_store
 from starwake.sources.datasets import spread
 from starwake.sources.schemas import FINISHED_RUNS, HISTORY, QUARANTINE, RAW, SNAPSHOT, STAGING
-from starwake.sources.scratch import cached, new_folder
+from starwake.sources.scratch import materialize, new_folder
 from starwake.sources.warehouse import Warehouse, Write
 
 
@@ -54,11 +52,11 @@ def refresh_staging(spark: SparkSession, source: str, target: str | None = None)
     raw = warehouse.input(RAW)
     run = latest_valid_run(raw)
     latest = raw.where(F.col("run_ts") >= instant(run)) if run else raw
-    with cached(hits.triage(latest)) as triaged:
-        warehouse.commit(
-            Write(STAGING.name, hits.as_staged(hits.observations_of(triaged))),
-            quarantine(warehouse, hits.rejects_of(triaged)),
-        )
+    triaged = materialize(hits.triage(latest))
+    warehouse.commit(
+        Write(STAGING.name, hits.as_staged(hits.observations_of(triaged))),
+        quarantine(warehouse, hits.rejects_of(triaged)),
+    )
     return warehouse.table(STAGING.name)
 
 
@@ -71,8 +69,7 @@ def ingest_history(
     are left to `backfill_late_runs`. `until` postpones the runs after it.
     """
     warehouse = Warehouse(spark, target, source)
-    with _catch_up(warehouse, until) as pending:
-        warehouse.commit(*pending.writes)
+    warehouse.commit(*_catch_up(warehouse, until).writes)
     return warehouse.table(HISTORY.name)
 
 
@@ -86,14 +83,13 @@ def daily_run(
     """
     warehouse = Warehouse(spark, target, source)
     snapshot = stored_snapshot(warehouse)
-    with _catch_up(warehouse, until) as pending:
-        writes = list(pending.writes)
-        if pending.runs:
-            taken = snapshot_each_run(pending.merged, snapshot.live, snapshot.closed, pending.runs)
-            writes.append(snapshot.advance(taken))
-        elif not warehouse.holds(SNAPSHOT.name):
-            writes.append(snapshot.rewrite(snapshot.rows))
-        warehouse.commit(*writes)
+    runs, merged, writes = _catch_up(warehouse, until)
+    if runs:
+        taken = snapshot_each_run(merged, snapshot.live, snapshot.closed, runs)
+        writes.append(snapshot.advance(taken))
+    elif not warehouse.holds(SNAPSHOT.name):
+        writes.append(snapshot.rewrite(snapshot.rows))
+    warehouse.commit(*writes)
     models = publish_models(warehouse.table_or_empty(STAGING), warehouse.table(SNAPSHOT.name))
     return models.labelled_trends().drop("de_score", "ai_score")
 
@@ -106,8 +102,7 @@ class _Pending(NamedTuple):
     writes: list[Write]
 
 
-@contextmanager
-def _catch_up(warehouse: Warehouse, until: datetime | None) -> Iterator[_Pending]:
+def _catch_up(warehouse: Warehouse, until: datetime | None) -> _Pending:
     history = stored_history(warehouse, optional=True)
     finished = warehouse.table_or_empty(FINISHED_RUNS).select("run_ts")
     applied = single_value(finished.union(history.rows.select("start_date")), F.max("run_ts"))
@@ -117,18 +112,18 @@ def _catch_up(warehouse: Warehouse, until: datetime | None) -> Iterator[_Pending
     if until:
         raw = raw.where(F.col("run_ts") <= instant(until))
 
-    with cached(hits.triage(spread(raw))) as triaged:
-        staged = hits.as_staged(hits.observations_of(triaged))
-        runs = distinct_values(staged, "loaded_at")
-        with cached(merge_staged(history.live, staged)) as merged:
-            writes = [quarantine(warehouse, hits.rejects_of(triaged))]
-            if runs or not warehouse.holds(HISTORY.name):
-                writes.append(history.advance(merged))
-            if runs:
-                last_run = staged.where(F.col("loaded_at") == instant(runs[-1]))
-                writes.append(Write(STAGING.name, last_run))
-                writes.append(Write(FINISHED_RUNS.name, _run_log(triaged), replacing=()))
-            yield _Pending(runs, merged, writes)
+    triaged = materialize(hits.triage(spread(raw)))
+    staged = hits.as_staged(hits.observations_of(triaged))
+    runs = distinct_values(staged, "loaded_at")
+    merged = materialize(merge_staged(history.live, staged))
+    writes = [quarantine(warehouse, hits.rejects_of(triaged))]
+    if runs or not warehouse.holds(HISTORY.name):
+        writes.append(history.advance(merged))
+    if runs:
+        last_run = staged.where(F.col("loaded_at") == instant(runs[-1]))
+        writes.append(Write(STAGING.name, last_run))
+        writes.append(Write(FINISHED_RUNS.name, _run_log(triaged), replacing=()))
+    return _Pending(runs, merged, writes)
 
 
 def _run_log(triaged: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from starwake.functions.numbers import percent
 from starwake.learning import classifier, forecast, shapes, themes
 from starwake.operators.labels import verdicts
 from starwake.sources.schemas import HISTORY, REVIEWS, SNAPSHOT, STAGING
-from starwake.sources.scratch import cached
+from starwake.sources.scratch import materialize
 from starwake.sources.warehouse import Warehouse, Write
 
 MODEL_TABLE = "topic_model"
@@ -36,21 +36,18 @@ def learned_topic_classifier(
         .when(F.col("reviewed_at") < instant(test_from), "train")
         .otherwise("test")
     )
-    described = (
+    repos = materialize(
         classifier.with_features(warehouse.input(STAGING))
         .join(verdicts(warehouse.input(REVIEWS)), "repo_id", "left")
         .select("repo_id", "verdict", role.alias("role"), "keyword_label", "features")
     )
-    with (
-        cached(described) as repos,
-        cached(classifier.train(repos.where(F.col("role") == "train"))) as model,
-        cached(classifier.predict(repos, model)) as predicted,
-    ):
-        warehouse.commit(
-            Write(MODEL_TABLE, model),
-            Write("learned_labels", predicted.drop("keyword_label")),
-            Write("topic_model_accuracy", _accuracies(predicted.where(F.col("role") == "test"))),
-        )
+    model = materialize(classifier.train(repos.where(F.col("role") == "train")))
+    tested = classifier.predict(repos.where(F.col("role") == "test"), model)
+    warehouse.commit(
+        Write(MODEL_TABLE, model),
+        Write("learned_labels", classifier.predict(repos.drop("keyword_label"), model)),
+        Write("topic_model_accuracy", _accuracies(tested)),
+    )
     return warehouse.table("learned_labels")
 
 
@@ -116,10 +113,9 @@ def topic_discovery(spark: SparkSession, source: str, target: str | None = None)
     """
     warehouse = Warehouse(spark, target, source)
     found = themes.discover_themes(warehouse.input(SNAPSHOT))
-    with cached(found.members):
-        warehouse.commit(
-            Write("themes", themes.describe_themes(found)),
-            Write("theme_terms", found.terms),
-            Write("theme_members", found.members),
-        )
+    warehouse.commit(
+        Write("themes", themes.describe_themes(found)),
+        Write("theme_terms", found.terms),
+        Write("theme_members", found.members),
+    )
     return warehouse.table("themes")

@@ -13,8 +13,6 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Lets small cached results be merged into few partitions, and so into few output files.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # One job generates more classes than the default 100, and loops and streams reuse them.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression doubles the time to build a plan.

@@ -38,6 +38,12 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return found[len(found) - 1].getPath().getName() if found else None
 
 
+def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a scratch folder that this application just made removed when the application ends."""
+    system, path = _locate(spark, own_folder)
+    system.deleteOnExit(path)
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """Read a small UTF-8 file."""
     system, path = _locate(spark, location)

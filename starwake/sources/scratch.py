@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import functools
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from starwake.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -38,23 +38,21 @@ def new_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/starwake-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, counting: Column | None = None) -> tuple[DataFrame, int]:
-    """Write `rows` to the shared folder and read them back, which cuts their lineage.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write `rows` to a new folder in the shared one and read them back.
 
-    Also return how many rows satisfy `counting` (by default all), measured during the write.
+    Unlike a cache this cuts the lineage, survives the loss of any executor, and shows the planner
+    the true size. The folder is removed when the Spark application ends.
     """
-    spark, seen = rows.sparkSession, Observation()
+    spark = rows.sparkSession
     folder = new_folder(spark)
-    counted = F.count_if(F.lit(True) if counting is None else counting)
-    rows.observe(seen, counted.alias("rows")).write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder), seen.get["rows"]
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache `rows` for several actions. The lineage stays, so a lost block is recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    rows.write.parquet(folder)
+    files.remove_at_exit(spark, folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_counted(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
+    """Materialize `rows` and, during the write, count them all or those that satisfy `where`."""
+    seen = Observation()
+    counted = F.count("*") if where is None else F.count_if(where)
+    return materialize(rows.observe(seen, counted.alias("rows"))), seen.get["rows"]

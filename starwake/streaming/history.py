@@ -26,7 +26,7 @@ from starwake.sources.schemas import (
     TEXT,
     declare,
 )
-from starwake.sources.scratch import cached
+from starwake.sources.scratch import materialize
 from starwake.sources.warehouse import Warehouse, Write
 from starwake.streaming.revision import observations_behind, revise
 from starwake.streaming.runner import HitStream, days_of
@@ -70,23 +70,23 @@ def incremental_history(
 
 
 def _fold_history(warehouse: Warehouse, raw: DataFrame) -> None:
-    with cached(hits.triage(raw)) as triaged:
-        rejects = quarantine(warehouse, hits.rejects_of(triaged))
-        observed = hits.observations_of(triaged)
-        runs = distinct_values(observed, "run_ts")
-        if not runs:
-            warehouse.commit(rejects)
-            return
-        revision = revise(warehouse, HISTORY, observed, runs[0].date().isoformat())
-        snapshot = stored_snapshot(warehouse)
-        with cached(revision.rechained.withColumn("fingerprint", fingerprint())) as versions:
-            taken = take_snapshot(versions, snapshot.live, _next_snapshot_time(warehouse, runs[-1]))
-            warehouse.commit(
-                rejects,
-                *_restage(warehouse, revision.observed, runs[-1]),
-                *revision.writes(versions),
-                snapshot.advance(taken),
-            )
+    triaged = materialize(hits.triage(raw))
+    rejects = quarantine(warehouse, hits.rejects_of(triaged))
+    observed = hits.observations_of(triaged)
+    runs = distinct_values(observed, "run_ts")
+    if not runs:
+        warehouse.commit(rejects)
+        return
+    revision = revise(warehouse, HISTORY, observed, runs[0].date().isoformat())
+    snapshot = stored_snapshot(warehouse)
+    versions = materialize(revision.rechained.withColumn("fingerprint", fingerprint()))
+    taken = take_snapshot(versions, snapshot.live, _next_snapshot_time(warehouse, runs[-1]))
+    warehouse.commit(
+        rejects,
+        *_restage(warehouse, revision.observed, runs[-1]),
+        *revision.writes(versions),
+        snapshot.advance(taken),
+    )
 
 
 def _noted_time(warehouse: Warehouse, name: str) -> datetime:
@@ -124,18 +124,18 @@ def stream_trends(
 
 
 def _fold_trends(warehouse: Warehouse, raw: DataFrame) -> None:
-    with cached(hits.observations(hits.valid_hits(raw).drop("search_query"))) as observed:
-        days = days_of(observed, "run_ts")
-        if not days:
-            return
-        revision = revise(warehouse, TREND_VERSIONS, observed, days[0])
-        timeline = HISTORY_LAYOUT.timeline()
-        prev_stars = F.when(F.row_number().over(timeline) == 1, F.col("prev_stars")).otherwise(
-            F.lag("stars").over(timeline)
-        )
-        with cached(revision.rechained.withColumn("prev_stars", prev_stars)) as versions:
-            changed = versions.where("is_current").select(*trend_columns("start_date"))
-            others = warehouse.table_or_empty(LIVE_TRENDS).join(changed, "repo_id", "left_anti")
-            warehouse.commit(
-                *revision.writes(versions), Write(LIVE_TRENDS.name, others.unionByName(changed))
-            )
+    observed = materialize(hits.observations(hits.valid_hits(raw).drop("search_query")))
+    days = days_of(observed, "run_ts")
+    if not days:
+        return
+    revision = revise(warehouse, TREND_VERSIONS, observed, days[0])
+    timeline = HISTORY_LAYOUT.timeline()
+    prev_stars = F.when(F.row_number().over(timeline) == 1, F.col("prev_stars")).otherwise(
+        F.lag("stars").over(timeline)
+    )
+    versions = materialize(revision.rechained.withColumn("prev_stars", prev_stars))
+    changed = versions.where("is_current").select(*trend_columns("start_date"))
+    others = warehouse.table_or_empty(LIVE_TRENDS).join(changed, "repo_id", "left_anti")
+    warehouse.commit(
+        *revision.writes(versions), Write(LIVE_TRENDS.name, others.unionByName(changed))
+    )

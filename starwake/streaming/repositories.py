@@ -15,7 +15,7 @@ from starwake.operators.reduce import first_per_key
 from starwake.operators.scd2 import HISTORY_LAYOUT, live_state
 from starwake.operators.skew import salted_join
 from starwake.sources.schemas import BIGINT, HISTORY, INSTANT, REPOSITORY, TEXT, declare
-from starwake.sources.scratch import cached
+from starwake.sources.scratch import materialize
 from starwake.sources.warehouse import Warehouse, Write
 from starwake.streaming.runner import HitStream, days_of, parts_from, write_by_day
 
@@ -100,17 +100,17 @@ def _fold_surge_alerts(
     seen = hits.valid_hits(raw).select("repo_id", "run_ts", "stars", "seq", "name")
     gain = F.col("stars") - F.col("base_stars")
     # Hits of one run with equal stars qualify alike, so only the first of them matters.
-    with cached(first_per_key(seen, ["repo_id", "run_ts", "stars"], "seq")) as readings:
-        surges = (
-            salted_join(readings, base, "repo_id", "seq")
-            .where(F.col("run_ts") > F.col("start_date"))
-            .where((gain >= min_gain) & (gain * 100 >= F.col("base_stars") * min_growth_pct))
-            .withColumn("star_gain", gain)
-            .select(*SURGE_ALERTS.columns)
-            .unionByName(warehouse.table_or_empty(SURGE_ALERTS))
-        )
-        earliest = first_per_key(surges, ["repo_id"], F.struct("run_ts", "seq"))
-        warehouse.commit(Write(SURGE_ALERTS.name, earliest))
+    readings = materialize(first_per_key(seen, ["repo_id", "run_ts", "stars"], "seq"))
+    surges = (
+        salted_join(readings, base, "repo_id", "seq")
+        .where(F.col("run_ts") > F.col("start_date"))
+        .where((gain >= min_gain) & (gain * 100 >= F.col("base_stars") * min_growth_pct))
+        .withColumn("star_gain", gain)
+        .select(*SURGE_ALERTS.columns)
+        .unionByName(warehouse.table_or_empty(SURGE_ALERTS))
+    )
+    earliest = first_per_key(surges, ["repo_id"], F.struct("run_ts", "seq"))
+    warehouse.commit(Write(SURGE_ALERTS.name, earliest))
 
 
 def stream_presence_spells(
@@ -130,22 +130,22 @@ def stream_presence_spells(
 
 
 def _fold_presence(warehouse: Warehouse, raw: DataFrame, max_gap: timedelta) -> None:
-    with cached(hits.valid_hits(raw).select(*SIGHTINGS.columns).distinct()) as sightings:
-        days = days_of(sightings, "run_ts")
-        if not days:
-            return
-        known = warehouse.table_or_empty(SIGHTINGS, days)
-        new = sightings.join(known, SIGHTINGS.columns, "left_anti")
-        # A spell that ended more than a gap before the batch's first day cannot grow.
-        horizon = (datetime.fromisoformat(days[0]) - max_gap).date().isoformat()
-        parts = parts_from(warehouse, PRESENCE_SPELLS, horizon)
-        spells = warehouse.table_or_empty(PRESENCE_SPELLS, parts).union(
-            new.select("repo_id", "run_ts", "run_ts", F.lit(1))
-        )
-        warehouse.commit(
-            write_by_day(SIGHTINGS, new, "run_ts", replacing=()),
-            write_by_day(PRESENCE_SPELLS, _join_spells(spells, max_gap), "last_seen", parts),
-        )
+    sightings = materialize(hits.valid_hits(raw).select(*SIGHTINGS.columns).distinct())
+    days = days_of(sightings, "run_ts")
+    if not days:
+        return
+    known = warehouse.table_or_empty(SIGHTINGS, days)
+    new = sightings.join(known, SIGHTINGS.columns, "left_anti")
+    # A spell that ended more than a gap before the batch's first day cannot grow.
+    horizon = (datetime.fromisoformat(days[0]) - max_gap).date().isoformat()
+    parts = parts_from(warehouse, PRESENCE_SPELLS, horizon)
+    spells = warehouse.table_or_empty(PRESENCE_SPELLS, parts).union(
+        new.select("repo_id", "run_ts", "run_ts", F.lit(1))
+    )
+    warehouse.commit(
+        write_by_day(SIGHTINGS, new, "run_ts", replacing=()),
+        write_by_day(PRESENCE_SPELLS, _join_spells(spells, max_gap), "last_seen", parts),
+    )
 
 
 def _join_spells(spells: DataFrame, max_gap: timedelta) -> DataFrame:

@@ -86,7 +86,5 @@ def parts_from(warehouse: Warehouse, table: Table, day: str) -> list[str]:
 
 
 def write_by_day(table: Table, rows: DataFrame, column: str, replacing: Collection[str]) -> Write:
-    """Write rows to daily parts. Rebalancing merges small days and splits large ones."""
-    dated = rows.select(*table.columns, day_of(column).alias("_day"))
-    balanced = dated.hint("rebalance", "_day").drop("_day")
-    return Write(table.name, balanced, day_of(column).cast("string"), replacing)
+    """Write rows to the daily parts that `column` dates them in."""
+    return Write(table.name, rows.select(*table.columns), day_of(column).cast("string"), replacing)

@@ -18,7 +18,7 @@ from starwake.operators import hits
 from starwake.operators.classify import with_label
 from starwake.operators.reduce import last_per_key
 from starwake.sources.schemas import BIGINT, DATE, INSTANT, TEXT, Table, declare
-from starwake.sources.scratch import cached
+from starwake.sources.scratch import materialize
 from starwake.sources.warehouse import Warehouse, Write
 from starwake.streaming.runner import HitStream, days_of, write_by_day
 
@@ -83,16 +83,16 @@ def _fold_daily_totals(warehouse: Warehouse, raw: DataFrame) -> None:
         return last_per_key(rows, ["report_date", "repo_id"], hits.recency())
 
     arrived = last_of_day(hits.valid_hits(raw).withColumn("report_date", day_of("run_ts")))
-    with cached(with_label(arrived).select(*DAILY_LABELS.columns)) as labelled:
-        days = days_of(labelled, "report_date")
-        members = last_of_day(labelled.unionByName(warehouse.table_or_empty(DAILY_LABELS, days)))
-        fresh = members.groupBy("report_date", "topic_reclassified").agg(
-            F.count("*").alias("repos"), total("stars").alias("total_stars")
-        )
-        warehouse.commit(
-            write_by_day(DAILY_LABELS, members, "report_date", replacing=days),
-            _recount(warehouse, DAILY_TOTALS, "report_date", days, fresh),
-        )
+    labelled = materialize(with_label(arrived).select(*DAILY_LABELS.columns))
+    days = days_of(labelled, "report_date")
+    members = last_of_day(labelled.unionByName(warehouse.table_or_empty(DAILY_LABELS, days)))
+    fresh = members.groupBy("report_date", "topic_reclassified").agg(
+        F.count("*").alias("repos"), total("stars").alias("total_stars")
+    )
+    warehouse.commit(
+        write_by_day(DAILY_LABELS, members, "report_date", replacing=days),
+        _recount(warehouse, DAILY_TOTALS, "report_date", days, fresh),
+    )
 
 
 def stream_run_monitor(
@@ -111,27 +111,27 @@ def stream_run_monitor(
 
 def _fold_run_monitor(warehouse: Warehouse, raw: DataFrame, late_after: timedelta) -> None:
     delay = epoch_micros(F.col("first_landed_at")) - epoch_micros(F.col("run_ts"))
-    with cached(hits.decode_payloads(raw).select(*DELIVERIES.columns)) as arrived:
-        days = days_of(arrived, "run_ts")
-        fresh = (
-            arrived.unionByName(warehouse.table_or_empty(DELIVERIES, days))
-            .groupBy("run_ts", "seq", "search_query", "repo_id")
-            .agg(
-                F.count("*").alias("deliveries"),
-                F.min("landed_at").alias("first_landed_at"),
-                F.max("landed_at").alias("last_landed_at"),
-            )
-            .groupBy("run_ts", "search_query")
-            .agg(
-                F.sum("deliveries").alias("deliveries"),
-                F.count("*").alias("hits"),
-                F.count_if(~hits.is_valid()).alias("invalid_hits"),
-                F.count_if(delay > micros(late_after)).alias("late_hits"),
-                F.count_distinct("repo_id").alias("repos"),
-                F.max("last_landed_at").alias("last_landed_at"),
-            )
+    arrived = materialize(hits.decode_payloads(raw).select(*DELIVERIES.columns))
+    days = days_of(arrived, "run_ts")
+    fresh = (
+        arrived.unionByName(warehouse.table_or_empty(DELIVERIES, days))
+        .groupBy("run_ts", "seq", "search_query", "repo_id")
+        .agg(
+            F.count("*").alias("deliveries"),
+            F.min("landed_at").alias("first_landed_at"),
+            F.max("landed_at").alias("last_landed_at"),
         )
-        warehouse.commit(
-            write_by_day(DELIVERIES, arrived, "run_ts", replacing=()),
-            _recount(warehouse, RUN_MONITOR, "run_ts", days, fresh),
+        .groupBy("run_ts", "search_query")
+        .agg(
+            F.sum("deliveries").alias("deliveries"),
+            F.count("*").alias("hits"),
+            F.count_if(~hits.is_valid()).alias("invalid_hits"),
+            F.count_if(delay > micros(late_after)).alias("late_hits"),
+            F.count_distinct("repo_id").alias("repos"),
+            F.max("last_landed_at").alias("last_landed_at"),
         )
+    )
+    warehouse.commit(
+        write_by_day(DELIVERIES, arrived, "run_ts", replacing=()),
+        _recount(warehouse, RUN_MONITOR, "run_ts", days, fresh),
+    )
