@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starwake.operators import classify, trends
+from starwake.sources.schemas import INPUT_TABLES, SNAPSHOT, STAGING
+from starwake.sources.warehouse import Warehouse
 
 
 class Models(NamedTuple):
@@ -22,7 +24,7 @@ class Models(NamedTuple):
 
 def _publish(name: str, model: DataFrame) -> DataFrame:
     model.createOrReplaceTempView(name)
-    return model.sparkSession.table(name)
+    return model
 
 
 def publish_label_models(staged: DataFrame) -> DataFrame:
@@ -41,3 +43,16 @@ def publish_trend_model(snapshot: DataFrame) -> DataFrame:
 def publish_models(staged: DataFrame, snapshot: DataFrame) -> Models:
     """Publish all five models, replacing earlier views of the same names."""
     return Models(publish_trend_model(snapshot), publish_label_models(staged))
+
+
+def publish_views(spark: SparkSession, location: str) -> None:
+    """Make every table of `location`, and the models over them, queryable by name in `spark`."""
+    warehouse = Warehouse(spark, location)
+    tables = {name: warehouse.table(name) for name in warehouse.tables()}
+    tables |= {t.name: warehouse.input(t) for t in INPUT_TABLES if warehouse.has_input(t)}
+    for name, rows in tables.items():
+        _publish(name, rows)
+    if STAGING.name in tables:
+        publish_label_models(tables[STAGING.name])
+    if SNAPSHOT.name in tables:
+        publish_trend_model(tables[SNAPSHOT.name])
