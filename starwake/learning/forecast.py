@@ -92,5 +92,6 @@ def _fit(examples: DataFrame) -> Column:
         array_to_vector(F.col("features")).alias("features"), F.asinh("actual_gain").alias("label")
     )
     model = LinearRegression(solver="normal", regParam=0.001).fit(training)
-    terms = (F.col("features")[i] * weight for i, weight in enumerate(model.coefficients.tolist()))
+    weights = model.coefficients.toArray().tolist()
+    terms = (F.col("features")[index] * weight for index, weight in enumerate(weights))
     return sum(terms, F.lit(model.intercept))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,65 +12,75 @@ from starwake.operators.reduce import first_per_key, last_per_key
 from starwake.sources.schemas import QUARANTINE, REPOSITORY
 
 # The payload fields that are read; all others are skipped without being decoded.
-PAYLOAD_FIELDS = (
-    "id BIGINT, name STRING, description STRING, language STRING, stargazers_count BIGINT"
-)
+PAYLOAD_FIELDS = {
+    "id": "BIGINT",
+    "name": "STRING",
+    "description": "STRING",
+    "language": "STRING",
+    "stargazers_count": "BIGINT",
+}
 HIT_COLUMNS = ("run_ts", "seq", "search_query", *REPOSITORY)
 OBSERVATION_KEY = ("run_ts", "repo_id")
 
+_SEAL, _FLAWED = "_seal", "_flawed"
+_JSON_SPACE = " \t\r\n"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "flawed",
+    "columnNameOfCorruptRecord": _FLAWED,
 }
 
 
-def decode_payloads(raw: DataFrame, more_fields: str | None = None) -> DataFrame:
+def decode_payloads(raw: DataFrame, **more_fields: str) -> DataFrame:
     """Add the typed repository columns, and a reason that is null unless the row is rejected.
 
-    `more_fields` declares further payload fields in DDL; they appear in the struct column hit.
+    `more_fields` gives the DDL types of further payload fields to add as columns.
     """
-    fields = f"{PAYLOAD_FIELDS}, {more_fields}" if more_fields else PAYLOAD_FIELDS
-    # from_json ignores whatever follows the first value, so the payload is put in a list whose
-    # closing null is only reached if the payload is exactly one value.
-    framed = F.concat(F.lit('{"items":['), "payload", F.lit(",null]}"))
+    fields = {**PAYLOAD_FIELDS, **more_fields, _SEAL: "STRING", _FLAWED: "STRING"}
+    schema = ", ".join(f"{name} {kind}" for name, kind in fields.items())
+    hit = F.from_json(_sealed_payload(F.col("_hash")), schema, _STRICT_JSON)
     # Behind a generator the parse runs once; in a projection each pushed filter would repeat it.
-    parsed = raw.withColumn("_frame", F.explode(F.array(_parse_frame(framed, fields))))
+    hashed = raw.withColumn("_hash", F.xxhash64("payload").cast("string"))
+    parsed = hashed.select("*", F.inline(F.array(hit)))
 
     # A field of the wrong type is flagged just like broken JSON. Only those few rows are parsed
-    # again, with a schema that any object fits, to tell the two apart.
-    frame = F.col("_frame")
-    is_object = _holds_one_object(frame) | _holds_one_object(
-        _parse_frame(frame["flawed"], "id STRING")
-    )
-    hit = F.get(frame["items"], 0)
+    # again, without a schema, to tell the two apart.
+    well_formed = F.col(_FLAWED).isNull() | F.try_parse_json(_FLAWED).isNotNull()
+    is_object = (F.col(_SEAL) == F.col("_hash")) & well_formed
     reason = (
-        F.when(F.coalesce("payload", F.lit("")) == "", "empty")
-        .when(is_object, F.when(hit["id"].isNull(), "no_id"))
+        F.when(is_object, F.when(F.col("id").isNull(), "no_id"))
+        .when(F.coalesce("payload", F.lit("")) == "", "empty")
+        .when(F.translate("payload", _JSON_SPACE, "") == "{}", "no_id")
         .otherwise("not_object")
     )
     return parsed.select(
         *raw.columns,
-        F.when(is_object, hit["id"]).alias("repo_id"),
-        *[hit[field].alias(field) for field in ("name", "description", "language")],
-        hit["stargazers_count"].alias("stars"),
+        F.when(is_object, F.col("id")).alias("repo_id"),
+        "name",
+        "description",
+        "language",
+        F.col("stargazers_count").alias("stars"),
+        *more_fields,
         reason.alias("reason"),
-        hit.alias("hit"),
     )
 
 
-def _parse_frame(text: Column, fields: str) -> Column:
-    return F.from_json(text, f"items ARRAY<STRUCT<{fields}>>, flawed STRING", _STRICT_JSON)
+def _sealed_payload(seal: Column) -> Column:
+    """The payload with one more field before its final brace, or null if it ends otherwise.
+
+    from_json ignores whatever follows the first value. It finds the seal only if that value runs to
+    the very end, and since the seal is the payload's hash, no payload can bring its own.
+    """
+    payload = F.col("payload")
+    trimmed = F.rtrim(payload, F.lit(_JSON_SPACE))
 
+    def without_last_byte(text: Column) -> Column:
+        return F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
 
-def _holds_one_object(frame: Column) -> Column:
-    items = frame["items"]
-    return (
-        frame["flawed"].isNull()
-        & (F.size(items) == 2)
-        & F.get(items, 0).isNotNull()
-        & F.get(items, 1).isNull()
+    opened = F.when(payload.endswith("}"), without_last_byte(payload)).when(
+        trimmed.endswith("}"), without_last_byte(trimmed)
     )
+    return F.concat(opened, F.lit(f',"{_SEAL}":"'), seal, F.lit('"}'))
 
 
 def is_valid() -> Column:

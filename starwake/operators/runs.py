@@ -116,9 +116,9 @@ def field_profile(raw: DataFrame) -> DataFrame:
 def owner_gains(raw: DataFrame) -> DataFrame:
     """Rank owners by the stars that their repositories gained between first and last sight."""
     hits = (
-        decode_payloads(raw, "owner STRUCT<id BIGINT>")
+        decode_payloads(raw, owner="STRUCT<id BIGINT>")
         .where(is_valid())
-        .select("run_ts", "seq", "repo_id", "stars", F.col("hit.owner.id").alias("owner_id"))
+        .select("run_ts", "seq", "repo_id", "stars", F.col("owner.id").alias("owner_id"))
     )
     repos = (
         observations(hits)
