@@ -11,7 +11,8 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.stat import Correlation
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,7 +54,7 @@ def discover_themes(snapshot: DataFrame) -> Themes:
 
     rows = []
     if len(vocabulary) > 1:
-        correlation = _correlation(repos, vocabulary)
+        correlation = _correlation(repos, repo_count, vocabulary)
         groups = [group for group in _link(correlation) if len(group) > 1]
         groups.sort(key=lambda group: -sum(frequency[vocabulary[term]] for term in group))
         for number, group in enumerate(groups, start=1):
@@ -89,12 +90,16 @@ def _vocabulary(repos: DataFrame, repo_count: int) -> dict[str, int]:
     return {row.term: row.repos for row in candidates if row.telling == candidates[0].telling}
 
 
-def _correlation(repos: DataFrame, vocabulary: list[str]) -> np.ndarray:
+def _correlation(repos: DataFrame, repo_count: int, vocabulary: list[str]) -> np.ndarray:
     """How the terms' presences correlate, with zeros on the diagonal."""
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "presence")
-    matrix = Correlation.corr(vectorizer.transform(repos), "presence").collect()[0][0].toArray()
-    # Rounding hides the order in which the tasks' sums were added, which could flip a tie.
-    matrix = np.nan_to_num(matrix).round(9)
+    presence = MLUtils.convertVectorColumnsFromML(vectorizer.transform(repos).select("presence"))
+    # The Gram matrix counts the repositories that have both terms, exactly and in one sparse pass.
+    together = RowMatrix(presence, repo_count, len(vocabulary)).computeGramianMatrix().toArray()
+    share = together.diagonal() / repo_count
+    covariance = together / repo_count - np.outer(share, share)
+    scale = np.sqrt(np.outer(covariance.diagonal(), covariance.diagonal()))
+    matrix = np.divide(covariance, scale, out=np.zeros_like(scale), where=scale > 0)
     np.fill_diagonal(matrix, 0)
     return matrix
 

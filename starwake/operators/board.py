@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from starwake.functions.instants import minute_text
 from starwake.functions.numbers import percent, total
+from starwake.operators import skew
 from starwake.operators.classify import LABELS
 from starwake.operators.ranking import top_per_group, with_totals_ahead
-from starwake.operators.skew import salted_join, shuffle_partitions
 from starwake.operators.trends import by_growth
 
 EVERYTHING = "ALL"
@@ -30,7 +30,7 @@ def board_rows(trends: DataFrame, labels: DataFrame, on: str = "name") -> DataFr
     partners = labels.select(
         on, F.col("repo_id").alias("label_repo_id"), "topic_reclassified", "de_score", "ai_score"
     )
-    return salted_join(trends.drop("topic"), partners, on, "repo_id", "left", fan_out=True)
+    return skew.grid_left_join(trends.drop("topic"), partners, on, "repo_id", "label_repo_id")
 
 
 def in_category(rows: DataFrame, category: str, column: str = "topic_reclassified") -> DataFrame:
@@ -116,6 +116,7 @@ def filter_totals(trends: DataFrame, labels: DataFrame) -> DataFrame:
 
 def header(totals: DataFrame) -> DataFrame:
     """Per filter: rows, stars, mean growth, the top mover, and when the data last changed."""
+    # The window spans the four rows of totals.
     freshest = F.max("last_updated").over(Window.partitionBy())
     return totals.select(
         "category_filter",
@@ -148,6 +149,7 @@ def category_summary(totals: DataFrame) -> DataFrame:
 
 def category_shares(totals: DataFrame) -> DataFrame:
     """Each label's share of the named, labelled board rows."""
+    # The window spans at most three rows.
     share = percent(F.col("repos"), F.sum("repos").over(Window.partitionBy()))
     return category_summary(totals).select(
         F.col("topic_reclassified").alias("category"), "repos", share.alias("share_pct")
@@ -176,15 +178,21 @@ def ranking(trends: DataFrame, labels: DataFrame) -> DataFrame:
     is then repeated into its own stretch of places.
     """
     counts = labels.groupBy("name").agg(*_label_counts())
-    counted = salted_join(trends.drop("topic", "prev_stars"), counts, "name", "repo_id", "left")
+    shown = trends.drop("topic", "prev_stars")
+    counted = skew.salted_join(shown, counts, "name", "repo_id", "left")
     placed = with_totals_ahead(
         counted, by_growth(), {f"ahead_{name}": _copies(name) for name in CATEGORY_FILTERS}
     )
-    # A fixed count keeps adaptive execution from merging small inputs that make large outputs.
-    spread = placed.repartition(shuffle_partitions(trends.sparkSession), "repo_id")
-    stretches = spread.select("*", F.inline(F.array(*_stretches()))).where(F.col("copies") > 0)
-    places = F.sequence(F.col("ahead") + 1, F.col("ahead") + F.col("copies"))
-    return stretches.select(
+    # Long stretches are cut into pieces and dealt out, since few rows here can make many.
+    first, last = F.col("ahead") + 1, F.col("ahead") + F.col("copies")
+    pieces = (
+        placed.select("*", F.inline(F.array(*_stretches())))
+        .where(F.col("copies") > 0)
+        .withColumn("piece", F.explode(F.sequence(first, last, F.lit(skew.ROWS_PER_SALT))))
+        .repartition(skew.shuffle_partitions(trends.sparkSession), "category_filter", "piece")
+    )
+    places = F.sequence("piece", F.least(F.col("piece") + skew.ROWS_PER_SALT - 1, last))
+    return pieces.select(
         "category_filter",
         F.explode(places).alias("place"),
         "repo_id",

@@ -45,13 +45,15 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    a_first = F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b")
+    def rank(vertex: str) -> Column:
+        # The first pass goes by id, which swallows a whole star around its lowest vertex at once.
+        return F.xxhash64(F.lit(seed), vertex) if seed else F.col(vertex)
+
     offers = edges.select(
         F.explode(F.array("a", "b")).alias("vertex"),
-        F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("offer"),
+        F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b")).alias("offer"),
     )
-    best = F.min_by("offer", F.xxhash64(F.lit(seed), "offer"))
-    return offers.groupBy("vertex").agg(best.alias("component"))
+    return offers.groupBy("vertex").agg(F.min_by("offer", rank("offer")).alias("component"))
 
 
 def _contract(edges: DataFrame, merged: DataFrame, vertex_count: int) -> DataFrame:

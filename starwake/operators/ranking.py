@@ -23,7 +23,8 @@ _POSITION_MASK = 2**33 - 1
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, k: int) -> DataFrame:
     """Keep each group's first `k` rows and number them in the column place.
 
-    Spark applies such a limit in every task before the shuffle, so a large group stays spread out.
+    For `k` up to spark.sql.optimizer.windowGroupLimitThreshold, 1,000 by default, Spark applies
+    the limit in every task before the shuffle, so a large group stays spread out.
     """
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= k)

@@ -2,6 +2,7 @@
 
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle, which
 is not so when one is an aggregate, and it never splits a window. So hot keys are salted here.
+Salts are hashes of the rows, not random numbers, so a retried task repeats them.
 """
 
 from __future__ import annotations
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 
 SALT = "_salt"
 ROWS_PER_SALT = 200_000
-# The list of hot keys is broadcast, at 12 bytes a key. A key that misses the list holds less than
-# a ten-thousandth of the rows and is joined unsalted.
+# The list of hot keys is broadcast, as hashes with their numbers of salts. A key that misses the
+# list has less than a ten-thousandth of the load and is joined unsalted.
 MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -23,65 +24,28 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def salt_hot_keys(
-    rows: DataFrame, partners: DataFrame, key: str, spread_by: str, fan_out: bool = False
+    rows: DataFrame, partners: DataFrame, key: str, spread_by: str
 ) -> tuple[DataFrame, DataFrame]:
     """Add the column SALT to both tables, so that they can meet on (key, SALT) in small groups.
 
-    The `rows` of a hot key are dealt out over several salts by a hash of `spread_by`, and its
-    `partners` are repeated for each salt. With `fan_out`, a key's heat is the number of pairs it
-    makes rather than its number of rows. Salts are deterministic, so a retried task repeats them.
+    The `rows` of a hot key are dealt out over several salts by `spread_by`. Its `partners`, which
+    should be few, are repeated for each salt.
     """
-    key_hash = F.xxhash64(key).alias("_key_hash")
-    most_salts = F.lit(4 * shuffle_partitions(rows.sparkSession))
-    hot = (
-        _load_per_key(rows, partners if fan_out else None, key_hash)
-        .where(F.col("load") > ROWS_PER_SALT)
-        .orderBy(F.desc("load"), "_key_hash")
-        .limit(MAX_HOT_KEYS)
-        .select(
-            "_key_hash",
-            F.least(F.ceil(F.col("load") / ROWS_PER_SALT), most_salts).cast("int").alias("_salts"),
-        )
-    )
-    salts = F.coalesce("_salts", F.lit(1))
-
-    def with_salt(table: DataFrame, salt: Column) -> DataFrame:
-        marked = table.select("*", key_hash).join(F.broadcast(hot), "_key_hash", "left")
-        return marked.select(*table.columns, salt.alias(SALT))
-
+    loads = rows.groupBy(_hashed(key)).agg(F.count("*").alias("load"))
+    hot = _hottest(loads, _salts=_salts_needed(rows.sparkSession))
     return (
-        with_salt(rows, F.pmod(F.xxhash64(spread_by), salts).cast("int")),
-        with_salt(partners, F.explode(F.sequence(F.lit(0), salts - 1))),
-    )
-
-
-def _load_per_key(rows: DataFrame, partners: DataFrame | None, key_hash: Column) -> DataFrame:
-    if partners is None:
-        return rows.groupBy(key_hash).agg(F.count("*").alias("load"))
-    sides = rows.select(key_hash, F.lit(True).alias("own")).union(
-        partners.select(key_hash, F.lit(False))
+        _marked(rows, hot, key).select(*rows.columns, _one_salt("_salts", spread_by).alias(SALT)),
+        _marked(partners, hot, key).select(*partners.columns, _every_salt("_salts").alias(SALT)),
     )
-    pairs = F.count_if("own").cast("double") * F.greatest(F.count_if(~F.col("own")), F.lit(1))
-    return sides.groupBy("_key_hash").agg(pairs.alias("load"))
 
 
 def salted_join(
-    rows: DataFrame,
-    partners: DataFrame,
-    key: str,
-    spread_by: str,
-    how: str = "inner",
-    fan_out: bool = False,
+    rows: DataFrame, partners: DataFrame, key: str, spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Inner or left join on `key`, null matching null, with hot keys split over many tasks."""
-    rows, partners = salt_hot_keys(rows, partners, key, spread_by, fan_out)
-    slot = F.struct(key, SALT)
-    rows = rows.withColumn("_slot", slot)
-    if fan_out:
-        # A fixed count keeps adaptive execution from merging small inputs that make large outputs.
-        rows = rows.repartition(shuffle_partitions(rows.sparkSession), "_slot")
-    partners = partners.withColumn("_slot", slot).drop(key, SALT)
-    return rows.join(partners, "_slot", how).drop("_slot", SALT)
+    """Inner or left join to a table with few rows per key. Null matches null."""
+    rows, partners = salt_hot_keys(rows, partners, key, spread_by)
+    partners = partners.select("*", _boxed(key)).drop(key)
+    return rows.select("*", _boxed(key)).join(partners, ["_key", SALT], how).drop("_key", SALT)
 
 
 def lookup_join(
@@ -92,10 +56,86 @@ def lookup_join(
     lookup_rows: int,
     how: str = "inner",
 ) -> DataFrame:
-    """Join a narrow table with one row per non-null key, of which there are at most `lookup_rows`.
+    """Join a narrow table of at most `lookup_rows` rows, with few per key and no null key.
 
     It is broadcast if that count allows; otherwise the join is salted.
     """
     if lookup_rows <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), key, how)
     return salted_join(rows, lookup, key, spread_by, how)
+
+
+def grid_left_join(
+    left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str
+) -> DataFrame:
+    """Left join in which a key may be hot on either side or both. Null matches null.
+
+    The pairs of a hot key are cut into a grid of cells. A left row goes to one row of the grid and
+    a right row to one column, so each pair meets in one cell and no task holds a whole side.
+    """
+    lefts, rights = F.col("lefts"), F.col("rights")
+    loads = (
+        left.select(_hashed(key), F.lit(True).alias("is_left"))
+        .union(right.select(_hashed(key), F.lit(False)))
+        .groupBy("_key_hash")
+        .agg(
+            F.count_if("is_left").cast("double").alias("lefts"),
+            F.greatest(F.count_if(~F.col("is_left")), F.lit(1)).alias("rights"),
+        )
+        .withColumn("load", lefts * rights)
+    )
+    # Cells with equally many rows of both sides need the fewest copies.
+    cells = _salts_needed(left.sparkSession)
+    height = F.least(F.ceil(F.sqrt(cells * lefts / rights)), cells)
+    hot = _hottest(loads, _height=height, _width=F.ceil(cells / height))
+
+    cell = ["_key_hash", "_key", "_row", "_column"]
+    added = [column for column in right.columns if column != key]
+
+    def in_cells(table: DataFrame, row: Column, column: Column) -> DataFrame:
+        marked = _marked(table, hot, key)
+        return marked.select("*", _boxed(key), row.alias("_row"), column.alias("_column"))
+
+    right_cells = in_cells(right, _every_salt("_height"), _one_salt("_width", right_id))
+    return (
+        in_cells(left, _one_salt("_height", left_id), _every_salt("_width"))
+        # A fixed count keeps adaptive execution from merging small inputs that make large outputs.
+        .repartition(shuffle_partitions(left.sparkSession), *cell)
+        .join(right_cells.select(*cell, *added, F.lit(True).alias("_matched")), cell, "left")
+        # A key with several columns has partners, so an empty cell is no lack of a match.
+        .where(F.col("_matched") | (F.coalesce("_width", F.lit(1)) == 1))
+        .select(*left.columns, *added)
+    )
+
+
+def _boxed(key: str) -> Column:
+    """The key inside an array, where a null equals a null."""
+    return F.array(key).alias("_key")
+
+
+def _hashed(key: str) -> Column:
+    return F.xxhash64(key).alias("_key_hash")
+
+
+def _salts_needed(spark: SparkSession) -> Column:
+    """Enough salts for a key's load, but no more than it takes to fill all partitions evenly."""
+    return F.least(F.ceil(F.col("load") / ROWS_PER_SALT), F.lit(4 * shuffle_partitions(spark)))
+
+
+def _hottest(loads: DataFrame, **columns: Column) -> DataFrame:
+    """The keys whose load is too much for one task, with `columns`."""
+    hot = loads.where(F.col("load") > ROWS_PER_SALT).withColumns(columns)
+    hottest = hot.orderBy(F.desc("load"), "_key_hash").limit(MAX_HOT_KEYS)
+    return hottest.select("_key_hash", *columns)
+
+
+def _marked(table: DataFrame, hot: DataFrame, key: str) -> DataFrame:
+    return table.select("*", _hashed(key)).join(F.broadcast(hot), "_key_hash", "left")
+
+
+def _one_salt(salts: str, spread_by: str) -> Column:
+    return F.pmod(F.xxhash64(spread_by), F.coalesce(salts, F.lit(1)))
+
+
+def _every_salt(salts: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.coalesce(salts, F.lit(1)) - 1))

@@ -118,16 +118,17 @@ def rollback_history(
 ) -> DataFrame:
     """Undo all runs after `to`, so that the next daily run replays them from the raw layer.
 
-    If the target keeps a snapshot or a list of finished runs, they are rolled back with it.
+    If the target keeps a snapshot or records of merged runs, they are rolled back with it.
     """
     warehouse = Warehouse(spark, target, source)
     writes = [rewrite_history(roll_back(warehouse.input(HISTORY), HISTORY_LAYOUT, to))]
     if warehouse.holds(SNAPSHOT.name):
         snapshot = stored_snapshot(warehouse)
         writes.append(snapshot.rewrite(roll_back(snapshot.rows, SNAPSHOT_LAYOUT, to)))
-    if warehouse.holds(FINISHED_RUNS.name):
-        kept = warehouse.table(FINISHED_RUNS.name).where(F.col("run_ts") <= instant(to))
-        writes.append(Write(FINISHED_RUNS.name, kept))
+    for record, dated_by in ((FINISHED_RUNS, "run_ts"), (ABSORBED_VERSIONS, "start_date")):
+        if warehouse.holds(record.name):
+            kept = warehouse.table(record.name).where(F.col(dated_by) <= instant(to))
+            writes.append(Write(record.name, kept))
     warehouse.commit(*writes)
     return warehouse.table(HISTORY.name)
 

@@ -45,6 +45,8 @@ def stream_dataset(
 ) -> DataFrame:
     """Read a dataset as a stream of the files that appear in it."""
     path = dataset_path(location, table)
+    if not files.exists(spark, path):
+        raise FileNotFoundError(path)
     if not files.is_folder(spark, path):
         # The file source takes a folder or a pattern, so a single file is named by a pattern.
         path = f"{location}/{{{table.name}}}.parquet"

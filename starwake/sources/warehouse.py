@@ -160,6 +160,26 @@ class Warehouse:
         self.commit(Write(name, rows))
         return self.table(name)
 
+    def superseded_folders(self, keep_commits: int = 1) -> list[str]:
+        """List the folders that only commits older than the newest `keep_commits` refer to.
+
+        They are what a retention policy may remove once no reader is that far behind.
+        """
+        if keep_commits < 1:
+            raise ValueError("The newest commit must be kept")
+        names = files.matches(self.spark, f"{self.root}/_commits/*.json")
+        old, kept = (
+            {
+                folder
+                for name in group
+                for entry in self._read_commit(name)["tables"].values()
+                for folders in entry["parts"].values()
+                for folder in folders
+            }
+            for group in (names[:-keep_commits], names[-keep_commits:])
+        )
+        return sorted(f"{self.root}/{folder}" for folder in old - kept)
+
     def _store(self, write: Write) -> dict[str, str]:
         """Write rows to a new folder and return the folder of each part."""
         folder = f"{write.table}/{uuid4().hex}"
@@ -175,8 +195,9 @@ class Warehouse:
 
     def _newest_commit(self) -> dict[str, Any]:
         name = files.last_match(self.spark, f"{self.root}/_commits/*.json")
-        if name is None:
-            return {"number": 0, "tables": {}, "notes": {}}
+        return self._read_commit(name) if name else {"number": 0, "tables": {}, "notes": {}}
+
+    def _read_commit(self, name: str) -> dict[str, Any]:
         return json.loads(files.read_text(self.spark, f"{self.root}/_commits/{name}"))
 
 

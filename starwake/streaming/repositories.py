@@ -99,12 +99,13 @@ def _fold_surge_alerts(
 ) -> None:
     seen = hits.valid_hits(raw).select("repo_id", "run_ts", "stars", "seq", "name")
     gain = F.col("stars") - F.col("base_stars")
+    wide_gain, wide_base = (count.cast("decimal(19,0)") for count in (gain, F.col("base_stars")))
     # Hits of one run with equal stars qualify alike, so only the first of them matters.
     readings = materialize(first_per_key(seen, ["repo_id", "run_ts", "stars"], "seq"))
     surges = (
         salted_join(readings, base, "repo_id", "seq")
         .where(F.col("run_ts") > F.col("start_date"))
-        .where((gain >= min_gain) & (gain * 100 >= F.col("base_stars") * min_growth_pct))
+        .where((gain >= min_gain) & (wide_gain * 100 >= wide_base * min_growth_pct))
         .withColumn("star_gain", gain)
         .select(*SURGE_ALERTS.columns)
         .unionByName(warehouse.table_or_empty(SURGE_ALERTS))

@@ -17,10 +17,10 @@ from starwake.functions.instants import day_of
 from starwake.operators.history import as_states
 from starwake.operators.hits import observations
 from starwake.operators.scd2 import HISTORY_LAYOUT, chain_versions
-from starwake.plans.stored import LIVE_PART
+from starwake.plans.stored import CLOSED_PART, LIVE_PART
 from starwake.sources.schemas import BIGINT, INSTANT, REPOSITORY, TRACKED, Table, declare
 from starwake.sources.warehouse import Warehouse, Write
-from starwake.streaming.runner import parts_from, write_by_day
+from starwake.streaming.runner import StreamStateError, parts_from, write_by_day
 
 
 def observations_behind(versions: Table) -> Table:
@@ -54,6 +54,8 @@ class Revision:
 
 def revise(warehouse: Warehouse, table: Table, observed: DataFrame, first_day: str) -> Revision:
     """Work a batch of observations, none older than `first_day`, into the stored versions."""
+    if CLOSED_PART in warehouse.parts(table.name):
+        raise StreamStateError(f"A batch job has changed {table.name} in {warehouse.root}")
     log = observations_behind(table)
     observed = observed.select(*log.columns)
     touched = observed.groupBy("repo_id").agg(F.min("run_ts").alias("since"))

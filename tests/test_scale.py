@@ -54,6 +54,27 @@ def test_a_hot_key_is_split_even_if_it_is_null(spark, monkeypatch):
     assert partners.count() == 2_000 + 10
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_grid_join_equals_a_plain_left_join_and_stays_spread_out(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    sizes = {None: (20, 30), "left": (90, 1), "right": (1, 90), "alone": (50, 0), "unused": (0, 50)}
+    left, right = (
+        [(key, number) for key, size in sizes.items() for number in range(size[side])]
+        for side in (0, 1)
+    )
+    joined = skew.grid_left_join(
+        small_table(spark, left, "key STRING, a INT"),
+        small_table(spark, right, "key STRING, b INT"),
+        "key",
+        left_id="a",
+        right_id="b",
+    )
+    expected = [(key, a, b) for key, a in left for b in range(sizes[key][1]) or [None]]
+    assert_same_rows(joined, expected)
+    tasks = joined.withColumn("task", F.spark_partition_id()).select("key", "task").distinct()
+    assert min(row["count"] for row in tasks.groupBy("key").count().collect()) > 3
+
+
 def test_panels_never_form_the_pairs_of_a_common_name(spark):
     holders = 100_000
 

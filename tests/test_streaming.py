@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starwake.plans.history.jobs import repair_history
 from starwake.plans.ingestion.jobs import land_raw
 from starwake.plans.quality.reports import reconcile_history_snapshot
 from starwake.sources import files
@@ -116,3 +117,17 @@ def test_a_stream_refuses_state_that_is_not_its_own(spark, target):
     for difference in ({"name": "theirs"}, {"query_id": "second"}, {"max_gap": 1}):
         with pytest.raises(StreamStateError):
             apply(**difference)
+
+
+def test_a_stream_refuses_a_history_that_a_batch_job_rewrote(spark, tmp_path, target):
+    source = write_tables(tmp_path, raw_repos=[hit(day(1), 1, 1), hit(day(3), 1, 1, stars=2)])
+    incremental_history(spark, source, target)
+    repair_history(spark, source, target)
+    write_tables(source, raw_repos=[hit(day(2), 1, 1, stars=5)])
+    with pytest.raises(StreamingQueryException, match="A batch job has changed"):
+        incremental_history(spark, source, target)
+
+
+def test_a_missing_source_is_an_error_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        stream_trends(spark, str(tmp_path))

@@ -34,6 +34,17 @@ def test_parts_can_be_appended_to_replaced_and_emptied(spark, target):
     assert ids(reader, "t") == [0, 1, 2, 3]
 
 
+def test_only_folders_that_kept_commits_lack_are_superseded(spark, target):
+    warehouse = Warehouse(spark, target)
+    replaced = warehouse.replace("t", spark.range(1)).inputFiles()
+    warehouse.replace("t", spark.range(2))
+    warehouse.commit(Write("t", spark.range(3), replacing=()))
+
+    [folder] = warehouse.superseded_folders()
+    assert all(folder in path for path in replaced)
+    assert warehouse.superseded_folders(keep_commits=3) == []
+
+
 def test_one_failing_write_hides_the_others(spark, target):
     warehouse = Warehouse(spark, target)
     warehouse.replace("a", spark.range(1))
