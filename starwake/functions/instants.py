@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
+_EPOCH = datetime(1970, 1, 1)
 
 
 def instant(moment: datetime) -> Column:
@@ -17,6 +18,11 @@ def instant(moment: datetime) -> Column:
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def as_utc(zoned: Column) -> Column:
+    """The UTC reading of a timestamp with a zone."""
+    return instant(_EPOCH) + F.unix_micros(zoned) * F.expr("INTERVAL 1 MICROSECOND")
+
+
 def micros(span: timedelta) -> int:
     """The length of `span` in microseconds."""
     return span // timedelta(microseconds=1)
@@ -24,7 +30,7 @@ def micros(span: timedelta) -> int:
 
 def epoch_micros(moment: Column) -> Column:
     """Microseconds since 1970, exactly."""
-    seconds = (moment - instant(datetime(1970, 1, 1))).cast("decimal(18,6)")
+    seconds = (moment - instant(_EPOCH)).cast("decimal(18,6)")
     return (seconds * 1_000_000).cast("bigint")
 
 

@@ -64,7 +64,7 @@ def _per_filter(rows: DataFrame) -> DataFrame:
 def filter_totals(trends: DataFrame, labels: DataFrame) -> DataFrame:
     """Summarise the board in one row per category filter, even one that shows nothing.
 
-    The header, the top movers and the two category panels are views of these four rows.
+    The header, its captions, the top movers and the category panels are views of these four rows.
     """
     # The least of these structs is the first row in the order of `by_growth`.
     mover = F.struct(
@@ -130,6 +130,23 @@ def header(totals: DataFrame) -> DataFrame:
     )
 
 
+def captions(totals: DataFrame) -> DataFrame:
+    """The header's figures as display text, such as 1,142 and 23.50%; null where unknown."""
+
+    def as_percent(column: str) -> Column:
+        return F.concat(F.call_function("format_number", column, F.lit("0.00")), F.lit("%"))
+
+    growth = F.call_function("format_number", "mover.star_growth", F.lit("+#,##0;-#,##0"))
+    return totals.select(
+        "category_filter",
+        F.format_number("total_stars", 0).alias("total_stars"),
+        as_percent("avg_growth_pct").alias("avg_growth_pct"),
+        F.col("mover.name").alias("top_name"),
+        growth.alias("top_star_growth"),
+        as_percent("mover.growth_pct").alias("top_growth_pct"),
+    )
+
+
 def top_movers(totals: DataFrame) -> DataFrame:
     """The row with the largest star gain under each filter that shows any row."""
     columns = [f"mover.{name}" for name in ("repo_id", "name", "star_growth", "growth_pct")]

@@ -61,6 +61,14 @@ def pending_renames(history: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
+def with_staged_names(live: DataFrame, since: str, staged: DataFrame) -> DataFrame:
+    """Give live versions their staged name, if that was seen after the instant in `since`."""
+    named = staged.where(F.col("name") != "")
+    names = named.select("repo_id", "name", "loaded_at").toDF("repo_id", "new_name", "named_at")
+    name = F.when(F.col("named_at") > F.col(since), F.col("new_name")).otherwise(F.col("name"))
+    return live.join(names, "repo_id", "left").withColumn("name", name).select(*live.columns)
+
+
 def lineage_groups(named: DataFrame) -> DataFrame:
     """Group the repositories that chains of shared names connect, from (repo_id, name) rows.
 

@@ -1,4 +1,4 @@
-SELECT language, topic, count(*) FILTER (is_current) AS repo_count
+SELECT language, topic, count(*) AS repo_count
 FROM repo_history
-GROUP BY ALL
-HAVING repo_count > 0 AND language IS NOT NULL
+WHERE is_current AND language IS NOT NULL
+GROUP BY language, topic

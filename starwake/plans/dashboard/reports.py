@@ -56,6 +56,11 @@ def top_mover(spark: SparkSession, source: str) -> DataFrame:
     return board.top_movers(board.filter_totals(*load_serving(spark, source)))
 
 
+def dashboard_captions(spark: SparkSession, source: str) -> DataFrame:
+    """Show the header's figures formatted for display, under every category filter."""
+    return board.captions(board.filter_totals(*load_serving(spark, source)))
+
+
 def freshness(spark: SparkSession, source: str) -> DataFrame:
     """Show when the snapshot last saw a change that still stands."""
     latest = F.max("dbt_valid_from")

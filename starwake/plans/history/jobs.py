@@ -10,10 +10,17 @@ from pyspark.sql import functions as F
 from starwake.functions.instants import instant
 from starwake.operators import history as versions
 from starwake.operators import hits
+from starwake.operators.names import with_staged_names
 from starwake.operators.reduce import single_value
 from starwake.operators.runs import latest_valid_run
 from starwake.operators.scd2 import HISTORY_LAYOUT, SNAPSHOT_LAYOUT, roll_back
-from starwake.plans.stored import quarantine, rewrite_history, stored_history, stored_snapshot
+from starwake.plans.stored import (
+    quarantine,
+    rewrite_history,
+    rewrite_snapshot,
+    stored_history,
+    stored_snapshot,
+)
 from starwake.sources.datasets import spread
 from starwake.sources.schemas import (
     BIGINT,
@@ -63,6 +70,22 @@ def scd2_snapshot(
     return warehouse.table(SNAPSHOT.name)
 
 
+def sync_renames(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Overwrite stale names on the live rows of history and snapshot; return the history.
+
+    A rename alone makes no version, so the board, which matches by name, loses the repository's
+    label. Closed versions keep their names, and a missing staged name replaces nothing.
+    """
+    warehouse = Warehouse(spark, target, source)
+    history, snapshot = stored_history(warehouse), stored_snapshot(warehouse)
+    staged = warehouse.input(STAGING)
+    warehouse.commit(
+        history.advance(with_staged_names(history.live, "start_date", staged)),
+        snapshot.advance(with_staged_names(snapshot.live, "loaded_at", staged)),
+    )
+    return warehouse.table(HISTORY.name)
+
+
 def replay_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Rebuild the history from the raw layer alone, as if every run were merged in time order."""
     warehouse = Warehouse(spark, target, source)
@@ -123,8 +146,7 @@ def rollback_history(
     warehouse = Warehouse(spark, target, source)
     writes = [rewrite_history(roll_back(warehouse.input(HISTORY), HISTORY_LAYOUT, to))]
     if warehouse.holds(SNAPSHOT.name):
-        snapshot = stored_snapshot(warehouse)
-        writes.append(snapshot.rewrite(roll_back(snapshot.rows, SNAPSHOT_LAYOUT, to)))
+        writes.append(rewrite_snapshot(roll_back(warehouse.input(SNAPSHOT), SNAPSHOT_LAYOUT, to)))
     for record, dated_by in ((FINISHED_RUNS, "run_ts"), (ABSORBED_VERSIONS, "start_date")):
         if warehouse.holds(record.name):
             kept = warehouse.table(record.name).where(F.col(dated_by) <= instant(to))

@@ -14,7 +14,7 @@ from starwake.operators.history import merge_staged, snapshot_each_run
 from starwake.operators.reduce import distinct_values, single_value
 from starwake.operators.runs import landing_summary, latest_valid_run
 from starwake.plans.models.views import publish_models
-from starwake.plans.stored import quarantine, stored_history, stored_snapshot
+from starwake.plans.stored import quarantine, rewrite_snapshot, stored_history, stored_snapshot
 from starwake.sources import raw_store
 from starwake.sources.datasets import spread
 from starwake.sources.schemas import FINISHED_RUNS, HISTORY, QUARANTINE, RAW, SNAPSHOT, STAGING
@@ -88,7 +88,7 @@ def daily_run(
         taken = snapshot_each_run(merged, snapshot.live, snapshot.closed, runs)
         writes.append(snapshot.advance(taken))
     elif not warehouse.holds(SNAPSHOT.name):
-        writes.append(snapshot.rewrite(snapshot.rows))
+        writes.append(rewrite_snapshot(snapshot.rows))
     warehouse.commit(*writes)
     models = publish_models(warehouse.table_or_empty(STAGING), warehouse.table(SNAPSHOT.name))
     return models.labelled_trends().drop("de_score", "ai_score")

@@ -1,4 +1,4 @@
-"""Jobs that learn a model, apply it, and store what it takes to judge the outcome."""
+"""Jobs that learn a model, apply it, and store what it takes to assess the outcome."""
 
 from __future__ import annotations
 

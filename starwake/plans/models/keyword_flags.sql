@@ -1,4 +1,5 @@
 -- A struct of the eight signals, from name, description and language of the enclosing query.
+-- The patterns are the keyword lists of the classifier in use.
 SELECT {
     has_dbt: contains(text, 'dbt')::INT,
     has_pipeline: (

@@ -1,4 +1,5 @@
 -- A struct of both scores and the label, for the row of the enclosing query.
+-- The factors are the weights of the classifier in use.
 SELECT {
     de_score: de,
     ai_score: ai,
@@ -6,11 +7,8 @@ SELECT {
 }
 FROM (
     SELECT
-        list_dot_product(
-            [f.has_dbt, f.has_pipeline, f.has_orchestration, f.has_sql], [3, 2, 2, 1]
-        )::INT AS de,
-        list_dot_product(
-            [f.has_llm, f.has_ai_frameworks, f.has_embeddings, f.has_ml_framework], [3, 2, 2, 2]
-        )::INT AS ai
+        3 * f.has_dbt + 2 * f.has_pipeline + 2 * f.has_orchestration + f.has_sql AS de,
+        3 * f.has_llm + 2 * f.has_ai_frameworks + 2 * f.has_embeddings + 2 * f.has_ml_framework
+            AS ai
     FROM (SELECT $keyword_flags AS f)
 )

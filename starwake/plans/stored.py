@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwake.operators.hits import valid_hits
@@ -18,34 +18,33 @@ CLOSED_PART = "closed"
 class StoredVersions:
     """A Type 2 table whose live versions lie apart from its closed ones.
 
-    A merge rewrites the live part and appends what it closed, so its cost follows the number of
-    repositories rather than the length of their history.
+    A merge rewrites the live part and appends what it closed, so what it shuffles and writes
+    follows the number of repositories rather than the length of their history.
     """
 
     def __init__(self, warehouse: Warehouse, table: Table, layout: Layout, optional: bool = False):
-        self._name, self._layout = table.name, layout
-        self._held = warehouse.holds(table.name)
+        self._table, self._layout = table, layout
+        self._divided = LIVE_PART in warehouse.parts(table.name)
         absent = optional and not warehouse.has_input(table)
         self.rows = no_rows(warehouse.spark, table) if absent else warehouse.input(table)
         self.closed = self.rows.where(~layout.is_live())
-        if self._held:
+        if self._divided:
             self.live = warehouse.table(table.name, [LIVE_PART])
         else:
             self.live = self.rows.where(layout.is_live())
 
     def advance(self, merged: DataFrame) -> Write:
         """Replace the live versions by `merged`, which holds what became of them and new ones."""
-        if not self._held:
-            return self.rewrite(merged.unionByName(self.closed))
-        return Write(self._name, merged, _part(self._layout), replacing=[LIVE_PART])
+        if self._divided:
+            return _write(self._table, self._layout, merged, replacing=[LIVE_PART])
+        return _write(self._table, self._layout, merged.unionByName(self.closed))
 
-    def rewrite(self, versions: DataFrame) -> Write:
-        """Replace the whole table."""
-        return Write(self._name, versions.select(*self.rows.columns), _part(self._layout))
 
-
-def _part(layout: Layout) -> Column:
-    return F.when(layout.is_live(), LIVE_PART).otherwise(CLOSED_PART)
+def _write(
+    table: Table, layout: Layout, versions: DataFrame, replacing: list[str] | None = None
+) -> Write:
+    part = F.when(layout.is_live(), LIVE_PART).otherwise(CLOSED_PART)
+    return Write(table.name, versions.select(*table.columns), part, replacing)
 
 
 def stored_history(warehouse: Warehouse, optional: bool = False) -> StoredVersions:
@@ -53,14 +52,19 @@ def stored_history(warehouse: Warehouse, optional: bool = False) -> StoredVersio
     return StoredVersions(warehouse, HISTORY, HISTORY_LAYOUT, optional)
 
 
+def stored_snapshot(warehouse: Warehouse) -> StoredVersions:
+    """The snapshot table, which is empty until the first snapshot is taken."""
+    return StoredVersions(warehouse, SNAPSHOT, SNAPSHOT_LAYOUT, optional=True)
+
+
 def rewrite_history(versions: DataFrame) -> Write:
     """Replace the whole history table, whatever it held."""
-    return Write(HISTORY.name, versions.select(*HISTORY.columns), _part(HISTORY_LAYOUT))
+    return _write(HISTORY, HISTORY_LAYOUT, versions)
 
 
-def stored_snapshot(warehouse: Warehouse) -> StoredVersions:
-    """The snapshot table, which is empty until the first snapshot is taken."""
-    return StoredVersions(warehouse, SNAPSHOT, SNAPSHOT_LAYOUT, optional=True)
+def rewrite_snapshot(versions: DataFrame) -> Write:
+    """Replace the whole snapshot table, whatever it held."""
+    return _write(SNAPSHOT, SNAPSHOT_LAYOUT, versions)
 
 
 def read_hits(spark: SparkSession, location: str) -> DataFrame:

@@ -15,6 +15,7 @@ divided into named parts; a job then rewrites only the parts it touches. Nothing
 from __future__ import annotations
 
 import json
+import threading
 from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -32,6 +33,7 @@ from starwake.sources.scratch import new_folder
 
 _PART_COLUMN = "_part"
 _ONLY_PART = "all"
+_PUBLISHING = threading.Lock()
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -136,24 +138,9 @@ class Warehouse:
                 pool.submit(inheritable_thread_target(self.spark)(self._store), write)
                 for write in writes
             ]
-        stored = [task.result() for task in running]
-
-        commit = self._newest_commit()
-        for name in self._used | {write.table for write in writes}:
-            if commit["tables"].get(name) != self._commit["tables"].get(name):
-                raise ConcurrentWriteError(f"{name} in {self.root} changed while this job ran")
-        for write, folders in zip(writes, stored):
-            before = commit["tables"].get(write.table, {"parts": {}})["parts"]
-            commit["tables"][write.table] = {
-                "schema": write.rows.schema.jsonValue(),
-                "parts": _parts_after(before, write.replacing, folders),
-            }
-        commit["notes"].update(self._new_notes)
-        commit["number"] += 1
-        files.publish_text(
-            self.spark, f"{self.root}/_commits", f"{commit['number']:010}.json", json.dumps(commit)
-        )
-        self._commit, self._used, self._new_notes = commit, set(), {}
+        stored = [(write, task.result()) for write, task in zip(writes, running)]
+        with _PUBLISHING:
+            self._publish(stored)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Commit `rows` as the whole of one table and read them back."""
@@ -193,6 +180,25 @@ class Warehouse:
         names = files.matches(self.spark, f"{path}/{_PART_COLUMN}=*")
         return {name.partition("=")[2]: f"{folder}/{name}" for name in names}
 
+    def _publish(self, stored: list[tuple[Write, dict[str, str]]]) -> None:
+        """Add the stored writes to the newest commit, unless it changed a table this job used."""
+        commit = self._newest_commit()
+        for name in self._used | {write.table for write, _ in stored}:
+            if commit["tables"].get(name) != self._commit["tables"].get(name):
+                raise ConcurrentWriteError(f"{name} in {self.root} changed while this job ran")
+        for write, folders in stored:
+            before = commit["tables"].get(write.table, {"parts": {}})["parts"]
+            commit["tables"][write.table] = {
+                "schema": write.rows.schema.jsonValue(),
+                "parts": _parts_after(before, write.replacing, folders),
+            }
+        commit["notes"].update(self._new_notes)
+        commit["number"] += 1
+        files.publish_text(
+            self.spark, f"{self.root}/_commits", f"{commit['number']:010}.json", json.dumps(commit)
+        )
+        self._commit, self._used, self._new_notes = commit, set(), {}
+
     def _newest_commit(self) -> dict[str, Any]:
         name = files.last_match(self.spark, f"{self.root}/_commits/*.json")
         return self._read_commit(name) if name else {"number": 0, "tables": {}, "notes": {}}

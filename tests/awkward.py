@@ -116,8 +116,8 @@ def _states(rng: random.Random, repo_id: int) -> list[dict]:
 def _intervals(rng: random.Random, instants: list[datetime]) -> list[tuple]:
     starts = sorted(rng.sample(instants, rng.choice([1, 2, 3, 5, 12])))
     return [
-        (start, sound_end if rng.random() < 0.7 else rng.choice([None, start, rng.choice(instants)]))
-        for start, sound_end in zip(starts, [*starts[1:], None])
+        (start, end if rng.random() < 0.7 else rng.choice([None, start, rng.choice(instants)]))
+        for start, end in zip(starts, [*starts[1:], None])
     ]
 
 

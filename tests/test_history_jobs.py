@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
+from pyspark.sql import functions as F
 
 from starwake.operators.scd2 import Layout, merge_versions
+from starwake.plans.dashboard.reports import attach_labels
 from starwake.plans.history import jobs
+from starwake.plans.history.adoption import adopt_tables
 from starwake.plans.ingestion.jobs import ingest_history, quarantine_raw, refresh_staging
 from starwake.plans.models.jobs import build_models
 from starwake.plans.quality.jobs import history_integrity_audit
 from starwake.sources.datasets import small_table
+from starwake.sources.schemas import HISTORY, SNAPSHOT, STAGING, SchemaError
+from starwake.sources.warehouse import Warehouse
 from tests import naive
 from tests.awkward import RUNS
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.rows import day, hit, snapshot_version, version, write_tables
+from tests.rows import day, frame, hit, snapshot_version, staged, version, write_tables
 
 
 @pytest.mark.parametrize(
@@ -21,6 +28,7 @@ from tests.rows import day, hit, snapshot_version, version, write_tables
     [
         jobs.scd2_merge,
         jobs.scd2_snapshot,
+        jobs.sync_renames,
         jobs.repair_history,
         jobs.backfill_late_runs,
         jobs.rollback_history,
@@ -66,6 +74,50 @@ def test_backfill_remembers_the_run_of_a_version_it_dropped(spark, tmp_path, tar
         assert_same_rows(jobs.backfill_late_runs(spark, source, target), expected)
 
 
+def test_syncing_a_rename_gives_the_board_its_label_back(spark, tmp_path, target):
+    source = write_tables(
+        tmp_path,
+        raw_repos=[hit(day(2), 1, 1, name="new-etl")],
+        repo_history=[version(1, day(1), name="old")],
+        repo_history_snapshot=[snapshot_version(1, day(1), name="old")],
+    )
+    refresh_staging(spark, source, target)
+    assert_same_rows(jobs.sync_renames(spark, source, target), [version(1, day(1), name="new-etl")])
+    assert attach_labels(spark, target).first().topic_reclassified == "DE"
+
+
+def test_a_history_committed_in_one_piece_can_be_merged_into(spark, awkward_source, target):
+    warehouse = Warehouse(spark, target, awkward_source)
+    warehouse.replace(HISTORY.name, warehouse.input(HISTORY))
+    assert_matches_sql(jobs.scd2_merge(spark, awkward_source, target), awkward_source, "scd2_merge")
+
+
+def test_catalog_tables_are_adopted_with_safe_conversions_only(spark, target):
+    moment = datetime(2024, 3, 10, 2, 30, 0, 1)
+    rows = {
+        STAGING: staged(1, moment),
+        HISTORY: version(1, moment),
+        SNAPSHOT: snapshot_version(1, moment),
+    }
+    legacy_types = {
+        "stars": F.col("stars").cast("int"),
+        "loaded_at": F.lit(f"{moment}Z").cast("timestamp"),
+        "bookkeeping": F.lit("unused"),
+    }
+    for table, row in rows.items():
+        legacy = frame(spark, table, [row]).withColumns(legacy_types)
+        legacy.createOrReplaceTempView(f"old_{table.name}")
+    names = dict(zip(["staging", "history", "snapshot"], (f"old_{table.name}" for table in rows)))
+
+    adopt_tables(spark, target, **names)
+
+    for table, row in rows.items():
+        assert_same_rows(Warehouse(spark, target).input(table), [row])
+    legacy.withColumn("stars", F.lit(1.5)).createOrReplaceTempView(names["snapshot"])
+    with pytest.raises(SchemaError, match="stars should be bigint but is double"):
+        adopt_tables(spark, target, **names)
+
+
 def test_models_are_published_by_name(spark, awkward_source):
     returned = build_models(spark, awkward_source)
     statements = {

@@ -15,7 +15,7 @@ from starwake.plans.learned import jobs
 from starwake.plans.learned.reports import learned_flag_weights
 from starwake.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, sql_rows
-from tests.rows import day, read_rows, snapshot_version, staged, star_history, write_tables
+from tests.rows import day, snapshot_version, staged, star_history, write_tables
 
 PREDICTION = ["repo_id", "predicted_label", "confidence"]
 
