@@ -29,7 +29,7 @@ def expand_labels(
 
     A term points to DE or AI if at least `min_repos` repositories have it and `min_share` of them
     carry that label. The texts are cut into terms once. A pass reads the terms of the repositories
-    that began as OTHER and writes only those that it relabels.
+    that began as OTHER and writes only those relabelled so far.
     """
     if min_share <= Fraction(1, 2):
         raise ValueError("min_share must exceed one half, or a term could point both ways")

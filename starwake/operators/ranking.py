@@ -34,8 +34,9 @@ def with_place(rows: DataFrame, order: Order) -> DataFrame:
     """Number all rows from 1 in the column place. `order` must leave no ties."""
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
     ranges = _pinned_ranges(rows.orderBy(*order).withColumn("_position", position))
-    ahead = _totals_of_earlier_ranges(ranges, {"rows": F.lit(1)})["rows"]
-    return ranges.select(*rows.columns, (ahead + F.col("_position") + 1).alias("place"))
+    [sizes] = _range_totals(ranges, [F.lit(1)])
+    place = _sum_of_earlier_ranges(sizes) + F.col("_position") + 1
+    return ranges.select(*rows.columns, place.alias("place"))
 
 
 def with_totals_ahead(rows: DataFrame, order: Order, weights: Mapping[str, Column]) -> DataFrame:
@@ -45,13 +46,14 @@ def with_totals_ahead(rows: DataFrame, order: Order, weights: Mapping[str, Colum
     ties, and weights must not be null.
     """
     ranges = _pinned_ranges(rows.repartitionByRange(*order))
-    ahead = _totals_of_earlier_ranges(ranges, weights)
+    totals = _range_totals(ranges, list(weights.values()))
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = [
-        (ahead[name] + F.sum(weight).over(so_far) - weight).alias(name)
-        for name, weight in weights.items()
+    ahead = [
+        (_sum_of_earlier_ranges(per_range) + F.sum(weight).over(so_far) - weight).alias(name)
+        for (name, weight), per_range in zip(weights.items(), totals)
     ]
-    return ranges.select(*rows.columns, *totals)
+    # Hashing the range numbers would give some tasks several ranges and others none.
+    return ranges.repartitionById(len(totals[0]), "_range").select(*rows.columns, *ahead)
 
 
 def _pinned_ranges(ranged: DataFrame) -> DataFrame:
@@ -59,16 +61,13 @@ def _pinned_ranges(ranged: DataFrame) -> DataFrame:
     return materialize(ranged.withColumn("_range", F.spark_partition_id()))
 
 
-def _totals_of_earlier_ranges(
-    ranges: DataFrame, weights: Mapping[str, Column]
-) -> dict[str, Column]:
-    sums = [F.sum(weight).alias(name) for name, weight in weights.items()]
-    by_range = {row["_range"]: row for row in ranges.groupBy("_range").agg(*sums).collect()}
-    earlier = range(max(by_range, default=0))
+def _range_totals(ranges: DataFrame, weights: Sequence[Column]) -> list[list[int]]:
+    """For each weight, its sum in range 0, 1 and so on. There is one range per partition."""
+    sums = dict(ranges.groupBy("_range").agg(F.array(*map(F.sum, weights))).collect())
+    numbers = range(max(sums, default=0) + 1)
+    return [[sums[n][i] if n in sums else 0 for n in numbers] for i in range(len(weights))]
 
-    def ahead(name: str) -> Column:
-        totals = (by_range[number][name] if number in by_range else 0 for number in earlier)
-        offsets = ", ".join(f"{offset}L" for offset in accumulate(totals, initial=0))
-        return F.expr(f"array({offsets})[_range]")
 
-    return {name: ahead(name) for name in weights}
+def _sum_of_earlier_ranges(totals: Sequence[int]) -> Column:
+    offsets = ", ".join(f"{offset}L" for offset in accumulate(totals, initial=0))
+    return F.expr(f"array({offsets})[_range]")

@@ -32,12 +32,11 @@ def check_dataset(spark: SparkSession, location: str, table: Table) -> None:
     as a change to every repository.
     """
     path = dataset_path(location, table)
-    found = spark.read.option("recursiveFileLookup", True).parquet(path).schema
-    for field in table.schema:
-        # A partition column lives in folder names, not in the files.
-        if field.name not in found.names and files.last_match(spark, f"{path}/{field.name}=*"):
-            found = found.add(field)
-    table.check(found)
+    # Of a partitioned dataset only the last partition is listed. Its column is in the folder name.
+    partition = files.last_match(spark, f"{path}/*=*")
+    found = spark.read.parquet(f"{path}/{partition}" if partition else path).schema
+    in_name = [field for field in table.schema if (partition or "").startswith(f"{field.name}=")]
+    table.check(StructType([*in_name, *found]))
 
 
 def stream_dataset(

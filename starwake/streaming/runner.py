@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starwake.functions.instants import day_of
 from starwake.operators.reduce import distinct_values
-from starwake.sources.datasets import spread, stream_dataset
+from starwake.sources.datasets import check_dataset, spread, stream_dataset
 from starwake.sources.schemas import RAW, Table
 from starwake.sources.warehouse import Warehouse, Write
 
@@ -38,6 +38,7 @@ class HitStream:
         root = Warehouse(spark, target).root
 
         def apply(batch: DataFrame, batch_id: int) -> None:
+            check_dataset(spark, source, RAW)
             query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             self.apply_once(Warehouse(batch.sparkSession, root), batch, query_id, batch_id)
 
