@@ -15,6 +15,7 @@ from starwake.operators.reduce import single_value
 from starwake.operators.runs import latest_valid_run
 from starwake.operators.scd2 import HISTORY_LAYOUT, SNAPSHOT_LAYOUT, roll_back
 from starwake.plans.stored import (
+    FEW_RUNS_SHARE,
     quarantine,
     rewrite_history,
     rewrite_snapshot,
@@ -119,9 +120,8 @@ def backfill_late_runs(
 
     key = ABSORBED_VERSIONS.columns
     merged_starts = history.select(*key).union(warehouse.table_or_empty(ABSORBED_VERSIONS))
-    late = materialize(
-        versions.unmerged_states(hits.observations(hits.valid_hits(raw)), merged_starts)
-    )
+    observed = hits.observations(hits.valid_hits(spread(raw, FEW_RUNS_SHARE)))
+    late = materialize(versions.unmerged_states(observed, merged_starts))
     affected = history.join(late, "repo_id", "left_semi")
     spliced = materialize(versions.splice(affected, late))
     absorbed = affected.select(*key).join(spliced, key, "left_anti")

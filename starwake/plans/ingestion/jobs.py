@@ -14,7 +14,13 @@ from starwake.operators.history import merge_staged, snapshot_each_run
 from starwake.operators.reduce import distinct_values, single_value
 from starwake.operators.runs import landing_summary, latest_valid_run
 from starwake.plans.models.views import publish_models
-from starwake.plans.stored import quarantine, rewrite_snapshot, stored_history, stored_snapshot
+from starwake.plans.stored import (
+    FEW_RUNS_SHARE,
+    quarantine,
+    rewrite_snapshot,
+    stored_history,
+    stored_snapshot,
+)
 from starwake.sources import raw_store
 from starwake.sources.datasets import spread
 from starwake.sources.schemas import FINISHED_RUNS, HISTORY, QUARANTINE, RAW, SNAPSHOT, STAGING
@@ -52,7 +58,7 @@ def refresh_staging(spark: SparkSession, source: str, target: str | None = None)
     raw = warehouse.input(RAW)
     run = latest_valid_run(raw)
     latest = raw.where(F.col("run_ts") >= instant(run)) if run else raw
-    triaged = materialize(hits.triage(latest))
+    triaged = materialize(hits.triage(spread(latest, FEW_RUNS_SHARE)))
     warehouse.commit(
         Write(STAGING.name, hits.as_staged(hits.observations_of(triaged))),
         quarantine(warehouse, hits.rejects_of(triaged)),

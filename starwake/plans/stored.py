@@ -13,6 +13,8 @@ from starwake.sources.warehouse import Warehouse, Write, read_table
 
 LIVE_PART = "live"
 CLOSED_PART = "closed"
+# Raw rows lie roughly in run order, so a filter for a few runs leaves most splits idle.
+FEW_RUNS_SHARE = 0.25
 
 
 class StoredVersions:

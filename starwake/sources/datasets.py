@@ -56,13 +56,15 @@ def stream_dataset(
     return reader.option("maxFileAge", "36500d").parquet(path).select(*table.columns)
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, busy_share: float = 1.0) -> DataFrame:
     """Deal a scan out over all cores if it has too few splits to occupy them.
 
-    This pays before costly per-row work such as parsing. A large table is never shuffled by it.
+    This pays before costly per-row work such as parsing; a large table is never shuffled by it.
+    `busy_share` is the rough share of splits in which the scan's filter leaves any rows.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    busy_splits = scan.rdd.getNumPartitions() * busy_share
+    return scan.repartition(cores) if busy_splits <= cores / 2 else scan
 
 
 def no_rows(spark: SparkSession, table: Table) -> DataFrame:

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from starwake.catalog import entry_points
 from starwake.plain_sql import has_sql
 from tests.compare import assert_matches_sql
+from tests.parallel import side_by_side
 
 # apply_topic_model needs a model from an earlier job; test_learning covers it.
 ENTRY_POINTS = {name: run for name, run in entry_points().items() if name != "apply_topic_model"}
@@ -33,14 +32,9 @@ def outcomes(request, spark, sample_data, awkward_source, empty_source):
         "awkward": awkward_source,
         "empty": empty_source,
     }
-    cases = [
-        (item.callspec.params["name"], item.callspec.params["tables"])
-        for item in request.session.items
-        if "outcomes" in item.fixturenames
-    ]
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {case: pool.submit(check, spark, case[0], sources[case[1]]) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    yield from side_by_side(
+        request, lambda name, tables: check(spark, name, sources[tables]), "name", "tables"
+    )
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])

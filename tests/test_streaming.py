@@ -24,6 +24,7 @@ from starwake.streaming.repositories import (
 from starwake.streaming.runner import HitStream, StreamStateError
 from starwake.streaming.totals import stream_daily_category_totals, stream_run_monitor
 from tests.compare import assert_matches_sql, assert_same_rows
+from tests.parallel import side_by_side
 from tests.rows import day, hit, raw_row, star_history, write_tables
 
 STREAMS = [
@@ -45,9 +46,9 @@ def deliveries(raw: list[dict], count: int) -> list[list[dict]]:
     return [arriving[start : start + size] for start in range(0, len(raw), size)]
 
 
-@pytest.mark.parametrize("stream", STREAMS)
-def test_pieces_and_a_restart_give_the_batch_answer(spark, awkward, tmp_path, target, stream):
-    source = write_tables(tmp_path, repo_history=awkward["repo_history"])
+def check_piecewise(spark, awkward: dict[str, list[dict]], folder: Path, stream) -> None:
+    source = write_tables(folder, repo_history=awkward["repo_history"])
+    target = str(folder / "warehouse")
     for number, delivery in enumerate(deliveries(awkward["raw_repos"], 4)):
         write_tables(source, raw_repos=delivery)
         if number in (1, 3):
@@ -63,6 +64,19 @@ def test_pieces_and_a_restart_give_the_batch_answer(spark, awkward, tmp_path, ta
         assert_same_rows(statuses, [("equal",)])
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, awkward, tmp_path_factory):
+    folders = {stream: tmp_path_factory.mktemp("stream") for stream in STREAMS}
+    yield from side_by_side(
+        request, lambda stream: check_piecewise(spark, awkward, folders[stream], stream), "stream"
+    )
+
+
+@pytest.mark.parametrize("stream", STREAMS)
+def test_pieces_and_a_restart_give_the_batch_answer(outcomes, stream):
+    outcomes[(stream,)].result()
+
+
 @pytest.mark.parametrize("committed", [False, True])
 def test_a_batch_cut_short_is_counted_once(spark, tmp_path, target, monkeypatch, committed):
     source = write_tables(tmp_path, raw_repos=[hit(day(1), 1, 1)] * 2)
