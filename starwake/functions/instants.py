@@ -11,11 +11,14 @@ MICROS_PER_DAY = 86_400_000_000
 _EPOCH = datetime(1970, 1, 1)
 
 
+def naive_utc(moment: datetime) -> datetime:
+    """Convert a moment with a zone to UTC and drop the zone; one without already means UTC."""
+    return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def instant(moment: datetime) -> Column:
-    """A timestamp_ntz literal. A moment with a zone is converted to UTC first."""
-    if moment.tzinfo:
-        moment = moment.astimezone(timezone.utc).replace(tzinfo=None)
-    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+    """A timestamp_ntz literal."""
+    return F.lit(naive_utc(moment).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def as_utc(zoned: Column) -> Column:

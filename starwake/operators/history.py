@@ -1,4 +1,8 @@
-"""Build, feed and mend the two Type 2 tables of repositories: the history and its snapshot."""
+"""Build, feed and mend the two Type 2 tables of repositories: the history and its snapshot.
+
+The merges need `closed` versions only to recognise stale input, so it is enough to pass those that
+started at or after the earliest time being merged.
+"""
 
 from __future__ import annotations
 
@@ -24,8 +28,6 @@ def merge_staged(
     current: DataFrame, staged: DataFrame, closed: DataFrame | None = None
 ) -> DataFrame:
     """Merge one or more staged runs into history's current rows, comparing fingerprints."""
-    if closed is not None:
-        closed = closed.where(F.col("start_date") >= staged.select(F.min("loaded_at")).scalar())
     arrivals = staged.withColumnRenamed("loaded_at", "start_date")
     return merge_versions(current, arrivals, HISTORY_LAYOUT, closed)
 
@@ -41,8 +43,6 @@ def take_snapshot(
     history: DataFrame, open_rows: DataFrame, moment: datetime, closed: DataFrame | None = None
 ) -> DataFrame:
     """Merge history's current rows into the snapshot's open rows, comparing tracked values."""
-    if closed is not None:
-        closed = closed.where(F.col("dbt_valid_from") >= instant(moment))
     arrivals = current_rows(history).withColumn("dbt_valid_from", instant(moment))
     return merge_versions(open_rows, arrivals, SNAPSHOT_LAYOUT, closed)
 

@@ -49,8 +49,9 @@ def scd2_merge(spark: SparkSession, source: str, target: str | None = None) -> D
     """
     warehouse = Warehouse(spark, target, source)
     history = stored_history(warehouse, optional=True)
-    merged = versions.merge_staged(history.live, warehouse.input(STAGING), history.closed)
-    warehouse.commit(history.advance(merged))
+    staged = warehouse.input(STAGING)
+    closed = history.closed_from(single_value(staged, F.min("loaded_at")) or datetime.max)
+    warehouse.commit(history.advance(versions.merge_staged(history.live, staged, closed)))
     return warehouse.table(HISTORY.name)
 
 
@@ -65,9 +66,8 @@ def scd2_snapshot(
     warehouse = Warehouse(spark, target, source)
     snapshot = stored_snapshot(warehouse)
     current = stored_history(warehouse).live
-    warehouse.commit(
-        snapshot.advance(versions.take_snapshot(current, snapshot.live, at, snapshot.closed))
-    )
+    taken = versions.take_snapshot(current, snapshot.live, at, snapshot.closed_from(at))
+    warehouse.commit(snapshot.advance(taken))
     return warehouse.table(SNAPSHOT.name)
 
 

@@ -91,7 +91,7 @@ def daily_run(
     snapshot = stored_snapshot(warehouse)
     runs, merged, writes = _catch_up(warehouse, until)
     if runs:
-        taken = snapshot_each_run(merged, snapshot.live, snapshot.closed, runs)
+        taken = snapshot_each_run(merged, snapshot.live, snapshot.closed_from(runs[0]), runs)
         writes.append(snapshot.advance(taken))
     elif not warehouse.holds(SNAPSHOT.name):
         writes.append(rewrite_snapshot(snapshot.rows))
@@ -110,8 +110,10 @@ class _Pending(NamedTuple):
 
 def _catch_up(warehouse: Warehouse, until: datetime | None) -> _Pending:
     history = stored_history(warehouse, optional=True)
-    finished = warehouse.table_or_empty(FINISHED_RUNS).select("run_ts")
-    applied = single_value(finished.union(history.rows.select("start_date")), F.max("run_ts"))
+    finished = None
+    if warehouse.holds(FINISHED_RUNS.name):
+        finished = single_value(warehouse.table(FINISHED_RUNS.name), F.max("run_ts"))
+    applied = max(filter(None, [finished, history.latest_start()]), default=None)
     raw = warehouse.input(RAW)
     if applied:
         raw = raw.where(F.col("run_ts") > instant(applied))

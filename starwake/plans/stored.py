@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwake.functions.instants import instant, naive_utc
 from starwake.operators.hits import valid_hits
+from starwake.operators.reduce import single_value
 from starwake.operators.scd2 import HISTORY_LAYOUT, SNAPSHOT_LAYOUT, Layout
 from starwake.sources.datasets import no_rows, spread
 from starwake.sources.schemas import HISTORY, QUARANTINE, RAW, SNAPSHOT, Table
@@ -20,33 +25,52 @@ FEW_RUNS_SHARE = 0.25
 class StoredVersions:
     """A Type 2 table whose live versions lie apart from its closed ones.
 
-    A merge rewrites the live part and appends what it closed, so what it shuffles and writes
-    follows the number of repositories rather than the length of their history.
+    A merge rewrites the live part and appends what it closed. The commit remembers the latest
+    start, so merging a newer run reads no closed version and costs the same for any length of
+    history.
     """
 
     def __init__(self, warehouse: Warehouse, table: Table, layout: Layout, optional: bool = False):
-        self._table, self._layout = table, layout
+        self._warehouse, self._table, self._layout = warehouse, table, layout
+        self._absent = optional and not warehouse.has_input(table)
         self._divided = LIVE_PART in warehouse.parts(table.name)
-        absent = optional and not warehouse.has_input(table)
-        self.rows = no_rows(warehouse.spark, table) if absent else warehouse.input(table)
-        self.closed = self.rows.where(~layout.is_live())
+        self._latest = warehouse.latest(table.name)
         if self._divided:
             self.live = warehouse.table(table.name, [LIVE_PART])
         else:
             self.live = self.rows.where(layout.is_live())
 
+    @cached_property
+    def rows(self) -> DataFrame:
+        """All versions."""
+        if self._absent:
+            return no_rows(self._warehouse.spark, self._table)
+        return self._warehouse.input(self._table)
+
+    def latest_start(self) -> datetime | None:
+        """When the newest version started, if there is one."""
+        return self._latest or single_value(self.rows, F.max(self._layout.start))
+
+    def closed_from(self, moment: datetime) -> DataFrame:
+        """The closed versions that started at or after `moment`."""
+        if self._latest and self._latest < naive_utc(moment):
+            return no_rows(self._warehouse.spark, self._table)
+        recent = F.col(self._layout.start) >= instant(moment)
+        return self.rows.where(~self._layout.is_live() & recent)
+
     def advance(self, merged: DataFrame) -> Write:
         """Replace the live versions by `merged`, which holds what became of them and new ones."""
         if self._divided:
             return _write(self._table, self._layout, merged, replacing=[LIVE_PART])
-        return _write(self._table, self._layout, merged.unionByName(self.closed))
+        closed = self.rows.where(~self._layout.is_live())
+        return _write(self._table, self._layout, merged.unionByName(closed))
 
 
 def _write(
     table: Table, layout: Layout, versions: DataFrame, replacing: list[str] | None = None
 ) -> Write:
     part = F.when(layout.is_live(), LIVE_PART).otherwise(CLOSED_PART)
-    return Write(table.name, versions.select(*table.columns), part, replacing)
+    return Write(table.name, versions.select(*table.columns), part, replacing, layout.start)
 
 
 def stored_history(warehouse: Warehouse, optional: bool = False) -> StoredVersions:

@@ -19,11 +19,13 @@ import threading
 from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from typing import Any
+from datetime import datetime
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starwake.sources import files
@@ -45,13 +47,33 @@ class Write:
     """New rows for one table.
 
     `part` names each row's part, in letters, digits and dashes. `replacing` lists the stored parts
-    that the rows supersede: by default the whole table, and `()` to append.
+    that the rows supersede: by default the whole table, and `()` to append. The greatest value of
+    the timestamp column `dated_by` is measured during the write, for `Warehouse.latest`.
     """
 
     table: str
     rows: DataFrame
     part: Column | None = None
     replacing: Collection[str] | None = None
+    dated_by: str | None = None
+
+
+class _Stored(NamedTuple):
+    """A finished write that no commit lists yet, with the folder of each of its parts."""
+
+    write: Write
+    folders: dict[str, str]
+    latest: str | None
+
+    def applied_to(self, before: dict[str, Any] | None) -> dict[str, Any]:
+        """The table's entry in the next commit, given its entry in the last one."""
+        parts, latest = {}, self.latest
+        if before and self.write.replacing is not None:
+            parts = {p: f for p, f in before["parts"].items() if p not in self.write.replacing}
+            latest = latest and before["latest"] and max(latest, before["latest"])
+        for part, folder in self.folders.items():
+            parts[part] = [*parts.get(part, []), folder]
+        return {"schema": self.write.rows.schema.jsonValue(), "parts": parts, "latest": latest}
 
 
 class Warehouse:
@@ -82,6 +104,11 @@ class Warehouse:
         """List a table's parts; there are none before its first commit."""
         return sorted(self._commit["tables"][name]["parts"]) if self.holds(name) else []
 
+    def latest(self, name: str) -> datetime | None:
+        """The greatest `dated_by` value written since the table was last replaced, if known."""
+        known = self.holds(name) and self._commit["tables"][name]["latest"]
+        return datetime.fromisoformat(known) if known else None
+
     def table(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
         """Read a committed table, or only some of its parts."""
         if not self.holds(name):
@@ -138,7 +165,7 @@ class Warehouse:
                 pool.submit(inheritable_thread_target(self.spark)(self._store), write)
                 for write in writes
             ]
-        stored = [(write, task.result()) for write, task in zip(writes, running)]
+        stored = [task.result() for task in running]
         with _PUBLISHING:
             self._publish(stored)
 
@@ -167,31 +194,31 @@ class Warehouse:
         )
         return sorted(f"{self.root}/{folder}" for folder in old - kept)
 
-    def _store(self, write: Write) -> dict[str, str]:
-        """Write rows to a new folder and return the folder of each part."""
+    def _store(self, write: Write) -> _Stored:
+        """Write rows to a new folder."""
         folder = f"{write.table}/{uuid4().hex}"
         path = f"{self.root}/{folder}"
+        rows, seen = write.rows, Observation()
+        if write.dated_by:
+            rows = rows.observe(seen, F.max(write.dated_by).cast("string").alias("latest"))
         if write.part is None:
-            write.rows.write.parquet(path)
-            return {_ONLY_PART: folder}
-        write.rows.withColumn(_PART_COLUMN, write.part).write.parquet(
-            path, partitionBy=_PART_COLUMN
-        )
-        names = files.matches(self.spark, f"{path}/{_PART_COLUMN}=*")
-        return {name.partition("=")[2]: f"{folder}/{name}" for name in names}
-
-    def _publish(self, stored: list[tuple[Write, dict[str, str]]]) -> None:
+            rows.write.parquet(path)
+            folders = {_ONLY_PART: folder}
+        else:
+            rows.withColumn(_PART_COLUMN, write.part).write.parquet(path, partitionBy=_PART_COLUMN)
+            names = files.matches(self.spark, f"{path}/{_PART_COLUMN}=*")
+            folders = {name.partition("=")[2]: f"{folder}/{name}" for name in names}
+        return _Stored(write, folders, seen.get["latest"] if write.dated_by else None)
+
+    def _publish(self, stored: list[_Stored]) -> None:
         """Add the stored writes to the newest commit, unless it changed a table this job used."""
         commit = self._newest_commit()
-        for name in self._used | {write.table for write, _ in stored}:
-            if commit["tables"].get(name) != self._commit["tables"].get(name):
+        tables = commit["tables"]
+        for name in self._used | {done.write.table for done in stored}:
+            if tables.get(name) != self._commit["tables"].get(name):
                 raise ConcurrentWriteError(f"{name} in {self.root} changed while this job ran")
-        for write, folders in stored:
-            before = commit["tables"].get(write.table, {"parts": {}})["parts"]
-            commit["tables"][write.table] = {
-                "schema": write.rows.schema.jsonValue(),
-                "parts": _parts_after(before, write.replacing, folders),
-            }
+        for done in stored:
+            tables[done.write.table] = done.applied_to(tables.get(done.write.table))
         commit["notes"].update(self._new_notes)
         commit["number"] += 1
         files.publish_text(
@@ -207,19 +234,6 @@ class Warehouse:
         return json.loads(files.read_text(self.spark, f"{self.root}/_commits/{name}"))
 
 
-def _parts_after(
-    before: dict[str, list[str]], replacing: Collection[str] | None, written: dict[str, str]
-) -> dict[str, list[str]]:
-    parts = {
-        part: folders
-        for part, folders in before.items()
-        if replacing is not None and part not in replacing
-    }
-    for part, folder in written.items():
-        parts[part] = [*parts.get(part, []), folder]
-    return parts
-
-
 def read_table(spark: SparkSession, location: str, table: Table) -> DataFrame:
     """Read a table from a warehouse or from a folder of plain datasets, whichever `location` is."""
     warehouse = Warehouse(spark, location)

@@ -11,7 +11,7 @@ from starwake.operators.scd2 import Layout, merge_versions
 from starwake.plans.dashboard.reports import attach_labels
 from starwake.plans.history import jobs
 from starwake.plans.history.adoption import adopt_tables
-from starwake.plans.ingestion.jobs import ingest_history, quarantine_raw, refresh_staging
+from starwake.plans.ingestion.jobs import daily_run, ingest_history, quarantine_raw, refresh_staging
 from starwake.plans.models.jobs import build_models
 from starwake.plans.quality.jobs import history_integrity_audit
 from starwake.sources.datasets import small_table
@@ -60,6 +60,26 @@ def test_jobs_with_one_target_build_on_each_other(spark, awkward, awkward_source
     assert_same_rows(jobs.scd2_snapshot(spark, awkward_source, target, at=RUNS[-1]), snapshot)
 
 
+def test_a_newer_run_reads_no_closed_versions(spark, tmp_path, target, monkeypatch):
+    source = write_tables(tmp_path, raw_repos=[hit(day(n), 1, 1, stars=n) for n in (1, 2, 3.5)])
+    daily_run(spark, source, target, until=day(2))
+    read, commit, listed = Warehouse.table, Warehouse.commit, []
+
+    def spying_read(*arguments):
+        rows = read(*arguments)
+        listed.extend(rows.inputFiles())
+        return rows
+
+    def checking_commit(*arguments):
+        assert listed and not [path for path in listed if "=closed" in path]
+        commit(*arguments)
+
+    monkeypatch.setattr(Warehouse, "table", spying_read)
+    monkeypatch.setattr(Warehouse, "commit", checking_commit)
+    daily_run(spark, source, target)
+    assert Warehouse(spark, target).latest(HISTORY.name) == day(3.5)
+
+
 def test_the_first_snapshot_creates_its_table(spark, tmp_path):
     source = write_tables(tmp_path, repo_history=[version(1, day(1))])
     assert_same_rows(jobs.scd2_snapshot(spark, source, at=day(1)), [snapshot_version(1, day(1))])
