@@ -44,6 +44,13 @@ def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     system.deleteOnExit(path)
 
 
+def remove_now(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that `remove_at_exit` was given, without waiting for the end."""
+    system, path = _locate(spark, own_folder)
+    if system.cancelDeleteOnExit(path):
+        system.delete(path, True)
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """Read a small UTF-8 file."""
     system, path = _locate(spark, location)

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import functools
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +15,9 @@ from pyspark.sql import functions as F
 from starwake.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 @functools.cache
@@ -42,13 +48,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write `rows` to a new folder in the shared one and read them back.
 
     Unlike a cache this cuts the lineage, survives the loss of any executor, and shows the planner
-    the true size. The folder is removed when the Spark application ends.
+    the true size. The folder is removed by `release`, or else when the Spark application ends.
     """
     spark = rows.sparkSession
     folder = new_folder(spark)
     rows.write.parquet(folder)
     files.remove_at_exit(spark, folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _folder_of[stored] = folder
+    return stored
 
 
 def materialize_counted(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
@@ -56,3 +64,26 @@ def materialize_counted(rows: DataFrame, where: Column | None = None) -> tuple[D
     seen = Observation()
     counted = F.count("*") if where is None else F.count_if(where)
     return materialize(rows.observe(seen, counted.alias("rows"))), seen.get["rows"]
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of tables that `materialize` returned. Other tables are left alone."""
+    for table in tables:
+        if folder := _folder_of.pop(table, None):
+            files.remove_now(table.sparkSession, folder)
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within this block, have Spark drop the shuffle files of a query as soon as it ends.
+
+    Otherwise they stay until a garbage collection, and a chain of materialized steps needs the
+    disk of all its shuffles together.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
