@@ -23,10 +23,12 @@ from starwake.llm.arrays import bounds_of, list_array, mix, owners, ranges, slic
 from starwake.llm.blocks import Blocks, Reply, Tally, tallied
 from starwake.llm.components import relabelled
 from starwake.llm.linking import as_fraction, cluster, similar_pairs, with_sides
-from starwake.llm.rows import doc_id, row_key, spare_name, text_or_empty
+from starwake.llm.prefixes import least_overlap, prefix_postings, rarest_first, within_bounds
+from starwake.llm.rows import doc_id, row_key, spare_name, text_or_empty, whole_row
 from starwake.llm.words import Words
 from starwake.sources.scratch import materialize, release, short_lived_shuffles
 
+_RANK_MASK = 2**31 - 1
 _PROFILE_SCHEMA = (
     "row_key binary, doc_id long, node long, size long, digest long, "
     "tokens array<long>, prefixes array<array<int>>"
@@ -73,9 +75,9 @@ def jaccard_join(
             )
         )
         labels, links = cluster(
-            _postings(sets, ratio),
+            prefix_postings(sets, ratio),
             lambda pairs: similar_pairs(_sharing_other_prefixes(pairs, sets), sets, ratio),
-            partial(_within_bounds, ratio=ratio),
+            partial(within_bounds, ratio=ratio),
         )
         members = materialize(_members(profiles, firsts, labels))
     release(profiles, sets, labels)
@@ -91,7 +93,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.7
     """
     key, place = spare_name(docs, "key"), spare_name(docs, "place")
     losers = jaccard_join(docs, width, threshold).members.where("NOT keep")
-    in_key = Window.partitionBy(key).orderBy(F.xxhash64(F.struct("*").cast("string")))
+    in_key = Window.partitionBy(key).orderBy(F.xxhash64(whole_row(docs).cast("string")))
     numbered = docs.withColumn(key, row_key()).withColumn(place, F.row_number().over(in_key))
     once = numbered.where(F.col(place) == 1)
     return once.join(losers.select(F.col("row_key").alias(key)), key, "left_anti").drop(key, place)
@@ -138,69 +140,33 @@ def _described(
     ratio: Fraction,
     orders: int,
 ) -> pa.Table:
-    """Describe each set by its size and, if it can have a link, its tokens and prefixes.
+    """Describe each set by its size and, if it can have a link, its tokens and other prefixes.
 
-    Every order begins with the tokens that occur in one document only. Those cannot be shared, so
-    they are counted but not listed, and a set whose prefix has no others is listed with none.
+    The other orders also begin with the unlisted tokens, and go on by 31 bits of a new hash.
     """
-    size, is_shared = np.diff(bounds), frequency > 1
-    shared = sums(is_shared, bounds)
-    least_overlap = -(-size * ratio.numerator // ratio.denominator)
-    possible = (size > 0) & (shared >= least_overlap)
-    digest = pa.array(sums(tokens, bounds), mask=~possible)
-
-    listed = is_shared & np.repeat(possible, size)
-    tokens, frequency, bounds = tokens[listed], frequency[listed], bounds_of(shared * possible)
-    owner = owners(bounds)
-    prefix_length = (shared - least_overlap + 1) * possible
-    in_prefix = ranges(bounds[:-1], prefix_length)
-    # The further orders sort by 31 bits of a new hash. Ties in those bits are one token to them.
-    ranks = [np.sort(owner << 31 | mix(tokens + seed) & (2**31 - 1)) for seed in range(1, orders)]
-    prefixes = [(rank[in_prefix] & (2**31 - 1)).astype(np.int32) for rank in ranks]
-    by_order = list_array(
-        np.concatenate([np.zeros(0, np.int32), *prefixes]),
-        bounds_of(np.tile(prefix_length, orders - 1)),
-    )
+    size, digest = np.diff(bounds), sums(tokens, bounds)
+    tokens, bounds = rarest_first(tokens, bounds, frequency, ratio)
+    listed = np.diff(bounds)
+    prefix_length = np.where(listed > 0, listed - least_overlap(size, ratio) + 1, 0)
+    in_prefix, owner = ranges(bounds[:-1], prefix_length), owners(bounds)
+
+    prefixes = np.zeros((orders - 1, len(in_prefix)), np.int32)
+    for seed, prefix in enumerate(prefixes):
+        prefix[:] = np.sort(owner << 31 | mix(tokens + seed) & _RANK_MASK)[in_prefix] & _RANK_MASK
+    by_order = list_array(prefixes.ravel(), bounds_of(np.tile(prefix_length, orders - 1)))
     by_row = by_order.take(np.arange(len(by_order)).reshape(orders - 1, len(size)).T.ravel())
     return pa.table(
         {
             "row_key": rows["row_key"],
             "doc_id": rows["doc_id"],
             "size": size,
-            "digest": digest,
-            "tokens": list_array(tokens[np.argsort(owner << 32 | frequency, kind="stable")], bounds),
+            "digest": pa.array(digest, mask=listed == 0),
+            "tokens": list_array(tokens, bounds),
             "prefixes": list_array(by_row, np.arange(len(size) + 1) * (orders - 1)),
         }
     )
 
 
-def _postings(sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """One row per set and token of its prefix by frequency, with the tokens left from there."""
-    listed = F.size("tokens")
-    least_overlap = F.expr(
-        f"(size * {ratio.numerator} + {ratio.denominator - 1}) DIV {ratio.denominator}"
-    )
-    prefix = F.slice("tokens", 1, (listed - least_overlap + 1).cast("int"))
-    exploded = sets.select(
-        "node", "size", listed.alias("listed"), F.posexplode(prefix).alias("position", "bucket")
-    )
-    return exploded.select(
-        "bucket",
-        "node",
-        "size",
-        (F.col("listed") - F.col("position")).alias("remaining"),
-        # The copy with the fewest tokens of its own is the likeliest to link with all the others.
-        (1 - F.col("listed") / F.col("size")).cast("float").alias("oddness"),
-    )
-
-
-def _within_bounds(one: Column, other: Column, ratio: Fraction) -> Column:
-    """Tell whether two sets could link if this were the first token that they share."""
-    most_overlap = F.least(one["remaining"], other["remaining"]).cast("long")
-    least_union = one["size"] + other["size"] - most_overlap
-    return most_overlap * ratio.denominator >= least_union * ratio.numerator
-
-
 def _sharing_other_prefixes(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     shared = F.zip_with("left.prefixes", "right.prefixes", F.arrays_overlap)
     return with_sides(pairs, sets, "prefixes").where(F.forall(shared, lambda found: found))

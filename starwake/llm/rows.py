@@ -34,6 +34,11 @@ def row_key() -> Column:
     return F.unhex(F.md5(F.concat(label, F.lit(":"), text_or_empty()))).alias("row_key")
 
 
+def whole_row(rows: DataFrame) -> Column:
+    """All columns of a row as one struct, whatever their names."""
+    return F.struct(*(F.col("`{}`".format(name.replace("`", "``"))) for name in rows.columns))
+
+
 def spare_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {name.lower() for name in rows.columns}

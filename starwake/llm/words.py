@@ -51,7 +51,7 @@ class Words:
         edges = np.flatnonzero(np.diff(inside, prepend=False))
         self.starts, self.ends = edges[0::2].copy(), edges[1::2].copy()
         self.bounds = np.searchsorted(self.starts, self.offsets)
-        self.hashes = _hash_ranges(data, self.starts, self.ends - self.starts)
+        self.hashes = hash_ranges(data, self.starts, self.ends - self.starts)
 
     def phrases(self, first: np.ndarray, length: np.ndarray | int) -> np.ndarray:
         """Hash the runs of `length` words that begin at the words numbered `first`."""
@@ -72,7 +72,7 @@ class Words:
         return as_sets(self.phrases(ranges(first, counts), widths), bounds_of(counts))
 
 
-def _hash_ranges(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def hash_ranges(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Hash byte ranges eight bytes at a time, keying each piece by the bytes left from there."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     eight_from = np.ndarray(len(data), "<i8", padded, strides=(1,))
