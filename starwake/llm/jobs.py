@@ -5,9 +5,35 @@ Table `t` of a source is the Parquet file or folder `t.parquet` in it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starwake.llm.decontamination import contamination
+from starwake.llm.folds import in_fold
+from starwake.llm.html_extraction import extract_main_text
 from starwake.llm.jaccard_join import jaccard_join
+from starwake.llm.lm_scoring import fit_language_model, score_documents
+from starwake.llm.mixing import Level, mix
+from starwake.llm.quality import score_quality
+from starwake.llm.substring_dedup import cut_repeats
+from starwake.llm.text_cnn import TextCnn
+from starwake.llm.toxicity import fit_toxicity, judge_toxicity
+
+# The (fold, folds) that each model never learns from, so that it can be measured there.
+TOXICITY_HELD_OUT = (2, 4)
+QUALITY_HELD_OUT = (0, 5)
+LANGUAGE_MODEL_HELD_OUT = (1, 5)
+DECISION_THRESHOLD = 0.3
+
+# The training recipe. Sources that no domain lists are general web text, and the sources of a
+# language weigh the same.
+SOURCES_BY_DOMAIN = {
+    "reference": ("src10", "src11", "src12", "src13", "src14"),
+    "forums": ("src15", "src16", "src17", "src18", "src19"),
+}
+DOMAIN_WEIGHTS = {"web": 0.5, "reference": 0.3, "forums": 0.2}
+LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.15, "es": 0.15, "fr": 0.15}
+OTHER_LANGUAGE_WEIGHT = 0.05
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -15,7 +41,90 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source}/{name}.parquet")
 
 
+def page_texts(spark: SparkSession, source: str) -> DataFrame:
+    """The main text of every page."""
+    pages = extract_main_text(read_table(spark, source, "pages"))
+    return pages.select("page_id", "url", "text", "n_chars")
+
+
 def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
     """Each document's number of 5-word shingles and its group at Jaccard similarity 0.75."""
     members = jaccard_join(read_table(spark, source, "documents")).members
     return members.select("doc_id", "n_shingles", "component_id", "keep")
+
+
+def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
+    """How many words of each document are benchmark text, and a digest of the items they are from."""
+    report = contamination(*(read_table(spark, source, name) for name in ("documents", "benchmark")))
+    return report.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's toxicity, judged by the common threshold and by that of its language."""
+    judged = judge_toxicity(read_table(spark, source, "documents"), *toxicity_model(spark, source))
+    return judged.select(*_decision(TOXICITY_HELD_OUT), "threshold", "rejected")
+
+
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's quality, learned from the documents that are labelled good."""
+    labels = read_table(spark, source, "labels").where(~in_fold(*QUALITY_HELD_OUT))
+    trusted = labels.where(F.col("quality").cast("int") == 1)
+    scores = score_quality(read_table(spark, source, "documents"), trusted)
+    return scores.select(*_decision(QUALITY_HELD_OUT))
+
+
+def training_mix(spark: SparkSession, source: str) -> DataFrame:
+    """A corpus's worth of tokens after the recipe, with one row per use of a document."""
+    return mix(read_table(spark, source, "documents"), recipe())
+
+
+def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's probability under a context tree and under word counts alone."""
+    docs, held_out = read_table(spark, source, "documents"), in_fold(*LANGUAGE_MODEL_HELD_OUT)
+    model = fit_language_model(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "bits_per_byte",
+    )
+
+
+def deduplicated_texts(spark: SparkSession, source: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that an earlier one has."""
+    cut = cut_repeats(read_table(spark, source, "documents").select("doc_id", "text"))
+    return cut.withColumn("has_repeats", F.col("n_removed") > 0)
+
+
+def toxicity_model(spark: SparkSession, source: str) -> tuple[TextCnn, DataFrame]:
+    """The network trained on a source's labelled documents, and the labels that it may use."""
+    labels = read_table(spark, source, "labels").where(~in_fold(*TOXICITY_HELD_OUT))
+    return fit_toxicity(read_table(spark, source, "documents"), labels), labels
+
+
+def recipe() -> list[Level]:
+    """The tree of domains, languages and sources with its target weights."""
+    domain = F.lit("web")
+    for name, sources in SOURCES_BY_DOMAIN.items():
+        domain = F.when(F.col("source").isin(*sources), name).otherwise(domain)
+    return [
+        Level(domain, DOMAIN_WEIGHTS),
+        Level("lang", LANGUAGE_WEIGHTS, OTHER_LANGUAGE_WEIGHT),
+        Level("source"),
+    ]
+
+
+def _decision(held_out: tuple[int, int]) -> list[Column | str]:
+    predicted = (F.col("score") >= DECISION_THRESHOLD).cast("int")
+    return ["doc_id", in_fold(*held_out).alias("held_out"), "score", predicted.alias("predicted")]
