@@ -37,15 +37,15 @@ FURNITURE_NAMES = frozenset(
 LAYOUT_NAMES = frozenset(
     "nav navbar navigation menu header masthead topbar footer foot sidebar side aside rail widget".split()
 )
-CONTENT_NAMES = frozenset("article articlebody content entry main post story".split())
+CONTENT_NAMES = frozenset("article content entry main post story".split())
 
 # Blocks that give their points to an ancestor instead of competing as containers.
 _PARAGRAPH_LIKE = BLOCK - {"article", "center", "div", "form", "main", "section", "td"}
 _SHARE_BY_LEVEL = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _SIBLING_SHARE = 0.2
-_NAME = re.compile(r"[a-z]+")
+_NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _STATE_CLASS = re.compile(r"\b(?:has|no|with|is|tag|category)[-_]\S+")
-_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 class _Paragraph(NamedTuple):
@@ -98,7 +98,7 @@ def _names(element: Element) -> set[str]:
     if not element.attributes:
         return set()
     labels = " ".join(element.attributes.get(name, "") for name in ("class", "id", "itemprop"))
-    return set(_NAME.findall(_STATE_CLASS.sub("", labels)))
+    return {name.lower() for name in _NAME.findall(_STATE_CLASS.sub("", labels))}
 
 
 def _is_article(element: Element) -> bool:
@@ -177,10 +177,19 @@ def _scores(page: Page, paragraphs: list[_Paragraph], density: list[float]) -> d
                 break
             container = container_of[container.parent.number]
 
-    def promise(element: Element) -> float:
-        return 3 if _is_article(element) else 1 if _names(element).isdisjoint(CONTENT_NAMES) else 1.5
+    headlines = [each.element for each in paragraphs if each.element.tag == "h1"]
+    titled = {container_of[headline.number] for headline in headlines}
 
-    return {each: points[each] * (1 - density[each.number]) * promise(each) for each in points}
+    def promise(element: Element) -> float:
+        if _is_article(element) or (element in titled and element.parent):
+            return 3
+        return 1 if _names(element).isdisjoint(CONTENT_NAMES) else 1.5
+
+    # Where articles have a headline, nothing else competes, however long a thread below them is.
+    headlines_within = _totals(page, ((headline, 1) for headline in headlines))
+    rivals = [each for each in points if each.tag == "article" and headlines_within[each.number]]
+    rivals = [each for each in rivals if density[each.number] < 0.5] or points
+    return {each: points[each] * (1 - density[each.number]) * promise(each) for each in rivals}
 
 
 def _widened(best: Element, chars: list[int]) -> Element:

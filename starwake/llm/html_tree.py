@@ -104,7 +104,7 @@ class _Builder:
             return
         if tag not in BLOCK and tag != "a" and rest.endswith("/"):
             return
-        attributes = {name.lower(): "".join(value).lower() for name, *value in _ATTRIBUTE.findall(rest)}
+        attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(rest)}
         self.elements.append(Element(tag, attributes, self._open[-1], len(self.elements)))
         for kind in _kinds(tag):
             self._depths[kind].append(len(self._open))
