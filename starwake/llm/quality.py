@@ -81,7 +81,7 @@ def fit_quality(examples: DataFrame, prior: float | None = None) -> QualityModel
     second_moments, trusted_mean = of_all / count, of_trusted[0] / trusted_count
     variances = np.diag(second_moments) - second_moments[0] ** 2
     # The penalty shrinks with the sampling error of the trusted mean, which it is there to absorb.
-    ridge = np.diag(0.1 / np.sqrt(trusted_count) * np.maximum(variances, 1e-4))
+    ridge = np.diag(0.2 / np.sqrt(trusted_count) * np.maximum(variances, 1e-4))
     if prior is None:
         # Least squares on the hidden labels needs no negatives, and the prior only scales it.
         prior = _estimate_prior(examples, np.linalg.solve(second_moments + ridge, trusted_mean))
@@ -112,7 +112,9 @@ def _features(texts: pa.ChunkedArray) -> np.ndarray:
     ]
     word_shares = [each / (count + 8) for each in word_counts]
     mean_length = np.log((sums(lengths, bounds) + 40) / (count + 8))
-    return np.column_stack([np.ones(len(count)), *byte_shares, *word_shares, mean_length, np.log1p(count)])
+    columns = [np.ones(len(count)), *byte_shares, *word_shares, mean_length, np.log1p(count)]
+    # Roots keep a text that is half spoilt nearer to the spoilt ones than to the good ones.
+    return np.sqrt(np.column_stack(columns))
 
 
 def _total(examples: DataFrame, summarise: Callable[[np.ndarray, np.ndarray], list]) -> np.ndarray:
