@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 
 from starwake.llm.arrays import as_sets, bounds_of, mix, ranges, raw_bytes, sums
 
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+WORD_PATTERN = r"[^ \t\n\x0B\f\r]+"
 
 _BASE = 0x2545F4914F6CDD1D
 _BASE_INVERSE = int(np.uint64(pow(_BASE, -1, 2**64)).view(np.int64))
