@@ -16,14 +16,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwake.llm.arrays import bounds_of, list_array, mix, owners, ranges, slices, sums
 from starwake.llm.blocks import Blocks, Reply, Tally, tallied
 from starwake.llm.components import relabelled
-from starwake.llm.linking import as_fraction, cluster, similar_pairs, with_sides
-from starwake.llm.prefixes import least_overlap, prefix_postings, rarest_first, within_bounds
+from starwake.llm.linking import as_fraction, cluster, with_sides
+from starwake.llm.prefixes import least_overlap, prefix_postings, rare_prefixes, rarest_first
 from starwake.llm.rows import doc_id, row_key, spare_name, text_or_empty, whole_row
 from starwake.llm.words import Words
 from starwake.sources.scratch import materialize, release, short_lived_shuffles
@@ -69,18 +69,11 @@ def jaccard_join(
                 F.min("node").alias("first"), F.min("doc_id").alias("first_id")
             )
         )
-        sets = materialize(
-            possible.join(firsts.select(F.col("first").alias("node")), "node", "left_semi").select(
-                "node", "size", "tokens", "prefixes"
-            )
-        )
-        labels, links = cluster(
-            prefix_postings(sets, ratio),
-            lambda pairs: similar_pairs(_sharing_other_prefixes(pairs, sets), sets, ratio),
-            partial(within_bounds, ratio=ratio),
-        )
+        distinct = firsts.select(F.col("first").alias("node"))
+        prefixes = materialize(rare_prefixes(possible, ratio).join(distinct, "node"))
+        labels, links = cluster(prefix_postings(prefixes), possible, ratio, _sharing_other_prefixes)
         members = materialize(_members(profiles, firsts, labels))
-    release(profiles, sets, labels)
+    release(profiles, prefixes, labels)
     named = with_sides(links, firsts.withColumnRenamed("first", "node"), "first_id")
     named = named.join(links, ["a", "b"]).select("left.first_id", "right.first_id", "jaccard")
     return NearDuplicates(members, named.toDF("doc_id", "other_id", "jaccard"))

@@ -8,8 +8,8 @@ while its members are in different clusters:
    pivots, more of them in each wave. A pivot meets all members of other clusters and then leaves
    the bucket. This ends when no bucket holds two clusters.
 
-So a group of near copies costs comparisons in proportion to its size. Only sets that pass every
-filter against each other and still do not link cost more, as they do in any exact join.
+Sets that are nearly similar enough are the costly case of any exact join. The waves rule most such
+pairs out inside the join, by a bitmap of each set (Sandes et al., "Bitmap filter", 2020).
 """
 
 from __future__ import annotations
@@ -24,12 +24,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwake.llm.components import components, relabelled
+from starwake.operators.sieve import Sieve
 from starwake.sources.scratch import materialize, materialize_counted, release
 
 # The number of pivots per bucket grows by this factor from wave to wave.
 PIVOT_GROWTH = 32
+BITMAP_WORDS = 8
 
-PairTest = Callable[[Column, Column], Column]
+_DETAILS = ("oddness", "node", "size", "remaining", "previous")
 
 
 class Clusters(NamedTuple):
@@ -48,57 +50,57 @@ def as_fraction(threshold: float) -> Fraction:
 
 def cluster(
     postings: DataFrame,
-    verify: Callable[[DataFrame], DataFrame],
-    may_link: PairTest | None = None,
+    sets: DataFrame,
+    ratio: Fraction,
+    screen: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
 ) -> Clusters:
-    """Cluster the nodes of the stored rows (bucket, node, oddness, ...).
+    """Cluster the sets that share a bucket and have a Jaccard similarity of `ratio` or more.
 
-    The first pivot of a bucket is its member with the least oddness. `may_link` is a cheap test on
-    two postings of a bucket, given as structs. `verify` turns distinct pairs (a, b) into the
-    links (a, b, jaccard) among them.
+    `sets` has (node, size, tokens); tokens that no other set has may be left out of the list.
+    `postings` has (bucket, node, size) and three hints: remaining, the most tokens that the set
+    shares with one that it first meets here; previous, its bucket before this one, if any; and
+    oddness, which is least for the best first pivot. `screen` is given the pairs (a, b) and the
+    sets, and may rule pairs out before their tokens are compared.
     """
-    details = [name for name in postings.columns if name != "bucket"]
-    found: list[DataFrame] = []
-    link_count = 0
-
-    def link(pairs: DataFrame) -> DataFrame:
-        nonlocal link_count
-        if may_link:
-            pairs = pairs.where(may_link(F.col("pivot"), F.struct(*details)))
-        ends = F.least("pivot.node", "node").alias("a"), F.greatest("pivot.node", "node").alias("b")
-        links, added = materialize_counted(verify(pairs.select(*ends).distinct()))
-        found.append(links)
-        link_count += added
-        return components(reduce(DataFrame.union, found), link_count)
+    found: list[tuple[DataFrame, int]] = []
+
+    def all_links() -> DataFrame:
+        return reduce(DataFrame.union, (links for links, _ in found))
 
-    pivots = materialize(_first_pivots(postings, details))
+    def link(meetings: DataFrame, known: DataFrame) -> DataFrame:
+        ends = F.least("pivot.node", "node").alias("a"), F.greatest("pivot.node", "node").alias("b")
+        pairs = materialize(meetings.select(*ends).distinct())
+        nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+        paired = Sieve(nodes, "node").passed(known)
+        screened = screen(pairs, paired) if screen else pairs
+        found.append(materialize_counted(similar_pairs(screened, paired, ratio)))
+        release(pairs)
+        return components(all_links(), sum(link_count for _, link_count in found))
+
+    pivots = materialize(_first_pivots(postings))
     pending = materialize(postings.join(pivots, "bucket").where("node != pivot.node"))
-    labels = link(pending)
+    labels = link(pending.where(_could_reach(ratio, "remaining", "pivot.remaining")), sets)
     release(pivots)
 
-    waiting = pending.drop("pivot")
+    waiting = pending
     for wave in count(1):
-        alone = waiting.withColumn("component", F.col("node"))
+        alone = waiting.select("bucket", *_DETAILS, F.col("node").alias("component"))
         labelled = materialize(relabelled(alone, labels, "component"))
-        release(pending)
         mixed, mixed_count = materialize_counted(_mixed_buckets(labelled))
+        release(pending)
         if not mixed_count:
-            release(labelled, mixed)
             break
-        pending, left_over = materialize_counted(
-            _with_pivots(labelled.join(mixed, "bucket"), wave), F.col("outside") & ~F.col("chosen")
-        )
-        chosen = pending.where("chosen").select(
-            "bucket", F.struct(*details, "component").alias("pivot")
-        )
-        pairs = pending.join(chosen, "bucket").where("component != pivot.component")
-        earlier, labels = labels, link(pairs.where("NOT chosen OR node < pivot.node"))
-        release(labelled, mixed, earlier)
+        members = _with_pivots(labelled.join(mixed, "bucket"), wave)
+        pending, left_over = materialize_counted(members, F.col("unchosen"))
+        release(labels, labelled, mixed)
+        involved = materialize(Sieve(pending, "node").passed(sets))
+        labels = link(_meetings(pending, involved, ratio), involved)
+        release(involved)
         if not left_over:
-            release(pending)
             break
-        waiting = pending.where("NOT chosen").select("bucket", *details)
-    return Clusters(labels, reduce(DataFrame.union, found))
+        waiting = pending.where("NOT chosen")
+    release(pending, labelled, mixed)
+    return Clusters(labels, all_links())
 
 
 def with_sides(pairs: DataFrame, nodes: DataFrame, *columns: str) -> DataFrame:
@@ -108,11 +110,8 @@ def with_sides(pairs: DataFrame, nodes: DataFrame, *columns: str) -> DataFrame:
     return with_left.join(described.toDF("b", "right"), "b")
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs whose exact Jaccard similarity reaches `threshold`, as (a, b, jaccard).
-
-    `sets` has (node, size, tokens). Tokens that no other set has may be left out of the list.
-    """
+def similar_pairs(pairs: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
+    """The pairs whose exact Jaccard similarity reaches `ratio`, as (a, b, jaccard)."""
     overlap = F.size(F.array_intersect("left.tokens", "right.tokens")).cast("long")
     measured = with_sides(pairs, sets, "size", "tokens").select(
         "a",
@@ -122,14 +121,19 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> Dat
         F.explode(F.array(overlap)).alias("overlap"),
     )
     shared, union = F.col("overlap"), F.col("sizes") - F.col("overlap")
-    linked = measured.where(shared * threshold.denominator >= union * threshold.numerator)
+    linked = measured.where(shared * ratio.denominator >= union * ratio.numerator)
     return linked.select("a", "b", (shared / union).alias("jaccard"))
 
 
-def _first_pivots(postings: DataFrame, details: list[str]) -> DataFrame:
-    ranked = F.struct("oddness", *(name for name in details if name != "oddness"))
-    buckets = postings.groupBy("bucket").agg(F.min(ranked).alias("pivot"), F.count("*").alias("n"))
-    return buckets.where("n > 1").drop("n")
+def _could_reach(ratio: Fraction, *overlap_bounds: Column | str) -> Column:
+    most_overlap = F.least(*overlap_bounds)
+    least_union = F.col("size") + F.col("pivot.size") - most_overlap
+    return most_overlap * ratio.denominator >= least_union * ratio.numerator
+
+
+def _first_pivots(postings: DataFrame) -> DataFrame:
+    best = F.min(F.struct(*_DETAILS)).alias("pivot")
+    return postings.groupBy("bucket").agg(best, F.count("*").alias("n")).where("n > 1").drop("n")
 
 
 def _mixed_buckets(labelled: DataFrame) -> DataFrame:
@@ -146,5 +150,31 @@ def _with_pivots(members: DataFrame, wave: int) -> DataFrame:
     """Choose pivots by a hash of the node, so that its buckets agree and their pairs coincide."""
     outside = F.col("component") != F.col("largest")
     draw = F.pmod(F.xxhash64("node", F.lit(wave)), F.lit(2**40)) / 2**40
-    chosen = outside & (draw * F.col("outsiders") < float(PIVOT_GROWTH**wave))
-    return members.withColumns({"outside": outside, "chosen": chosen})
+    drawn = draw * F.col("outsiders") < float(PIVOT_GROWTH**wave)
+    return members.withColumns({"chosen": outside & drawn, "unchosen": outside & ~drawn})
+
+
+def _bitmaps(sets: DataFrame) -> DataFrame:
+    """Each token flips one bit, so two sets differ in at least as many tokens as bits."""
+    tokens = sets.select("node", F.explode("tokens").alias("token"))
+    word = F.pmod(F.shiftright("token", 6), F.lit(BITMAP_WORDS))
+    bit = F.expr("shiftleft(1L, CAST(token & 63 AS INT))")
+    words = [F.bit_xor(F.when(word == n, bit).otherwise(0)) for n in range(BITMAP_WORDS)]
+    return tokens.groupBy("node").agg(F.count("*").alias("listed"), F.array(*words).alias("bitmap"))
+
+
+def _meetings(members: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
+    """Each member with the pivots of other clusters in its bucket that it might link with."""
+    members = members.join(_bitmaps(sets), "node")
+    as_pivot = F.struct(*_DETAILS, "component", "listed", "bitmap").alias("pivot")
+    differing = sum(
+        F.bit_count(F.col("bitmap")[n].bitwiseXOR(F.col("pivot.bitmap")[n]))
+        for n in range(BITMAP_WORDS)
+    )
+    most_shared = F.shiftright(F.col("listed") + F.col("pivot.listed") - differing, 1)
+    met_before = F.coalesce(F.col("previous") == F.col("pivot.previous"), F.lit(False))
+    return (
+        members.join(members.where("chosen").select("bucket", as_pivot), "bucket")
+        .where("component != pivot.component AND (NOT chosen OR node < pivot.node)")
+        .where(~met_before & _could_reach(ratio, "remaining", "pivot.remaining", most_shared))
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from fractions import Fraction
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwake.llm.arrays import bounds_of, owners, sums
@@ -33,29 +33,23 @@ def rarest_first(
     return tokens[listed][order], bounds
 
 
-def prefix_postings(sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """Turn (node, size, tokens) from `rarest_first` into (bucket, node, size, remaining, oddness).
-
-    The buckets are the tokens of the prefix, and remaining counts the tokens from there on.
-    """
-    listed = F.size("tokens")
+def rare_prefixes(sets: DataFrame, ratio: Fraction) -> DataFrame:
+    """Cut (node, size, tokens) from `rarest_first` down to (node, size, listed, prefix)."""
+    listed = F.size("tokens").cast("long")
     needed = F.expr(f"(size * {ratio.numerator} + {ratio.denominator - 1}) DIV {ratio.denominator}")
     prefix = F.slice("tokens", 1, F.greatest(listed - needed + 1, F.lit(0)).cast("int"))
-    exploded = sets.select(
-        "node", "size", listed.alias("listed"), F.posexplode(prefix).alias("position", "bucket")
-    )
-    return exploded.select(
+    return sets.select("node", "size", listed.alias("listed"), prefix.alias("prefix"))
+
+
+def prefix_postings(prefixes: DataFrame) -> DataFrame:
+    """The postings for `linking.cluster`, with each token of a prefix as a bucket."""
+    position = F.col("position")
+    return prefixes.select("*", F.posexplode("prefix").alias("position", "bucket")).select(
         "bucket",
         "node",
         "size",
-        (F.col("listed") - F.col("position")).cast("long").alias("remaining"),
+        (F.col("listed") - position).alias("remaining"),
+        F.get("prefix", position - 1).alias("previous"),
         # The copy with the fewest tokens of its own is the likeliest to link with all the others.
         (1 - F.col("listed") / F.col("size")).cast("float").alias("oddness"),
     )
-
-
-def within_bounds(one: Column, other: Column, ratio: Fraction) -> Column:
-    """Tell whether two postings could link if theirs were the first token that they share."""
-    most_overlap = F.least(one["remaining"], other["remaining"])
-    least_union = one["size"] + other["size"] - most_overlap
-    return most_overlap * ratio.denominator >= least_union * ratio.numerator

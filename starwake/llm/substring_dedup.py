@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +33,8 @@ from starwake.llm.arrays import (
 )
 from starwake.llm.blocks import Blocks, Reply, Tally, tallied
 from starwake.llm.components import relabelled
-from starwake.llm.linking import as_fraction, cluster, similar_pairs
-from starwake.llm.prefixes import prefix_postings, rarest_first, within_bounds
+from starwake.llm.linking import as_fraction, cluster
+from starwake.llm.prefixes import prefix_postings, rare_prefixes, rarest_first
 from starwake.llm.rows import beside, doc_id, row_key, spare_name, text_or_empty, whole_row
 from starwake.llm.words import Words
 from starwake.sources.scratch import materialize, release, short_lived_shuffles
@@ -249,18 +248,17 @@ def _later_paragraphs(paragraphs: DataFrame, rule: PassageRule) -> DataFrame:
             "node", F.size("tokens").cast("long").alias("size"), "tokens", "bands", "crowded"
         )
     )
-    by_band = sets.select(
-        F.explode("bands").alias("bucket"),
+    by_band = sets.select("*", F.posexplode("bands").alias("position", "bucket")).select(
+        "bucket",
         "node",
         "size",
         F.col("size").alias("remaining"),
+        F.get("bands", F.col("position") - 1).alias("previous"),
         (-F.size("bands")).cast("float").alias("oddness"),
     )
-    by_shingle = prefix_postings(_by_rarity(sets.where("crowded"), rule), ratio)
+    by_shingle = prefix_postings(rare_prefixes(_by_rarity(sets.where("crowded"), rule), ratio))
     postings = materialize(by_band.union(by_shingle))
-    labels, _ = cluster(
-        postings, lambda pairs: similar_pairs(pairs, sets, ratio), partial(within_bounds, ratio=ratio)
-    )
+    labels, _ = cluster(postings, sets, ratio)
 
     classes = relabelled(firsts.withColumnRenamed("node", "component"), labels, "component")
     placed = paragraphs.select("digest", "row_key", "rank", "start", "end")

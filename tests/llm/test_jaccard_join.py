@@ -26,8 +26,13 @@ from tests.llm.corpus import (
 def by_brute_force(rows: list[tuple], width: int = 5) -> list[tuple]:
     sets = [shingles(row[1], width) for row in rows]
     links = [(a, b) for a, b in combinations(range(len(rows)), 2) if similar(sets[a], sets[b])]
-    named = [[rows[n][0] for n in group if rows[n][0] is not None] for group in groups_of(len(rows), links)]
-    return as_bag((row[0], len(own), min(ids, default=None)) for row, own, ids in zip(rows, sets, named))
+    named = [
+        [rows[n][0] for n in group if rows[n][0] is not None]
+        for group in groups_of(len(rows), links)
+    ]
+    return as_bag(
+        (row[0], len(own), min(ids, default=None)) for row, own, ids in zip(rows, sets, named)
+    )
 
 
 def groups_found(result: join.NearDuplicates) -> list[tuple]:
@@ -56,19 +61,22 @@ def test_copies_chains_boundaries_and_odd_rows(spark):
 def test_dense_sets_need_several_waves_and_lose_no_link(spark, monkeypatch, as_if_large, orders):
     monkeypatch.setattr(linking, "PIVOT_GROWTH", 8)
     rng = random.Random(orders)
-    rows = [(n, " ".join(f"w{w}" for w in rng.sample(range(18), rng.randint(6, 11)))) for n in range(150)]
+    rows = [
+        (n, " ".join(f"w{w}" for w in rng.sample(range(18), rng.randint(6, 11))))
+        for n in range(150)
+    ]
     result = join.jaccard_join(documents(spark, rows), width=1, orders=orders)
     assert groups_found(result) == by_brute_force(rows, width=1)
 
 
 def test_a_large_group_of_near_copies_is_not_paired_up(spark, monkeypatch):
-    compared = []
+    compared, compare = [], linking.similar_pairs
 
-    def counting(pairs, sets, threshold):
+    def counting(pairs, sets, ratio):
         compared.append(pairs.count())
-        return linking.similar_pairs(pairs, sets, threshold)
+        return compare(pairs, sets, ratio)
 
-    monkeypatch.setattr(join, "similar_pairs", counting)
+    monkeypatch.setattr(linking, "similar_pairs", counting)
     rows = [(n, edited(prose("hot", 150), n, 1)) for n in range(1_000)]
     assert {group for _, _, group in groups_found(join.jaccard_join(documents(spark, rows)))} == {0}
     assert sum(compared) < 4 * len(rows)
@@ -80,7 +88,9 @@ def test_one_document_of_each_group_stays_with_its_columns(spark):
     docs = with_clashes(documents(spark, rows))
     kept = join.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert as_bag(kept.select("doc_id", "text").collect()) == as_bag({row[:2] for row in [rows[1], *rows[3:]]})
+    assert as_bag(kept.select("doc_id", "text").collect()) == as_bag(
+        {row[:2] for row in [rows[1], *rows[3:]]}
+    )
 
 
 def test_no_rows(spark):
