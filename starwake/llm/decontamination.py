@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 from starwake.llm.rows import doc_id, row_key, text_or_empty, without
 from starwake.sources.scratch import materialize, release
 
-# A word is a run of ASCII letters, digits and any characters beyond ASCII.
-WORD_PATTERN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters, digits and any characters beyond ASCII. The separators are
+# listed one by one, because Java tests such a list in one step but ranges one after another.
+_SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
+WORD_PATTERN = f"[^{_SEPARATORS}]+"
 SHINGLE_WORDS = 3
 BROADCAST_BYTES = 128 << 20
 # An upper bound on what a word of a window takes in a broadcast, beside its own bytes.
@@ -123,7 +125,8 @@ def _places(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
     )
     following = [F.get("words", F.col("position") + step) for step in range(1, SHINGLE_WORDS)]
     shingles = [F.xxhash64("word", *following[: width - 1]) for width in widths]
-    return places.withColumn("shingle", F.explode_outer(F.array(*shingles)))
+    each = shingles[0] if len(shingles) == 1 else F.explode_outer(F.array(*shingles))
+    return places.withColumn("shingle", each)
 
 
 def _rarest_shingles(places: DataFrame, windows: DataFrame) -> DataFrame:
