@@ -1,40 +1,40 @@
 """Discover themes as groups of terms that keep turning up in the same repositories.
 
 Descriptions are a handful of words, too few for topic models that estimate a mixture per text. So
-the terms are clustered instead, from their correlations, which one pass over the rows gives. Each
-repository then joins the theme that its terms speak for most.
+the terms are clustered instead. The model is a table of (term, theme, weight) in which every term
+starts as a theme of its own. In each pass a repository tells each of its terms which theme its
+other terms speak for most, and a term joins the theme that it hears of most beyond chance.
+
+A pass is linear in the mentions of terms, and the number of themes follows from the data. No term
+is left out for being frequent or dull; such terms just weigh little.
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-import numpy as np
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwake.functions.numbers import percent, total
 from starwake.functions.text import distinct_terms, split_camel_case
 from starwake.operators.classify import LABELS
-from starwake.operators.ranking import top_per_group
+from starwake.operators.ranking import top_per_group, with_place
+from starwake.operators.skew import lookup_join
 from starwake.operators.trends import star_trends
-from starwake.sources.datasets import small_table
-from starwake.sources.scratch import materialize, materialize_counted
-
-# The size of the model: its correlation matrix has the square of this many entries.
-VOCABULARY_SIZE = 1_000
-MIN_TERM_REPOS = 3
-# A term is telling if its spread over the ingest topics differs from that of all repositories by
-# this chi-square statistic in total (the 5% level), and by this much per repository.
-MIN_CHI_SQUARE = 6.0
-MIN_EFFECT = 0.1
-# Groups of terms are merged while their mean correlation is at least this.
-MIN_CORRELATION = 0.02
+from starwake.sources.scratch import materialize, materialize_counted, release
+
+MAX_PASSES = 9
+# A term's evidence is shrunk as if this many more repositories had it and pointed nowhere.
+DOUBT_REPOS = 20
+# Filler words are used alike under every ingest topic, so a term weighs more the more its spread
+# over the topics departs from chance: by its chi-square beyond the 5% level, per repository.
+CHANCE_CHI_SQUARE = 6.0
+LEAST_EFFECT, GREATEST_EFFECT = 0.02, 0.5
 SHOWN_TERMS = 8
 SHOWN_REPOS = 3
+# Weights are whole millionths, so their sum is the same in any order.
+_SCALE = 1_000_000
 
 
 class Themes(NamedTuple):
@@ -48,89 +48,141 @@ def discover_themes(snapshot: DataFrame) -> Themes:
     """Find the themes of the open versions. Theme 0 takes those that use no term of any theme."""
     terms = distinct_terms(split_camel_case("name"), "description")
     trends = star_trends(snapshot, keeping=["description"])
-    repos, repo_count = materialize_counted(trends.withColumn("terms", terms).drop("description"))
-    frequency = _vocabulary(repos, repo_count)
-    vocabulary = list(frequency)
-
-    rows = []
-    if len(vocabulary) > 1:
-        correlation = _correlation(repos, repo_count, vocabulary)
-        groups = [group for group in _link(correlation) if len(group) > 1]
-        groups.sort(key=lambda group: -sum(frequency[vocabulary[term]] for term in group))
-        for number, group in enumerate(groups, start=1):
-            weights = correlation[np.ix_(group, group)].sum(axis=1) / (len(group) - 1)
-            rows += [(number, vocabulary[i], w) for i, w in zip(group, weights.tolist())]
-    schema = "theme_no INT, term STRING, weight DOUBLE"
-    theme_terms = small_table(snapshot.sparkSession, rows, schema)
-    return Themes(theme_terms, materialize(_members(repos, theme_terms)))
-
-
-def _vocabulary(repos: DataFrame, repo_count: int) -> dict[str, int]:
-    """The most frequent telling terms, with their numbers of repositories.
-
-    Filler words are used alike under every ingest topic, so no list of stop words is needed, in
-    any language. If the topics tell no terms apart, all terms below half of the rows are used.
-    """
+    numbered = trends.withColumns({"terms": terms, "version": F.monotonically_increasing_id()})
+    repos, repo_count = materialize_counted(numbered.drop("description"))
+    mentions = repos.select("version", "topic", F.explode("terms").alias("term"))
+    model, term_count = materialize_counted(_own_themes(mentions, repos, repo_count))
+
+    def weighed(model: DataFrame) -> DataFrame:
+        hashed = mentions.select("version", F.xxhash64("term").alias("term_id"))
+        weights = model.select("term_id", "theme", "weight")
+        return lookup_join(hashed, weights, "term_id", "version", term_count)
+
+    for number in range(MAX_PASSES if term_count else 0):
+        votes, before = materialize(_votes(weighed(model))), model
+        one_way = number % 2 == 1
+        revised = _revised(model, votes, term_count, one_way)
+        model, moved = materialize_counted(revised, F.col("moved"))
+        release(votes, before)
+        if not one_way and not moved:
+            break
+
+    model = model.where("weight > 0")
+    joined = materialize(_overlapping_joined(model, weighed(model), term_count))
+    named = materialize(_numbered(joined, term_count))
+    strongest = _ranked_themes(weighed(named)).select(
+        "version", F.col("themes")[0].alias("theme_no")
+    )
+    members = repos.join(strongest, "version", "left").fillna(0, ["theme_no"])
+    weight = (F.col("weight") / _SCALE).alias("weight")
+    return Themes(
+        named.select(F.col("theme").alias("theme_no"), "term", weight),
+        materialize(members.drop("terms", "version")),
+    )
+
+
+def _own_themes(mentions: DataFrame, repos: DataFrame, repo_count: int) -> DataFrame:
+    """The first model. A term of a single repository relates nothing, so it needs no row."""
     by_topic = [F.count_if(F.col("topic") == topic).alias(topic) for topic in LABELS]
     sizes = repos.agg(*by_topic).collect()[0].asDict()
-    mentions = sum(map(F.col, LABELS))
-    expected = {t: mentions * (size / sum(sizes.values())) for t, size in sizes.items() if size}
+    with_topic = sum(map(F.col, LABELS))
+    expected = {t: with_topic * (size / sum(sizes.values())) for t, size in sizes.items() if size}
     chi_square = sum((F.try_divide((F.col(t) - e) ** 2, e) for t, e in expected.items()), F.lit(0))
-    telling = chi_square >= F.greatest(mentions * MIN_EFFECT, F.lit(MIN_CHI_SQUARE))
-    candidates = (
-        repos.select(F.explode("terms").alias("term"), "topic")
-        .groupBy("term")
-        .agg(F.count("*").alias("repos"), *by_topic)
-        .withColumn("telling", F.coalesce(telling, F.lit(False)))
-        .where(F.col("repos") >= MIN_TERM_REPOS)
-        .where(F.col("telling") | (F.col("repos") <= repo_count / 2))
-        .orderBy(F.desc("telling"), F.desc("repos"), "term")
-        .take(VOCABULARY_SIZE)
+    effect = F.greatest(F.try_divide(chi_square - CHANCE_CHI_SQUARE, with_topic), F.lit(0))
+    rarity = F.log(repo_count / F.col("repos"))
+    salience = rarity**2 * (LEAST_EFFECT + F.least(effect, F.lit(GREATEST_EFFECT)))
+
+    term_id = F.xxhash64("term")
+    # One exponential draw per term makes repositories with the same terms favour the same one.
+    draw = -F.log((F.pmod(term_id, F.lit(_SCALE)) + 0.5) / _SCALE)
+    first_weight = salience * (1 - 1 / F.col("repos")) ** 4 / draw
+    counts = mentions.groupBy("term").agg(F.count("*").alias("repos"), *by_topic)
+    return counts.where("repos > 1").select(
+        term_id.alias("term_id"),
+        "term",
+        "repos",
+        salience.alias("salience"),
+        term_id.alias("theme"),
+        F.ceil(first_weight * _SCALE).alias("weight"),
+    )
+
+
+def _votes(weighed: DataFrame) -> DataFrame:
+    """Count, per term and theme, the repositories whose other terms speak for that theme most."""
+    repo = Window.partitionBy("version")
+    standing = F.struct("support", "theme")
+    leads = F.col("theme") == F.col("first.theme")
+    without_own = F.struct((F.col("support") - F.col("weight")).alias("support"), "theme")
+    ballots = (
+        weighed.repartition("version")
+        .withColumn("support", F.sum("weight").over(Window.partitionBy("version", "theme")))
+        .withColumn("first", F.max(standing).over(repo))
+        .withColumn("second", F.max(F.when(~leads, standing)).over(repo))
+        .withColumn(
+            "vote", F.when(leads, F.greatest(without_own, "second")).otherwise(F.col("first"))
+        )
+    )
+    heard = ballots.where("vote.support > 0")
+    return heard.groupBy("term_id", F.col("vote.theme").alias("choice")).count()
+
+
+def _revised(model: DataFrame, votes: DataFrame, term_count: int, one_way: bool) -> DataFrame:
+    """Move each term to its best theme. Moving `one_way` only stops two terms swapping for ever."""
+    all_votes = votes.select(F.sum("count")).scalar()
+    shares = votes.groupBy("choice").agg((F.sum("count") / all_votes).alias("share"))
+    heard = lookup_join(votes, shares, "choice", "term_id", term_count)
+    options = model.join(heard, "term_id", "left")
+
+    chance = F.col("repos") * F.col("share")
+    evidence = (F.col("count") - chance - F.sqrt(chance) - 1) / (F.col("repos") + DOUBT_REPOS)
+    allowed = F.col("choice") <= F.col("theme") if one_way else F.lit(True)
+    option = F.struct(F.ceil(evidence * F.col("salience") * _SCALE).alias("weight"), "choice")
+    best = options.groupBy("term_id", "term", "repos", "salience", "theme", "weight").agg(
+        F.max(F.when(allowed & (evidence > 0), option)).alias("best")
     )
-    return {row.term: row.repos for row in candidates if row.telling == candidates[0].telling}
-
-
-def _correlation(repos: DataFrame, repo_count: int, vocabulary: list[str]) -> np.ndarray:
-    """How the terms' presences correlate, with zeros on the diagonal."""
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "presence")
-    presence = MLUtils.convertVectorColumnsFromML(vectorizer.transform(repos).select("presence"))
-    # The Gram matrix counts the repositories that have both terms, exactly and in one sparse pass.
-    together = RowMatrix(presence, repo_count, len(vocabulary)).computeGramianMatrix().toArray()
-    share = together.diagonal() / repo_count
-    covariance = together / repo_count - np.outer(share, share)
-    scale = np.sqrt(np.outer(covariance.diagonal(), covariance.diagonal()))
-    matrix = np.divide(covariance, scale, out=np.zeros_like(scale), where=scale > 0)
-    np.fill_diagonal(matrix, 0)
-    return matrix
-
-
-def _link(correlation: np.ndarray) -> list[list[int]]:
-    """Cluster by average linkage. The number of groups follows from MIN_CORRELATION."""
-    affinity = correlation.copy()
-    np.fill_diagonal(affinity, -np.inf)
-    groups = {term: [term] for term in range(len(affinity))}
-    while True:
-        kept, merged = np.unravel_index(affinity.argmax(), affinity.shape)
-        if affinity[kept, merged] < MIN_CORRELATION:
-            return list(groups.values())
-        sizes = [len(groups[kept]), len(groups[merged])]
-        joint = np.average(affinity[[kept, merged]], axis=0, weights=sizes)
-        affinity[kept], affinity[:, kept] = joint, joint
-        affinity[merged], affinity[:, merged] = -np.inf, -np.inf
-        groups[kept] += groups.pop(merged)
-
-
-def _members(repos: DataFrame, theme_terms: DataFrame) -> DataFrame:
-    version = ["repo_id", "last_updated"]
-    strongest = (
-        repos.select(*version, F.explode("terms").alias("term"))
-        .join(F.broadcast(theme_terms), "term")
-        .groupBy(*version, "theme_no")
-        .agg(F.sum(F.col("weight").cast("decimal(8,6)")).alias("support"))
-        .groupBy(*version)
-        .agg(F.max_by("theme_no", F.struct("support", -F.col("theme_no"))).alias("theme_no"))
+    revised = {
+        "moved": F.col("best.choice") != F.col("theme"),
+        "theme": F.coalesce("best.choice", "theme"),
+        "weight": F.coalesce("best.weight", F.col("weight") if one_way else F.lit(0)),
+    }
+    return best.withColumns(revised).drop("best")
+
+
+def _overlapping_joined(model: DataFrame, weighed: DataFrame, term_count: int) -> DataFrame:
+    """Join a theme to a larger one that most of its repositories also have.
+
+    No single move can do that for terms that hold each other in place, as those of a phrase do.
+    """
+    leading = _ranked_themes(weighed).select(F.slice("themes", 1, 2).alias("two"))
+    sides = leading.select("two", F.posexplode("two").alias("side", "theme"))
+    pairs = materialize(
+        sides.groupBy("theme", F.get("two", 1 - F.col("side")).alias("other")).count()
+    )
+    sizes = pairs.groupBy("theme").agg(F.sum("count").alias("size"))
+    compared = lookup_join(
+        pairs.join(sizes, "theme"), sizes.toDF("other", "other_size"), "other", "theme", term_count
     )
-    return repos.drop("terms").join(strongest, version, "left").fillna(0, ["theme_no"])
+    larger = F.array("other_size", "other") > F.array("size", "theme")
+    targets = compared.where(larger & (2 * F.col("count") > F.col("size"))).select("theme", "other")
+    moved = lookup_join(model, targets, "theme", "term_id", term_count, "left")
+    return moved.withColumn("theme", F.coalesce("other", "theme"))
+
+
+def _numbered(model: DataFrame, term_count: int) -> DataFrame:
+    """Number the themes of two terms or more from 1, the most mentioned first."""
+    sizes = model.groupBy("theme").agg(F.sum("repos").alias("uses"), F.count("*").alias("terms"))
+    places = (
+        with_place(sizes.where("terms > 1"), [F.desc("uses"), "theme"]).select("theme", "place")
+    )
+    placed = lookup_join(model, places, "theme", "term_id", term_count)
+    return placed.select("term_id", "term", F.col("place").cast("int").alias("theme"), "weight")
+
+
+def _ranked_themes(weighed: DataFrame) -> DataFrame:
+    """Each version's themes, the one that its terms speak for most first."""
+    supports = weighed.groupBy("version", "theme").agg(F.sum("weight").alias("support"))
+    ranked = F.sort_array(F.collect_list(F.struct(-F.col("support"), "theme")))["theme"]
+    return supports.groupBy("version").agg(ranked.alias("themes"))
 
 
 def describe_themes(themes: Themes) -> DataFrame:
