@@ -56,20 +56,24 @@ def answer_lookups(lookups: DataFrame, snapshot: DataFrame) -> DataFrame:
     version = F.col("version")
     timeline = Window.partitionBy("repo_id", SALT).orderBy("as_of", F.asc_nulls_first("lookup_id"))
     so_far = timeline.rowsBetween(Window.unboundedPreceding, 0)
-    # A version that outlasts the start of the next can become the answer again, so it is carried
-    # along. A sound history has none.
+    # A version that outlasts the start of the next can become the answer again, so its start and
+    # end are carried along. A sound history has none.
     next_start = F.expr("lead(version.dbt_valid_from) IGNORE NULLS").over(timeline)
     overlaps = next_start.isNotNull() & _lasts_beyond(version["dbt_valid_to"], next_start)
+    span = F.when(version.isNotNull(), F.struct("as_of", version["dbt_valid_to"].alias("end")))
     candidates = F.array_append(
-        F.collect_list(F.when(F.col("overlaps"), version)).over(so_far),
-        F.last(version, ignorenulls=True).over(so_far),
+        F.collect_list(F.when(F.col("overlaps"), span)).over(so_far),
+        F.last(span, ignorenulls=True).over(so_far),
     )
-    valid = F.filter("candidates", lambda v: _lasts_beyond(v["dbt_valid_to"], F.col("as_of")))
+    valid = F.filter("candidates", lambda each: _lasts_beyond(each["end"], F.col("as_of")))
+    start = F.coalesce(version["dbt_valid_from"], F.try_element_at(valid, F.lit(-1))["as_of"])
+    same_start = Window.partitionBy("repo_id", SALT, "start")
     answered = (
         events.withColumn("overlaps", overlaps)
         .withColumn("candidates", candidates)
+        .withColumn("start", start)
+        .withColumn("answer", F.first(version, ignorenulls=True).over(same_start))
         .where(version.isNull())
-        .withColumn("answer", F.try_element_at(valid, F.lit(-1)))
     )
     return answered.select(
         *lookups.columns,

@@ -12,6 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starwake.operators.skew import shuffle_partitions
 from starwake.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -23,11 +24,19 @@ _POSITION_MASK = 2**33 - 1
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, k: int) -> DataFrame:
     """Keep each group's first `k` rows and number them in the column place.
 
-    For `k` up to spark.sql.optimizer.windowGroupLimitThreshold, 1,000 by default, Spark applies
-    the limit in every task before the shuffle, so a large group stays spread out.
+    For a small `k` Spark applies the limit in every task before the shuffle. For a larger one it is
+    first applied to hashed slices of each group. Either way a large group stays spread out.
     """
-    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= k)
+
+    def leaders(among: DataFrame, *keys: Column | str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return among.withColumn("place", place).where(F.col("place") <= k)
+
+    spark = rows.sparkSession
+    if k > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        piece = F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(spark)))
+        rows = leaders(rows, *group, piece)
+    return leaders(rows, *group)
 
 
 def with_place(rows: DataFrame, order: Order) -> DataFrame:

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 SALT = "_salt"
 ROWS_PER_SALT = 200_000
-# The list of hot keys is broadcast, as hashes with their numbers of salts. A key that misses the
-# list has less than a ten-thousandth of the load and is joined unsalted.
-MAX_HOT_KEYS = 10_000
+# A hot key has more than this share of the whole load, which bounds their broadcast list.
+HOT_SHARE = 1 / 10_000
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_TEXT_BYTES = 64 << 20
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -58,9 +58,9 @@ def lookup_join(
 ) -> DataFrame:
     """Join a narrow table of at most `lookup_rows` rows, with few per key and no null key.
 
-    It is broadcast if that count allows; otherwise the join is salted.
+    It is broadcast if that count and the size of its texts allow; otherwise the join is salted.
     """
-    if lookup_rows <= MAX_BROADCAST_ROWS:
+    if lookup_rows <= MAX_BROADCAST_ROWS and _text_bytes(lookup) <= MAX_BROADCAST_TEXT_BYTES:
         return rows.join(F.broadcast(lookup), key, how)
     return salted_join(rows, lookup, key, spread_by, how)
 
@@ -108,6 +108,11 @@ def grid_left_join(
     )
 
 
+def _text_bytes(rows: DataFrame) -> int:
+    lengths = [F.sum(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
+    return sum(filter(None, rows.agg(*lengths).first())) if lengths else 0
+
+
 def _boxed(key: str) -> Column:
     """The key inside an array, where a null equals a null."""
     return F.array(key).alias("_key")
@@ -124,9 +129,8 @@ def _salts_needed(spark: SparkSession) -> Column:
 
 def _hottest(loads: DataFrame, **columns: Column) -> DataFrame:
     """The keys whose load is too much for one task, with `columns`."""
-    hot = loads.where(F.col("load") > ROWS_PER_SALT).withColumns(columns)
-    hottest = hot.orderBy(F.desc("load"), "_key_hash").limit(MAX_HOT_KEYS)
-    return hottest.select("_key_hash", *columns)
+    least = loads.select(F.greatest(F.sum("load") * HOT_SHARE, F.lit(ROWS_PER_SALT))).scalar()
+    return loads.where(F.col("load") > least).withColumns(columns).select("_key_hash", *columns)
 
 
 def _marked(table: DataFrame, hot: DataFrame, key: str) -> DataFrame:
