@@ -2,19 +2,12 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwake.functions.numbers import total
 from starwake.functions.text import search_text
-from starwake.operators.classify import Signal, label, with_flags, with_label, with_scores
-from starwake.operators.skew import lookup_join
-from starwake.sources.scratch import materialize, materialize_counted
+from starwake.operators.classify import label, with_label
 
-# Up to this many terms become expressions of one projection; more are matched by a join.
-MAX_INLINED_TERMS = 300
 _SCORES = {"de_score": "DE", "ai_score": "AI"}
 
 
@@ -34,55 +27,27 @@ def relabel(repos: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def with_rule_scores(repos: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add de_score and ai_score: the weights of the rules that have a term in the text."""
-    terms = (
-        rules.where(F.col("category").isin(*_SCORES.values()))
-        .select("flag", "category", "weight", F.explode("terms").alias("term"))
-        .where(F.col("term") != "")
-        .withColumn("term", F.lower("term"))
-    )
-    few = terms.limit(MAX_INLINED_TERMS + 1).collect()
-    if len(few) <= MAX_INLINED_TERMS:
-        return _score_inline(repos, few)
-    return _score_by_join(repos, terms)
-
+    """Add de_score and ai_score: the weights of the rules that have a term in the text.
 
-def _score_inline(repos: DataFrame, terms: list[Row]) -> DataFrame:
-    by_rule = defaultdict(list)
-    for row in terms:
-        by_rule[row.flag, row.category, row.weight].append(row.term)
-    signals = [
-        Signal(f"_rule_{number}", category, weight, tuple(rule_terms))
-        for number, ((_, category, weight), rule_terms) in enumerate(by_rule.items())
-    ]
-    widened = {signal.flag: F.col(signal.flag).cast("bigint") for signal in signals}
-    scored = with_scores(with_flags(repos, signals).withColumns(widened), signals)
-    return scored.select(*repos.columns, *[F.col(score).cast("bigint") for score in _SCORES])
+    The rules, which do not grow with the data, reach every task as one array. So nothing is
+    shuffled, and each term costs one search through the text.
+    """
+    terms = F.transform(F.filter("terms", lambda term: term != ""), lambda term: F.lower(term))
+    rule = F.struct("category", "weight", F.array_distinct(terms).alias("terms"))
 
+    def matches(rule: Column) -> Column:
+        return F.exists(rule["terms"], lambda term: F.col("_text").contains(term))
 
-def _score_by_join(repos: DataFrame, terms: DataFrame) -> DataFrame:
-    """Look up every substring that is as long as some term. Each match joins just its own rules."""
-    repos = materialize(repos)
-    terms, term_count = materialize_counted(terms)
-    lengths = terms.select(F.collect_set(F.length("term"))).scalar()
-    text, length = F.col("text"), F.col("length")
-    substrings = (
-        repos.select("repo_id", search_text().alias("text"), lengths.alias("lengths"))
-        .withColumn("length", F.explode("lengths"))
-        .where(length <= F.length(text))
-        .withColumn("position", F.explode(F.sequence(F.lit(1), F.length(text) - length + 1)))
-        .select("repo_id", text.substr(F.col("position"), length).alias("term"))
-    )
-    scores = (
-        lookup_join(substrings, terms, "term", "repo_id", term_count)
-        .drop("term")
-        .distinct()
-        .groupBy("repo_id")
-        .agg(
-            *[
-                total(F.when(F.col("category") == category, F.col("weight"))).alias(score)
-                for score, category in _SCORES.items()
-            ]
+    def score(category: str) -> Column:
+        own = F.filter("_matched", lambda rule: rule["category"] == category)
+        return F.aggregate(
+            own, F.lit(0).cast("bigint"), lambda so_far, rule: so_far + rule["weight"]
         )
+
+    # Behind generators, the text and the matches are computed once and not for each of their uses.
+    searched = repos.withColumn("_text", F.explode_outer(F.array(search_text())))
+    with_rules = searched.withColumn("_rules", rules.select(F.collect_list(rule)).scalar())
+    matched = with_rules.withColumn(
+        "_matched", F.explode_outer(F.array(F.filter("_rules", matches)))
     )
-    return repos.join(scores, "repo_id", "left").fillna(0, list(_SCORES))
+    return matched.select(*repos.columns, *(score(of).alias(name) for name, of in _SCORES.items()))

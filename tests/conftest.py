@@ -11,6 +11,7 @@ from starwake.operators import skew
 from starwake.session import build_session
 from starwake.sources.schemas import INPUT_TABLES
 from tests.awkward import awkward_tables
+from tests.plans import watch_writes
 from tests.rows import write_tables
 
 
@@ -39,6 +40,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample tables at several scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -62,6 +65,14 @@ def target(tmp_path) -> str:
     return str(tmp_path / "warehouse")
 
 
+@pytest.fixture
+def written(monkeypatch) -> list:
+    """Every DataFrame that gets written during the test, in order."""
+    frames = []
+    watch_writes(monkeypatch, frames.append)
+    return frames
+
+
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Take the paths of large inputs: salted keys, no broadcasts and no merged partitions."""

@@ -5,13 +5,14 @@ from __future__ import annotations
 import pytest
 
 from starwake.functions.text import distinct_terms
-from starwake.operators import classify, rules
+from starwake.operators import classify
 from starwake.plans.labels.jobs import keyword_expansion, reclassify_from_raw
 from starwake.sources.schemas import STAGING
 from starwake.sources.warehouse import Warehouse
 from tests import naive
 from tests.compare import assert_same_rows, sql_rows
-from tests.rows import frame, read_rows, staged, write_tables
+from tests.plans import plan_of
+from tests.rows import day, frame, hit, read_rows, staged, write_tables
 
 # name, description, language, then the expected de_score, ai_score and label
 CASES = [
@@ -70,10 +71,26 @@ def test_rules_from_a_table(spark, awkward_source, sample_data):
         assert_same_rows(reclassify_from_raw(spark, source), expected)
 
 
-def test_a_rule_table_too_large_to_inline(spark, awkward, awkward_source, as_if_large, monkeypatch):
-    monkeypatch.setattr(rules, "MAX_INLINED_TERMS", 2)
-    expected = relabelled(awkward_source, awkward["keyword_rules"])
-    assert_same_rows(reclassify_from_raw(spark, awkward_source), expected)
+@pytest.mark.parametrize("term_count", [300, 301, 1_000])
+def test_many_terms_on_long_texts_take_one_plan(spark, tmp_path, written, term_count):
+    rule_rows = [
+        {
+            "flag": f"r{n}",
+            "category": ("DE", "AI")[n % 2],
+            "weight": n % 7 - 2,
+            "terms": [f"<{n}{'x' * (n % 9)}>"],
+        }
+        for n in range(term_count)
+    ]
+    texts = [
+        "filler " * 2_850 + " ".join(r["terms"][0] for r in rule_rows[n::97]) for n in range(20)
+    ]
+    raw = [hit(day(1), n, n, description=text) for n, text in enumerate(texts)]
+    source = write_tables(tmp_path, raw_repos=raw, keyword_rules=rule_rows)
+
+    assert_same_rows(reclassify_from_raw(spark, source), relabelled(source, rule_rows))
+    [plan] = map(plan_of, written)
+    assert "Join" not in plan and "sequence" not in plan
 
 
 def check_expansion(spark, source: str, target: str) -> list[tuple]:
