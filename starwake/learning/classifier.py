@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starwake.functions.text import distinct_terms, split_camel_case
 from starwake.operators.classify import FLAGS, LABELS, label, with_flags, with_scores
 
-# Features are hashed into this many buckets, which bounds the model at about 16 MB.
+# By default features are hashed into this many buckets, which bounds the model at about 16 MB.
 BUCKETS = 2**19
 # Every repository has this feature; its weights are the prior of each label.
 _PRIOR = -1
@@ -22,8 +22,12 @@ _SCALE = 1_000_000
 _IMPOSSIBLE = -1e9
 
 
-def with_features(repos: DataFrame) -> DataFrame:
-    """Add keyword_label, and features: the hashed terms, language and keyword signals."""
+def with_features(repos: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+    """Add keyword_label, and features: the terms, language and keyword signals, hashed.
+
+    More `buckets` merge fewer terms and make a larger model. Use the same number for labelling as
+    for training.
+    """
     tokens = F.concat(
         distinct_terms(split_camel_case("name"), "description"),
         F.array_compact(
@@ -34,11 +38,11 @@ def with_features(repos: DataFrame) -> DataFrame:
             )
         ),
     )
-    buckets = F.transform(tokens, lambda token: F.pmod(F.hash(token), F.lit(BUCKETS)))
+    hashed = F.transform(tokens, lambda token: F.pmod(F.hash(token), F.lit(buckets)))
     return (
         with_scores(with_flags(repos))
         .withColumn("keyword_label", label())
-        .select(*repos.columns, "keyword_label", F.array_append(buckets, _PRIOR).alias("features"))
+        .select(*repos.columns, "keyword_label", F.array_append(hashed, _PRIOR).alias("features"))
     )
 
 

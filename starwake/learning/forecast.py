@@ -18,8 +18,6 @@ from starwake.functions.numbers import total
 from starwake.operators.momentum import star_series
 from starwake.sources.scratch import materialize_counted
 
-# How many earlier cut-offs, each one horizon further back, supply training examples.
-TRAINING_CUTOFFS = 2
 LOOKBACK_DAYS = (1, 3, 7, 14, 28, 56)
 # The inverse hyperbolic sine of more stars than any repository has; it keeps forecasts finite.
 _LARGEST_SCALED_GAIN = 25.0
@@ -28,7 +26,8 @@ _LARGEST_SCALED_GAIN = 25.0
 def forecast_gains(history: DataFrame, cutoff: datetime, horizon: timedelta) -> DataFrame:
     """Predict each known repository's gain in the `horizon` from `cutoff`, beside what happened.
 
-    Every training outcome ends by `cutoff`, so nothing at or after it reaches a forecast.
+    The examples come from every earlier cut-off, each one horizon further back, as far as the
+    history reaches. Every training outcome ends by `cutoff`, so nothing later reaches a forecast.
     """
     is_example = F.col("horizons_back") > 0
     cases, example_count = materialize_counted(_cases(history, cutoff, horizon), where=is_example)
@@ -73,8 +72,12 @@ def _cases(history: DataFrame, cutoff: datetime, horizon: timedelta) -> DataFram
     return (
         star_series(history)
         .withColumn("offset", epoch_micros(F.col("start_date")) - epoch_micros(instant(cutoff)))
-        .withColumn("horizons_back", F.explode(F.lit(list(range(TRAINING_CUTOFFS + 1)))))
-        .withColumn("offset", offset + F.col("horizons_back").cast("bigint") * span)
+        .where(offset < span)
+        # A version matters to the cut-offs back to the one in whose horizon it starts.
+        .withColumn(
+            "horizons_back", F.explode(F.expr(f"sequence(0, ({span - 1} - offset) DIV {span})"))
+        )
+        .withColumn("offset", offset + F.col("horizons_back") * span)
         .groupBy("repo_id", "horizons_back")
         .agg(
             stars.alias("stars"),

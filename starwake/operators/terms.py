@@ -13,7 +13,7 @@ from starwake.operators.ranking import with_place
 from starwake.operators.trends import star_trends
 
 # The classifier's keywords that are short enough to turn up inside unrelated words.
-SHORT_KEYWORDS = tuple("dbt etl elt dag llm gpt rag spark llama agent codex".split())
+SHORT_KEYWORDS = tuple("dbt etl elt dag llm gpt rag spark llama agent codex webui mlops".split())
 # The largest table that Spark's frequent-items sketch may keep.
 _MAX_SKETCH_ITEMS = 1_000_000
 

@@ -9,6 +9,7 @@ SELECT
     count(*) FILTER (NOT list_contains(words, keyword)) AS only_inside_repos
 FROM mentions
 JOIN unnest(
-    ['dbt', 'etl', 'elt', 'dag', 'spark', 'llm', 'gpt', 'llama', 'agent', 'codex', 'rag']
+    ['dbt', 'etl', 'elt', 'dag', 'spark', 'llm', 'gpt', 'llama', 'agent', 'codex', 'rag',
+     'webui', 'mlops']
 ) k(keyword) ON contains(word, keyword)
 GROUP BY keyword, word
