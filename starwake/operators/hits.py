@@ -43,7 +43,7 @@ def decode_payloads(raw: DataFrame, **more_fields: str) -> DataFrame:
 
     # A field of the wrong type is flagged just like broken JSON. Only those few rows are parsed
     # again, without a schema, to tell the two apart.
-    well_formed = F.col(_FLAWED).isNull() | F.try_parse_json(_FLAWED).isNotNull()
+    well_formed = F.col(_FLAWED).isNull() | F.try_parse_json("payload").isNotNull()
     is_object = (F.col(_SEAL) == F.col("_hash")) & well_formed
     reason = (
         F.when(is_object, F.when(F.col("id").isNull(), "no_id"))
@@ -107,14 +107,15 @@ def observations(hits: DataFrame) -> DataFrame:
 
 
 def counted_observations(hits: DataFrame) -> DataFrame:
-    """Fingerprinted observations, each with the number of distinct hits that it stands for."""
-    winner = [
-        F.min_by(column, "seq").alias(column)
-        for column in hits.columns
-        if column not in OBSERVATION_KEY
-    ]
-    reduced = hits.distinct().groupBy(*OBSERVATION_KEY).agg(*winner, F.count("*").alias("hits"))
-    return reduced.select(*reduced.columns[:-1], fingerprint().alias("fingerprint"), "hits")
+    """Fingerprinted observations, each with the number of distinct hits that it stands for.
+
+    Only the winners are shuffled whole; the hits are counted on their keys alone.
+    """
+    counts = distinct_hits(hits, "repo_id").groupBy(*OBSERVATION_KEY).agg(
+        F.count("*").alias("hits")
+    )
+    winners = observations(hits).withColumn("fingerprint", fingerprint())
+    return winners.join(counts, list(OBSERVATION_KEY))
 
 
 def recency() -> Column:

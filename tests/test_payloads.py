@@ -44,6 +44,7 @@ TRICKY_PAYLOADS = [
     '{"id":1,"name":"a\\qb","y":2}',
     '{"id":1,"x":"line\nbreak"}',
     '﻿{"id":1}',
+    '{"id":1,"_seal":"x","stargazers_count":"1.2k"}',
     '{"id":null}',
     '{"id":"1"}',
     '{"id":""}',
