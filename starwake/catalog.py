@@ -14,6 +14,7 @@ _MODULES = (
     "plans.ingestion.jobs",
     "plans.ingestion.reports",
     "plans.history.jobs",
+    "plans.history.adoption",
     "plans.history.reports",
     "plans.models.jobs",
     "plans.models.reports",

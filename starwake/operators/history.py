@@ -18,6 +18,7 @@ from starwake.operators.scd2 import (
     HISTORY_LAYOUT,
     SNAPSHOT_LAYOUT,
     chain_versions,
+    changing,
     live_state,
     merge_versions,
 )
@@ -28,8 +29,10 @@ def merge_staged(
     current: DataFrame, staged: DataFrame, closed: DataFrame | None = None
 ) -> DataFrame:
     """Merge one or more staged runs into history's current rows, comparing fingerprints."""
-    arrivals = staged.withColumnRenamed("loaded_at", "start_date")
-    return merge_versions(current, arrivals, HISTORY_LAYOUT, closed)
+    sieve = changing(current, staged, HISTORY_LAYOUT)
+    arrivals = sieve.passed(staged).withColumnRenamed("loaded_at", "start_date")
+    merged = merge_versions(sieve.passed(current), arrivals, HISTORY_LAYOUT, closed)
+    return merged.union(sieve.rest(current))
 
 
 def current_rows(history: DataFrame) -> DataFrame:
@@ -43,8 +46,10 @@ def take_snapshot(
     history: DataFrame, open_rows: DataFrame, moment: datetime, closed: DataFrame | None = None
 ) -> DataFrame:
     """Merge history's current rows into the snapshot's open rows, comparing tracked values."""
-    arrivals = current_rows(history).withColumn("dbt_valid_from", instant(moment))
-    return merge_versions(open_rows, arrivals, SNAPSHOT_LAYOUT, closed)
+    sieve = changing(open_rows, history.where("is_current"), SNAPSHOT_LAYOUT)
+    arrivals = current_rows(sieve.passed(history)).withColumn("dbt_valid_from", instant(moment))
+    merged = merge_versions(sieve.passed(open_rows), arrivals, SNAPSHOT_LAYOUT, closed)
+    return merged.union(sieve.rest(open_rows))
 
 
 def snapshot_each_run(
@@ -56,6 +61,7 @@ def snapshot_each_run(
     while, and a snapshot only needs to be shown it once: at the first run after which it was its
     repository's latest current row.
     """
+    sieve = changing(open_rows, merged, SNAPSHOT_LAYOUT)
     first_run, never = instant(min(runs)), instant(datetime.max)
     current_until = F.when(F.col("is_current"), never).otherwise(F.col("end_date"))
 
@@ -80,7 +86,8 @@ def snapshot_each_run(
 
     first_seen = F.greatest("start_date", first_run, "hidden_until", "skipped_until")
     arrivals = (
-        merged.withColumn("hidden_until", hidden_until)
+        sieve.passed(merged)
+        .withColumn("hidden_until", hidden_until)
         .join(ahead_of_history, "repo_id", "left")
         .where(first_seen < current_until)
         .select(
@@ -90,7 +97,8 @@ def snapshot_each_run(
             first_seen.alias("dbt_valid_from"),
         )
     )
-    return merge_versions(open_rows, arrivals, SNAPSHOT_LAYOUT)
+    taken = merge_versions(sieve.passed(open_rows), arrivals, SNAPSHOT_LAYOUT)
+    return taken.union(sieve.rest(open_rows))
 
 
 def as_states(observed: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starwake.functions.instants import instant
 from starwake.operators.reduce import last_per_key
+from starwake.operators.sieve import Sieve
 from starwake.sources.schemas import TRACKED
 
 
@@ -62,6 +63,20 @@ def live_state(versions: DataFrame, layout: Layout) -> DataFrame:
     return last_per_key(versions.where(layout.is_live()), [layout.key], layout.start)
 
 
+def changing(live: DataFrame, states: DataFrame, layout: Layout) -> Sieve:
+    """A sieve for the entities that `states` may change: new ones, and those with differing rows.
+
+    Finding them shuffles a key and a hash per row. All other live rows can bypass the merge.
+    """
+    state = F.xxhash64(F.to_json(F.struct(*layout.compared))).alias("state")
+    rows = live.select(layout.key, state, F.lit(False).alias("arrived")).union(
+        states.select(layout.key, state, F.lit(True))
+    )
+    differs = F.bool_or("arrived") & (F.min("state") != F.max("state"))
+    entities = rows.groupBy(layout.key).agg((F.bool_and("arrived") | differs).alias("changes"))
+    return Sieve(entities.where("changes"), layout.key)
+
+
 def merge_versions(
     live: DataFrame, arrivals: DataFrame, layout: Layout, closed: DataFrame | None = None
 ) -> DataFrame:

@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starwake.operators import board, languages
-from starwake.operators.classify import classification
-from starwake.operators.trends import star_trends
 from starwake.plans.dashboard.reports import PANEL_ROWS
+from starwake.plans.models.marts import current_models
 from starwake.plans.stored import stored_history
-from starwake.sources.schemas import SNAPSHOT, STAGING
 from starwake.sources.scratch import materialize
 from starwake.sources.warehouse import Warehouse, Write
 
@@ -23,8 +21,7 @@ def dashboard_refresh(spark: SparkSession, source: str, target: str | None = Non
     viewer never sees two states side by side.
     """
     warehouse = Warehouse(spark, target, source)
-    trends = materialize(star_trends(warehouse.input(SNAPSHOT)))
-    labels = materialize(classification(warehouse.input(STAGING)))
+    trends, labels = current_models(warehouse, computed=materialize)
     totals = materialize(board.filter_totals(trends, labels))
     warehouse.commit(
         Write(HEADER_TABLE, board.header(totals)),

@@ -6,20 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwake.functions.instants import minute_text
-from starwake.operators import board, classify, languages, trends
-from starwake.plans.models.views import Models
-from starwake.sources.schemas import HISTORY, SNAPSHOT, STAGING
-from starwake.sources.warehouse import read_table
+from starwake.operators import board, languages, trends
+from starwake.plans.models.marts import Models, current_models
+from starwake.plans.stored import read_versions
+from starwake.sources.schemas import HISTORY, SNAPSHOT
+from starwake.sources.warehouse import Warehouse, read_table
 
 PANEL_ROWS = 10
 
 
 def load_serving(spark: SparkSession, source: str) -> Models:
     """The trend and label models that the panels draw on."""
-    return Models(
-        trends.star_trends(read_table(spark, source, SNAPSHOT)),
-        classify.classification(read_table(spark, source, STAGING)),
-    )
+    return current_models(Warehouse(spark, source))
 
 
 def attach_labels(spark: SparkSession, source: str, *, on: str = "name") -> DataFrame:
@@ -64,7 +62,7 @@ def dashboard_captions(spark: SparkSession, source: str) -> DataFrame:
 def freshness(spark: SparkSession, source: str) -> DataFrame:
     """Show when the snapshot last saw a change that still stands."""
     latest = F.max("dbt_valid_from")
-    return trends.open_versions(read_table(spark, source, SNAPSHOT)).agg(
+    return read_versions(spark, source, SNAPSHOT).live.agg(
         latest.alias("last_updated"), minute_text(latest).alias("data_last_updated")
     )
 
@@ -81,17 +79,17 @@ def category_split(spark: SparkSession, source: str) -> DataFrame:
 
 def language_counts(spark: SparkSession, source: str) -> DataFrame:
     """Count the current repositories by language and ingest topic."""
-    return languages.current_counts(read_table(spark, source, HISTORY))
+    return languages.current_counts(read_versions(spark, source, HISTORY).live)
 
 
 def top_languages(spark: SparkSession, source: str, *, k: int = PANEL_ROWS) -> DataFrame:
     """Show the most used languages, overall and for each ingest topic."""
-    return languages.most_used(read_table(spark, source, HISTORY), k)
+    return languages.most_used(read_versions(spark, source, HISTORY).live, k)
 
 
 def top_by_stars(spark: SparkSession, source: str, *, k: int = 5) -> DataFrame:
     """Show the open versions with the most stars."""
-    return trends.most_starred(read_table(spark, source, SNAPSHOT), k)
+    return trends.most_starred(read_versions(spark, source, SNAPSHOT).live, k)
 
 
 def top_history(spark: SparkSession, source: str, *, k: int = 5) -> DataFrame:

@@ -2,23 +2,73 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from functools import reduce
+from uuid import uuid4
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starwake.functions.instants import day_of
+from starwake.functions.numbers import total
+from starwake.operators.scd2 import HISTORY_LAYOUT, SNAPSHOT_LAYOUT
 from starwake.plans.stored import rewrite_history, rewrite_snapshot
 from starwake.sources.catalog_tables import read_catalog_table
-from starwake.sources.schemas import HISTORY, SNAPSHOT, STAGING
-from starwake.sources.warehouse import Warehouse, Write
+from starwake.sources.schemas import HISTORY, SNAPSHOT, STAGING, Table
+from starwake.sources.warehouse import Warehouse, Write, read_table
+
+_TEXTS = ("name", "description", "language", "topic", "fingerprint")
 
 
 def adopt_tables(
-    spark: SparkSession, target: str, *, staging: str, history: str, snapshot: str
-) -> None:
-    """Copy three catalog tables, given by name, into the warehouse at `target` in one commit.
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    staging: str | None = None,
+    history: str | None = None,
+    snapshot: str | None = None,
+) -> DataFrame:
+    """Copy three catalog tables into a warehouse in one commit, and total the copy by day.
 
-    All jobs then continue from them. Further columns, such as a tool's bookkeeping, are left out.
+    Give their qualified names; for one that is not named, the dataset in `source` is offered
+    through the catalog. All jobs then continue from the copies. Further columns, such as a tool's
+    bookkeeping, are left out, and nothing is merged or repaired.
     """
-    Warehouse(spark, target).commit(
-        Write(STAGING.name, read_catalog_table(spark, staging, STAGING)),
-        rewrite_history(read_catalog_table(spark, history, HISTORY)),
-        rewrite_snapshot(read_catalog_table(spark, snapshot, SNAPSHOT)),
+    warehouse = Warehouse(spark, target)
+    warehouse.commit(
+        Write(STAGING.name, _from_catalog(spark, staging, source, STAGING)),
+        rewrite_history(_from_catalog(spark, history, source, HISTORY)),
+        rewrite_snapshot(_from_catalog(spark, snapshot, source, SNAPSHOT)),
+    )
+    totals = [
+        _daily_totals(warehouse, STAGING, "loaded_at", F.lit(True)),
+        _daily_totals(warehouse, HISTORY, HISTORY_LAYOUT.start, HISTORY_LAYOUT.is_live()),
+        _daily_totals(warehouse, SNAPSHOT, SNAPSHOT_LAYOUT.start, SNAPSHOT_LAYOUT.is_live()),
+    ]
+    return reduce(DataFrame.union, totals)
+
+
+def _from_catalog(spark: SparkSession, name: str | None, source: str, table: Table) -> DataFrame:
+    if name:
+        return read_catalog_table(spark, name, table)
+    view, database = f"{table.name}_{uuid4().hex}", spark.conf.get("spark.sql.globalTempDatabase")
+    read_table(spark, source, table).createGlobalTempView(view)
+    try:
+        return read_catalog_table(spark, f"{database}.{view}", table)
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
+def _daily_totals(warehouse: Warehouse, table: Table, dated_by: str, is_live: Column) -> DataFrame:
+    day = F.lit(table.name).alias("source_table"), day_of(dated_by).alias("row_date")
+    return (
+        warehouse.table(table.name)
+        .groupBy(*day)
+        .agg(
+            F.count("*").alias("stored_rows"),
+            F.count_distinct("repo_id").alias("repos"),
+            F.count_if(is_live).alias("live_rows"),
+            total("stars").alias("total_stars"),
+            total(F.octet_length(F.concat_ws("", *_TEXTS))).alias("text_bytes"),
+        )
     )

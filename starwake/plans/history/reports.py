@@ -6,20 +6,22 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starwake.functions.instants import naive_utc
 from starwake.operators import history, languages, point_in_time, trends
+from starwake.plans.stored import read_versions
 from starwake.sources.schemas import HISTORY, LOOKUPS, SNAPSHOT
 from starwake.sources.warehouse import read_table
 
 
 def current_rows(spark: SparkSession, source: str) -> DataFrame:
     """Show each repository's current history row, which is what the next snapshot will see."""
-    return history.current_rows(read_table(spark, source, HISTORY))
+    return history.current_rows(read_versions(spark, source, HISTORY).live)
 
 
 def versions(spark: SparkSession, source: str, *, closed: bool = False) -> DataFrame:
     """List the snapshot's open versions or, with `closed`, those that were replaced."""
-    select = trends.closed_versions if closed else trends.open_versions
-    return select(read_table(spark, source, SNAPSHOT))
+    snapshot = read_versions(spark, source, SNAPSHOT)
+    return trends.closed_versions(snapshot.rows) if closed else snapshot.live
 
 
 def previous_version(spark: SparkSession, source: str) -> DataFrame:
@@ -31,7 +33,7 @@ def as_of_instant(
     spark: SparkSession, source: str, *, at: datetime = datetime(2024, 2, 1)
 ) -> DataFrame:
     """Show every repository as the snapshot knew it at a past instant."""
-    return point_in_time.state_at(read_table(spark, source, SNAPSHOT), at)
+    return point_in_time.state_at(read_versions(spark, source, SNAPSHOT).lasting_beyond(at), at)
 
 
 def as_of_lookups(spark: SparkSession, source: str) -> DataFrame:
@@ -49,7 +51,8 @@ def period_growth(
     end: datetime = datetime(2024, 4, 29),
 ) -> DataFrame:
     """Rank all repositories by the stars they gained between two instants."""
-    return point_in_time.growth_between(read_table(spark, source, SNAPSHOT), start, end)
+    snapshot = read_versions(spark, source, SNAPSHOT).lasting_beyond(min(start, end, key=naive_utc))
+    return point_in_time.growth_between(snapshot, start, end)
 
 
 def attribute_change_log(spark: SparkSession, source: str) -> DataFrame:

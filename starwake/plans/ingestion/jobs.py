@@ -12,10 +12,11 @@ from starwake.functions.instants import instant
 from starwake.operators import hits
 from starwake.operators.history import merge_staged, snapshot_each_run
 from starwake.operators.reduce import distinct_values, single_value
-from starwake.operators.runs import landing_summary, latest_valid_run
-from starwake.plans.models.views import publish_models
+from starwake.operators.runs import landing_summary
+from starwake.plans.models import marts
+from starwake.plans.models.views import publish_stored_models
 from starwake.plans.stored import (
-    FEW_RUNS_SHARE,
+    latest_run,
     quarantine,
     rewrite_snapshot,
     stored_history,
@@ -24,9 +25,12 @@ from starwake.plans.stored import (
 from starwake.sources import raw_store
 from starwake.sources.datasets import spread
 from starwake.sources.schemas import FINISHED_RUNS, HISTORY, QUARANTINE, RAW, SNAPSHOT, STAGING
-from starwake.sources.scratch import materialize, new_folder
+from starwake.sources.scratch import materialize, release
 from starwake.sources.warehouse import Warehouse, Write
 
+LANDED_RUNS = "landed_runs"
+_UNSUMMED = "runs_not_summed_up"
+
 
 def land_raw(
     spark: SparkSession, source: str, target: str | None = None, *, json_lines: bool = False
@@ -34,15 +38,27 @@ def land_raw(
     """Store delivered hits untouched, by run, and summarise each stored run.
 
     `source` holds a raw_repos table or, with `json_lines`, JSON-lines files of its rows. Hits that
-    are already stored are skipped. `target` can then be the source of every other job.
+    are already stored are skipped. `target` can then be the source of every other job. The summary
+    is kept as the table landed_runs, and only the delivered runs are measured anew.
     """
     if json_lines:
         delivery = raw_store.read_json_delivery(spark, source)
     else:
         delivery = Warehouse(spark, source).input(RAW)
-    target = target or new_folder(spark)
-    raw_store.land(delivery, target)
-    return landing_summary(raw_store.stored_hits(spark, target))
+    warehouse = Warehouse(spark, target)
+    runs = raw_store.delivered_runs(delivery)
+    # Runs are noted before they change, so the next landing also sums up those of one that died.
+    unsummed = sorted({*(warehouse.note(_UNSUMMED) or ()), *(run.isoformat() for run in runs)})
+    warehouse.set_note(_UNSUMMED, unsummed)
+    warehouse.commit()
+    raw_store.land(delivery, warehouse.root, runs)
+
+    summary = landing_summary(raw_store.stored_hits(spark, warehouse.root))
+    if warehouse.holds(LANDED_RUNS):
+        touched = F.col("run_ts").isin([instant(datetime.fromisoformat(run)) for run in unsummed])
+        summary = summary.where(touched).union(warehouse.table(LANDED_RUNS).where(~touched))
+    warehouse.set_note(_UNSUMMED, [])
+    return warehouse.replace(LANDED_RUNS, summary)
 
 
 def quarantine_raw(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -55,10 +71,7 @@ def quarantine_raw(spark: SparkSession, source: str, target: str | None = None)
 def refresh_staging(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Replace staging with the latest run that has a valid hit: one typed row per repository."""
     warehouse = Warehouse(spark, target, source)
-    raw = warehouse.input(RAW)
-    run = latest_valid_run(raw)
-    latest = raw.where(F.col("run_ts") >= instant(run)) if run else raw
-    triaged = materialize(hits.triage(spread(latest, FEW_RUNS_SHARE)))
+    triaged = materialize(hits.triage(latest_run(warehouse.input(RAW))))
     warehouse.commit(
         Write(STAGING.name, hits.as_staged(hits.observations_of(triaged))),
         quarantine(warehouse, hits.rejects_of(triaged)),
@@ -86,25 +99,32 @@ def daily_run(
 
     Each pending run is staged, merged into history and snapshotted at its own time. All runs share
     one pass and one commit, so a stopped job has applied none and a repeated job applies none.
+    That commit also stores the tables repo_trends and repo_classification.
     """
     warehouse = Warehouse(spark, target, source)
     snapshot = stored_snapshot(warehouse)
-    runs, merged, writes = _catch_up(warehouse, until)
+    runs, merged, last_run, writes = _catch_up(warehouse, until)
+    taken = snapshot.live
     if runs:
-        taken = snapshot_each_run(merged, snapshot.live, snapshot.closed_from(runs[0]), runs)
+        taken = materialize(snapshot_each_run(merged, taken, snapshot.closed_from(runs[0]), runs))
         writes.append(snapshot.advance(taken))
     elif not warehouse.holds(SNAPSHOT.name):
         writes.append(rewrite_snapshot(snapshot.rows))
+    if runs or not warehouse.holds(marts.TRENDS):
+        writes += marts.trend_mart(warehouse, snapshot, taken)
+    if runs or (warehouse.holds(STAGING.name) and not warehouse.holds(marts.LABELS)):
+        writes.append(marts.label_mart(last_run))
     warehouse.commit(*writes)
-    models = publish_models(warehouse.table_or_empty(STAGING), warehouse.table(SNAPSHOT.name))
-    return models.labelled_trends().drop("de_score", "ai_score")
+    release(merged, taken)
+    return publish_stored_models(warehouse).labelled_trends().drop("de_score", "ai_score")
 
 
 class _Pending(NamedTuple):
-    """The pending runs, history's live rows after them, and the writes that apply them."""
+    """The pending runs, history's live rows and staging after them, and the writes to commit."""
 
     runs: list[datetime]
     merged: DataFrame
+    last_run: DataFrame
     writes: list[Write]
 
 
@@ -123,15 +143,16 @@ def _catch_up(warehouse: Warehouse, until: datetime | None) -> _Pending:
     triaged = materialize(hits.triage(spread(raw)))
     staged = hits.as_staged(hits.observations_of(triaged))
     runs = distinct_values(staged, "loaded_at")
-    merged = materialize(merge_staged(history.live, staged))
+    merged, last_run = history.live, warehouse.table_or_empty(STAGING)
     writes = [quarantine(warehouse, hits.rejects_of(triaged))]
-    if runs or not warehouse.holds(HISTORY.name):
-        writes.append(history.advance(merged))
     if runs:
+        merged = materialize(merge_staged(history.live, staged))
         last_run = staged.where(F.col("loaded_at") == instant(runs[-1]))
         writes.append(Write(STAGING.name, last_run))
         writes.append(Write(FINISHED_RUNS.name, _run_log(triaged), replacing=()))
-    return _Pending(runs, merged, writes)
+    if runs or not warehouse.holds(HISTORY.name):
+        writes.append(history.advance(merged))
+    return _Pending(runs, merged, last_run, writes)
 
 
 def _run_log(triaged: DataFrame) -> DataFrame:

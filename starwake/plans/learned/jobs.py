@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 from starwake.functions.instants import instant
 from starwake.functions.numbers import percent
 from starwake.learning import classifier, forecast, shapes, themes
+from starwake.operators import hits
 from starwake.operators.labels import verdicts
-from starwake.sources.schemas import HISTORY, REVIEWS, SNAPSHOT, STAGING
+from starwake.plans.stored import latest_run
+from starwake.sources.datasets import no_rows
+from starwake.sources.schemas import HISTORY, RAW, REVIEWS, SNAPSHOT, STAGING
 from starwake.sources.scratch import materialize
 from starwake.sources.warehouse import Warehouse, Write
 
 MODEL_TABLE = "topic_model"
+DEFAULT_TEST_START = datetime(2024, 4, 15)
 
 
 def learned_topic_classifier(
@@ -23,7 +27,7 @@ def learned_topic_classifier(
     source: str,
     target: str | None = None,
     *,
-    test_from: datetime = datetime(2024, 4, 15),
+    test_from: datetime = DEFAULT_TEST_START,
 ) -> DataFrame:
     """Learn DE, AI and OTHER from hand reviews and label every staged repository.
 
@@ -62,12 +66,37 @@ def _accuracies(tested: DataFrame) -> DataFrame:
     )
 
 
-def apply_topic_model(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Label the staged repositories with the model saved in `target`, without training."""
+def apply_topic_model(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    model: str | None = None,
+    test_from: datetime = DEFAULT_TEST_START,
+) -> DataFrame:
+    """Label the latest raw run with a saved model, beside its keyword labels.
+
+    `model` is the target of an earlier `learned_topic_classifier`. Without it the model in `target`
+    is used, and trained first if there is none. Labelling needs no reviews; if there are any, those
+    from `test_from` on are shown as test_verdict.
+    """
     warehouse = Warehouse(spark, target, source)
-    repos = classifier.with_features(warehouse.input(STAGING)).select("repo_id", "features")
-    predicted = classifier.predict(repos, warehouse.table(MODEL_TABLE))
-    return warehouse.replace("predicted_labels", predicted)
+    if not model and not warehouse.holds(MODEL_TABLE):
+        learned_topic_classifier(spark, source, warehouse.root, test_from=test_from)
+        warehouse = Warehouse(spark, warehouse.root, source)
+    weights = Warehouse(spark, model or warehouse.root).table(MODEL_TABLE)
+
+    run = hits.as_staged(hits.observations(hits.valid_hits(latest_run(warehouse.input(RAW)))))
+    shown = ["repo_id", "name", "loaded_at", "keyword_label"]
+    predicted = classifier.predict(
+        classifier.with_features(run).select(*shown, "features"), weights
+    )
+    reviews = warehouse.input(REVIEWS) if warehouse.has_input(REVIEWS) else no_rows(spark, REVIEWS)
+    held_out = verdicts(reviews).where(F.col("reviewed_at") >= instant(test_from))
+    labelled = predicted.join(held_out, "repo_id", "left").select(
+        *shown, F.col("verdict").alias("test_verdict"), "predicted_label", "confidence"
+    )
+    return warehouse.replace("predicted_labels", labelled)
 
 
 def star_gain_forecast(

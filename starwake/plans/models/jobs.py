@@ -1,15 +1,21 @@
-"""The transformation run."""
+"""Jobs that publish the models: as views, as stored tables, and as an extract for other tools."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starwake.operators import profiles
 from starwake.plans.history.jobs import DEFAULT_SNAPSHOT_TIME, scd2_snapshot
+from starwake.plans.ingestion.jobs import daily_run
+from starwake.plans.models import marts
 from starwake.plans.models.views import publish_models
-from starwake.sources.schemas import STAGING
-from starwake.sources.warehouse import Warehouse
+from starwake.plans.stored import rewrite_snapshot, stored_snapshot
+from starwake.sources.schemas import HISTORY, SNAPSHOT, STAGING
+from starwake.sources.scratch import materialize, release
+from starwake.sources.warehouse import Warehouse, Write
 
 
 def build_models(
@@ -23,3 +29,51 @@ def build_models(
     staged = Warehouse(spark, target, source).input(STAGING)
     snapshot = scd2_snapshot(spark, source, target, at=at)
     return publish_models(staged, snapshot).labelled_trends()
+
+
+def publish_marts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Store the trend and label models as they stand, then again after the pending runs.
+
+    Return both releases as read back, trends and labels matched by repository. From then on
+    `daily_run` keeps the tables repo_trends and repo_classification current by itself.
+    """
+    warehouse = Warehouse(spark, target, source)
+    snapshot, writes = stored_snapshot(warehouse), []
+    # A model can only be known to be current if its source table is in the same warehouse.
+    if not warehouse.holds(STAGING.name):
+        writes.append(Write(STAGING.name, warehouse.input(STAGING)))
+    if writes or not warehouse.holds(marts.LABELS):
+        writes.append(marts.label_mart(warehouse.input(STAGING)))
+    if not warehouse.holds(SNAPSHOT.name):
+        writes.append(rewrite_snapshot(snapshot.rows))
+    if not warehouse.holds(marts.TRENDS):
+        writes += marts.trend_mart(warehouse, snapshot, snapshot.live)
+    warehouse.commit(*writes)
+
+    first = _release(warehouse, 1)
+    daily_run(spark, source, warehouse.root)
+    return first.union(_release(Warehouse(spark, warehouse.root), 2))
+
+
+def _release(warehouse: Warehouse, number: int) -> DataFrame:
+    labels = warehouse.table(marts.LABELS).withColumnRenamed("name", "staged_name")
+    both = warehouse.table(marts.TRENDS).join(labels, "repo_id", "full")
+    return both.select(F.lit(number).alias("release_no"), "*")
+
+
+def export_bi_extract(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Export the history for reporting tools, so that a star change repeats no description.
+
+    The Parquet tables dim_repo_profile and fact_repo_stars replace their predecessors in one
+    commit, which names the folder of each. The result is the two joined again.
+    """
+    warehouse = Warehouse(spark, target, source)
+    profiled = materialize(profiles.with_profiles(warehouse.input(HISTORY)))
+    warehouse.commit(
+        Write("dim_repo_profile", profiles.dimension(profiled)),
+        Write("fact_repo_stars", profiles.facts(profiled)),
+    )
+    release(profiled)
+    facts, dimension = warehouse.table("fact_repo_stars"), warehouse.table("dim_repo_profile")
+    described = facts.join(dimension, ["repo_id", "profile_no"])
+    return described.select(*facts.columns, *dimension.columns[2:])

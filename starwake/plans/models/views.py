@@ -2,26 +2,14 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 
 from starwake.operators import classify, trends
+from starwake.plans.models.marts import LABELS, TRENDS, Models
 from starwake.sources.schemas import INPUT_TABLES, SNAPSHOT, STAGING
 from starwake.sources.warehouse import Warehouse
 
 
-class Models(NamedTuple):
-    """The two models that reports are built on."""
-
-    trends: DataFrame
-    labels: DataFrame
-
-    def labelled_trends(self) -> DataFrame:
-        """Give each trend row the scores and label of its own repository, if that is staged."""
-        return self.trends.join(self.labels.drop("name"), "repo_id", "left")
-
-
 def _publish(name: str, model: DataFrame) -> DataFrame:
     model.createOrReplaceTempView(name)
     return model
@@ -32,12 +20,12 @@ def publish_label_models(staged: DataFrame) -> DataFrame:
     _publish("stg_repos", staged)
     _publish("repo_features", classify.features(staged))
     _publish("repo_scoring", classify.scoring(staged))
-    return _publish("repo_classification", classify.classification(staged))
+    return _publish(LABELS, classify.classification(staged))
 
 
 def publish_trend_model(snapshot: DataFrame) -> DataFrame:
     """Publish and return repo_trends, ordered by growth. Spark drops the sort below a join."""
-    return _publish("repo_trends", trends.star_trends(snapshot).orderBy(*trends.by_growth()))
+    return _publish(TRENDS, trends.star_trends(snapshot).orderBy(*trends.by_growth()))
 
 
 def publish_models(staged: DataFrame, snapshot: DataFrame) -> Models:
@@ -45,14 +33,22 @@ def publish_models(staged: DataFrame, snapshot: DataFrame) -> Models:
     return Models(publish_trend_model(snapshot), publish_label_models(staged))
 
 
+def publish_stored_models(warehouse: Warehouse) -> Models:
+    """Publish all five models over a warehouse, with its stored trends and labels."""
+    labels = publish_label_models(warehouse.table_or_empty(STAGING))
+    if warehouse.holds(LABELS):
+        labels = _publish(LABELS, warehouse.table(LABELS))
+    return Models(_publish(TRENDS, warehouse.table(TRENDS).orderBy(*trends.by_growth())), labels)
+
+
 def publish_views(spark: SparkSession, location: str) -> None:
     """Make every table of `location`, and the models over them, queryable by name in `spark`."""
     warehouse = Warehouse(spark, location)
     tables = {name: warehouse.table(name) for name in warehouse.tables()}
     tables |= {t.name: warehouse.input(t) for t in INPUT_TABLES if warehouse.has_input(t)}
-    for name, rows in tables.items():
-        _publish(name, rows)
     if STAGING.name in tables:
         publish_label_models(tables[STAGING.name])
     if SNAPSHOT.name in tables:
         publish_trend_model(tables[SNAPSHOT.name])
+    for name, rows in tables.items():
+        _publish(name, rows.orderBy(*trends.by_growth()) if name == TRENDS else rows)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starwake.operators import names, quality, trends
+from starwake.operators import names, quality
+from starwake.plans.stored import read_versions
 from starwake.sources.schemas import HISTORY, SNAPSHOT, STAGING
 from starwake.sources.warehouse import read_table
 
@@ -19,13 +20,13 @@ def reconcile_history_snapshot(spark: SparkSession, source: str) -> DataFrame:
 def outdated_names(spark: SparkSession, source: str) -> DataFrame:
     """Find renamed repositories whose stored name is stale, since a rename makes no version."""
     return names.pending_renames(
-        read_table(spark, source, HISTORY), read_table(spark, source, STAGING)
+        read_versions(spark, source, HISTORY).live, read_table(spark, source, STAGING)
     )
 
 
 def name_collisions(spark: SparkSession, source: str) -> DataFrame:
     """Find the names for which the board borrows another repository's label or inflates totals."""
-    open_rows = trends.open_versions(read_table(spark, source, SNAPSHOT))
+    open_rows = read_versions(spark, source, SNAPSHOT).live
     return names.collisions(open_rows, read_table(spark, source, STAGING))
 
 

@@ -2,28 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwake.functions.instants import instant, naive_utc
 from starwake.operators.hits import valid_hits
 from starwake.operators.reduce import single_value
+from starwake.operators.runs import latest_valid_run
 from starwake.operators.scd2 import HISTORY_LAYOUT, SNAPSHOT_LAYOUT, Layout
 from starwake.sources.datasets import no_rows, spread
 from starwake.sources.schemas import HISTORY, QUARANTINE, RAW, SNAPSHOT, Table
-from starwake.sources.warehouse import Warehouse, Write, read_table
+from starwake.sources.warehouse import LIVE_PART, RECENT_PART, Warehouse, Write, read_table
 
-LIVE_PART = "live"
+LIVE_PARTS = (LIVE_PART, RECENT_PART)
 CLOSED_PART = "closed"
 # Raw rows lie roughly in run order, so a filter for a few runs leaves most splits idle.
 FEW_RUNS_SHARE = 0.25
 
 
 class StoredVersions:
-    """A Type 2 table whose live versions lie apart from its closed ones.
+    """A Type 2 table whose live versions lie apart from its closed ones, and those by end month.
 
     A merge rewrites the live part and appends what it closed. The commit remembers the latest
     start, so merging a newer run reads no closed version and costs the same for any length of
@@ -36,7 +38,7 @@ class StoredVersions:
         self._divided = LIVE_PART in warehouse.parts(table.name)
         self._latest = warehouse.latest(table.name)
         if self._divided:
-            self.live = warehouse.table(table.name, [LIVE_PART])
+            self.live = warehouse.table(table.name, LIVE_PARTS)
         else:
             self.live = self.rows.where(layout.is_live())
 
@@ -58,18 +60,31 @@ class StoredVersions:
         recent = F.col(self._layout.start) >= instant(moment)
         return self.rows.where(~self._layout.is_live() & recent)
 
+    def lasting_beyond(self, moment: datetime) -> DataFrame:
+        """All versions but those in parts that ended in a month before that of `moment`."""
+        name, first = self._table.name, f"{CLOSED_PART}-{naive_utc(moment).isoformat()[:7]}"
+        if not self._warehouse.holds(name):
+            return self.rows
+        parts = [part for part in self._warehouse.parts(name) if not CLOSED_PART < part < first]
+        return self._warehouse.table(name, parts)
+
     def advance(self, merged: DataFrame) -> Write:
         """Replace the live versions by `merged`, which holds what became of them and new ones."""
         if self._divided:
-            return _write(self._table, self._layout, merged, replacing=[LIVE_PART])
+            return _write(self._table, self._layout, merged, replacing=LIVE_PARTS)
         closed = self.rows.where(~self._layout.is_live())
         return _write(self._table, self._layout, merged.unionByName(closed))
 
 
+def closed_part(layout: Layout) -> Column:
+    """The part of a closed version, such as closed-2024-03, or just closed if it has no end."""
+    return F.concat_ws("-", F.lit(CLOSED_PART), F.left(F.col(layout.end).cast("string"), F.lit(7)))
+
+
 def _write(
-    table: Table, layout: Layout, versions: DataFrame, replacing: list[str] | None = None
+    table: Table, layout: Layout, versions: DataFrame, replacing: Collection[str] | None = None
 ) -> Write:
-    part = F.when(layout.is_live(), LIVE_PART).otherwise(CLOSED_PART)
+    part = F.when(layout.is_live(), LIVE_PART).otherwise(closed_part(layout))
     return Write(table.name, versions.select(*table.columns), part, replacing, layout.start)
 
 
@@ -93,6 +108,18 @@ def rewrite_snapshot(versions: DataFrame) -> Write:
     return _write(SNAPSHOT, SNAPSHOT_LAYOUT, versions)
 
 
+def read_versions(spark: SparkSession, location: str, table: Table) -> StoredVersions:
+    """The history or snapshot of a location, for a report that needs only some of its versions."""
+    layout = HISTORY_LAYOUT if table is HISTORY else SNAPSHOT_LAYOUT
+    return StoredVersions(Warehouse(spark, location), table, layout)
+
+
+def latest_run(raw: DataFrame) -> DataFrame:
+    """The raw rows from the newest run that has a valid hit on, ready to be parsed."""
+    run = latest_valid_run(raw)
+    return spread(raw.where(F.col("run_ts") >= instant(run)) if run else raw, FEW_RUNS_SHARE)
+
+
 def read_hits(spark: SparkSession, location: str) -> DataFrame:
     """The valid hits of a location's raw layer, redelivered copies included."""
     return valid_hits(spread(read_table(spark, location, RAW)))

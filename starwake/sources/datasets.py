@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -13,6 +17,9 @@ from pyspark.sql.types import StructType
 from starwake.sources import files
 from starwake.sources.schemas import Table
 
+# Up to this many files are checked one by one, which is quicker than starting Python workers.
+FEW_FILES = 16
+
 
 def dataset_path(location: str, table: Table) -> str:
     """Return where `table` lies within `location`."""
@@ -25,18 +32,46 @@ def read_dataset(spark: SparkSession, location: str, table: Table) -> DataFrame:
     return rows.select(*table.columns)
 
 
-def check_dataset(spark: SparkSession, location: str, table: Table) -> None:
-    """Raise SchemaError on a missing or mistyped column.
+def read_checked(spark: SparkSession, location: str, table: Table) -> DataFrame:
+    """Read a dataset, but raise SchemaError if any of its files lacks or mistypes a column.
 
     A declared schema alone would read a missing column as nulls, which a merge would then store
     as a change to every repository.
     """
-    path = dataset_path(location, table)
-    # Of a partitioned dataset only the last partition is listed. Its column is in the folder name.
-    partition = files.last_match(spark, f"{path}/*=*")
-    found = spark.read.parquet(f"{path}/{partition}" if partition else path).schema
-    in_name = [field for field in table.schema if (partition or "").startswith(f"{field.name}=")]
-    table.check(StructType([*in_name, *found]))
+    rows = read_dataset(spark, location, table)
+    for path in _one_of_each_layout(spark, rows.inputFiles()):
+        # The column that a dataset is partitioned by is in the names of its folders.
+        folders = path.rpartition(f"/{table.name}.parquet")[2]
+        in_name = [field for field in table.schema if f"/{field.name}=" in folders]
+        table.check(StructType([*in_name, *spark.read.parquet(_literal_path(path)).schema]))
+    return rows
+
+
+def _one_of_each_layout(spark: SparkSession, paths: list[str]) -> list[str]:
+    """Have the executors read the footers of many files, and keep one file per schema found."""
+    if len(paths) <= FEW_FILES:
+        return paths
+
+    @F.arrow_udf("string")
+    def layout(batch: pa.Array) -> pa.Array:
+        found = []
+        for path in batch.to_pylist():
+            try:
+                system, inside = FileSystem.from_uri(path)
+                footer = pq.read_metadata(inside, filesystem=system)
+                found.append(" ".join(map(repr, footer.schema)))
+            except (OSError, pa.ArrowException):
+                # Spark may reach a store that PyArrow cannot, so the file stands for itself.
+                found.append(path)
+        return pa.array(found, pa.string())
+
+    listed = small_table(spark, [(path,) for path in paths], "path STRING")
+    return [path for _, path in listed.groupBy(layout("path")).agg(F.min("path")).collect()]
+
+
+def _literal_path(uri: str) -> str:
+    """A listed file as a path for Spark's readers, which take glob patterns but no escapes."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(uri))
 
 
 def stream_dataset(

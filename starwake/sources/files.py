@@ -25,6 +25,12 @@ def is_folder(spark: SparkSession, location: str) -> bool:
     return system.exists(path) and system.getFileStatus(path).isDirectory()
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in a folder."""
+    system, path = _locate(spark, folder)
+    return system.getContentSummary(path).getLength()
+
+
 def matches(spark: SparkSession, pattern: str) -> list[str]:
     """Return the sorted names of the files and folders that match a glob pattern."""
     system, path = _locate(spark, pattern)

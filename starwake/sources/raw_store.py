@@ -7,6 +7,8 @@ runs they do not need and file streams pick up each landing.
 from __future__ import annotations
 
 import secrets
+from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,14 +37,18 @@ def stored_hits(spark: SparkSession, location: str) -> DataFrame:
     return no_rows(spark, RAW)
 
 
-def land(delivery: DataFrame, location: str) -> None:
+def delivered_runs(delivery: DataFrame) -> list[datetime]:
+    """The runs that a delivery has hits of. Fails on a row that could not be stored or traced."""
+    RAW.check(delivery.schema)
+    return distinct_values(delivery, _checked_run())
+
+
+def land(delivery: DataFrame, location: str, runs: Sequence[datetime]) -> None:
     """Add the hits of `delivery` that the raw store of `location` lacks.
 
-    Only the keys of the delivered runs are read back. If a landing stops halfway, repeating it
-    adds exactly the missing rows. Run one landing at a time per store.
+    Only the keys of `runs`, its `delivered_runs`, are read back. If a landing stops halfway,
+    repeating it adds exactly the missing rows. Run one landing at a time per store.
     """
-    RAW.check(delivery.schema)
-    runs = distinct_values(delivery, _checked_run())
     known = stored_hits(delivery.sparkSession, location).where(
         F.col("run_ts").isin([instant(run) for run in runs])
     )

@@ -10,6 +10,9 @@ lists the folders of every table:
 
 Readers follow the newest commit, so a job that stops early has changed nothing. A table can be
 divided into named parts; a job then rewrites only the parts it touches. Nothing is ever deleted.
+
+Two parts are special: the rows in `recent` stand in for those of the same repositories in `live`,
+so that a job can change a few repositories without rewriting all of them.
 """
 
 from __future__ import annotations
@@ -29,12 +32,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starwake.sources import files
-from starwake.sources.datasets import check_dataset, dataset_path, no_rows, read_dataset
+from starwake.sources.datasets import dataset_path, no_rows, read_checked
 from starwake.sources.schemas import Table
 from starwake.sources.scratch import new_folder
 
+LIVE_PART = "live"
+RECENT_PART = "recent"
+UNDIVIDED_PART = "all"
+
 _PART_COLUMN = "_part"
-_ONLY_PART = "all"
 _PUBLISHING = threading.Lock()
 
 
@@ -48,7 +54,8 @@ class Write:
 
     `part` names each row's part, in letters, digits and dashes. `replacing` lists the stored parts
     that the rows supersede: by default the whole table, and `()` to append. The greatest value of
-    the timestamp column `dated_by` is measured during the write, for `Warehouse.latest`.
+    the timestamp column `dated_by` is measured during the write, for `Warehouse.latest`. A table
+    that is `derived_from` another is dropped by any commit that changes that one without it.
     """
 
     table: str
@@ -56,6 +63,7 @@ class Write:
     part: Column | None = None
     replacing: Collection[str] | None = None
     dated_by: str | None = None
+    derived_from: str | None = None
 
 
 class _Stored(NamedTuple):
@@ -73,7 +81,8 @@ class _Stored(NamedTuple):
             latest = latest and before["latest"] and max(latest, before["latest"])
         for part, folder in self.folders.items():
             parts[part] = [*parts.get(part, []), folder]
-        return {"schema": self.write.rows.schema.jsonValue(), "parts": parts, "latest": latest}
+        entry = {"schema": self.write.rows.schema.jsonValue(), "parts": parts, "latest": latest}
+        return {**entry, "derived_from": self.write.derived_from}
 
 
 class Warehouse:
@@ -114,17 +123,22 @@ class Warehouse:
         if not self.holds(name):
             raise LookupError(f"{self.root} holds no table {name}")
         entry = self._commit["tables"][name]
+        wanted = [part for part in entry["parts"] if parts is None or part in parts]
+        if LIVE_PART in wanted and RECENT_PART in wanted:
+            live, recent = (self.table(name, [part]) for part in (LIVE_PART, RECENT_PART))
+            others = self.table(name, [part for part in wanted if part != LIVE_PART])
+            return others.unionByName(live.join(recent, "repo_id", "left_anti"))
         schema = StructType.fromJson(entry["schema"])
-        folders = [
-            f"{self.root}/{folder}"
-            for part, part_folders in entry["parts"].items()
-            if parts is None or part in parts
-            for folder in part_folders
-        ]
+        folders = [f"{self.root}/{folder}" for part in wanted for folder in entry["parts"][part]]
         if not folders:
             return no_rows(self.spark, Table(name, schema))
         return self.spark.read.schema(schema).parquet(*folders)
 
+    def part_bytes(self, name: str, part: str) -> int:
+        """The size of a part's files; 0 if there is no such part."""
+        folders = self._commit["tables"][name]["parts"].get(part, []) if self.holds(name) else []
+        return sum(files.total_bytes(self.spark, f"{self.root}/{folder}") for folder in folders)
+
     def table_or_empty(self, table: Table, parts: Collection[str] | None = None) -> DataFrame:
         """Read a table that a job keeps for itself and that starts out empty."""
         if self.holds(table.name):
@@ -147,8 +161,7 @@ class Warehouse:
             return rows.select(*table.columns)
         if self.source != self.root:
             return Warehouse(self.spark, self.source).input(table)
-        check_dataset(self.spark, self.root, table)
-        return read_dataset(self.spark, self.root, table)
+        return read_checked(self.spark, self.root, table)
 
     def note(self, name: str) -> Any:
         """Return a small value that a job stored with an earlier commit, or None."""
@@ -203,7 +216,7 @@ class Warehouse:
             rows = rows.observe(seen, F.max(write.dated_by).cast("string").alias("latest"))
         if write.part is None:
             rows.write.parquet(path)
-            folders = {_ONLY_PART: folder}
+            folders = {UNDIVIDED_PART: folder}
         else:
             rows.withColumn(_PART_COLUMN, write.part).write.parquet(path, partitionBy=_PART_COLUMN)
             names = files.matches(self.spark, f"{path}/{_PART_COLUMN}=*")
@@ -213,10 +226,12 @@ class Warehouse:
     def _publish(self, stored: list[_Stored]) -> None:
         """Add the stored writes to the newest commit, unless it changed a table this job used."""
         commit = self._newest_commit()
-        tables = commit["tables"]
-        for name in self._used | {done.write.table for done in stored}:
+        tables, written = commit["tables"], {done.write.table for done in stored}
+        for name in self._used | written:
             if tables.get(name) != self._commit["tables"].get(name):
                 raise ConcurrentWriteError(f"{name} in {self.root} changed while this job ran")
+        for name in [name for name in tables if tables[name].get("derived_from") in written]:
+            del tables[name]
         for done in stored:
             tables[done.write.table] = done.applied_to(tables.get(done.write.table))
         commit["notes"].update(self._new_notes)
@@ -236,7 +251,4 @@ class Warehouse:
 
 def read_table(spark: SparkSession, location: str, table: Table) -> DataFrame:
     """Read a table from a warehouse or from a folder of plain datasets, whichever `location` is."""
-    warehouse = Warehouse(spark, location)
-    if warehouse.holds(table.name):
-        return warehouse.input(table)
-    return read_dataset(spark, location, table)
+    return Warehouse(spark, location).input(table)

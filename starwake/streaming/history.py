@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from starwake.functions.fingerprint import fingerprint
 from starwake.functions.instants import instant
 from starwake.operators import hits
-from starwake.operators.history import take_snapshot
+from starwake.operators.history import snapshot_each_run
 from starwake.operators.reduce import distinct_values
-from starwake.operators.scd2 import HISTORY_LAYOUT
+from starwake.operators.scd2 import HISTORY_LAYOUT, SNAPSHOT_LAYOUT
+from starwake.operators.sieve import Sieve
 from starwake.operators.trends import trend_columns
-from starwake.plans.stored import quarantine, stored_snapshot
+from starwake.plans.stored import closed_part, quarantine
+from starwake.sources.datasets import no_rows
 from starwake.sources.schemas import (
     BIGINT,
     BOOLEAN,
@@ -22,14 +24,16 @@ from starwake.sources.schemas import (
     HISTORY,
     INSTANT,
     REPOSITORY,
+    SNAPSHOT,
     STAGING,
     TEXT,
     declare,
 )
-from starwake.sources.scratch import materialize
-from starwake.sources.warehouse import Warehouse, Write
+from starwake.sources.scratch import materialize, release
+from starwake.sources.warehouse import LIVE_PART, Warehouse, Write
 from starwake.streaming.revision import observations_behind, revise
 from starwake.streaming.runner import HitStream, days_of
+from starwake.streaming.state import LiveRows
 
 LIVE_TRENDS = declare(
     "live_trends",
@@ -64,6 +68,11 @@ def incremental_history(
 
     Starts from an empty history and ends with the one that `replay_history` builds, in whatever
     order and pieces the runs arrive.
+
+    Each new run is snapshotted at its own time, so whole runs in order give the snapshot that
+    `daily_run` gives, however they are batched. The snapshot records what was known when: a late
+    piece leaves its past alone, and shows there only if it changes a current row. That is at the
+    first new run of its batch, or else a microsecond after the last snapshot.
     """
     stream = HitStream("incremental_history", HISTORY, _fold_history)
     return stream.run(spark, source, target, files_per_batch)
@@ -78,15 +87,17 @@ def _fold_history(warehouse: Warehouse, raw: DataFrame) -> None:
         warehouse.commit(rejects)
         return
     revision = revise(warehouse, HISTORY, observed, runs[0].date().isoformat())
-    snapshot = stored_snapshot(warehouse)
     versions = materialize(revision.rechained.withColumn("fingerprint", fingerprint()))
-    taken = take_snapshot(versions, snapshot.live, _next_snapshot_time(warehouse, runs[-1]))
+    snapshot = LiveRows(warehouse, SNAPSHOT, Sieve(observed, "repo_id"))
+    times = _snapshot_times(warehouse, runs)
+    taken = snapshot_each_run(versions, snapshot.touched, no_rows(warehouse.spark, SNAPSHOT), times)
     warehouse.commit(
         rejects,
         *_restage(warehouse, revision.observed, runs[-1]),
         *revision.writes(versions),
-        snapshot.advance(taken),
+        snapshot.write(taken, F.when(~SNAPSHOT_LAYOUT.is_live(), closed_part(SNAPSHOT_LAYOUT))),
     )
+    release(triaged, versions)
 
 
 def _noted_time(warehouse: Warehouse, name: str) -> datetime:
@@ -94,21 +105,26 @@ def _noted_time(warehouse: Warehouse, name: str) -> datetime:
     return datetime.fromisoformat(noted) if noted else datetime.min
 
 
-def _next_snapshot_time(warehouse: Warehouse, run: datetime) -> datetime:
-    """The time of `run`, or just after the last snapshot if the batch corrects what that saw."""
-    moment = max(run, _noted_time(warehouse, "last_snapshot") + timedelta(microseconds=1))
-    warehouse.set_note("last_snapshot", moment.isoformat())
-    return moment
+def _snapshot_times(warehouse: Warehouse, runs: list[datetime]) -> list[datetime]:
+    """The runs after the last snapshot or, if the batch has none, the instant after it."""
+    last = _noted_time(warehouse, "last_snapshot")
+    times = [run for run in runs if run > last] or [last + timedelta(microseconds=1)]
+    warehouse.set_note("last_snapshot", times[-1].isoformat())
+    return times
 
 
 def _restage(warehouse: Warehouse, observed: DataFrame, run: datetime) -> list[Write]:
-    """Stage all pieces of `run` that have arrived, unless a newer run is staged already."""
-    if run < _noted_time(warehouse, "staged_run"):
+    """Stage `run` if it is new, and amend staging if this is a further piece of the staged run."""
+    staged_run, of_run = _noted_time(warehouse, "staged_run"), F.col("run_ts") == instant(run)
+    if run < staged_run:
         return []
-    warehouse.set_note("staged_run", run.isoformat())
-    logged = warehouse.table_or_empty(observations_behind(HISTORY), [run.date().isoformat()])
-    pieces = observed.unionByName(logged).where(F.col("run_ts") == instant(run))
-    return [Write(STAGING.name, hits.as_staged(hits.observations(pieces)))]
+    if run > staged_run:
+        warehouse.set_note("staged_run", run.isoformat())
+        return [Write(STAGING.name, hits.as_staged(observed.where(of_run)), F.lit(LIVE_PART))]
+    sieve = Sieve(observed.where(of_run), "repo_id")
+    logged = warehouse.table(observations_behind(HISTORY).name, [run.date().isoformat()])
+    pieces = observed.unionByName(sieve.passed(logged)).where(of_run)
+    return [LiveRows(warehouse, STAGING, sieve).write(hits.as_staged(hits.observations(pieces)))]
 
 
 def stream_trends(
@@ -135,7 +151,7 @@ def _fold_trends(warehouse: Warehouse, raw: DataFrame) -> None:
     )
     versions = materialize(revision.rechained.withColumn("prev_stars", prev_stars))
     changed = versions.where("is_current").select(*trend_columns("start_date"))
-    others = warehouse.table_or_empty(LIVE_TRENDS).join(changed, "repo_id", "left_anti")
-    warehouse.commit(
-        *revision.writes(versions), Write(LIVE_TRENDS.name, others.unionByName(changed))
-    )
+    trends = LiveRows(warehouse, LIVE_TRENDS, Sieve(observed, "repo_id"))
+    others = trends.touched.join(changed, "repo_id", "left_anti")
+    warehouse.commit(*revision.writes(versions), trends.write(others.unionByName(changed)))
+    release(observed, versions)

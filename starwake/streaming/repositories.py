@@ -13,11 +13,14 @@ from starwake.operators import hits
 from starwake.operators.classify import with_label
 from starwake.operators.reduce import first_per_key
 from starwake.operators.scd2 import HISTORY_LAYOUT, live_state
+from starwake.operators.sieve import Sieve
 from starwake.operators.skew import salted_join
+from starwake.plans.stored import read_versions
 from starwake.sources.schemas import BIGINT, HISTORY, INSTANT, REPOSITORY, TEXT, declare
-from starwake.sources.scratch import materialize
-from starwake.sources.warehouse import Warehouse, Write
+from starwake.sources.scratch import materialize, release
+from starwake.sources.warehouse import Warehouse
 from starwake.streaming.runner import HitStream, days_of, parts_from, write_by_day
+from starwake.streaming.state import LiveRows
 
 LATEST_STATE = declare(
     "latest_state",
@@ -58,12 +61,12 @@ def stream_latest_state(
 def _fold_latest_state(warehouse: Warehouse, raw: DataFrame) -> None:
     seen = hits.valid_hits(raw).withColumn("first_seen", F.col("run_ts"))
     # Reducing first means one labelling per repository, not one per hit.
-    state = with_label(_newest_since_first(seen))
-    if warehouse.holds(LATEST_STATE.name):
-        stored = warehouse.table(LATEST_STATE.name).withColumnRenamed("last_seen", "run_ts")
-        state = _newest_since_first(stored.unionByName(state.select(*stored.columns)))
-    state = state.withColumnRenamed("run_ts", "last_seen").select(*LATEST_STATE.columns)
-    warehouse.commit(Write(LATEST_STATE.name, state))
+    batch = materialize(with_label(_newest_since_first(seen)))
+    state = LiveRows(warehouse, LATEST_STATE, Sieve(batch, "repo_id"))
+    stored = state.touched.withColumnRenamed("last_seen", "run_ts")
+    newest = _newest_since_first(stored.unionByName(batch.select(*stored.columns)))
+    warehouse.commit(state.write(newest.withColumnRenamed("run_ts", "last_seen")))
+    release(batch)
 
 
 def _newest_since_first(rows: DataFrame) -> DataFrame:
@@ -85,9 +88,8 @@ def stream_surge_alerts(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep one alert per repository: its earliest hit well above its stars in the history."""
-    base = live_state(Warehouse(spark, source).input(HISTORY), HISTORY_LAYOUT).select(
-        "repo_id", "start_date", F.col("stars").alias("base_stars")
-    )
+    current = live_state(read_versions(spark, source, HISTORY).live, HISTORY_LAYOUT)
+    base = materialize(current.select("repo_id", "start_date", F.col("stars").alias("base_stars")))
     settings = {"min_gain": min_gain, "min_growth_pct": min_growth_pct}
     fold = partial(_fold_surge_alerts, base=base, **settings)
     stream = HitStream("stream_surge_alerts", SURGE_ALERTS, fold, settings)
@@ -102,16 +104,19 @@ def _fold_surge_alerts(
     wide_gain, wide_base = (count.cast("decimal(19,0)") for count in (gain, F.col("base_stars")))
     # Hits of one run with equal stars qualify alike, so only the first of them matters.
     readings = materialize(first_per_key(seen, ["repo_id", "run_ts", "stars"], "seq"))
+    sieve = Sieve(readings, "repo_id")
+    alerts = LiveRows(warehouse, SURGE_ALERTS, sieve)
     surges = (
-        salted_join(readings, base, "repo_id", "seq")
+        salted_join(readings, sieve.passed(base), "repo_id", "seq")
         .where(F.col("run_ts") > F.col("start_date"))
         .where((gain >= min_gain) & (wide_gain * 100 >= wide_base * min_growth_pct))
         .withColumn("star_gain", gain)
         .select(*SURGE_ALERTS.columns)
-        .unionByName(warehouse.table_or_empty(SURGE_ALERTS))
+        .unionByName(alerts.touched)
     )
     earliest = first_per_key(surges, ["repo_id"], F.struct("run_ts", "seq"))
-    warehouse.commit(Write(SURGE_ALERTS.name, earliest))
+    warehouse.commit(alerts.write(earliest))
+    release(readings)
 
 
 def stream_presence_spells(
@@ -147,6 +152,7 @@ def _fold_presence(warehouse: Warehouse, raw: DataFrame, max_gap: timedelta) ->
         write_by_day(SIGHTINGS, new, "run_ts", replacing=()),
         write_by_day(PRESENCE_SPELLS, _join_spells(spells, max_gap), "last_seen", parts),
     )
+    release(sightings)
 
 
 def _join_spells(spells: DataFrame, max_gap: timedelta) -> DataFrame:

@@ -3,7 +3,8 @@
 A late observation can split a version, move its start or cancel it. Versions alone cannot tell
 which, since they forget the runs in which nothing changed, so observations are kept as well. A
 batch takes each repository it mentions back to just before its oldest new observation and replays
-from there. Closed versions are stored by the day they ended; earlier days are never read.
+from there. Closed versions are stored by the day they ended; earlier days are never read, and a
+day is rewritten only if one of its versions is replayed.
 """
 
 from __future__ import annotations
@@ -17,10 +18,12 @@ from starwake.functions.instants import day_of
 from starwake.operators.history import as_states
 from starwake.operators.hits import observations
 from starwake.operators.scd2 import HISTORY_LAYOUT, chain_versions
-from starwake.plans.stored import CLOSED_PART, LIVE_PART
+from starwake.operators.sieve import Sieve
+from starwake.plans.stored import CLOSED_PART
 from starwake.sources.schemas import BIGINT, INSTANT, REPOSITORY, TRACKED, Table, declare
 from starwake.sources.warehouse import Warehouse, Write
-from starwake.streaming.runner import StreamStateError, parts_from, write_by_day
+from starwake.streaming.runner import StreamStateError, days_of, parts_from, write_by_day
+from starwake.streaming.state import LiveRows
 
 
 def observations_behind(versions: Table) -> Table:
@@ -34,49 +37,57 @@ class Revision:
 
     `rechained` holds the replayed stretch of every repository in the batch; rows that come from
     observations have null in any further columns of the table. `untouched` holds the other rows
-    of the stored `parts`.
+    of the daily `parts` and of `live.touched`.
     """
 
     table: Table
     observed: DataFrame
+    live: LiveRows
     parts: list[str]
     rechained: DataFrame
     untouched: DataFrame
 
     def writes(self, completed: DataFrame) -> list[Write]:
         """Store the batch's observations, and `rechained` with its further columns filled in."""
-        part = F.when(F.col("is_current"), LIVE_PART).otherwise(day_of("end_date").cast("string"))
+        end_day = day_of("end_date").cast("string")
         return [
-            Write(self.table.name, self.untouched.unionByName(completed), part, self.parts),
+            self.live.write(self.untouched.unionByName(completed), end_day, self.parts),
             write_by_day(observations_behind(self.table), self.observed, "run_ts", replacing=()),
         ]
 
 
 def revise(warehouse: Warehouse, table: Table, observed: DataFrame, first_day: str) -> Revision:
     """Work a batch of observations, none older than `first_day`, into the stored versions."""
-    if CLOSED_PART in warehouse.parts(table.name):
+    if any(part.startswith(CLOSED_PART) for part in warehouse.parts(table.name)):
         raise StreamStateError(f"A batch job has changed {table.name} in {warehouse.root}")
     log = observations_behind(table)
     observed = observed.select(*log.columns)
     touched = observed.groupBy("repo_id").agg(F.min("run_ts").alias("since"))
-    since = F.col("since")
+    since, sieve = F.col("since"), Sieve(observed, "repo_id")
 
     replayed = observed
     if logged_days := parts_from(warehouse, log, first_day):
-        logged = warehouse.table(log.name, logged_days).join(touched, "repo_id")
+        logged = sieve.passed(warehouse.table(log.name, logged_days)).join(touched, "repo_id")
         replayed = observations(
             observed.unionByName(logged.where(F.col("run_ts") >= since).drop("since"))
         )
 
-    parts = [LIVE_PART, *parts_from(warehouse, table, first_day)]
-    stored = warehouse.table_or_empty(table, parts).join(touched, "repo_id", "left")
+    live = LiveRows(warehouse, table, sieve)
+    parts = parts_from(warehouse, table, first_day)
+    if parts:
+        ended = sieve.passed(warehouse.table(table.name, parts)).join(touched, "repo_id")
+        parts = days_of(ended.where(F.col("end_date") >= since), "end_date")
+    closed = warehouse.table_or_empty(table, parts)
+
+    stored = live.touched.unionByName(sieve.passed(closed)).join(touched, "repo_id", "left")
     affected = since.isNotNull() & (F.col("is_current") | (F.col("end_date") >= since))
     resumed = stored.where(affected & (F.col("start_date") < since)).drop("since")
     states = resumed.unionByName(as_states(replayed), allowMissingColumns=True)
     return Revision(
         table,
         observed,
+        live,
         parts,
         rechained=chain_versions(states, HISTORY_LAYOUT, TRACKED),
-        untouched=stored.where(~affected).drop("since"),
+        untouched=stored.where(~affected).drop("since").unionByName(sieve.rest(closed)),
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starwake.functions.instants import day_of
 from starwake.operators.reduce import distinct_values
-from starwake.sources.datasets import check_dataset, spread, stream_dataset
+from starwake.sources.datasets import read_checked, spread, stream_dataset
 from starwake.sources.schemas import RAW, Table
 from starwake.sources.warehouse import Warehouse, Write
 
@@ -36,9 +37,11 @@ class HitStream:
     ) -> DataFrame:
         """Process the files that have landed since the last call, stop, and return the result."""
         root = Warehouse(spark, target).root
+        # The files of all batches are listed before the first one, so one check covers them.
+        check_once = functools.cache(lambda: read_checked(spark, source, RAW))
 
         def apply(batch: DataFrame, batch_id: int) -> None:
-            check_dataset(spark, source, RAW)
+            check_once()
             query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             self.apply_once(Warehouse(batch.sparkSession, root), batch, query_id, batch_id)
 

@@ -8,16 +8,14 @@ from starwake.catalog import entry_points
 from starwake.plain_sql import has_sql
 from tests.compare import assert_matches_sql
 from tests.parallel import side_by_side
+from tests.plans import assert_scalable, watch_writes
 
-# apply_topic_model needs a model from an earlier job; test_learning covers it.
-ENTRY_POINTS = {name: run for name, run in entry_points().items() if name != "apply_topic_model"}
-UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
+ENTRY_POINTS = entry_points()
 
 
 def check(spark, name: str, source: str) -> None:
     result = ENTRY_POINTS[name](spark, source)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    assert_scalable(result)
     if has_sql(name):
         assert_matches_sql(result, source, name)
     else:
@@ -32,9 +30,11 @@ def outcomes(request, spark, sample_data, awkward_source, empty_source):
         "awkward": awkward_source,
         "empty": empty_source,
     }
-    yield from side_by_side(
-        request, lambda name, tables: check(spark, name, sources[tables]), "name", "tables"
-    )
+    with pytest.MonkeyPatch.context() as monkeypatch:
+        watch_writes(monkeypatch, assert_scalable)
+        yield from side_by_side(
+            request, lambda name, tables: check(spark, name, sources[tables]), "name", "tables"
+        )
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])

@@ -15,6 +15,7 @@ from starwake.sources.warehouse import Warehouse
 from tests import naive
 from tests.awkward import RUNS, awkward_tables
 from tests.compare import assert_same_rows
+from tests.plans import plan_of
 from tests.rows import day, hit, read_rows, snapshot_version, version, write_tables
 
 INPUTS = ("raw_repos", "repo_history", "repo_history_snapshot")
@@ -65,7 +66,8 @@ def test_a_stop_changes_nothing_and_the_job_resumes(spark, awkward_source, targe
     after = Warehouse(spark, target)
     assert_caught_up(spark, awkward_source, target)
     assert sorted(row.run_ts for row in after.table("finished_runs").collect()) == RUNS[3:]
-    closed_files = set(before.table("repo_history", ["closed"]).inputFiles())
+    closed_parts = [part for part in before.parts("repo_history") if part.startswith("closed")]
+    closed_files = set(before.table("repo_history", closed_parts).inputFiles())
     assert closed_files and closed_files < set(after.table("repo_history").inputFiles())
 
 
@@ -149,3 +151,23 @@ def test_rolled_back_runs_are_replayed(spark, tmp_path, target):
     assert_same_rows(daily_run(spark, source, target), THREE_RUN_TRENDS)
     for name in before.tables():
         assert_same_rows(Warehouse(spark, target).table(name), before.table(name))
+
+
+def test_without_pending_runs_nothing_is_merged(spark, tmp_path, target, written):
+    source = write_tables(tmp_path, raw_repos=three_runs())
+    daily_run(spark, source, target)
+    written.clear()
+
+    assert_same_rows(daily_run(spark, source, target), THREE_RUN_TRENDS)
+    assert not [
+        rows for rows in written if "Window" in plan_of(rows) or "is_current" in rows.columns
+    ]
+
+
+def test_a_later_run_reads_no_closed_version(spark, tmp_path, target, written):
+    source = write_tables(tmp_path, raw_repos=three_runs())
+    daily_run(spark, source, target, until=day(2))
+    written.clear()
+
+    assert_same_rows(daily_run(spark, source, target), THREE_RUN_TRENDS)
+    assert not [path for rows in written for path in rows.inputFiles() if "_part=closed" in path]

@@ -129,13 +129,13 @@ def test_catalog_tables_are_adopted_with_safe_conversions_only(spark, target):
         legacy.createOrReplaceTempView(f"old_{table.name}")
     names = dict(zip(["staging", "history", "snapshot"], (f"old_{table.name}" for table in rows)))
 
-    adopt_tables(spark, target, **names)
+    adopt_tables(spark, target, target, **names)
 
     for table, row in rows.items():
         assert_same_rows(Warehouse(spark, target).input(table), [row])
     legacy.withColumn("stars", F.lit(1.5)).createOrReplaceTempView(names["snapshot"])
     with pytest.raises(SchemaError, match="stars should be bigint but is double"):
-        adopt_tables(spark, target, **names)
+        adopt_tables(spark, target, target, **names)
 
 
 def test_models_are_published_by_name(spark, awkward_source):

@@ -9,13 +9,14 @@ from datetime import datetime, timedelta
 import numpy as np
 import pytest
 
-from starwake.learning import shapes
+from starwake.learning import forecast, shapes
 from starwake.learning.flag_weights import FEATURES, _newton
 from starwake.plans.learned import jobs
 from starwake.plans.learned.reports import learned_flag_weights
+from starwake.sources.schemas import HISTORY
 from starwake.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, sql_rows
-from tests.rows import day, snapshot_version, staged, star_history, write_tables
+from tests.rows import day, frame, hit, snapshot_version, staged, star_history, write_tables
 
 PREDICTION = ["repo_id", "predicted_label", "confidence"]
 
@@ -39,7 +40,35 @@ def test_classifier_beats_the_keywords_and_can_be_reused(spark, sample_data, tar
     assert learned > by_keywords
     report = [(len(tested), 100 * learned / len(tested), 100 * by_keywords / len(tested))]
     assert_same_rows(Warehouse(spark, target).table("topic_model_accuracy"), report)
-    assert_same_rows(jobs.apply_topic_model(spark, source, target), labelled.select(PREDICTION))
+
+    later = jobs.apply_topic_model(spark, source, model=target).collect()
+    assert len(later) == len(sql_rows(source, "refresh_staging"))
+    by_model, by_keywords = (
+        sum(row[column] == row.test_verdict for row in later)
+        for column in ("predicted_label", "keyword_label")
+    )
+    assert by_model > by_keywords
+
+
+def test_a_saved_model_labels_alike_without_reviews(
+    spark, awkward, awkward_source, tmp_path, target
+):
+    labelled = jobs.learned_topic_classifier(spark, awkward_source, target)
+    saved = Warehouse(spark, target).table("topic_model").inputFiles()
+    texts = ("name", "description", "language")
+    run = [
+        hit(day(200), seq, row["repo_id"], **{name: row[name] for name in texts})
+        for seq, row in enumerate(awkward["staging_cleaned"])
+    ]
+    source = write_tables(tmp_path, raw_repos=[*run, hit(day(199), 0, -5)])
+
+    applied = jobs.apply_topic_model(spark.newSession(), source, target)
+
+    assert_same_rows(applied.select(PREDICTION), labelled.select(PREDICTION))
+    assert_same_rows(applied.select("loaded_at", "test_verdict").distinct(), [(day(200), None)])
+    assert Warehouse(spark, target).table("topic_model").inputFiles() == saved
+    with pytest.raises(LookupError):
+        jobs.apply_topic_model(spark, source, model=source)
 
 
 def test_classifier_ignores_test_verdicts_and_stored_topics(
@@ -135,6 +164,13 @@ def test_forecast_without_examples_or_without_movement(spark, tmp_path, readings
     assert jobs.star_gain_forecast(spark, source).first().predicted_gain == pytest.approx(expected)
 
 
+def test_forecast_learns_from_every_cutoff_that_the_history_reaches(spark):
+    history = frame(spark, HISTORY, star_history(1, {1: 0, 25: 5, 71: 7}))
+    cases = forecast._cases(history, day(71), timedelta(days=10))
+    gains = [(0, 2), (1, 0), (2, 0), (3, 0), (4, 0), (5, 5), (6, 0)]
+    assert_same_rows(cases.select("horizons_back", "actual_gain"), gains)
+
+
 def check_clusters(spark, source: str, target: str) -> None:
     series = sql_rows(source, "star_series")
     first, last = (pick(row["week_start"] for row in series) for pick in (min, max))
@@ -198,3 +234,25 @@ def test_planted_themes_are_recovered(spark, tmp_path, target, topics):
         planted = row.star_growth // 100
         assert set(row.typical_terms.split(", ")) == {f"theme{planted}word{n}" for n in range(6)}
         assert (row.repos, row.total_stars) == (100, 100 * (10 + planted))
+
+
+@pytest.mark.parametrize(("theme_count", "repo_count"), [(5, 600), (300, 6_000)])
+def test_many_themes_across_topics_survive_a_topic_word(
+    spark, tmp_path, target, theme_count, repo_count
+):
+    rng = random.Random(3)
+    snapshot = []
+    for repo in range(repo_count):
+        words = [f"theme{repo % theme_count}word{n}" for n in rng.sample(range(6), 3)]
+        topic = "DE" if repo < 4 else rng.choice(["DE", "AI", "OTHER"])
+        text = " ".join(["a tool for", *words, "lakehouse" * (repo < 4)])
+        snapshot.append(
+            snapshot_version(repo, day(1), name=f"r{repo}", description=text, topic=topic)
+        )
+    jobs.topic_discovery(spark, write_tables(tmp_path, repo_history_snapshot=snapshot), target)
+
+    members = Warehouse(spark, target).table("theme_members").collect()
+    matched = {(row.repo_id % theme_count, row.theme_no) for row in members}
+    assert sorted(found for _, found in matched) == list(range(1, theme_count + 1))
+    terms = Warehouse(spark, target).table("theme_terms").where("term LIKE 'theme%'")
+    assert terms.count() == 6 * theme_count

@@ -46,9 +46,9 @@ def test_json_lines_round_trip(spark, awkward, tmp_path, target):
 def test_late_hits_touch_only_their_run_and_readers_skip_other_runs(spark, tmp_path, target):
     early = [hit(day(1), 1, 1), hit(day(2), 1, 1)]
     land_raw(spark, write_tables(tmp_path / "early", raw_repos=early), target)
-    before = set(Path(target).rglob("part-*"))
+    before = set(Path(target, "raw_repos.parquet").rglob("part-*"))
     land_raw(spark, write_tables(tmp_path / "late", raw_repos=[hit(day(1), 0, 2)]), target)
-    after = set(Path(target).rglob("part-*"))
+    after = set(Path(target, "raw_repos.parquet").rglob("part-*"))
 
     assert before < after
     assert all("2024-01-01" in path.parent.name for path in after - before)

@@ -8,17 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from starwake.catalog import entry_points
-from starwake.operators import board, classify, components, skew
+from starwake.operators import board, classify, components, history, sieve, skew
+from starwake.operators.ranking import top_per_group
 from starwake.operators.trends import star_trends
 from starwake.sources.datasets import small_table
-from starwake.sources.schemas import SNAPSHOT, STAGING
+from starwake.sources.schemas import HISTORY, SNAPSHOT, STAGING
 from starwake.sources.warehouse import Warehouse, read_table
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.rows import day, frame, snapshot_version, staged
-
-
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+from tests.plans import plan_of
+from tests.rows import day, frame, snapshot_version, staged, version
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -129,3 +127,46 @@ def test_star_series_take_one_shuffle_and_read_no_text(spark, awkward_source, na
     plan = plan_of(entry_points()[name](spark, awkward_source))
     assert plan.count("Exchange") == 1
     assert "description" not in plan
+
+
+def test_hot_keys_go_by_their_share_of_the_load(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 2)
+    monkeypatch.setattr(skew, "HOT_SHARE", 0.1)
+    key = F.when(F.col("id") < 400, F.col("id") % 2).otherwise(2 + F.col("id") % 100)
+    rows = spark.range(1_000).withColumn("key", key)
+    salted, _ = skew.salt_hot_keys(rows, rows.select("key").distinct(), "key", "id")
+    assert_same_rows(salted.where(F.col(skew.SALT) > 0).select("key").distinct(), [(0,), (1,)])
+
+
+def test_a_lookup_with_long_texts_is_not_broadcast(spark, monkeypatch):
+    rows = small_table(spark, [("x" * 100, 1)], "key STRING, id INT")
+    for limit, salted in ((100, False), (99, True)):
+        monkeypatch.setattr(skew, "MAX_BROADCAST_TEXT_BYTES", limit)
+        joined = skew.lookup_join(rows, rows.toDF("key", "value"), "key", "id", 1)
+        assert (skew.SALT in plan_of(joined), joined.count()) == (salted, 1)
+
+
+def test_a_large_top_k_is_first_taken_in_slices(spark):
+    leaders = top_per_group(spark.range(30_000).withColumn("g", F.lit(1)), ["g"], ["id"], 1_500)
+    assert_same_rows(leaders, [(n, 1, n + 1) for n in range(1_500)])
+    assert "xxhash64" in plan_of(leaders)
+
+
+@pytest.mark.parametrize(("words", "merged_rows"), [(2**21, range(2, 3)), (1, range(20, 100))])
+def test_only_changing_rows_enter_a_merge(spark, monkeypatch, words, merged_rows):
+    monkeypatch.setattr(sieve, "WORDS", words)
+    entered, merge = [], history.merge_versions
+    monkeypatch.setattr(
+        history,
+        "merge_versions",
+        lambda live, *rest: entered.append(live.count()) or merge(live, *rest),
+    )
+    current = [version(n, day(1)) for n in range(1_000)]
+    arriving = [staged(n, day(2), stars=1 + (n >= 998)) for n in range(500, 1_001)]
+
+    merged = history.merge_staged(frame(spark, HISTORY, current), frame(spark, STAGING, arriving))
+
+    closed = [version(n, day(1), day(2)) for n in (998, 999)]
+    opened = [version(n, day(2), stars=2) for n in (998, 999, 1_000)]
+    assert_same_rows(merged, current[:998] + closed + opened)
+    assert entered[0] in merged_rows

@@ -10,11 +10,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starwake.plans.history.jobs import repair_history
-from starwake.plans.ingestion.jobs import land_raw
+from starwake.plans.ingestion.jobs import daily_run, land_raw
 from starwake.plans.quality.reports import reconcile_history_snapshot
 from starwake.sources import files
 from starwake.sources.schemas import RAW
 from starwake.sources.warehouse import Warehouse
+from starwake.streaming import state
 from starwake.streaming.history import incremental_history, stream_trends
 from starwake.streaming.repositories import (
     stream_latest_state,
@@ -25,7 +26,8 @@ from starwake.streaming.runner import HitStream, StreamStateError
 from starwake.streaming.totals import stream_daily_category_totals, stream_run_monitor
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.parallel import side_by_side
-from tests.rows import day, hit, raw_row, star_history, write_tables
+from tests.plans import rows_shuffled, watch_writes
+from tests.rows import day, hit, raw_row, snapshot_version, star_history, version, write_tables
 
 STREAMS = [
     incremental_history,
@@ -145,3 +147,60 @@ def test_a_stream_refuses_a_history_that_a_batch_job_rewrote(spark, tmp_path, ta
 def test_a_missing_source_is_an_error_not_an_empty_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         stream_trends(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("runs_per_batch", [10, 4, 1])
+def test_whole_runs_give_the_daily_snapshot_however_batched(spark, tmp_path, runs_per_batch):
+    rng = random.Random(2)
+    source, streamed, daily = (str(tmp_path / name) for name in ("source", "streamed", "daily"))
+    for run in range(1, 11):
+        found = [hit(day(run), n, n, stars=rng.choice([1, 1, 2])) for n in rng.sample(range(12), 8)]
+        write_tables(source, raw_repos=found)
+        if run % runs_per_batch == 0 or run == 10:
+            incremental_history(spark, source, streamed)
+    daily_run(spark, source, daily)
+
+    for name in ("staging_cleaned", "repo_history", "repo_history_snapshot"):
+        assert_same_rows(
+            Warehouse(spark, streamed).table(name), Warehouse(spark, daily).table(name)
+        )
+
+
+def test_a_late_piece_reaches_the_snapshot_only_through_current_rows(spark, tmp_path, target):
+    on_time = [hit(day(1), 1, 1), hit(day(1), 2, 2), hit(day(3), 1, 1)]
+    for raw in (on_time, [hit(day(2), 1, 1, stars=7), hit(day(2), 2, 2, stars=7)]):
+        incremental_history(spark, write_tables(tmp_path, raw_repos=raw), target)
+
+    corrected = day(3) + timedelta(microseconds=1)
+    expected = [
+        snapshot_version(1, day(1)),
+        snapshot_version(2, day(1), corrected),
+        {**snapshot_version(2, corrected, stars=7), "loaded_at": day(2)},
+    ]
+    assert_same_rows(Warehouse(spark, target).table("repo_history_snapshot"), expected)
+
+
+@pytest.mark.parametrize("stream", STREAMS[:4])
+def test_one_hit_neither_shuffles_nor_rewrites_the_state(
+    spark, tmp_path, target, monkeypatch, stream
+):
+    monkeypatch.setattr(state, "FOLD_SHARE", 1)
+    repos = range(3_000)
+    source = write_tables(
+        tmp_path,
+        repo_history=[version(n, day(0)) for n in repos],
+        raw_repos=[hit(day(1), 10 + n, n, stars=50) for n in repos],
+    )
+    stream(spark, source, target)
+
+    moved = []
+
+    def measure(rows):
+        if spark.sparkContext.getLocalProperty("sql.streaming.queryId"):
+            moved.append(rows.count() + rows_shuffled(rows))
+
+    watch_writes(monkeypatch, measure)
+    for seq, stars in ((2, 60), (1, 70)):
+        write_tables(source, raw_repos=[hit(day(1), seq, 7, stars=stars)])
+        assert_matches_sql(stream(spark, source, target), source, stream.__name__)
+    assert 0 < sum(moved) < 300

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -10,10 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from starwake.plans.history.jobs import repair_history
-from starwake.sources import scratch
+from starwake.plans.ingestion.reports import parse_raw
+from starwake.plans.models.jobs import build_models
+from starwake.plans.models.reports import stage
+from starwake.plans.quality.jobs import validate_sources
+from starwake.sources import datasets, scratch
 from starwake.sources.schemas import SchemaError
 from starwake.sources.warehouse import ConcurrentWriteError, Warehouse, Write
-from tests.rows import as_arrow, day, version
+from tests.rows import as_arrow, day, hit, staged, version, write_tables
 
 
 def ids(warehouse: Warehouse, name: str, parts=None) -> list[int]:
@@ -81,6 +86,53 @@ def test_a_missing_or_mistyped_column_stops_a_job(spark, tmp_path, target, found
     assert Warehouse(spark, target).tables() == []
 
 
+@pytest.mark.parametrize("few_files", [1, 16])
+@pytest.mark.parametrize(
+    "run", [validate_sources, build_models, lambda spark, source, _: stage(spark, source)]
+)
+def test_a_column_missing_from_any_file_is_found(
+    spark, tmp_path, target, monkeypatch, run, few_files
+):
+    monkeypatch.setattr(datasets, "FEW_FILES", few_files)
+    source = write_tables(
+        tmp_path / "a b", staging_cleaned=[], repo_history=[], repo_history_snapshot=[]
+    )
+    whole = as_arrow("staging_cleaned", [staged(1)])
+    for name, table in (("0", whole), ("m[1]", whole.drop_columns("description")), ("z", whole)):
+        pq.write_table(table, Path(source, "staging_cleaned.parquet", f"{name}.parquet"))
+
+    with pytest.raises(SchemaError, match="description should be string but is missing"):
+        run(spark, source, target)
+    assert Warehouse(spark, target).tables() == []
+
+
+@pytest.mark.parametrize("few_files", [1, 16])
+def test_a_column_missing_from_an_older_partition_is_found(spark, tmp_path, monkeypatch, few_files):
+    monkeypatch.setattr(datasets, "FEW_FILES", few_files)
+    table = as_arrow("raw_repos", [hit(day(1), 1, 1)]).drop_columns("run_ts")
+
+    def add(date: str, rows: pa.Table) -> None:
+        folder = tmp_path / "raw_repos.parquet" / f"run_ts={date} 00%3A00%3A00"
+        folder.mkdir(parents=True)
+        pq.write_table(rows, folder / "0.parquet")
+
+    add("2024-01-02", table)
+    add("2024-01-03", table)
+    assert parse_raw(spark, str(tmp_path)).count() == 2
+    add("2024-01-01", table.drop_columns("topic"))
+    with pytest.raises(SchemaError, match="topic should be string but is missing"):
+        parse_raw(spark, str(tmp_path))
+
+
+def test_release_removes_only_what_materialize_made(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "mine"))
+    mine = spark.read.parquet(str(tmp_path / "mine"))
+    stored = scratch.materialize(mine)
+    paths = [Path(rows.inputFiles()[0].removeprefix("file://")) for rows in (mine, stored)]
+    scratch.release(mine, stored)
+    assert [path.exists() for path in paths] == [True, False]
+
+
 def test_intermediates_go_to_the_shared_folder(spark):
     stored, even = scratch.materialize_counted(spark.range(5), where=F.col("id") % 2 == 0)
     assert (stored.count(), even) == (5, 3)
