@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwake.llm.arrays import bounds_of, counted, raw_bytes, reduced, run_starts, slices
+from starwake.llm.arrays import counted, raw_bytes, reduced, run_starts, slices
 from starwake.operators.skew import shuffle_partitions
 
 BLOCK_BYTES = 8 << 20
@@ -56,7 +56,7 @@ class Reply:
         self._values, self._shards = values, shards
 
     def by_key(self, asked: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-        """Given the sorted keys that the block asked about, return a function from keys to answers."""
+        """Given the sorted keys that the block asked about, return a lookup of their answers."""
         index = pd.Index(asked[_dealt(asked, self._shards)[0]])
         return lambda keys: self._values[index.get_indexer(keys)]
 
@@ -88,7 +88,9 @@ class Blocks:
                 {
                     "block": pa.repeat(block["block"][0], len(starts)),
                     "shard": shard[starts].astype(np.int32),
-                    "keys": _packed(keys[order].view(np.uint8).reshape(-1, 8)[:, :key_bytes], bounds),
+                    "keys": _packed(
+                        keys[order].view(np.uint8).reshape(-1, 8)[:, :key_bytes], bounds
+                    ),
                     "values": _packed(values[order].astype(value_type), bounds),
                 }
             )
@@ -130,7 +132,9 @@ class Blocks:
         def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
             keys, bounds = _unpacked_keys(asked, key_bytes)
             values = np.append(known["value"].to_numpy(), 0).astype(value_type)
-            return _answers(asked, values[pd.Index(known["key"].to_numpy()).get_indexer(keys)], bounds)
+            return _answers(
+                asked, values[pd.Index(known["key"].to_numpy()).get_indexer(keys)], bounds
+            )
 
         shard = F.pmod("key", F.lit(_PRIME)) * _MULTIPLIER % _PRIME % self.count
         known = table.toDF("key", "value").withColumn("shard", shard.cast("int"))
@@ -146,7 +150,9 @@ class Blocks:
         def deliver(block: pa.Table, received: pa.Table) -> pa.Table:
             received = received.sort_by("shard")
             topics = received["topic"].to_numpy()
-            packed = [received["values"].filter(topics == topic) for topic in range(len(value_types))]
+            packed = [
+                received["values"].filter(topics == topic) for topic in range(len(value_types))
+            ]
             values = [raw_bytes(column)[0].view(kind) for column, kind in zip(packed, value_types)]
             return finish(block, *(Reply(each, shards) for each in values))
 

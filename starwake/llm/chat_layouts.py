@@ -38,7 +38,7 @@ class Fields:
 
 @dataclass(frozen=True)
 class Messages:
-    """One turn per element of the list at `path`. `roles` renames roles; others stay as they are."""
+    """One turn per element of the list at `path`. `roles` renames some of the roles."""
 
     path: str
     role_field: str
@@ -48,7 +48,9 @@ class Messages:
     def turns(self, record: object) -> Iterator[tuple[str, str]]:
         """A missing role or text is empty."""
         for message in _at(record, self.path):
-            role, text = (_as_text(_at(message, name)) for name in (self.role_field, self.text_field))
+            role, text = (
+                _as_text(_at(message, name)) for name in (self.role_field, self.text_field)
+            )
             yield self.roles.get(role, role), text
 
 
@@ -70,7 +72,10 @@ LAYOUTS = (
     Layout(
         "speakers",
         ("conversations[].from",),
-        (_SYSTEM, Messages("conversations[]", "from", "value", {"human": "user", "gpt": "assistant"})),
+        (
+            _SYSTEM,
+            Messages("conversations[]", "from", "value", {"human": "user", "gpt": "assistant"}),
+        ),
     ),
     Layout(
         "request_log",
@@ -97,7 +102,11 @@ LAYOUTS = (
     Layout(
         "prompt",
         ("prompt",),
-        (_SYSTEM, Fields("user", ("prompt",)), Fields("assistant", ("completion", "response", "chosen"))),
+        (
+            _SYSTEM,
+            Fields("user", ("prompt",)),
+            Fields("assistant", ("completion", "response", "chosen")),
+        ),
     ),
     Layout(
         "question",
@@ -115,7 +124,9 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     empty or not JSON also for fingerprint. Null fields count as absent.
     """
 
-    @F.arrow_udf("fingerprint string, layout string, turns array<struct<role: string, text: string>>")
+    @F.arrow_udf(
+        "fingerprint string, layout string, turns array<struct<role: string, text: string>>"
+    )
     def convert(batch: pa.Array) -> pa.Array:
         chosen: dict[str, Layout | None] = {}
         return pa.array([_converted(raw.as_py(), layouts, chosen) for raw in batch], _CONVERTED)
@@ -165,7 +176,9 @@ def _converted(raw: bytes | None, layouts: Sequence[Layout], chosen: dict) -> tu
             chosen[fingerprint] = next(fitting, None)
         if not (layout := chosen[fingerprint]):
             return fingerprint, None, None
-        return fingerprint, layout.name, [turn for part in layout.parts for turn in part.turns(record)]
+        return fingerprint, layout.name, [
+            turn for part in layout.parts for turn in part.turns(record)
+        ]
     except (ValueError, RecursionError):
         return None, None, None
 

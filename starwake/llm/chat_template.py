@@ -89,7 +89,9 @@ def format_chats(
 
     @F.arrow_udf("formatted string, loss_spans array<struct<start: long, end: long>>")
     def render(batch: pa.Array) -> pa.Array:
-        rows = [template.render(turns.as_py()) if turns.is_valid else (None, None) for turns in batch]
+        rows = [
+            template.render(turns.as_py()) if turns.is_valid else (None, None) for turns in batch
+        ]
         return pa.array(rows, pa.struct({"formatted": pa.string(), "loss_spans": _SPANS}))
 
     return with_fields(canonical_turns(records, layouts), render("turns"))

@@ -60,7 +60,7 @@ def _least_neighbours(links: DataFrame, seed: int) -> DataFrame:
 
 
 def _in_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook the larger root of each link under the smaller and flatten, until all links are inside."""
+    """Hook the larger root of each link under the smaller and flatten, until no link is left."""
     pairs = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
     nodes, ends = np.unique(np.hstack([np.zeros((2, 0), np.int64), *pairs]), return_inverse=True)
     ends, root = ends.reshape(2, -1), np.arange(len(nodes))

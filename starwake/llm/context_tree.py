@@ -97,8 +97,12 @@ def fit_context_tree(docs: DataFrame, depth: int = 5) -> ContextTree:
     grams, gram_count = materialize_counted(counts)
 
     def foot_of_trunk(rows: pa.Table) -> pa.Table:
-        climb = partial(_branches, *reduced(rows["key"].to_numpy(), rows["count"].to_numpy(), np.add))
-        return pa.concat_tables(pa.table(climb(bit)[-1][0].parents()[0]._asdict()) for bit in range(8))
+        climb = partial(
+            _branches, *reduced(rows["key"].to_numpy(), rows["count"].to_numpy(), np.add)
+        )
+        return pa.concat_tables(
+            pa.table(climb(bit)[-1][0].parents()[0]._asdict()) for bit in range(8)
+        )
 
     schema = "keys long, zeros double, ones double, log_children double"
     parts = _by_branch(grams, gram_count).applyInArrow(foot_of_trunk, schema)
@@ -182,5 +186,7 @@ def _log_gamma(halves: np.ndarray) -> np.ndarray:
     result = _LOG_GAMMA_OF_HALVES.take(place, mode="clip")
     large = place >= len(_LOG_GAMMA_OF_HALVES)
     x = halves[large]
-    result[large] = (x - 0.5) * np.log(x) - x + math.log(2 * math.pi) / 2 + 1 / (12 * x) - 1 / (360 * x**3)
+    result[large] = (
+        (x - 0.5) * np.log(x) - x + math.log(2 * math.pi) / 2 + 1 / (12 * x) - 1 / (360 * x**3)
+    )
     return result

@@ -50,7 +50,9 @@ def contamination(
     n_words = F.regexp_count(text_or_empty(), F.lit(WORD_PATTERN)).cast("long")
     counted = docs.select(row_key(), doc_id(), n_words.alias("n_words"))
     rows = counted.join(_hits(docs, benchmark, window).drop("n_words"), "row_key", "left")
-    rows = rows.withColumns({name: F.coalesce(name, F.array()) for name in ("hit_words", "item_ids")})
+    rows = rows.withColumns(
+        {name: F.coalesce(name, F.array()) for name in ("hit_words", "item_ids")}
+    )
     return rows.select(
         "doc_id",
         "n_words",

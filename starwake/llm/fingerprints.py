@@ -68,7 +68,9 @@ def likeness(one: Column, other: Column) -> Column:
         a, b = (lanes[:, UNIFORM_LANES:].view("<i2").astype(float) for lanes in (left, right))
         common = (a * b).sum(axis=1)
         either = (a * a).sum(axis=1) + (b * b).sum(axis=1) - common
-        return pa.array(np.where((left == right).all(axis=1), 1, np.maximum(common, 0) / (either + 1)))
+        return pa.array(
+            np.where((left == right).all(axis=1), 1, np.maximum(common, 0) / (either + 1))
+        )
 
     return compare(one, other)
 
@@ -79,7 +81,9 @@ def _summed(texts: pa.Array) -> np.ndarray:
     for part in slices(rows):
         lines = pc.split_pattern(part["text"].combine_chunks(), b"\n")
         owners = part["row"].take(pc.list_parent_indices(lines))
-        paragraphs = pa.table({"line": lines.flatten(), "row": owners}).filter(pc.field("line") != b"")
+        paragraphs = (
+            pa.table({"line": lines.flatten(), "row": owners}).filter(pc.field("line") != b"")
+        )
         for batch in paragraphs.to_batches(_PARAGRAPHS_AT_ONCE):
             row = batch["row"].to_numpy()
             starts = np.flatnonzero(run_starts(row))
@@ -90,13 +94,17 @@ def _summed(texts: pa.Array) -> np.ndarray:
 def _vectors(paragraphs: pa.Array) -> np.ndarray:
     size = 2 * UNIFORM_LANES + SIGNED_LANES // 8
     digests = b"".join(shake_128(paragraph).digest(size) for paragraph in paragraphs.to_pylist())
-    uniform, signs = np.split(np.frombuffer(digests, np.uint8).reshape(-1, size), [2 * UNIFORM_LANES], 1)
+    uniform, signs = np.split(
+        np.frombuffer(digests, np.uint8).reshape(-1, size), [2 * UNIFORM_LANES], 1
+    )
     weight = np.sqrt(pc.binary_length(paragraphs).to_numpy()).round().astype(np.uint16)[:, None]
     return np.hstack([uniform.view("<u2"), np.where(np.unpackbits(signs, axis=1), weight, -weight)])
 
 
 def _stored(lanes: np.ndarray) -> pa.Array:
-    fixed = pa.Array.from_buffers(pa.binary(2 * LANES), len(lanes), [None, pa.py_buffer(lanes.tobytes())])
+    fixed = pa.Array.from_buffers(
+        pa.binary(2 * LANES), len(lanes), [None, pa.py_buffer(lanes.tobytes())]
+    )
     return fixed.cast(pa.binary())
 
 

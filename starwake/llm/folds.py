@@ -9,7 +9,7 @@ from starwake.llm.rows import doc_id
 
 
 def in_fold(fold: int, folds: int) -> Column:
-    """Whether the CRC-32 of the id's digits leaves the remainder `fold`. A null id is in no fold."""
+    """Whether the CRC-32 of the id's digits leaves the remainder `fold`. Null is in no fold."""
     return F.coalesce(F.crc32(doc_id().cast("string")) % folds == fold, F.lit(False))
 
 

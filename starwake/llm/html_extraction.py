@@ -20,10 +20,12 @@ from starwake.llm.html_tree import BLOCK, HEADINGS, Element, Page, parse
 
 # Tags and ARIA roles whose content is never article text.
 FURNITURE_TAGS = frozenset(
-    "nav aside footer menu dialog search button select label template svg canvas object video audio".split()
+    """nav aside footer menu dialog search button select label template svg canvas object video
+    audio""".split()
 )
 FURNITURE_ROLES = frozenset(
-    "navigation banner contentinfo complementary search form menu menubar dialog alert alertdialog".split()
+    """navigation banner contentinfo complementary search form menu menubar dialog alert
+    alertdialog""".split()
 )
 # Words in a class or id that mark adverts, notices, reader comments and the like.
 FURNITURE_NAMES = frozenset(
@@ -35,7 +37,8 @@ FURNITURE_NAMES = frozenset(
 )
 # Words that mark a part of the layout, but also turn up on wrappers of the whole page.
 LAYOUT_NAMES = frozenset(
-    "nav navbar navigation menu header masthead topbar footer foot sidebar side aside rail widget".split()
+    """nav navbar navigation menu header masthead topbar footer foot sidebar side aside rail
+    widget""".split()
 )
 CONTENT_NAMES = frozenset("article content entry main post story".split())
 
@@ -66,7 +69,9 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     @F.arrow_udf("string")
     def extract(column: pa.Array) -> pa.Array:
         raw_pages = (page.as_py() or b"" for page in column)
-        return pa.array([main_text(raw.decode("utf-8-sig", "replace")) for raw in raw_pages], pa.string())
+        return pa.array(
+            [main_text(raw.decode("utf-8-sig", "replace")) for raw in raw_pages], pa.string()
+        )
 
     with_text = pages.withColumn("text", extract(F.col(html).cast("string").cast("binary")))
     return with_text.withColumn("n_chars", F.length("text").cast("long"))
@@ -88,7 +93,9 @@ def main_text(html: str) -> str:
 
     kept = _with_siblings(page, best, scores, chars, density)
     for element in page.elements:
-        is_link_list = element.tag in ("ul", "ol", "div", "section") and density[element.number] > 0.7
+        is_link_list = (
+            element.tag in ("ul", "ol", "div", "section") and density[element.number] > 0.7
+        )
         if element.parent in kept and not is_link_list:
             kept.add(element)
     return "\n".join(each.text for each in paragraphs if each.element in kept)
@@ -102,21 +109,29 @@ def _names(element: Element) -> set[str]:
 
 
 def _is_article(element: Element) -> bool:
-    return element.tag in ("article", "main") or element.attributes.get("role") in ("article", "main")
+    return (
+        element.tag in ("article", "main") or element.attributes.get("role") in ("article", "main")
+    )
 
 
 def _furniture(page: Page) -> list[bool]:
     """Tell for each element whether it is, or lies in, something that is not the article."""
-    chars = _totals(page, ((element, len(text.strip())) for block in page.blocks for text, element in block))
+    chars = _totals(
+        page, ((element, len(text.strip())) for block in page.blocks for text, element in block)
+    )
     articles = _totals(page, ((element, _is_article(element)) for element in page.elements))
     headlines = _totals(page, ((element, element.tag == "h1") for element in page.elements))
 
     unwanted, in_article = [False], [False]
     for element in page.elements[1:]:
-        tag, attributes, names, at = element.tag, element.attributes, _names(element), element.number
+        tag, attributes, names, at = (
+            element.tag, element.attributes, _names(element), element.number
+        )
         in_article.append(in_article[element.parent.number] or _is_article(element))
         is_layout = tag in ("header", "form") or not names.isdisjoint(LAYOUT_NAMES)
-        wraps_page = articles[at] == articles[0] and chars[at] > chars[0] * (0.2 if articles[0] else 0.8)
+        wraps_page = articles[at] == articles[0] and chars[at] > chars[0] * (
+            0.2 if articles[0] else 0.8
+        )
         holds_headline = in_article[at] and headlines[at]
         unwanted.append(
             unwanted[element.parent.number]
@@ -169,7 +184,9 @@ def _scores(page: Page, paragraphs: list[_Paragraph], density: list[float]) -> d
 
     points: dict[Element, float] = defaultdict(float)
     for element, text, _ in paragraphs:
-        earned = min(len(text) / 25, 1) + text.count(",") + text.count("，") + min(len(text) / 100, 3)
+        earned = (
+            min(len(text) / 25, 1) + text.count(",") + text.count("，") + min(len(text) / 100, 3)
+        )
         container = container_of[element.number]
         for share in _SHARE_BY_LEVEL:
             points[container] += earned * share
@@ -211,13 +228,18 @@ def _with_siblings(
     bar = _SIBLING_SHARE * max(scores.values())
 
     def belongs(sibling: Element) -> bool:
-        alike = sibling.tag == best.tag and sibling.attributes.get("class") == best.attributes.get("class")
+        alike = (
+            sibling.tag == best.tag
+            and sibling.attributes.get("class") == best.attributes.get("class")
+        )
         strong = scores.get(sibling, 0) >= bar
         if _is_article(best):
             return alike and strong
         is_title = sibling.tag in HEADINGS and sibling.number < best.number
         is_part = alike and (sibling.tag == "section" or "class" in sibling.attributes)
-        is_prose = sibling.tag in _PARAGRAPH_LIKE and (chars[sibling.number] > 80 or best.parent.number > 0)
+        is_prose = sibling.tag in _PARAGRAPH_LIKE and (
+            chars[sibling.number] > 80 or best.parent.number > 0
+        )
         return density[sibling.number] < 0.33 and (strong or is_title or is_part or is_prose)
 
     siblings = (each for each in page.elements if each.parent is best.parent and each is not best)

@@ -54,8 +54,10 @@ def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
-    """How many words of each document are benchmark text, and a digest of the items they are from."""
-    report = contamination(*(read_table(spark, source, name) for name in ("documents", "benchmark")))
+    """How many words of each document are benchmark text, and a digest of the items."""
+    report = contamination(
+        *(read_table(spark, source, name) for name in ("documents", "benchmark"))
+    )
     return report.select(
         "doc_id",
         "n_words",

@@ -63,7 +63,9 @@ def mix(
     sizes = materialize(docs.select(*facts, path.alias("path")))
     usable = sizes.where("n_tokens > 0")
     leaves = materialize(
-        usable.groupBy("leaf", "path").agg(F.sum("n_tokens").alias("tokens"), F.count("*").alias("docs"))
+        usable.groupBy("leaf", "path").agg(
+            F.sum("n_tokens").alias("tokens"), F.count("*").alias("docs")
+        )
     )
     quotas, leaf_count = materialize_counted(
         leaves.join(budgets(leaves, levels, total_tokens, max_epochs), "path").select(
@@ -76,11 +78,17 @@ def mix(
     plan = materialize(quotas.join(_stopping_points(usable, quotas, leaf_count, seed), "leaf"))
     release(sizes, leaves, quotas)
 
-    rows = lookup_join(docs.select(*facts, whole_row(docs).alias("doc")), plan, "leaf", "row_key", leaf_count)
+    rows = lookup_join(
+        docs.select(*facts, whole_row(docs).alias("doc")), plan, "leaf", "row_key", leaf_count
+    )
     in_last_epoch = _draw(seed, F.col("full_epochs")) <= F.col("last_draw")
     uses = F.when(F.col("n_tokens") > 0, F.col("full_epochs") + in_last_epoch.cast("int"))
     used = rows.select("*", F.posexplode(F.array_repeat(F.lit(0), uses)).alias("epoch", "nothing"))
-    added = {"n_tokens": F.col("n_tokens"), "epoch": F.col("epoch"), "draw": _draw(seed, F.col("epoch"))}
+    added = {
+        "n_tokens": F.col("n_tokens"),
+        "epoch": F.col("epoch"),
+        "draw": _draw(seed, F.col("epoch")),
+    }
     doc = F.col("doc")
     for name, value in added.items():
         doc = doc.withField(name, value)
@@ -90,7 +98,7 @@ def mix(
 def budgets(
     leaves: DataFrame, levels: Sequence[Level], total_tokens: int | None, max_epochs: float
 ) -> DataFrame:
-    """Hand a total down to leaves given as (path, tokens). Return (path, budget) in whole tokens."""
+    """Hand a total down to leaves given as (path, tokens). Return (path, budget)."""
     weights = F.array(*(_weight(level, F.col("path")[depth]) for depth, level in enumerate(levels)))
     weighted = leaves.withColumn("weights", weights).where(F.array_min("weights") > 0)
     total = F.sum("tokens") if total_tokens is None else F.lit(total_tokens)
@@ -120,7 +128,9 @@ def budgets(
 def _weight(level: Level, node: Column) -> Column:
     if not level.weights:
         return F.lit(float(level.other_weight))
-    table = F.map_from_arrays(F.lit(list(level.weights)), F.lit([*map(float, level.weights.values())]))
+    table = F.map_from_arrays(
+        F.lit(list(level.weights)), F.lit([*map(float, level.weights.values())])
+    )
     return F.coalesce(F.try_element_at(table, node), F.lit(float(level.other_weight)))
 
 
@@ -139,11 +149,19 @@ def _stopping_points(sizes: DataFrame, quotas: DataFrame, leaf_count: int, seed:
     tokens = F.sum("n_tokens").alias("tokens")
     bins = drawn.groupBy("leaf", "rest", "bin").agg(tokens, F.max("draw").alias("draw"))
     last_bins = (
-        bins.select("leaf", "bin", "tokens", room.alias("rest"), F.max("draw").over(earlier).alias("reached"))
+        bins.select(
+            "leaf",
+            "bin",
+            "tokens",
+            room.alias("rest"),
+            F.max("draw").over(earlier).alias("reached"),
+        )
         .where("rest >= 0 AND rest < tokens")
         .drop("tokens")
     )
     inside = drawn.drop("rest").join(last_bins, ["leaf", "bin"])
     steps = inside.groupBy("leaf", "rest", "reached", "draw").agg(tokens).withColumn("room", room)
     taken = F.when(F.col("tokens") <= 2 * F.col("room"), F.col("draw"))
-    return steps.groupBy("leaf").agg(F.max(F.coalesce(taken, "reached", F.lit(-1.0))).alias("last_draw"))
+    return steps.groupBy("leaf").agg(
+        F.max(F.coalesce(taken, "reached", F.lit(-1.0))).alias("last_draw")
+    )

@@ -24,7 +24,7 @@ def least_overlap(sizes: np.ndarray, ratio: Fraction) -> np.ndarray:
 def rarest_first(
     tokens: np.ndarray, bounds: np.ndarray, frequency: np.ndarray, ratio: Fraction
 ) -> tuple[np.ndarray, np.ndarray]:
-    """List the shared tokens of sorted sets by frequency, or none if they are too few for a link."""
+    """List the shared tokens of sorted sets by frequency, or none if too few for a link."""
     sizes, is_shared = np.diff(bounds), frequency > 1
     shared = sums(is_shared, bounds)
     enough = shared >= least_overlap(sizes, ratio)

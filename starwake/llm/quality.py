@@ -97,7 +97,8 @@ def _features(texts: pa.ChunkedArray) -> np.ndarray:
     kinds = kind_of[data]
     # Short texts are padded in thought with plain words, so one odd mark does not condemn them.
     byte_shares = [
-        sums(kinds == kind, offsets) / (np.diff(offsets) + 40) for kind in range(1, len(BYTE_KINDS) + 1)
+        sums(kinds == kind, offsets) / (np.diff(offsets) + 40)
+        for kind in range(1, len(BYTE_KINDS) + 1)
     ]
 
     words = Words(texts)
@@ -118,7 +119,7 @@ def _features(texts: pa.ChunkedArray) -> np.ndarray:
 
 
 def _total(examples: DataFrame, summarise: Callable[[np.ndarray, np.ndarray], list]) -> np.ndarray:
-    """Sum `summarise(features, trusted)`, a list of arrays of one shape, over all batches of rows."""
+    """Sum `summarise(features, trusted)`, a list of arrays of one shape, over all rows."""
     total = np.array(summarise(np.zeros((0, FEATURE_COUNT)), np.zeros(0, bool)), float)
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,7 +129,9 @@ def _total(examples: DataFrame, summarise: Callable[[np.ndarray, np.ndarray], li
             own += summarise(features, batch["trusted"].to_numpy(zero_copy_only=False))
         yield pa.record_batch([np.arange(own.size), own.ravel()], ["cell", "amount"])
 
-    partial = examples.select("features", "trusted").mapInArrow(per_task, "cell long, amount double")
+    partial = examples.select("features", "trusted").mapInArrow(
+        per_task, "cell long, amount double"
+    )
     for cell, amount in partial.groupBy("cell").sum("amount").collect():
         total.flat[cell] = amount
     return total
@@ -172,7 +175,10 @@ def _minimise_risk(
         def expansions(x: np.ndarray, trusted: np.ndarray) -> list:
             return [_softplus_expansion(-x[trusted], weights), _softplus_expansion(x, weights)]
 
-        parts = _total(examples, expansions) * np.array([prior / trusted_count, 1 / count])[:, None, None]
+        parts = (
+            _total(examples, expansions)
+            * np.array([prior / trusted_count, 1 / count])[:, None, None]
+        )
         linear = np.outer([0, -prior], trusted_mean)
         values = parts[:, 0, 0] + linear @ weights + weights @ ridge @ weights / 2
         return values, parts[:, 1] + linear + ridge @ weights, parts[:, 2:] + ridge

@@ -67,7 +67,7 @@ class PassageRule:
 
 
 def tune_bands(threshold: float, recall: float, max_hashes: int = 128) -> tuple[int, int]:
-    """The (bands, rows) with the most rows, and so the fewest false collisions, that reach `recall`."""
+    """The (bands, rows) that reach `recall` with the most rows, so the fewest false collisions."""
     for rows in range(max_hashes, 0, -1):
         miss = 1 - threshold**rows
         if miss ** (max_hashes // rows) <= 1 - recall:
@@ -121,7 +121,7 @@ def repeated_spans(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFr
 
 
 class _Signatures:
-    """The band keys of the long paragraphs of some documents, and the MinHashes of their windows."""
+    """The band keys of some documents' long paragraphs, and the MinHashes of their windows."""
 
     def __init__(self, rows: pa.Table, rule: PassageRule):
         self.rows, self.rule = rows, rule

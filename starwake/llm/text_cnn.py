@@ -41,7 +41,7 @@ class Architecture:
 
 
 class _Encoded(NamedTuple):
-    """The hashed pieces of each distinct word, each word's row among those, and the texts' bounds."""
+    """The hashed pieces of each distinct word, each word's row there, and the texts' bounds."""
 
     pieces: np.ndarray
     words: np.ndarray
@@ -130,7 +130,9 @@ def train(texts: pa.Array | pa.ChunkedArray, labels: np.ndarray, shape: Architec
     if len(set(labels)) < 2:
         return model
     for piece in range(_PIECES):
-        model.embeddings[:, piece % shape.dimensions] += _association(rows[words, piece], bounds, labels, len(buckets) + 1)
+        model.embeddings[:, piece % shape.dimensions] += _association(
+            rows[words, piece], bounds, labels, len(buckets) + 1
+        )
 
     in_reach, lengths = model.filters != 0, np.diff(bounds)
     optimizer = _Adam([model.filters, model.filter_bias, model.weights, model.bias])
@@ -175,11 +177,15 @@ def _untrained(
     buckets: np.ndarray, share: float, shape: Architecture, random: np.random.Generator
 ) -> TextCnn:
     widths = np.repeat(shape.widths, shape.filters_per_width)
-    filters = 0.3 * random.standard_normal((len(widths), widths.max(), shape.dimensions), np.float32)
+    filters = 0.3 * random.standard_normal(
+        (len(widths), widths.max(), shape.dimensions), np.float32
+    )
     filters[np.arange(widths.max()) >= widths[:, None]] = 0
     embeddings = 0.002 * random.standard_normal((len(buckets) + 1, shape.dimensions), np.float32)
     embeddings[-1] = 0
-    head = np.zeros(len(widths)), np.zeros((shape.maxima, len(widths))), np.log([share / (1 - share)])
+    head = (
+        np.zeros(len(widths)), np.zeros((shape.maxima, len(widths))), np.log([share / (1 - share)])
+    )
     return TextCnn(shape.hash_bits, pd.Index(buckets), embeddings, filters, *head)
 
 

@@ -91,7 +91,9 @@ def calibrate(examples: DataFrame, min_positives: int = 20) -> DataFrame:
     moves only as far as the evidence reaches. A language with too few positives gets no row.
     """
     step = F.floor(F.col("score") * _STEPS).alias("score_step")
-    counts = examples.groupBy("language", step).agg(F.count("*").alias("n"), F.sum("label").alias("ones"))
+    counts = examples.groupBy("language", step).agg(
+        F.count("*").alias("n"), F.sum("label").alias("ones")
+    )
     above = F.col("score_step") >= F.col("step")
     outcomes = (
         counts.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(_STEPS - 1))))

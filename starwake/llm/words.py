@@ -84,5 +84,7 @@ def hash_ranges(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
     long = np.flatnonzero(lengths > 8)
     further = (lengths[long] - 1) // 8
     word, skipped = np.repeat(long, further), 8 * ranges(np.ones_like(long), further)
-    hashes[long] += sums(pieces(starts[word] + skipped, lengths[word] - skipped), bounds_of(further))
+    hashes[long] += sums(
+        pieces(starts[word] + skipped, lengths[word] - skipped), bounds_of(further)
+    )
     return hashes

@@ -25,23 +25,42 @@ def records(spark, texts: list[str | None]):
 def test_every_layout_gives_the_same_turns(spark):
     shapes = {
         "turns": {"turns": [{"role": "user", "text": "Hi"}, {"role": "assistant", "text": "Yes"}]},
-        "messages": {"messages": [USER, {"role": "assistant", "content": [{"text": "Y"}, {"text": "es"}]}]},
-        "speakers": {"conversations": [{"from": "human", "value": "Hi"}, {"from": "gpt", "value": "Yes"}]},
-        "request_log": {"request": {"messages": [USER]}, "response": {"choices": [{"message": ASSISTANT}]}},
+        "messages": {
+            "messages": [USER, {"role": "assistant", "content": [{"text": "Y"}, {"text": "es"}]}]
+        },
+        "speakers": {
+            "conversations": [{"from": "human", "value": "Hi"}, {"from": "gpt", "value": "Yes"}]
+        },
+        "request_log": {
+            "request": {"messages": [USER]},
+            "response": {"choices": [{"message": ASSISTANT}]},
+        },
         "instruction": {"instruction": "Hi", "input": "", "output": "Yes", "system": None},
         "prompt_messages": {"prompt": [USER], "completion": [ASSISTANT]},
         "prompt": {"prompt": "Hi", "completion": "Yes", "meta": {"messages": []}},
         "question": {"question": "Hi", "answer": "Yes"},
     }
-    rows = canonical_turns(records(spark, list(map(json.dumps, shapes.values())))).orderBy("number").collect()
+    rows = (
+        canonical_turns(records(spark, list(map(json.dumps, shapes.values()))))
+        .orderBy("number")
+        .collect()
+    )
     assert [row.layout for row in rows] == list(shapes)
-    assert all(list(map(tuple, row.turns)) == [("user", "Hi"), ("assistant", "Yes")] for row in rows)
+    assert all(
+        list(map(tuple, row.turns)) == [("user", "Hi"), ("assistant", "Yes")] for row in rows
+    )
     assert len({row.fingerprint for row in rows}) == len(shapes)
 
 
 def test_fingerprints_ignore_values_order_and_length(spark):
-    shapes = [{"id": 1, "messages": [USER]}, {"messages": [ASSISTANT, USER], "id": "x"}, {"messages": [USER]}]
-    rows = canonical_turns(records(spark, list(map(json.dumps, shapes)))).orderBy("number").collect()
+    shapes = [
+        {"id": 1, "messages": [USER]},
+        {"messages": [ASSISTANT, USER], "id": "x"},
+        {"messages": [USER]},
+    ]
+    rows = (
+        canonical_turns(records(spark, list(map(json.dumps, shapes)))).orderBy("number").collect()
+    )
     assert rows[0].fingerprint == rows[1].fingerprint != rows[2].fingerprint
 
 
@@ -50,15 +69,27 @@ def test_fingerprints_ignore_values_order_and_length(spark):
 def test_any_turns_come_back_and_forge_nothing(turns):
     text, spans = Template().render([{"role": role, "text": said} for role, said in turns])
     assert Template().parse(text) == turns
-    assert [unescaped(text[a:b]) for a, b in spans] == [said for role, said in turns if role == "assistant"]
+    assert [unescaped(text[a:b]) for a, b in spans] == [
+        said for role, said in turns if role == "assistant"
+    ]
     assert [text.count(each) for each in CONTROLS] == [len(turns)] * 3 + [0] * len(CONTROLS[3:])
 
 
 def test_odd_records_and_no_records(spark):
     long = sentence("long", 200_000)
-    texts = [None, "", "{broken", "[" * 100_000, '{"other": 1}', '{"messages": []}', '{"prompt": "\\ud800"}']
+    texts = [
+        None,
+        "",
+        "{broken",
+        "[" * 100_000,
+        '{"other": 1}',
+        '{"messages": []}',
+        '{"prompt": "\\ud800"}',
+    ]
     texts += [json.dumps({"prompt": 7, "completion": long})] * 2
-    given_rows = with_clashes(records(spark, texts)).withColumns({"turns": F.lit(1), "formatted": F.lit(2)})
+    given_rows = with_clashes(records(spark, texts)).withColumns(
+        {"turns": F.lit(1), "formatted": F.lit(2)}
+    )
     chats = read_back(format_chats(given_rows))
     rows = chats.orderBy("number").collect()
 
@@ -70,11 +101,25 @@ def test_odd_records_and_no_records(spark):
 
 
 def test_rows_are_gathered_in_parts_that_add_up(spark):
-    turns = [(-3, "system", "a"), (0, "user", None), (1, None, "b"), (1, "user", "c"), (1, "user", "c")]
+    turns = [
+        (-3, "system", "a"),
+        (0, "user", None),
+        (1, None, "b"),
+        (1, "user", "c"),
+        (1, "user", "c"),
+    ]
     turns += [(5, "assistant", "</s>"), (None, "user", "last")]
-    rows = small_table(spark, [(None, *turn) for turn in turns[::-1]], "conv_id long, turn long, role string, text string")
-    parts = gather_turns(with_clashes(rows), turns_per_part=2).withColumn("record", F.struct("turns"))
+    rows = small_table(
+        spark,
+        [(None, *turn) for turn in turns[::-1]],
+        "conv_id long, turn long, role string, text string",
+    )
+    parts = gather_turns(with_clashes(rows), turns_per_part=2).withColumn(
+        "record", F.struct("turns")
+    )
     formatted = [row.formatted for row in format_chats(parts).orderBy("part").collect()]
 
     assert len(formatted) == 4
-    assert Template().parse("".join(formatted)) == [(role or "", text or "") for _, role, text in turns]
+    assert Template().parse("".join(formatted)) == [
+        (role or "", text or "") for _, role, text in turns
+    ]

@@ -45,7 +45,9 @@ def test_toxicity_on_held_out_documents(spark, toxicity):
 def test_toxicity_reads_to_the_end_and_keeps_odd_rows(spark, toxicity):
     _, labels, model = toxicity
     late = f"{sentence('calm', 200_000)} {insulting(9999)}"
-    docs = with_clashes(documents(spark, [*odd_rows(), (905, late), (None, insulting(8), None, None)]))
+    docs = with_clashes(
+        documents(spark, [*odd_rows(), (905, late), (None, insulting(8), None, None)])
+    )
     expected = with_clashes(documents(spark, odd_rows()))
     assert as_bag(drop_toxic(docs, model, labels).collect()) == as_bag(expected.collect())
 
@@ -74,21 +76,31 @@ def test_toxicity_without_labels_or_rows(spark):
 def test_thresholds_follow_each_language(spark):
     scores = {"harsh": (0.555, 0.9), "mild": (0.02, 0.125), "plain": (0.1, 0.8)}
     rows = [(name, pair[n % 2], n % 2) for name, pair in scores.items() for n in range(100)]
-    examples = small_table(spark, [*rows, ("rare", 0.9, 1)], "language string, score double, label int")
+    examples = small_table(
+        spark, [*rows, ("rare", 0.9, 1)], "language string, score double, label int"
+    )
     assert dict(calibrate(examples).collect()) == {"harsh": 0.56, "mild": 0.12, "plain": 0.3}
 
 
 def web_text(number: int) -> str:
     """Prose, or for three numbers in ten one of three kinds of deliberately spoilt text."""
     words = prose(number, 40 + number % 97)
-    spoilt = {0: "!! ".join(words).upper(), 1: "### ".join(words), 2: " ".join(sorted(words[:5] * 20))}
+    spoilt = {
+        0: "!! ".join(words).upper(),
+        1: "### ".join(words),
+        2: " ".join(sorted(words[:5] * 20)),
+    }
     return spoilt.get(number % 10, " ".join(words) + ".")
 
 
 def test_quality_is_learned_without_negative_labels(spark):
     rows = [(n, web_text(n)) for n in range(900)]
-    trusted = small_table(spark, [(n,) for n in [None, 5, *range(400)] if n is None or n % 10 > 2], "doc_id long")
-    scores = score_quality(with_clashes(documents(spark, rows + odd_rows())), with_clashes(trusted)).collect()
+    trusted = small_table(
+        spark, [(n,) for n in [None, 5, *range(400)] if n is None or n % 10 > 2], "doc_id long"
+    )
+    scores = score_quality(
+        with_clashes(documents(spark, rows + odd_rows())), with_clashes(trusted)
+    ).collect()
 
     assert len(scores) == len(rows + odd_rows()) and all(0 <= row.score <= 1 for row in scores)
     by_id = dict(scores)

@@ -34,7 +34,14 @@ def by_brute_force(row: tuple, items: list[tuple], size: int) -> tuple:
 def test_windows_short_items_boundaries_and_odd_rows(spark):
     item = prose("item", 30)
     window = " ".join(item[5:18])
-    items = [(10, " ".join(item)), (9, window), (9, "Two words"), (None, "solo"), (3, None), (4, "?!")]
+    items = [
+        (10, " ".join(item)),
+        (9, window),
+        (9, "Two words"),
+        (None, "solo"),
+        (3, None),
+        (4, "?!"),
+    ]
     texts = [
         f"{sentence(1, 247)} {window}",
         f"{window} {sentence(2, 248)}",
@@ -44,12 +51,16 @@ def test_windows_short_items_boundaries_and_odd_rows(spark):
         "É É",
     ]
     rows = [*enumerate(texts), *odd_rows()]
-    docs, benchmark = with_clashes(documents(spark, rows)), with_clashes(small_table(spark, items, ITEMS))
+    docs, benchmark = with_clashes(documents(spark, rows)), with_clashes(
+        small_table(spark, items, ITEMS)
+    )
 
     expected = [by_brute_force(row, items, 13) for row in rows]
     assert [row[-1] for row in expected[:6]] == [True, False, True, False, True, False]
     assert as_bag(contamination(docs, benchmark).collect()) == as_bag(expected)
-    clean = with_clashes(documents(spark, [row for row, judged in zip(rows, expected) if not judged[-1]]))
+    clean = with_clashes(
+        documents(spark, [row for row, judged in zip(rows, expected) if not judged[-1]])
+    )
     assert as_bag(drop_contaminated(docs, benchmark).collect()) == as_bag(clean.collect())
 
 

@@ -16,7 +16,16 @@ def lines(numbers) -> str:
 
 def test_equal_exactly_for_equal_multisets_of_paragraphs(spark):
     many = [str(number) for number in range(40_000)]
-    texts = ["a\nb", "b\n\na\n", "a\nb\nb", "a\na\nb", "ab", "A\nb", "\n".join(many), "\n".join(many[::-1])]
+    texts = [
+        "a\nb",
+        "b\n\na\n",
+        "a\nb\nb",
+        "a\na\nb",
+        "ab",
+        "A\nb",
+        "\n".join(many),
+        "\n".join(many[::-1]),
+    ]
     docs = with_clashes(documents(spark, [*enumerate(texts), *odd_rows()]))
     rows = with_fingerprints(docs.withColumn("fingerprint", F.lit(1))).collect()
 

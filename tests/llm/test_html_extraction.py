@@ -30,12 +30,14 @@ EXPECTED = "\n".join(["Title", ONE, "Short.", "Part", "Item", TWO, THREE])
     [
         f"{FURNITURE}<article>{ARTICLE}</article>{FURNITURE}",
         f"{FURNITURE}<div><div>{ARTICLE}</div></div>{FURNITURE}",
-        f"<body class='nav-open'><div class='layout sidebar-left'><main>{ARTICLE}</main>{FURNITURE}</div>",
+        "<body class='nav-open'><div class='layout sidebar-left'>"
+        f"<main>{ARTICLE}</main>{FURNITURE}</div>",
         f"<form><div>{ARTICLE}</div></form>",
         f"<div><ul>{LINKS}</ul></div><div>{ARTICLE}</div><div>Buy now</div><p>&copy; Site</p>",
         f"<table><tr><td><ul>{LINKS}</ul><td>{ARTICLE}<tr><td>Imprint</table>",
         f"<main><article>{ARTICLE}{FURNITURE.replace('h1', 'b')}<ul>{LINKS}</ul></article></main>",
-        f"<div>{ARTICLE}<div class='adSlot'>{NOISE}</div><p hidden>No<p style='display: none'>No</div>",
+        f"<div>{ARTICLE}<div class='adSlot'>{NOISE}</div>"
+        "<p hidden>No<p style='display: none'>No</div>",
         f"<article>{ARTICLE}</article><div>{f'<div><b>Reader</b>{NOISE}</div>' * 20}</div>",
         f"<article><header><h1>Title</h1></header><div>{ARTICLE[14:]}</div></article>",
         f"<div><h1>Title</h1><div><p>{ONE}<p>Short.</div><div class=ad>{NOISE}</div>"
@@ -52,7 +54,10 @@ def test_the_article_is_found_in_many_layouts(page):
     [
         ("<p> a \n\t b&nbsp;c </p>", "a b c"),
         ("<p>&lt;p&gt; &amp;amp; &#233;&#x1F600; &nosuch;", "<p> &amp; é😀 &nosuch;"),
-        ("<p>un<b>bro<i>k</b>en</i> <a href='x>y'>link</a> text, and more", "unbroken link text, and more"),
+        (
+            "<p>un<b>bro<i>k</b>en</i> <a href='x>y'>link</a> text, and more",
+            "unbroken link text, and more",
+        ),
         ("<p><b>a<br><p>b</p><p><b>c<br>d", "a\nb\nc\nd"),
         ("1 < 2 <!-- <p>no --> and 3 > 2<STYLE>p{}</Style >", "1 < 2 and 3 > 2"),
         ("before<div>in</div>after", "before\nin\nafter"),
@@ -63,7 +68,9 @@ def test_text_is_decoded_and_divided_into_blocks(inside, expected):
     assert main_text(f"{FURNITURE}<article>{inside}</article>") == expected
 
 
-@pytest.mark.parametrize("piece", ["<div>x", "<b><p>x", "</p>", "<a ", "<!--", '<a b="', "<li>", "&#1", "9"])
+@pytest.mark.parametrize(
+    "piece", ["<div>x", "<b><p>x", "</p>", "<a ", "<!--", '<a b="', "<li>", "&#1", "9"]
+)
 def test_hostile_pages_take_linear_time(piece):
     began = time.process_time()
     main_text("&#" + piece * 30_000)
@@ -71,7 +78,9 @@ def test_hostile_pages_take_linear_time(piece):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from("< > </ / p div a li td article nav script = ' & x".split() + [" "])))
+@given(
+    st.lists(st.sampled_from("< > </ / p div a li td article nav script = ' & x".split() + [" "]))
+)
 def test_any_soup_gives_trimmed_lines(pieces):
     text = main_text("".join(pieces))
     assert not text or all(line and line == line.strip() for line in text.split("\n"))
@@ -79,7 +88,14 @@ def test_any_soup_gives_trimmed_lines(pieces):
 
 def test_odd_rows_and_no_rows(spark):
     long = [sentence(n, 40) for n in range(5_000)]
-    rows = [(1, None), (2, ""), (None, "<p>é😀"), (None, "<p>é😀"), (3, FURNITURE), (4, "<p>".join(long))]
+    rows = [
+        (1, None),
+        (2, ""),
+        (None, "<p>é😀"),
+        (None, "<p>é😀"),
+        (3, FURNITURE),
+        (4, "<p>".join(long)),
+    ]
     pages = with_clashes(small_table(spark, rows, "page_id long, html string"))
     found = extract_main_text(pages.withColumn("text", pages.page_id))
 

@@ -14,7 +14,7 @@ from tests.llm.corpus import documents, odd_rows, sentence, with_clashes, words_
 
 
 def decisions(text: str | None, depth: int) -> list[tuple[str, bytes, int]]:
-    """For each bit: the bits of its byte so far, the bytes before with the latest first, the bit."""
+    """For each bit: the bits of its byte so far, the bytes before, latest first, and the bit."""
     data = b"\xff" * depth + "".join(f"{word} " for word in words_of(text)).encode() + b"\xff"
     return [
         (f"{data[at]:08b}"[:bit], data[at - depth : at][::-1], data[at] >> (7 - bit) & 1)
@@ -82,5 +82,8 @@ def test_baseline_odd_rows_and_held_out_text(spark):
 
 def test_no_rows(spark):
     model = fit_language_model(documents(spark, []))
-    assert score_documents(documents(spark, [(1, "ab")]), model).first().bits_per_byte == pytest.approx(8)
+    assert (
+        score_documents(documents(spark, [(1, "ab")]), model).first().bits_per_byte
+        == pytest.approx(8)
+    )
     assert score_documents(documents(spark, []), model).collect() == []

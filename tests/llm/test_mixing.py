@@ -44,7 +44,10 @@ def test_each_leaf_takes_the_prefix_nearest_its_budget(spark, as_if_large):
     def streams(total: int, seed: int = 0) -> dict[str, list[tuple]]:
         uses = mix(docs, levels, total, 3, seed).orderBy("epoch", "draw").collect()
         names = ("hot", "small")
-        return {name: [(u.doc_id, u.epoch, u.n_tokens) for u in uses if u.source == name] for name in names}
+        return {
+            name: [(u.doc_id, u.epoch, u.n_tokens) for u in uses if u.source == name]
+            for name in names
+        }
 
     whole, chosen = streams(10**9), streams(2_750)
     for name, budget in (("hot", 1_650), ("small", 1_100)):

@@ -35,7 +35,9 @@ def by_brute_force(texts: list[str]) -> list[set[int]]:
             if (length := len(words_of(line))) >= 50:
                 paragraphs.append((number, range(end - length, end), shingles(line)))
     pairs = combinations(range(len(paragraphs)), 2)
-    groups = groups_of(len(paragraphs), [(a, b) for a, b in pairs if similar(paragraphs[a][2], paragraphs[b][2])])
+    groups = groups_of(
+        len(paragraphs), [(a, b) for a, b in pairs if similar(paragraphs[a][2], paragraphs[b][2])]
+    )
     for (number, span, _), group in zip(paragraphs, groups):
         if paragraphs[min(group)][0] < number:
             removed[number].update(span)
@@ -46,9 +48,17 @@ def by_brute_force(texts: list[str]) -> list[set[int]]:
 def test_paragraphs_and_passages_anywhere(spark, monkeypatch, crowded_bucket):
     monkeypatch.setattr(substring_dedup, "CROWDED_BUCKET", crowded_bucket)
     paragraph, passage = prose("paragraph", 140), prose("passage", 55)
-    texts = [f"{sentence(n, 20)}\n{edited(paragraph, n, n % 6)}\n{sentence(-n - 1, 60)}" for n in range(24)]
-    texts += [f"{sentence((n, 1), 90 * n)} {' '.join(passage)} {sentence((n, 2), 70)}" for n in range(4)]
-    texts += ["\n".join(passage).upper().replace("É", "é").replace("SSE", "ße"), " ".join(passage[:49])]
+    texts = [
+        f"{sentence(n, 20)}\n{edited(paragraph, n, n % 6)}\n{sentence(-n - 1, 60)}"
+        for n in range(24)
+    ]
+    texts += [
+        f"{sentence((n, 1), 90 * n)} {' '.join(passage)} {sentence((n, 2), 70)}" for n in range(4)
+    ]
+    texts += [
+        "\n".join(passage).upper().replace("É", "é").replace("SSE", "ße"),
+        " ".join(passage[:49]),
+    ]
     texts += [" ".join(passage[3:53]), f"{sentence('own', 60)}\n{sentence('own', 60)}"]
     found = cut_repeats(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
 
@@ -57,7 +67,9 @@ def test_paragraphs_and_passages_anywhere(spark, monkeypatch, crowded_bucket):
     for row, text, lost in zip(found, texts, expected):
         assert {at for start, end in row.removed for at in range(start, end)} == lost
         assert row.n_removed == len(lost)
-        assert words_of(row.text) == [word for at, word in enumerate(words_of(text)) if at not in lost]
+        assert words_of(row.text) == [
+            word for at, word in enumerate(words_of(text)) if at not in lost
+        ]
         assert lost or row.text == text
 
 
@@ -70,7 +82,9 @@ def test_gaps_close_columns_stay_and_odd_rows_are_untouched(spark):
     left = remove_repeats(docs)
 
     assert left.dtypes == docs.dtypes
-    expected = with_clashes(documents(spark, [*untouched, (2, f"A  b {own}"), (3, "D\ne "), (None, "f")]))
+    expected = with_clashes(
+        documents(spark, [*untouched, (2, f"A  b {own}"), (3, "D\ne "), (None, "f")])
+    )
     assert as_bag(left.collect()) == as_bag(expected.collect())
 
 
