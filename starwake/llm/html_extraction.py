@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -44,10 +45,14 @@ CONTENT_NAMES = frozenset("article content entry main post story".split())
 
 # Blocks that give their points to an ancestor instead of competing as containers.
 _PARAGRAPH_LIKE = BLOCK - {"article", "center", "div", "form", "main", "section", "td"}
+_LISTING = ("ul", "ol", "div", "section")
 _SHARE_BY_LEVEL = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _SIBLING_SHARE = 0.2
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _STATE_CLASS = re.compile(r"\b(?:has|no|with|is|tag|category)[-_]\S+")
+_THREAD_HEADING = re.compile(
+    r"(\d+ |reader )?(comments?|replies)( \(\d+\))?|leave a (comment|reply)", re.IGNORECASE
+)
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -93,9 +98,7 @@ def main_text(html: str) -> str:
 
     kept = _with_siblings(page, best, scores, chars, density)
     for element in page.elements:
-        is_link_list = (
-            element.tag in ("ul", "ol", "div", "section") and density[element.number] > 0.7
-        )
+        is_link_list = element.tag in _LISTING and density[element.number] > 0.7
         if element.parent in kept and not is_link_list:
             kept.add(element)
     return "\n".join(each.text for each in paragraphs if each.element in kept)
@@ -109,40 +112,63 @@ def _names(element: Element) -> set[str]:
 
 
 def _is_article(element: Element) -> bool:
+    return not {element.tag, element.attributes.get("role")}.isdisjoint(("article", "main"))
+
+
+def _is_never_text(element: Element) -> bool:
+    attributes = element.attributes
     return (
-        element.tag in ("article", "main") or element.attributes.get("role") in ("article", "main")
+        element.tag in FURNITURE_TAGS
+        or attributes.get("role") in FURNITURE_ROLES
+        or "hidden" in attributes
+        or attributes.get("aria-hidden") == "true"
+        or bool(_HIDDEN_STYLE.search(attributes.get("style", "")))
     )
 
 
+def _threads(page: Page) -> set[Element]:
+    """The elements that open with a heading such as "3 comments"."""
+    return {
+        element.parent
+        for (text, element), *_ in page.blocks
+        if element.tag in HEADINGS - {"h1"}
+        and element.number == element.parent.number + 1
+        and _THREAD_HEADING.fullmatch(text.strip())
+    }
+
+
 def _furniture(page: Page) -> list[bool]:
     """Tell for each element whether it is, or lies in, something that is not the article."""
-    chars = _totals(
-        page, ((element, len(text.strip())) for block in page.blocks for text, element in block)
-    )
+    pieces = (piece for block in page.blocks for piece in block)
+    chars = _totals(page, ((element, len(text.strip())) for text, element in pieces))
     articles = _totals(page, ((element, _is_article(element)) for element in page.elements))
     headlines = _totals(page, ((element, element.tag == "h1") for element in page.elements))
-
-    unwanted, in_article = [False], [False]
+    threads = _threads(page)
+
+    def is_furniture(element: Element, around: frozenset[str]) -> bool:
+        tag, at = element.tag, element.number
+        # By the HTML standard, an article within an article is a comment on it.
+        is_comment = tag == "article" and "article" in around and not headlines[at]
+        if _is_never_text(element) or is_comment or element in threads:
+            return True
+        # Headings and code take their names from their own words.
+        names = set() if tag in HEADINGS or "pre" in around else _names(element)
+        holds_articles = articles[at] == articles[0] and 5 * chars[at] > chars[0]
+        holds_nearly_all = holds_articles and 5 * chars[at] > 4 * chars[0]
+        wraps_page = holds_articles if articles[0] else holds_nearly_all
+        if not names.isdisjoint(FURNITURE_NAMES):
+            return not (wraps_page and headlines[at])
+        if tag in ("header", "form") or not names.isdisjoint(LAYOUT_NAMES):
+            heads_article = headlines[at] and not around.isdisjoint(("article", "main"))
+            has_content = articles[at] or headlines[at] or tag == "form"
+            return not (heads_article or (wraps_page and has_content))
+        return False
+
+    unwanted, settings = [False], [frozenset()]
     for element in page.elements[1:]:
-        tag, attributes, names, at = (
-            element.tag, element.attributes, _names(element), element.number
-        )
-        in_article.append(in_article[element.parent.number] or _is_article(element))
-        is_layout = tag in ("header", "form") or not names.isdisjoint(LAYOUT_NAMES)
-        wraps_page = articles[at] == articles[0] and chars[at] > chars[0] * (
-            0.2 if articles[0] else 0.8
-        )
-        holds_headline = in_article[at] and headlines[at]
-        unwanted.append(
-            unwanted[element.parent.number]
-            or tag in FURNITURE_TAGS
-            or attributes.get("role") in FURNITURE_ROLES
-            or "hidden" in attributes
-            or attributes.get("aria-hidden") == "true"
-            or bool(_HIDDEN_STYLE.search(attributes.get("style", "")))
-            or (not names.isdisjoint(FURNITURE_NAMES) and not (wraps_page and headlines[at]))
-            or (is_layout and not wraps_page and not holds_headline)
-        )
+        around = settings[element.parent.number]
+        unwanted.append(unwanted[element.parent.number] or is_furniture(element, around))
+        settings.append(around | {element.tag} & {"article", "main", "pre"})
     return unwanted
 
 
@@ -162,7 +188,7 @@ def _paragraphs(page: Page, unwanted: list[bool]) -> list[_Paragraph]:
     return paragraphs
 
 
-def _totals(page: Page, amounts) -> list[int]:
+def _totals(page: Page, amounts: Iterable[tuple[Element, int]]) -> list[int]:
     """Sum (element, amount) pairs over every element's subtree."""
     totals = [0] * len(page.elements)
     for element, amount in amounts:
@@ -184,9 +210,8 @@ def _scores(page: Page, paragraphs: list[_Paragraph], density: list[float]) -> d
 
     points: dict[Element, float] = defaultdict(float)
     for element, text, _ in paragraphs:
-        earned = (
-            min(len(text) / 25, 1) + text.count(",") + text.count("，") + min(len(text) / 100, 3)
-        )
+        commas = text.count(",") + text.count("，")
+        earned = min(len(text) / 25, 1) + commas + min(len(text) / 100, 3)
         container = container_of[element.number]
         for share in _SHARE_BY_LEVEL:
             points[container] += earned * share

@@ -7,15 +7,17 @@ for the probabilities of its own distinct grams and words.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwake.llm.arrays import slices, sums
-from starwake.llm.blocks import Blocks, Reply, Tally, count_keys, tallied
+from starwake.llm.arrays import counted, slices, sums
+from starwake.llm.blocks import Blocks, Reply, Tally, count_keys
 from starwake.llm.context_tree import ContextTree, fit_context_tree, text_grams
 from starwake.llm.rows import doc_id, text_or_empty
 from starwake.llm.words import Words
@@ -23,9 +25,14 @@ from starwake.sources.scratch import materialize, short_lived_shuffles
 
 # The key of the token that ends every text.
 _END = 0
-_SCHEMA = (
-    "doc_id long, n_tokens long, n_known long, base_score double, n_bytes long, score double"
-)
+_COLUMNS = {
+    "doc_id": "long",
+    "n_tokens": "long",
+    "n_known": "long",
+    "base_score": "double",
+    "n_bytes": "long",
+    "score": "double",
+}
 
 
 @dataclass(frozen=True)
@@ -62,31 +69,21 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     normaliser = model.train_tokens + 0.5 * (model.distinct_tokens + 1)
 
     def grams_of(block: pa.Table) -> Tally:
-        return _uncounted(tallied(text_grams(part["text"], depth)[0] for part in slices(block)))
+        return _asked(counted(text_grams(part["text"], depth)[0])[0] for part in slices(block))
 
     def tokens_of(block: pa.Table) -> Tally:
-        return _uncounted(tallied(_tokens(part)[0] for part in slices(block)))
+        return _asked(counted(_tokens(part)[0])[0] for part in slices(block))
+
+    def base(counts: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+        logs = np.log10((counts + 0.5) / normaliser)
+        return np.diff(bounds), sums(counts > 0, bounds), sums(logs, bounds)
 
     def score(block: pa.Table, gram_reply: Reply, token_reply: Reply) -> pa.Table:
-        log10_probability = gram_reply.by_key(grams_of(block)[0])
-        training_count = token_reply.by_key(tokens_of(block)[0])
-
-        def scored(part: pa.Table) -> pa.Table:
-            grams, byte_bounds = text_grams(part["text"], depth)
-            tokens, bounds = _tokens(part)
-            counts = training_count(tokens)
-            return pa.table(
-                {
-                    "doc_id": part["doc_id"],
-                    "n_tokens": np.diff(bounds),
-                    "n_known": sums(counts > 0, bounds),
-                    "base_score": sums(np.log10((counts + 0.5) / normaliser), bounds),
-                    "n_bytes": np.diff(byte_bounds),
-                    "score": sums(log10_probability(grams), byte_bounds),
-                }
-            )
-
-        return pa.concat_tables(map(scored, slices(block)))
+        logs = _answered(gram_reply, (text_grams(part["text"], depth) for part in slices(block)))
+        by_bytes = [(np.diff(bounds), sums(values, bounds)) for values, bounds in logs]
+        by_tokens = [base(*part) for part in _answered(token_reply, map(_tokens, slices(block)))]
+        columns = map(np.concatenate, [*zip(*by_tokens), *zip(*by_bytes)])
+        return pa.table([block["doc_id"], *columns], names=list(_COLUMNS))
 
     blocks = Blocks(docs.select(doc_id(), text_or_empty()))
     asked = blocks.ask(grams_of, key_bytes=depth + 1, value_type="uint8")
@@ -94,7 +91,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         blocks.look_up(asked, model.tree.log10_probabilities(blocks.keys(asked)), "float32"),
         blocks.look_up(blocks.ask(tokens_of, value_type="uint8"), model.vocabulary, "int64"),
     ]
-    scores = blocks.revisit(answers, score, _SCHEMA)
+    scores = blocks.revisit(answers, score, ", ".join(map(" ".join, _COLUMNS.items())))
     return scores.withColumn("bits_per_byte", -F.col("score") / math.log10(2) / F.col("n_bytes"))
 
 
@@ -104,5 +101,17 @@ def _tokens(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return with_ends, words.bounds + np.arange(len(words.bounds))
 
 
-def _uncounted(tally: Tally) -> Tally:
-    return tally[0], np.zeros(len(tally[0]), np.uint8)
+def _asked(pieces: Iterable[np.ndarray]) -> Tally:
+    keys, _ = counted(np.concatenate(list(pieces)))
+    return keys, np.zeros(len(keys), np.uint8)
+
+
+def _answered(reply: Reply, parts: Iterable[tuple]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Turn the (keys, bounds) of all parts of a block into (answers, bounds)."""
+    coded = []
+    for keys, bounds in parts:
+        codes, distinct = pd.factorize(keys, size_hint=len(keys) // 4)
+        coded.append((codes.astype(np.int32), distinct, bounds))
+    answer = reply.by_key(_asked(distinct for _, distinct, _ in coded)[0])
+    for codes, distinct, bounds in coded:
+        yield answer(distinct).take(codes), bounds

@@ -42,8 +42,11 @@ EXPECTED = "\n".join(["Title", ONE, "Short.", "Part", "Item", TWO, THREE])
         f"<article><header><h1>Title</h1></header><div>{ARTICLE[14:]}</div></article>",
         f"<div><h1>Title</h1><div><p>{ONE}<p>Short.</div><div class=ad>{NOISE}</div>"
         f"<div><h2>Part</h2><ul><li>Item<li>{TWO}</ul></div><p>{THREE}</div>",
+        f"<main><div>{ARTICLE}</div><div><h3>2 Comments</h3>{NOISE * 9}</div></main>",
+        f"<article>{ARTICLE}<section><article>{NOISE * 9}</article></section></article>",
+        f"<div>{ARTICLE}</div><div class=sidebar>{NOISE * 30}</div>",
     ],
-    ids=range(11),
+    ids=range(14),
 )
 def test_the_article_is_found_in_many_layouts(page):
     assert main_text(f"<!DOCTYPE html><html><head><title>T</title></head>{page}</html>") == EXPECTED
@@ -61,6 +64,7 @@ def test_the_article_is_found_in_many_layouts(page):
         ("<p><b>a<br><p>b</p><p><b>c<br>d", "a\nb\nc\nd"),
         ("1 < 2 <!-- <p>no --> and 3 > 2<STYLE>p{}</Style >", "1 < 2 and 3 > 2"),
         ("before<div>in</div>after", "before\nin\nafter"),
+        ("<h2 id=social-life>A</h2><pre>b <i class=comment># c</i></pre>", "A\nb # c"),
         ("x", "x"),
     ],
 )
