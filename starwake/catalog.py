@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -35,14 +36,18 @@ _MODULES = (
 
 
 def entry_points() -> dict[str, EntryPoint]:
-    """The public functions of the modules above that take `(spark, source)` and return rows."""
+    """The entry points of all the modules above."""
+    modules = (import_module(f"starwake.{path}") for path in _MODULES)
+    return {name: job for module in modules for name, job in entry_points_of(module).items()}
+
+
+def entry_points_of(module: ModuleType) -> dict[str, EntryPoint]:
+    """The module's own functions that take `(spark, source)` and return rows."""
     found = {}
-    for path in _MODULES:
-        module = import_module(f"starwake.{path}")
-        for name, function in vars(module).items():
-            if inspect.isfunction(function) and function.__module__ == module.__name__:
-                signature = inspect.signature(function)
-                takes_source = list(signature.parameters)[:2] == ["spark", "source"]
-                if takes_source and signature.return_annotation == "DataFrame":
-                    found[name] = function
+    for name, function in vars(module).items():
+        if inspect.isfunction(function) and function.__module__ == module.__name__:
+            signature = inspect.signature(function)
+            takes_source = list(signature.parameters)[:2] == ["spark", "source"]
+            if takes_source and signature.return_annotation == "DataFrame":
+                found[name] = function
     return found

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 from typing import get_args, get_type_hints
 
@@ -54,10 +54,17 @@ def _add_options(command: argparse.ArgumentParser, function: EntryPoint) -> None
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """Derive the commands and their options from the entry points' signatures."""
-    parser = argparse.ArgumentParser(prog="starwake", description=__doc__)
+    """The parser of the starwake command."""
+    return parser_for({**entry_points(), "sql": sql}, "starwake", __doc__)
+
+
+def parser_for(
+    functions: Mapping[str, EntryPoint], program: str, description: str
+) -> argparse.ArgumentParser:
+    """Derive commands and their options from the signatures of entry points."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, function in {**entry_points(), "sql": sql}.items():
+    for name, function in functions.items():
         about = inspect.getdoc(function)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(function=function)
@@ -69,8 +76,13 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command, then save its result or print the first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    """The starwake command."""
+    run_command(build_parser(), arguments)
+
+
+def run_command(parser: argparse.ArgumentParser, arguments: Sequence[str] | None = None) -> None:
+    """Run one command of a `parser_for`, then save its result or print the first rows."""
+    options = vars(parser.parse_args(arguments))
     function, save, show = (options.pop(name) for name in ("function", "save", "show"))
     result = function(SparkSession.getActiveSession() or build_session(), **options)
     if save:
