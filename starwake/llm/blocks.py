@@ -18,18 +18,23 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starwake.llm.arrays import counted, raw_bytes, reduced, run_starts, slices
 from starwake.operators.skew import shuffle_partitions
 
 BLOCK_BYTES = 8 << 20
+# What a row weighs beside its text, so that a block of empty texts is bounded as well.
+ROW_BYTES = 32
+# A stage with more blocks than this gives each task several, which it takes one after another.
+MAX_TASKS = 100_000
 # A task passes its partial counts on when it has this many keys.
 KEYS_PER_TASK = 1 << 21
 
 # The modulus and multiplier of the Lehmer generator, which scatters keys without overflow.
 _PRIME, _MULTIPLIER = 2**31 - 1, 48271
+_ANSWER_SCHEMA = "block int, shard int, values binary"
 
 Tally = tuple[np.ndarray, np.ndarray]
 
@@ -62,13 +67,24 @@ class Reply:
 
 
 class Blocks:
-    """Rows hashed into blocks. `size` measures a row in bytes, by default by its text."""
+    """Rows hashed into blocks. `size` measures a row in bytes, by default by its text.
+
+    Equal rows share a block, unless the repeats of one row would fill it.
+    """
 
-    def __init__(self, rows: DataFrame, size: Column | None = None, block_bytes: int = BLOCK_BYTES):
-        total = rows.agg(F.sum(F.octet_length("text") if size is None else size)).first()[0] or 0
-        self.count = max(math.ceil(total / block_bytes), shuffle_partitions(rows.sparkSession))
-        block = F.pmod(F.xxhash64(*rows.columns), F.lit(self.count)).cast("int")
-        self._rows = rows.withColumn("block", block)
+    def __init__(self, rows: DataFrame, size: Column | None = None):
+        weight = (F.octet_length("text") if size is None else size) + ROW_BYTES
+        scatter = F.xxhash64(*rows.columns)
+        equals = rows.groupBy(scatter).agg(
+            F.sum(weight).alias("together"), (F.sum(weight) - F.max(weight)).alias("repeats")
+        )
+        total, most_repeats = equals.agg(F.sum("together"), F.max("repeats")).fillna(0).first()
+        if most_repeats > BLOCK_BYTES:
+            # Only their places tell equal rows apart. After a sort, a retried task repeats them.
+            rows = rows.sortWithinPartitions(scatter)
+            scatter = F.xxhash64(F.monotonically_increasing_id())
+        self.count = max(math.ceil(total / BLOCK_BYTES), shuffle_partitions(rows.sparkSession))
+        self._rows = rows.withColumn("block", F.pmod(scatter, F.lit(self.count)).cast("int"))
 
     def ask(
         self, tally: Callable[[pa.Table], Tally], key_bytes: int = 8, value_type: str = "uint32"
@@ -84,13 +100,12 @@ class Blocks:
             order, shard = _dealt(keys, shards)
             starts = np.flatnonzero(run_starts(shard))
             bounds = np.append(starts, len(keys))
+            low_bytes = keys[order].view(np.uint8).reshape(-1, 8)[:, :key_bytes]
             return pa.table(
                 {
                     "block": pa.repeat(block["block"][0], len(starts)),
                     "shard": shard[starts].astype(np.int32),
-                    "keys": _packed(
-                        keys[order].view(np.uint8).reshape(-1, 8)[:, :key_bytes], bounds
-                    ),
+                    "keys": _packed(low_bytes, bounds),
                     "values": _packed(values[order].astype(value_type), bounds),
                 }
             )
@@ -131,10 +146,10 @@ class Blocks:
 
         def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
             keys, bounds = _unpacked_keys(asked, key_bytes)
+            places = pd.Index(known["key"].to_numpy()).get_indexer(keys)
+            # An unknown key has the place -1, where the appended zero is.
             values = np.append(known["value"].to_numpy(), 0).astype(value_type)
-            return _answers(
-                asked, values[pd.Index(known["key"].to_numpy()).get_indexer(keys)], bounds
-            )
+            return _answers(asked, values[places], bounds)
 
         shard = F.pmod("key", F.lit(_PRIME)) * _MULTIPLIER % _PRIME % self.count
         known = table.toDF("key", "value").withColumn("shard", shard.cast("int"))
@@ -160,8 +175,8 @@ class Blocks:
         received = self._grouped(reduce(DataFrame.union, tagged), "block")
         return self._grouped(self._rows, "block").cogroup(received).applyInArrow(deliver, schema)
 
-    def _grouped(self, rows: DataFrame, number: str):
-        return rows.repartitionById(self.count, number).groupBy(number)
+    def _grouped(self, rows: DataFrame, number: str) -> GroupedData:
+        return rows.repartitionById(min(self.count, MAX_TASKS), number).groupBy(number)
 
 
 def tallied(pieces: Iterable[np.ndarray]) -> Tally:
@@ -190,9 +205,6 @@ def count_keys(rows: DataFrame, keys_of: Callable[[pa.Table], np.ndarray]) -> Da
     return partial.groupBy("key").agg(F.sum("count").alias("count"))
 
 
-_ANSWER_SCHEMA = "block int, shard int, values binary"
-
-
 def _merged(tallies: Sequence[Tally]) -> Tally:
     nothing = np.zeros(0, np.int64)
     keys, counts = map(np.concatenate, zip((nothing, nothing), *tallies))

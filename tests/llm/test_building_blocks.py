@@ -49,6 +49,30 @@ def test_counts_are_whole_when_tasks_pass_them_on_early(spark, monkeypatch):
     assert sorted(row["count"] for row in counts.collect()) == sorted(expected.values())
 
 
+@pytest.mark.parametrize("repeated_text", [sentence("hot", 20), ""], ids=["prose", "empty"])
+def test_blocks_stay_small_when_one_row_is_a_third_of_all(spark, monkeypatch, repeated_text):
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 8_000)
+    monkeypatch.setattr(blocks, "MAX_TASKS", 4)
+    rows = [(n, sentence(n, 20)) for n in range(600)] + [(None, repeated_text)] * 300
+    dealt = blocks.Blocks(documents(spark, rows).select("doc_id", "text"))
+
+    def tally(block):
+        return blocks.tallied([Words(block["text"]).hashes])
+
+    def finish(block, reply):
+        counts = reply.by_key(tally(block)[0])(Words(block["text"]).hashes)
+        return pa.table({"rows": [block.num_rows], "counts": [int(counts.sum())]})
+
+    answers = dealt.combine(dealt.ask(tally), np.add)
+    result = dealt.revisit([answers], finish, "rows long, counts long")
+    sizes, counts = zip(*result.collect())
+
+    frequencies = Counter(word for _, text in rows for word in text.split())
+    assert sum(counts) == sum(count**2 for count in frequencies.values())
+    assert sum(sizes) == len(rows) and max(sizes) < 120
+    assert len(sizes) > result.rdd.getNumPartitions() == 4
+
+
 @pytest.mark.parametrize("links_per_task", [20, 10_000])
 def test_components_of_a_chain_a_star_and_scattered_links(spark, monkeypatch, links_per_task):
     monkeypatch.setattr(components, "LINKS_PER_TASK", links_per_task)
