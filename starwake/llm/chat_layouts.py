@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from hashlib import blake2b
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwake.llm.rows import text_or_empty, with_fields
@@ -48,10 +48,8 @@ class Messages:
     def turns(self, record: object) -> Iterator[tuple[str, str]]:
         """A missing role or text is empty."""
         for message in _at(record, self.path):
-            role, text = (
-                _as_text(_at(message, name)) for name in (self.role_field, self.text_field)
-            )
-            yield self.roles.get(role, role), text
+            role = _as_text(_at(message, self.role_field))
+            yield self.roles.get(role, role), _as_text(_at(message, self.text_field))
 
 
 @dataclass(frozen=True)
@@ -139,16 +137,27 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
 def gather_turns(rows: DataFrame, turns_per_part: int = 256) -> DataFrame:
     """Gather rows (conv_id, turn, role, text) into (conv_id, part, turns), in the order of turn.
 
-    A long conversation becomes several parts of `turns_per_part` turn numbers, so that none has to
-    fit in a task. Null roles and texts are empty, null ids are one conversation, null turn numbers
-    come last, and rows with the same number all stay, ordered by role and text.
+    A long conversation is spread over the tasks by ranges of turn numbers, and comes in parts of
+    at most `turns_per_part` turns, which sort by part. Null roles and texts are empty, null ids are
+    one conversation, null turn numbers come last, and rows with the same number all stay, ordered
+    by role and text. Other columns are ignored, and no rows give no rows.
     """
-    number = F.col("turn").cast("long")
+    number = F.col("turn").cast("long").alias("number")
     role = F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role")
-    part = F.coalesce(F.expr(f"CAST(turn AS LONG) DIV {turns_per_part}"), F.lit(2**63 - 1))
-    ordered = F.sort_array(F.collect_list(F.struct(number.alias("number"), role, text_or_empty())))
+    stretch = F.coalesce(F.expr(f"CAST(turn AS LONG) DIV {turns_per_part}"), F.lit(2**63 - 1))
+    said = rows.select(
+        "conv_id", stretch.alias("stretch"), F.struct(number, role, text_or_empty()).alias("turn")
+    )
+    # Null or repeated numbers can put any number of rows into a range, so it is cut once more.
+    place = F.row_number().over(Window.partitionBy("conv_id", "stretch").orderBy("turn")) - 1
+    ordered = F.sort_array(F.collect_list("turn"))
     turns = F.transform(ordered, lambda turn: turn.dropFields("number"))
-    return rows.groupBy("conv_id", part.alias("part")).agg(turns.alias("turns"))
+    return (
+        said.withColumn("piece", F.floor(place / turns_per_part))
+        .groupBy("conv_id", "stretch", "piece")
+        .agg(turns.alias("turns"))
+        .select("conv_id", F.array("stretch", "piece").alias("part"), "turns")
+    )
 
 
 def field_paths(record: object) -> set[str]:
@@ -167,6 +176,7 @@ def field_paths(record: object) -> set[str]:
 
 
 def _converted(raw: bytes | None, layouts: Sequence[Layout], chosen: dict) -> tuple:
+    """A record's (fingerprint, layout, turns). `chosen` remembers each fingerprint's layout."""
     try:
         record = json.loads((raw or b"").decode(errors="replace"))
         paths = field_paths(record)
@@ -176,9 +186,8 @@ def _converted(raw: bytes | None, layouts: Sequence[Layout], chosen: dict) -> tu
             chosen[fingerprint] = next(fitting, None)
         if not (layout := chosen[fingerprint]):
             return fingerprint, None, None
-        return fingerprint, layout.name, [
-            turn for part in layout.parts for turn in part.turns(record)
-        ]
+        turns = [turn for part in layout.parts for turn in part.turns(record)]
+        return fingerprint, layout.name, turns
     except (ValueError, RecursionError):
         return None, None, None
 

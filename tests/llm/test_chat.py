@@ -114,12 +114,20 @@ def test_rows_are_gathered_in_parts_that_add_up(spark):
         [(None, *turn) for turn in turns[::-1]],
         "conv_id long, turn long, role string, text string",
     )
-    parts = gather_turns(with_clashes(rows), turns_per_part=2).withColumn(
-        "record", F.struct("turns")
-    )
-    formatted = [row.formatted for row in format_chats(parts).orderBy("part").collect()]
+    parts = gather_turns(with_clashes(rows), turns_per_part=2)
+    chats = format_chats(parts.withColumn("record", F.struct("turns")))
+    formatted = [row.formatted for row in chats.orderBy("part").collect()]
 
-    assert len(formatted) == 4
+    assert [len(Template().parse(text)) for text in formatted] == [1, 2, 2, 1, 1]
     assert Template().parse("".join(formatted)) == [
         (role or "", text or "") for _, role, text in turns
     ]
+
+
+def test_no_part_outgrows_its_bound_when_turn_numbers_repeat(spark):
+    turns = [(7, number, "user", f"{n:02}") for number in (3, None) for n in range(25)]
+    rows = small_table(spark, turns[::-1], "conv_id long, turn long, role string, text string")
+    parts = [row.turns for row in gather_turns(rows, turns_per_part=10).orderBy("part").collect()]
+
+    assert list(map(len, parts)) == [10, 10, 5] * 2
+    assert [turn.text for part in parts for turn in part] == [text for *_, text in turns]
