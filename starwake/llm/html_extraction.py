@@ -46,8 +46,10 @@ CONTENT_NAMES = frozenset("article content entry main post story".split())
 # Blocks that give their points to an ancestor instead of competing as containers.
 _PARAGRAPH_LIKE = BLOCK - {"article", "center", "div", "form", "main", "section", "td"}
 _LISTING = ("ul", "ol", "div", "section")
+_POSTED = ("article", "div", "li")
 _SHARE_BY_LEVEL = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _SIBLING_SHARE = 0.2
+_BYLINE_CHARS = 60
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _STATE_CLASS = re.compile(r"\b(?:has|no|with|is|tag|category)[-_]\S+")
 _THREAD_HEADING = re.compile(
@@ -68,15 +70,13 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     Blocks come in page order, one per line, with white space collapsed. Null, empty and
     all-furniture pages give the empty text. Pages of any length are read whole, each row by itself,
     and of equally good containers the first wins. Columns named text and n_chars are replaced and
-    all others kept.
+    all others kept; no rows give no rows.
     """
 
     @F.arrow_udf("string")
     def extract(column: pa.Array) -> pa.Array:
-        raw_pages = (page.as_py() or b"" for page in column)
-        return pa.array(
-            [main_text(raw.decode("utf-8-sig", "replace")) for raw in raw_pages], pa.string()
-        )
+        decoded = ((page.as_py() or b"").decode("utf-8-sig", "replace") for page in column)
+        return pa.array(list(map(main_text, decoded)), pa.string())
 
     with_text = pages.withColumn("text", extract(F.col(html).cast("string").cast("binary")))
     return with_text.withColumn("n_chars", F.length("text").cast("long"))
@@ -91,12 +91,19 @@ def main_text(html: str) -> str:
     chars = _totals(page, ((each.element, len(each.text)) for each in paragraphs))
     links = _totals(page, ((each.element, each.link_chars) for each in paragraphs))
     density = [min(linked / max(total, 1), 1) for linked, total in zip(links, chars)]
-    scores = _scores(page, paragraphs, density)
-    best = _widened(max(scores, key=lambda element: (scores[element], -element.number)), chars)
+    posts = _posts(page, paragraphs)
+    scores = _scores(page, paragraphs, density, posts)
+    if _winner(scores) in posts:
+        # Posts that outweigh everything else are the article's own parts, such as a list of steps.
+        posts = set()
+        scores = _scores(page, paragraphs, density, posts)
+    best = _widened(_winner(scores), chars)
     if density[best.number] > 0.9 and not _is_article(best):
         return ""
 
-    kept = _with_siblings(page, best, scores, chars, density)
+    posted = _totals(page, ((post, chars[post.number]) for post in posts))
+    siblings = _fitting_siblings(page, best, scores, chars, density)
+    kept = {best, *(each for each in siblings if 2 * posted[each.number] <= chars[each.number])}
     for element in page.elements:
         is_link_list = element.tag in _LISTING and density[element.number] > 0.7
         if element.parent in kept and not is_link_list:
@@ -198,16 +205,43 @@ def _totals(page: Page, amounts: Iterable[tuple[Element, int]]) -> list[int]:
     return totals
 
 
-def _scores(page: Page, paragraphs: list[_Paragraph], density: list[float]) -> dict[Element, float]:
+def _posts(page: Page, paragraphs: list[_Paragraph]) -> set[Element]:
+    """Reader comments that no name gives away: like siblings that each open with a byline."""
+    counts = _totals(page, ((each.element, 1) for each in paragraphs))
+    headings = _totals(page, ((each.element, each.element.tag in HEADINGS) for each in paragraphs))
+    opened, signed = set(), defaultdict(list)
+    for element, text, _ in paragraphs:
+        is_byline = len(text) <= _BYLINE_CHARS and not text.endswith((".", "!", "?"))
+        while element.parent and element not in opened:
+            opened.add(element)
+            if is_byline and counts[element.number] > 1 and not headings[element.number]:
+                signed[element.parent, *_kind(element)].append(element)
+            element = element.parent
+    return {post for row in signed.values() if len(row) > 1 for post in row if post.tag in _POSTED}
+
+
+def _kind(element: Element) -> tuple[str, str | None]:
+    return element.tag, element.attributes.get("class")
+
+
+def _containers(page: Page, posts: set[Element]) -> list[Element]:
+    """For each element, the nearest one around it that competes for being the article."""
     blocks_within = _totals(page, ((element, element.tag in BLOCK) for element in page.elements))
     container_of = page.elements[:1]
     for element in page.elements[1:]:
         holds_blocks = blocks_within[element.number] > 1 or _is_article(element)
         is_container = element.tag in BLOCK and element.tag not in _PARAGRAPH_LIKE
         named = is_container and not _names(element).isdisjoint(CONTENT_NAMES)
-        own = named or (is_container and holds_blocks)
+        own = named or (is_container and holds_blocks) or element in posts
         container_of.append(element if own else container_of[element.parent.number])
+    return container_of
+
 
+def _scores(
+    page: Page, paragraphs: list[_Paragraph], density: list[float], posts: set[Element]
+) -> dict[Element, float]:
+    """The score of each competing container. Points stop at a post, so threads do not add up."""
+    container_of = _containers(page, posts)
     points: dict[Element, float] = defaultdict(float)
     for element, text, _ in paragraphs:
         commas = text.count(",") + text.count("，")
@@ -215,7 +249,7 @@ def _scores(page: Page, paragraphs: list[_Paragraph], density: list[float]) -> d
         container = container_of[element.number]
         for share in _SHARE_BY_LEVEL:
             points[container] += earned * share
-            if not container.parent:
+            if not container.parent or container in posts:
                 break
             container = container_of[container.parent.number]
 
@@ -234,6 +268,10 @@ def _scores(page: Page, paragraphs: list[_Paragraph], density: list[float]) -> d
     return {each: points[each] * (1 - density[each.number]) * promise(each) for each in rivals}
 
 
+def _winner(scores: dict[Element, float]) -> Element:
+    return max(scores, key=lambda element: (scores[element], -element.number))
+
+
 def _widened(best: Element, chars: list[int]) -> Element:
     """The article element around the best container, or else its outermost bare wrapper."""
     ancestor = best
@@ -246,18 +284,14 @@ def _widened(best: Element, chars: list[int]) -> Element:
     return best
 
 
-def _with_siblings(
+def _fitting_siblings(
     page: Page, best: Element, scores: dict[Element, float], chars: list[int], density: list[float]
-) -> set[Element]:
+) -> list[Element]:
     """Beside a container that is marked as the article, only more of the same kind can belong."""
     bar = _SIBLING_SHARE * max(scores.values())
 
     def belongs(sibling: Element) -> bool:
-        alike = (
-            sibling.tag == best.tag
-            and sibling.attributes.get("class") == best.attributes.get("class")
-        )
-        strong = scores.get(sibling, 0) >= bar
+        alike, strong = _kind(sibling) == _kind(best), scores.get(sibling, 0) >= bar
         if _is_article(best):
             return alike and strong
         is_title = sibling.tag in HEADINGS and sibling.number < best.number
@@ -268,4 +302,4 @@ def _with_siblings(
         return density[sibling.number] < 0.33 and (strong or is_title or is_part or is_prose)
 
     siblings = (each for each in page.elements if each.parent is best.parent and each is not best)
-    return {best, *filter(belongs, siblings)}
+    return list(filter(belongs, siblings))

@@ -45,13 +45,24 @@ EXPECTED = "\n".join(["Title", ONE, "Short.", "Part", "Item", TWO, THREE])
         f"<main><div>{ARTICLE}</div><div><h3>2 Comments</h3>{NOISE * 9}</div></main>",
         f"<article>{ARTICLE}<section><article>{NOISE * 9}</article></section></article>",
         f"<div>{ARTICLE}</div><div class=sidebar>{NOISE * 30}</div>",
+        f"<div>{ARTICLE}</div><div>{f'<div class=x7><b>Reader, 2 May</b>{NOISE}</div>' * 20}</div>",
+        f"<div><div>{ARTICLE}</div><ol>{f'<li><p>Reader wrote:</p>{NOISE}' * 5}</ol></div>",
     ],
-    ids=range(14),
+    ids=range(16),
 )
 def test_the_article_is_found_in_many_layouts(page):
     assert main_text(f"<!DOCTYPE html><html><head><title>T</title></head>{page}</html>") == EXPECTED
 
 
+@pytest.mark.parametrize("step", ["<div><b>Step</b><p>{}</div>", "<li><b>Step</b><p>{}</li>"])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_labelled_steps_of_the_article_are_not_taken_for_comments(tag, step):
+    steps = "".join(step.format(text * 3) for text in (ONE, TWO, THREE))
+    page = f"{FURNITURE}<{tag}><h1>Title</h1><ol>{steps}</ol></{tag}>"
+    lines = ["Title", "Step", ONE * 3, "Step", TWO * 3, "Step", THREE * 3]
+    assert main_text(page) == "\n".join(lines)
+
+
 @pytest.mark.parametrize(
     ("inside", "expected"),
     [
