@@ -53,6 +53,11 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def consecutive(numbers: np.ndarray) -> np.ndarray:
+    """The bounds of the runs in which each number is one more than the last."""
+    return np.append(np.flatnonzero(run_starts(numbers - np.arange(len(numbers)))), len(numbers))
+
+
 def counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in order, and how often each occurs."""
     ordered = np.sort(values)

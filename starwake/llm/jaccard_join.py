@@ -93,6 +93,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.7
 
 
 def _profiles(docs: DataFrame, width: int, ratio: Fraction, orders: int) -> DataFrame:
+    """One row per document with a node number of its own, and what `_described` says of its set."""
     blocks = Blocks(docs.select(row_key(), doc_id(), text_or_empty()))
     # Frequencies only rank tokens and prove them unique, so a collision costs time, not a link.
     # These many bytes of a hash leave at most about one in a thousand colliding.
@@ -161,11 +162,13 @@ def _described(
 
 
 def _sharing_other_prefixes(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Intersect the filters: keep the pairs whose prefixes overlap under every further order."""
     shared = F.zip_with("left.prefixes", "right.prefixes", F.arrays_overlap)
     return with_sides(pairs, sets, "prefixes").where(F.forall(shared, lambda found: found))
 
 
 def _members(profiles: DataFrame, firsts: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pass each distinct set's component on to its copies, and name the groups by their leaders."""
     rows = profiles.select("row_key", "doc_id", "size", "digest")
     classes = relabelled(firsts.withColumnRenamed("first", "component"), labels, "component")
     grouped = materialize(rows.join(classes, ["size", "digest"]))

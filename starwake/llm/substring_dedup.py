@@ -10,33 +10,19 @@ value, which equal windows are certain to share; the windows that collide are co
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwake.llm.arrays import (
-    as_sets,
-    bounds_of,
-    flattened,
-    list_array,
-    mix,
-    owners,
-    ranges,
-    reduced,
-    run_starts,
-    slices,
-    sums,
-)
+from starwake.llm.arrays import consecutive, flattened, list_array, owners, reduced, slices
 from starwake.llm.blocks import Blocks, Reply, Tally, tallied
 from starwake.llm.components import relabelled
+from starwake.llm.cutting import cut_spans
 from starwake.llm.linking import as_fraction, cluster
+from starwake.llm.minhash import PassageRule, Signatures
 from starwake.llm.prefixes import prefix_postings, rare_prefixes, rarest_first
 from starwake.llm.rows import beside, doc_id, row_key, spare_name, text_or_empty, whole_row
-from starwake.llm.words import Words
 from starwake.sources.scratch import materialize, release, short_lived_shuffles
 
 # The paragraphs of a larger band bucket meet by their rarest shingles instead, which loses no
@@ -47,32 +33,6 @@ _STRETCH_SCHEMA = (
     "row_key binary, rank long, start long, end long, node long, digest long, "
     "tokens array<long>, bands array<long>, crowded boolean, windows array<long>"
 )
-_CUT_SCHEMA = "text string, removed array<struct<start: long, end: long>>"
-_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-
-
-@dataclass(frozen=True)
-class PassageRule:
-    """What counts as a repeat.
-
-    That is a run of `min_words` equal words, or a paragraph (a line) of at least as many whose
-    `width`-word shingles have a Jaccard similarity of `threshold` with another's. Bands are tuned
-    to find a pair at that similarity with probability `recall`.
-    """
-
-    min_words: int = 50
-    width: int = 5
-    threshold: float = 0.75
-    recall: float = 0.999
-
-
-def tune_bands(threshold: float, recall: float, max_hashes: int = 128) -> tuple[int, int]:
-    """The (bands, rows) that reach `recall` with the most rows, so the fewest false collisions."""
-    for rows in range(max_hashes, 0, -1):
-        miss = 1 - threshold**rows
-        if miss ** (max_hashes // rows) <= 1 - recall:
-            return (math.ceil(math.log(1 - recall, miss)) if miss else 1), rows
-    raise ValueError(f"{max_hashes} hashes cannot reach a recall of {recall} at {threshold}")
 
 
 def cut_repeats(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -82,13 +42,11 @@ def cut_repeats(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame
     [start, end) of the original; columns of these names are replaced and all others kept. A text
     that loses nothing, which includes null and short ones, is unchanged. Repeats within one
     document, or between rows with the same id, stay. Null ids count as one id after all others.
+    Long texts are searched whole, and no rows give no rows.
     """
-    spans = repeated_spans(docs, rule).groupBy("row_key")
-    rows, found = beside(docs, spans.agg(F.collect_set(F.struct("start", "end")).alias("spans")))
-    # Marked so that a filter on the result is not pushed down with a second copy of the call.
-    cut = F.arrow_udf(_cut, _CUT_SCHEMA).asNondeterministic()
+    rows, found = beside(docs, repeated_spans(docs, rule))
     affected_text = F.when(F.col(found).isNotNull(), text_or_empty())
-    rows = rows.withColumn(found, cut(affected_text, F.col(found)["spans"]))
+    rows = rows.withColumn(found, cut_spans(affected_text, F.col(found)["spans"]))
     removed = F.col(found)["removed"]
     n_removed = F.aggregate(removed, F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     text = F.coalesce(F.col(found)["text"], "text")
@@ -110,105 +68,33 @@ def remove_repeats(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFr
 
 
 def repeated_spans(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
-    """The word ranges (row_key, start, end) to remove. They may overlap."""
+    """(row_key, spans) for each text with repeats: the word ranges to remove, which may overlap.
+
+    The rows are stored, so adaptive execution can split a hot key when texts are joined to them.
+    """
     rank = F.coalesce(doc_id(), F.lit(2**63 - 1)).alias("rank")
     with short_lived_shuffles(docs.sparkSession):
         suspects = materialize(_colliding(docs.select(row_key(), rank, text_or_empty()), rule))
         windows = materialize(_later_windows(suspects.where("digest IS NULL"), rule.min_words))
         paragraphs = _later_paragraphs(suspects.where("digest IS NOT NULL"), rule)
-    release(suspects)
-    return paragraphs.union(windows)
-
-
-class _Signatures:
-    """The band keys of some documents' long paragraphs, and the MinHashes of their windows."""
-
-    def __init__(self, rows: pa.Table, rule: PassageRule):
-        self.rows, self.rule = rows, rule
-        self.words = words = Words(rows["text"])
-
-        line_ends = np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))
-        lengths = np.diff(line_ends, prepend=0)
-        long = lengths >= rule.min_words
-        self.first, self.lengths = (line_ends - lengths)[long], lengths[long]
-        self.tokens, self.bounds = words.shingle_sets(self.first, self.lengths, rule.width)
-        self.bands = _band_keys(self.tokens, self.bounds, *tune_bands(rule.threshold, rule.recall))
-
-        counts = np.maximum(np.diff(words.bounds) - rule.min_words + 1, 0)
-        self.windows, self.window_bounds = ranges(words.bounds[:-1], counts), bounds_of(counts)
-        width = min(rule.width, rule.min_words)
-        shingles = words.phrases(np.arange(len(words.hashes) - width + 1), width)
-        self.least = _sliding_minimum(shingles, rule.min_words - width + 1)[self.windows]
-
-    def keys(self) -> np.ndarray:
-        """Every band key, and each document's distinct window MinHashes."""
-        changed = run_starts(self.least) | run_starts(owners(self.window_bounds))
-        distinct, _ = as_sets(self.least[changed], bounds_of(sums(changed, self.window_bounds)))
-        return np.concatenate([self.bands.ravel(), distinct])
-
-    def colliding_paragraphs(self, counts: np.ndarray) -> pa.Table:
-        """The paragraphs with a band key that occurs again, given the count of each key."""
-        counts = counts.reshape(self.bands.shape)
-        band_bounds = np.arange(len(counts) + 1) * counts.shape[1]
-        in_small_bucket = (counts > 1) & (counts <= CROWDED_BUCKET)
-        columns = {
-            **self._located(self.first, self.lengths),
-            "digest": sums(self.tokens, self.bounds),
-            "tokens": list_array(self.tokens, self.bounds),
-            "bands": list_array(self.bands.ravel(), band_bounds, in_small_bucket.ravel()),
-            "crowded": (counts > CROWDED_BUCKET).any(axis=1),
-        }
-        return pa.table(columns).filter((counts > 1).any(axis=1))
-
-    def colliding_windows(self, counts: np.ndarray) -> pa.Table:
-        """The runs of windows whose MinHash another document has, with a full hash of each."""
-        windows = self.windows[counts > 1]
-        bounds = _consecutive(windows)
-        hashes = list_array(self.words.phrases(windows, self.rule.min_words), bounds)
-        lengths = np.diff(bounds) + self.rule.min_words - 1
-        return pa.table({**self._located(windows[bounds[:-1]], lengths), "windows": hashes})
-
-    def _located(self, first: np.ndarray, lengths: np.ndarray) -> dict:
-        row = np.searchsorted(self.words.bounds, first, side="right") - 1
-        start = first - self.words.bounds[row]
-        owner = {name: self.rows[name].take(row) for name in ("row_key", "rank")}
-        return {**owner, "start": start, "end": start + lengths}
-
-
-def _band_keys(tokens: np.ndarray, bounds: np.ndarray, bands: int, rows: int) -> np.ndarray:
-    """One key per set and band. Tokens are random already, so an odd factor permutes them well."""
-    tokens = tokens.astype(np.uint32)
-    factors = (mix(np.arange(1, bands * rows + 1)) | 1).astype(np.uint32).reshape(bands, rows)
-    keys = np.tile(mix(np.arange(1, bands + 1)), (len(bounds) - 1, 1))
-    for row in range(rows):
-        least = [np.minimum.reduceat(tokens * factor, bounds[:-1]) for factor in factors[:, row]]
-        keys = mix(keys + np.stack(least, axis=1))
-    return keys
-
-
-def _sliding_minimum(values: np.ndarray, length: int) -> np.ndarray:
-    covered = 1
-    while covered < length:
-        step = min(covered, length - covered)
-        values, covered = np.minimum(values[:-step], values[step:]), covered + step
-    return values
-
-
-def _consecutive(numbers: np.ndarray) -> np.ndarray:
-    """The bounds of the runs in which each number is one more than the last."""
-    return np.append(np.flatnonzero(run_starts(numbers - np.arange(len(numbers)))), len(numbers))
+        spans = F.collect_set(F.struct("start", "end")).alias("spans")
+        by_text = materialize(paragraphs.union(windows).groupBy("row_key").agg(spans))
+    release(suspects, windows, paragraphs)
+    return by_text
 
 
 def _colliding(docs: DataFrame, rule: PassageRule) -> DataFrame:
     """Paragraphs (with a digest) and runs of windows (without) that collide with any other."""
 
     def tally(block: pa.Table) -> Tally:
-        return tallied(_Signatures(part, rule).keys() for part in slices(block))
+        return tallied(Signatures(part, rule).keys() for part in slices(block))
 
     def select(block: pa.Table, reply: Reply) -> pa.Table:
-        parts = [_Signatures(part, rule) for part in slices(block)]
+        parts = [Signatures(part, rule) for part in slices(block)]
         count = reply.by_key(tallied(part.keys() for part in parts)[0])
-        paragraphs = [part.colliding_paragraphs(count(part.bands.ravel())) for part in parts]
+        paragraphs = [
+            part.colliding_paragraphs(count(part.bands.ravel()), CROWDED_BUCKET) for part in parts
+        ]
         windows = [part.colliding_windows(count(part.least)) for part in parts]
         table = pa.concat_tables(paragraphs + windows, promote_options="default")
         first_node = block["block"][0].as_py() << 32
@@ -219,6 +105,8 @@ def _colliding(docs: DataFrame, rule: PassageRule) -> DataFrame:
 
 
 def _later_windows(runs: DataFrame, min_words: int) -> DataFrame:
+    """(row_key, start, end) of the stretches of windows that a document of lower rank has too."""
+
     def tally(block: pa.Table) -> Tally:
         hashes, bounds = flattened(block["windows"])
         return reduced(hashes, block["rank"].to_numpy()[owners(bounds)], np.minimum)
@@ -229,7 +117,7 @@ def _later_windows(runs: DataFrame, min_words: int) -> DataFrame:
         first_rank = reply.by_key(tallied([hashes])[0])(hashes)
         later = np.flatnonzero(first_rank < block["rank"].to_numpy()[run])
         # Adding the run's number keeps the last window of one run apart from the first of the next.
-        pieces = _consecutive(later + run[later])
+        pieces = consecutive(later + run[later])
         first = later[pieces[:-1]]
         start = block["start"].to_numpy()[run[first]] + first - bounds[run[first]]
         end = start + np.diff(pieces) + min_words - 1
@@ -241,6 +129,10 @@ def _later_windows(runs: DataFrame, min_words: int) -> DataFrame:
 
 
 def _later_paragraphs(paragraphs: DataFrame, rule: PassageRule) -> DataFrame:
+    """(row_key, start, end) of the paragraphs whose cluster reaches a document of lower rank.
+
+    Paragraphs with equal shingle sets enter the join as one.
+    """
     ratio = as_fraction(rule.threshold)
     firsts = materialize(paragraphs.groupBy("digest").agg(F.min("node").alias("node")))
     sets = materialize(
@@ -271,6 +163,7 @@ def _later_paragraphs(paragraphs: DataFrame, rule: PassageRule) -> DataFrame:
 
 
 def _by_rarity(sets: DataFrame, rule: PassageRule) -> DataFrame:
+    """The sets with their tokens in the order of `rarest_first`, counted among these sets."""
     ratio = as_fraction(rule.threshold)
 
     def tally(block: pa.Table) -> Tally:
@@ -284,38 +177,3 @@ def _by_rarity(sets: DataFrame, rule: PassageRule) -> DataFrame:
     blocks = Blocks(sets.select("node", "size", "tokens"), 8 * F.col("size"))
     frequencies = blocks.combine(blocks.ask(tally), np.add)
     return blocks.revisit([frequencies], reorder, "node long, size long, tokens array<long>")
-
-
-def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    remaining, removed = [], []
-    for part in slices(pa.table({"text": texts, "spans": spans})):
-        words = Words(part["text"])
-        raw_texts = part["text"].cast(pa.binary()).to_pylist()
-        for row, (raw, found) in enumerate(zip(raw_texts, part["spans"].to_pylist())):
-            removed.append(_merged_spans(found or []))
-            own = words.starts[words.bounds[row] : words.bounds[row + 1]] - words.offsets[row]
-            remaining.append(raw and _without_spans(raw, np.append(own, len(raw)), removed[-1]))
-    columns = [pa.array(remaining, pa.binary()).view(pa.string()), pa.array(removed, _SPANS)]
-    return pa.StructArray.from_arrays(columns, ["text", "removed"])
-
-
-def _merged_spans(spans: list[dict]) -> list[tuple[int, int]]:
-    merged: list[tuple[int, int]] = []
-    for start, end in sorted((span["start"], span["end"]) for span in spans):
-        if merged and start <= merged[-1][1]:
-            merged[-1] = merged[-1][0], max(merged[-1][1], end)
-        else:
-            merged.append((start, end))
-    return merged
-
-
-def _without_spans(raw: bytes, word_starts: np.ndarray, spans: list[tuple[int, int]]) -> bytes:
-    """Close each gap with a line feed if it held one, else with a space."""
-    pieces, resume = [], 0
-    for start, end in spans:
-        kept = raw[resume : word_starts[start]].rstrip()
-        gap = raw[resume + len(kept) : word_starts[end]]
-        resume = word_starts[end]
-        between = start > 0 and resume < len(raw)
-        pieces += [kept, (b"\n" if b"\n" in gap else b" ") if between else b""]
-    return b"".join([*pieces, raw[resume:]])

@@ -7,7 +7,8 @@ from itertools import accumulate, combinations
 import pytest
 
 from starwake.llm import substring_dedup
-from starwake.llm.substring_dedup import cut_repeats, remove_repeats, tune_bands
+from starwake.llm.minhash import tune_bands
+from starwake.llm.substring_dedup import cut_repeats, remove_repeats
 from tests.llm.corpus import (
     as_bag,
     documents,
