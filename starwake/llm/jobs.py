@@ -8,7 +8,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwake.llm.chat_layouts import gather_turns
+from starwake.llm.chat_template import format_chats
 from starwake.llm.decontamination import contamination
+from starwake.llm.fingerprints import with_fingerprints
 from starwake.llm.folds import in_fold
 from starwake.llm.html_extraction import extract_main_text
 from starwake.llm.jaccard_join import jaccard_join
@@ -36,9 +39,9 @@ LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.15, "es": 0.15, "fr": 0.15}
 OTHER_LANGUAGE_WEIGHT = 0.05
 
 
-def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table of a source."""
-    return spark.read.parquet(f"{source}/{name}.parquet")
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def page_texts(spark: SparkSession, source: str) -> DataFrame:
@@ -55,10 +58,8 @@ def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
     """How many words of each document are benchmark text, and a digest of the items."""
-    report = contamination(
-        *(read_table(spark, source, name) for name in ("documents", "benchmark"))
-    )
-    return report.select(
+    docs, benchmark = read_table(spark, source, "documents"), read_table(spark, source, "benchmark")
+    return contamination(docs, benchmark).select(
         "doc_id",
         "n_words",
         "n_hit",
@@ -68,6 +69,11 @@ def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's fingerprint, which is equal for equal paragraphs in any order."""
+    return with_fingerprints(read_table(spark, source, "documents")).select("doc_id", "fingerprint")
+
+
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
     """Each document's toxicity, judged by the common threshold and by that of its language."""
     judged = judge_toxicity(read_table(spark, source, "documents"), *toxicity_model(spark, source))
@@ -87,6 +93,13 @@ def training_mix(spark: SparkSession, source: str) -> DataFrame:
     return mix(read_table(spark, source, "documents"), recipe())
 
 
+def formatted_conversations(spark: SparkSession, source: str) -> DataFrame:
+    """Each conversation as training text with a loss mask; a long one in parts that add up."""
+    records = gather_turns(read_table(spark, source, "conversations"))
+    chats = format_chats(records.withColumn("record", F.struct("turns")))
+    return chats.select("conv_id", "part", "formatted", "loss_spans")
+
+
 def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
     """Each document's probability under a context tree and under word counts alone."""
     docs, held_out = read_table(spark, source, "documents"), in_fold(*LANGUAGE_MODEL_HELD_OUT)

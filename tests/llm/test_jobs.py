@@ -9,6 +9,8 @@ import duckdb
 import pytest
 
 from starwake.llm import jobs
+from starwake.llm.__main__ import main
+from starwake.llm.chat_template import Template
 from starwake.plain_sql import sql_for
 from tests.compare import assert_same_rows
 from tests.plans import assert_scalable, plan_of
@@ -54,3 +56,22 @@ def test_every_page_gives_its_article_and_no_footer(spark, source):
     rows = jobs.page_texts(spark, source).collect()
     assert len(rows) == len(read_rows(source, "pages"))
     assert all(0 < len(row.text) == row.n_chars and "©" not in row.text for row in rows)
+
+
+def test_the_command_line_saves_conversations_that_read_back(spark, source, tmp_path):
+    main(["formatted_conversations", source, "--save", str(tmp_path / "chats")])
+    chats = spark.read.parquet(str(tmp_path / "chats")).orderBy("conv_id", "part").collect()
+
+    given = sorted(tuple(row.values()) for row in read_rows(source, "conversations"))
+    found = [(row.conv_id, *turn) for row in chats for turn in Template().parse(row.formatted)]
+    assert found == [(conv_id, role, text or "") for conv_id, _, role, text in given]
+
+
+def test_documents_share_a_fingerprint_if_they_share_their_lines(spark, source):
+    rows = jobs.document_fingerprints(spark, source).collect()
+    prints = {doc_id: bytes(lanes) for doc_id, lanes in rows}
+    pairs = {
+        (tuple(sorted(filter(None, (row["text"] or "").split("\n")))), prints[row["doc_id"]])
+        for row in read_rows(source, "documents")
+    }
+    assert len(pairs) == len(dict(pairs)) == len(set(prints.values())) < len(prints)
