@@ -7,6 +7,9 @@ read back, so a lost executor costs part of one stage. All stages but the last k
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starwake.llm.decontamination import drop_contaminated
@@ -15,7 +18,9 @@ from starwake.llm.jobs import read_table, recipe, toxicity_model
 from starwake.llm.mixing import mix
 from starwake.llm.substring_dedup import remove_repeats
 from starwake.llm.toxicity import drop_toxic
+from starwake.session import build_session
 from starwake.sources.scratch import materialize, release, short_lived_shuffles
+from starwake.sources.warehouse import Warehouse
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,3 +84,38 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             before, docs = docs, materialize(stage(spark, docs, sf_dir))
             release(before)
     return docs
+
+
+def run_into(spark: SparkSession, source: str, target: str) -> dict[str, DataFrame]:
+    """Like `run`, but keep each stage's result as a table of the warehouse `target`.
+
+    Stages that have their table are skipped, so a run that died goes on where it stopped. A target
+    therefore belongs to one corpus. Return the results by the name of their stage.
+    """
+    warehouse = Warehouse(spark, target)
+    if warehouse.note("corpus") not in (None, source):
+        raise ValueError(f"{target} holds the stages of another corpus, {warehouse.note('corpus')}")
+    warehouse.set_note("corpus", source)
+
+    docs, results = read_table(spark, source, "documents"), {}
+    with short_lived_shuffles(spark):
+        for name, stage in STAGES:
+            if not warehouse.holds(name):
+                warehouse.replace(name, stage(spark, docs, source))
+            docs = results[name] = warehouse.table(name)
+    return results
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage left."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="the folder with documents, labels and benchmark")
+    parser.add_argument("target", help="the warehouse that keeps the result of each stage")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    for name, rows in run_into(spark, options.source, options.target).items():
+        print(f"{name}: {rows.count():,} rows")
+
+
+if __name__ == "__main__":
+    main()
