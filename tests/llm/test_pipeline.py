@@ -56,3 +56,23 @@ def test_stage_by_stage(spark, source):
 
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_source(spark, tmp_path, [])).collect() == []
+
+
+def test_a_run_that_died_goes_on_where_it_stopped(spark, tmp_path, target, monkeypatch, capsys):
+    source, calls = write_source(spark, tmp_path, list(CLEAN.items())[:10]), []
+
+    def drop_first(spark, docs, source):
+        calls.append(docs.count())
+        if len(calls) == 2:
+            raise ConnectionError
+        return docs.orderBy("doc_id").offset(1)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("one", drop_first), ("two", drop_first)])
+    with pytest.raises(ConnectionError):
+        corpus_pipeline.main([source, target])
+    corpus_pipeline.main([source, target])
+
+    assert calls == [10, 9, 9]
+    assert capsys.readouterr().out == "one: 9 rows\ntwo: 8 rows\n"
+    with pytest.raises(ValueError, match="another corpus"):
+        corpus_pipeline.run_into(spark, f"{source}/other", target)
