@@ -70,9 +70,8 @@ def discover_themes(snapshot: DataFrame) -> Themes:
     model = model.where("weight > 0")
     joined = materialize(_overlapping_joined(model, weighed(model), term_count))
     named = materialize(_numbered(joined, term_count))
-    strongest = _ranked_themes(weighed(named)).select(
-        "version", F.col("themes")[0].alias("theme_no")
-    )
+    ranked = _ranked_themes(weighed(named))
+    strongest = ranked.select("version", F.col("themes")[0].alias("theme_no"))
     members = repos.join(strongest, "version", "left").fillna(0, ["theme_no"])
     weight = (F.col("weight") / _SCALE).alias("weight")
     return Themes(
@@ -171,10 +170,8 @@ def _overlapping_joined(model: DataFrame, weighed: DataFrame, term_count: int) -
 def _numbered(model: DataFrame, term_count: int) -> DataFrame:
     """Number the themes of two terms or more from 1, the most mentioned first."""
     sizes = model.groupBy("theme").agg(F.sum("repos").alias("uses"), F.count("*").alias("terms"))
-    places = (
-        with_place(sizes.where("terms > 1"), [F.desc("uses"), "theme"]).select("theme", "place")
-    )
-    placed = lookup_join(model, places, "theme", "term_id", term_count)
+    ranked = with_place(sizes.where("terms > 1"), [F.desc("uses"), "theme"])
+    placed = lookup_join(model, ranked.select("theme", "place"), "theme", "term_id", term_count)
     return placed.select("term_id", "term", F.col("place").cast("int").alias("theme"), "weight")
 
 

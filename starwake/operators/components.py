@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwake.operators.skew import lookup_join
-from starwake.sources.scratch import materialize_counted
+from starwake.sources.scratch import materialize_counted, release
 
 
 def connected_components(edges: DataFrame) -> tuple[DataFrame, int]:
@@ -26,7 +26,9 @@ def connected_components(edges: DataFrame) -> tuple[DataFrame, int]:
     while edge_count:
         merged, vertex_count = materialize_counted(_merge_into_neighbours(edges, seed=len(passes)))
         passes.append((merged, vertex_count))
-        edges, edge_count = materialize_counted(_contract(edges, merged, vertex_count))
+        contracted, edge_count = materialize_counted(_contract(edges, merged, vertex_count))
+        release(edges)
+        edges = contracted
 
     if not passes:
         return edges.toDF("vertex", "component"), 0

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starwake.functions.text import distinct_terms
 from starwake.operators.classify import with_label
 from starwake.operators.skew import lookup_join
-from starwake.sources.scratch import materialize, materialize_counted
+from starwake.sources.scratch import materialize, materialize_counted, release
 
 
 class Expansion(NamedTuple):
@@ -51,12 +51,14 @@ def expand_labels(
         pointing = _pointing_terms(tallies.where(F.col("repos") >= min_repos), min_share)
         undecided = others.drop("label").join(moved, "repo_id", "left_anti")
         decided = undecided.join(_majorities(undecided, pointing, term_count), "repo_id")
+        moved_before = moved
         moved, newly_moved = materialize_counted(
             moved.unionByName(decided.withColumn("changed_in_round", F.lit(number))),
             where=F.col("changed_in_round") == number,
         )
         if not newly_moved:
             break
+        release(moved_before)
 
     labels = (
         repos.select("repo_id", F.col("label").alias("initial_label"))

@@ -111,9 +111,8 @@ def counted_observations(hits: DataFrame) -> DataFrame:
 
     Only the winners are shuffled whole; the hits are counted on their keys alone.
     """
-    counts = distinct_hits(hits, "repo_id").groupBy(*OBSERVATION_KEY).agg(
-        F.count("*").alias("hits")
-    )
+    keys = distinct_hits(hits, "repo_id")
+    counts = keys.groupBy(*OBSERVATION_KEY).agg(F.count("*").alias("hits"))
     winners = observations(hits).withColumn("fingerprint", fingerprint())
     return winners.join(counts, list(OBSERVATION_KEY))
 

@@ -6,6 +6,7 @@ import functools
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -18,6 +19,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_short_lived: ContextVar[list[DataFrame]] = ContextVar("short_lived")
 
 
 @functools.cache
@@ -56,6 +58,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     files.remove_at_exit(spark, folder)
     stored = spark.read.schema(rows.schema).parquet(folder)
     _folder_of[stored] = folder
+    _short_lived.get([]).append(stored)
     return stored
 
 
@@ -73,6 +76,18 @@ def release(*tables: DataFrame) -> None:
             files.remove_now(table.sparkSession, folder)
 
 
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """Release what this thread materializes within the block when that ends, also by an error."""
+    made: list[DataFrame] = []
+    before = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(before)
+        release(*made)
+
+
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """Within this block, have Spark drop the shuffle files of a query as soon as it ends.

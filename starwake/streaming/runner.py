@@ -12,6 +12,7 @@ from starwake.functions.instants import day_of
 from starwake.operators.reduce import distinct_values
 from starwake.sources.datasets import read_checked, spread, stream_dataset
 from starwake.sources.schemas import RAW, Table
+from starwake.sources.scratch import short_lived_tables
 from starwake.sources.warehouse import Warehouse, Write
 
 
@@ -23,8 +24,9 @@ class StreamStateError(RuntimeError):
 class HitStream:
     """A streaming job over the raw layer.
 
-    `fold` adds one batch of raw rows to the warehouse and must commit at most once. `result` is
-    the table that the job is run for. `settings` are the parameters that stored state depends on.
+    `fold` adds one batch of raw rows to the warehouse and must commit at most once; what it
+    materializes is released after the batch. `result` is the table that the job is run for.
+    `settings` are the parameters that stored state depends on.
     """
 
     name: str
@@ -76,7 +78,8 @@ class HitStream:
             )
         if progress is None or batch_id > progress["batch"]:
             warehouse.set_note(self.name, {"identity": identity, "batch": batch_id})
-            self.fold(warehouse, spread(batch))
+            with short_lived_tables():
+                self.fold(warehouse, spread(batch))
 
 
 def days_of(rows: DataFrame, column: str) -> list[str]:

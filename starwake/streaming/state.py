@@ -45,9 +45,8 @@ class LiveRows:
         further parts that the rows supersede.
         """
         rows = rows.select(*self._table.columns).unionByName(self._carried)
-        part = F.lit(self._part) if other_part is None else F.coalesce(
-            other_part, F.lit(self._part)
-        )
+        own_part = F.lit(self._part)
+        part = own_part if other_part is None else F.coalesce(other_part, own_part)
         return Write(self._table.name, rows, part, {self._part, RECENT_PART, *replacing})
 
 

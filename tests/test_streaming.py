@@ -204,3 +204,11 @@ def test_one_hit_neither_shuffles_nor_rewrites_the_state(
         write_tables(source, raw_repos=[hit(day(1), seq, 7, stars=stars)])
         assert_matches_sql(stream(spark, source, target), source, stream.__name__)
     assert 0 < sum(moved) < 300
+
+
+@pytest.mark.parametrize("stream", [stream_daily_category_totals, stream_run_monitor])
+def test_a_batch_leaves_nothing_in_the_shared_folder(spark, tmp_path, target, stream):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    stream(spark, write_tables(tmp_path, raw_repos=[hit(day(1), 1, 1)]), target)
+    assert set(shared.iterdir()) == before

@@ -133,6 +133,18 @@ def test_release_removes_only_what_materialize_made(spark, tmp_path):
     assert [path.exists() for path in paths] == [True, False]
 
 
+def test_a_block_releases_its_own_tables_even_if_it_fails(spark):
+    def first_file(rows) -> Path:
+        return Path(rows.inputFiles()[0].removeprefix("file://"))
+
+    paths = [first_file(scratch.materialize(spark.range(1)))]
+    with pytest.raises(ConnectionError), scratch.short_lived_tables():
+        paths.append(first_file(scratch.materialize(spark.range(1))))
+        raise ConnectionError
+    paths.append(first_file(scratch.materialize(spark.range(1))))
+    assert [path.exists() for path in paths] == [True, False, True]
+
+
 def test_intermediates_go_to_the_shared_folder(spark):
     stored, even = scratch.materialize_counted(spark.range(5), where=F.col("id") % 2 == 0)
     assert (stored.count(), even) == (5, 3)
