@@ -24,7 +24,7 @@ from starwake.llm.blocks import Blocks, Reply, Tally, tallied
 from starwake.llm.components import relabelled
 from starwake.llm.linking import as_fraction, cluster, with_sides
 from starwake.llm.prefixes import least_overlap, prefix_postings, rare_prefixes, rarest_first
-from starwake.llm.rows import doc_id, row_key, spare_name, text_or_empty, whole_row
+from starwake.llm.rows import apart, doc_id, row_key, text_or_empty
 from starwake.llm.words import Words
 from starwake.sources.scratch import materialize, release, short_lived_shuffles
 
@@ -84,12 +84,13 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.7
 
     Of rows that repeat both id and text, one stays. Wordless texts are nobody's duplicates.
     """
-    key, place = spare_name(docs, "key"), spare_name(docs, "place")
-    losers = jaccard_join(docs, width, threshold).members.where("NOT keep")
-    in_key = Window.partitionBy(key).orderBy(F.xxhash64(whole_row(docs).cast("string")))
-    numbered = docs.withColumn(key, row_key()).withColumn(place, F.row_number().over(in_key))
-    once = numbered.where(F.col(place) == 1)
-    return once.join(losers.select(F.col("row_key").alias(key)), key, "left_anti").drop(key, place)
+    by_key = jaccard_join(docs, width, threshold).members.groupBy("row_key", "keep").count()
+    affected = materialize(by_key.where("NOT keep OR count > 1"))
+    suspects, rest = apart(docs, affected)
+    in_key = Window.partitionBy("row_key").orderBy(F.xxhash64(F.col("doc").cast("string")))
+    once = suspects.withColumn("place", F.row_number().over(in_key)).where("place = 1")
+    kept = once.drop("place").join(affected.where("NOT keep"), "row_key", "left_anti")
+    return kept.union(rest).select("doc.*")
 
 
 def _profiles(docs: DataFrame, width: int, ratio: Fraction, orders: int) -> DataFrame:

@@ -11,6 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwake.llm.words import WORD_PATTERN
+from starwake.operators.sieve import Sieve
+from starwake.sources.scratch import materialize
+
+# With more keys than this, a sieve lets so many other rows through that it is not worth its scan.
+MAX_SIEVE_KEYS = 50_000_000
 
 
 def doc_id() -> Column:
@@ -48,22 +53,36 @@ def spare_name(rows: DataFrame, stem: str) -> str:
     return name
 
 
+def apart(docs: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split documents into those whose row_key the stored table `listed` may have, and the rest.
+
+    Both come as (row_key, doc), with all columns in the struct doc. Only the first need a join, so
+    the texts of the rest stay where they are.
+    """
+    keyed = docs.select(row_key(), whole_row(docs).alias("doc"))
+    if listed.count() > MAX_SIEVE_KEYS:
+        return keyed, keyed.limit(0)
+    sieve = Sieve(listed, "row_key")
+    return sieve.passed(keyed), sieve.rest(keyed)
+
+
 def beside(docs: DataFrame, results: DataFrame) -> tuple[DataFrame, str]:
     """Give each document the row of `results` with its row_key, or null, as one struct column.
 
-    `results` has one row per key. Return the rows and the name of that column.
+    `results` is stored and has one row per key. Return the rows and the name of that column.
     """
-    key, found = spare_name(docs, "key"), spare_name(docs, "found")
+    found = spare_name(docs, "found")
     fields = F.struct(*(name for name in results.columns if name != "row_key"))
-    packed = results.select(F.col("row_key").alias(key), fields.alias(found))
-    return docs.withColumn(key, row_key()).join(packed, key, "left").drop(key), found
+    suspects, rest = apart(docs, results)
+    joined = suspects.join(results.select("row_key", fields.alias(found)), "row_key", "left")
+    return joined.unionByName(rest, allowMissingColumns=True).select("doc.*", found), found
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose row_key is not in `unwanted`."""
-    key = spare_name(docs, "key")
-    keys = unwanted.select(F.col("row_key").alias(key))
-    return docs.withColumn(key, row_key()).join(keys, key, "left_anti").drop(key)
+    keys = materialize(unwanted.select("row_key"))
+    suspects, rest = apart(docs, keys)
+    return suspects.join(keys, "row_key", "left_anti").union(rest).select("doc.*")
 
 
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Word hashing, the block exchange and connected components."""
+"""Word hashing, the block exchange, connected components, and joining results to texts."""
 
 from __future__ import annotations
 
@@ -12,9 +12,20 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starwake.llm import blocks, components
+from starwake.llm.rows import beside, row_key, without
 from starwake.llm.words import Words
 from starwake.sources.datasets import small_table
-from tests.llm.corpus import documents, groups_of, sentence, shingles, words_of
+from starwake.sources.scratch import materialize
+from tests.llm.corpus import (
+    as_bag,
+    documents,
+    groups_of,
+    sentence,
+    shingles,
+    with_clashes,
+    words_of,
+)
+from tests.plans import rows_shuffled
 
 TEXTS = st.lists(st.none() | st.text("aAbÉé😀\0 \t\n\x0b\x1c\xa0", max_size=60), max_size=6)
 
@@ -86,3 +97,19 @@ def test_components_of_a_chain_a_star_and_scattered_links(spark, monkeypatch, li
     assert set(found) == {node for link in links for node in link}
     for node, label in found.items():
         assert {other for other in found if found[other] == label} == groups[node]
+
+
+@pytest.mark.parametrize("max_keys", [0, 1_000], ids=["plain join", "sieve"])
+def test_only_texts_with_a_result_are_shuffled(spark, as_if_large, monkeypatch, max_keys):
+    monkeypatch.setattr("starwake.llm.rows.MAX_SIEVE_KEYS", max_keys)
+    rows = [(n, sentence(n, 5)) for n in range(500)] + [(7, sentence(7, 5)), (None, None)]
+    docs = materialize(with_clashes(documents(spark, rows)))
+    results = materialize(docs.where("doc_id < 10").select(row_key(), "doc_id").distinct())
+    kept, (paired, found) = without(docs, results), beside(docs, results)
+
+    assert kept.dtypes == paired.drop(found).dtypes == docs.dtypes
+    assert as_bag(kept.collect()) == as_bag(docs.where("doc_id >= 10 OR doc_id IS NULL").collect())
+    expected = [(n, n if n in range(10) else None) for n, _ in rows]
+    assert as_bag(paired.select("doc_id", f"{found}.doc_id").collect()) == as_bag(expected)
+    for result in (kept, paired):
+        assert (rows_shuffled(result) < 100) == (max_keys > 0)
