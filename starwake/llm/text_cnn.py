@@ -16,7 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from starwake.llm.arrays import as_sets, bounds_of, mix, owners, ranges, reduced, slices
+from starwake.llm.arrays import as_sets, bounds_of, mix, ranges, reduced, slices
 from starwake.llm.words import Words, hash_ranges
 
 STEM_BYTES = (4, 5, 6, 7)
@@ -122,9 +122,7 @@ class TextCnn:
 
 def train(texts: pa.Array | pa.ChunkedArray, labels: np.ndarray, shape: Architecture) -> TextCnn:
     """Fit a network to texts labelled 0 or 1. Without both labels it learns only their share."""
-    pieces, words, bounds = _encode_all(texts, shape.hash_bits)
-    rows, buckets = pd.factorize(pieces.ravel())
-    rows = rows.astype(np.int32).reshape(pieces.shape)
+    (rows, words, bounds), buckets = _encode_all(texts, shape.hash_bits)
     random = np.random.default_rng(shape.seed)
     model = _untrained(buckets, (labels.sum() + 0.5) / (len(labels) + 5), shape, random)
     if len(set(labels)) < 2:
@@ -162,15 +160,29 @@ def _encode(texts: pa.ChunkedArray, hash_bits: int) -> _Encoded:
     return _Encoded(pieces & (2**hash_bits - 1), codes.astype(np.int32), words.bounds)
 
 
-def _encode_all(texts: pa.Array | pa.ChunkedArray, hash_bits: int) -> _Encoded:
-    columns = [part["text"] for part in slices(pa.table({"text": texts}))] or [texts]
-    parts = [_encode(column, hash_bits) for column in columns]
+def _encode_all(texts: pa.Array | pa.ChunkedArray, hash_bits: int) -> tuple[_Encoded, np.ndarray]:
+    """Encode with embedding rows as pieces, and list the bucket of each row.
+
+    Rows are numbered slice by slice, so the wide hashes of all texts are never held at once.
+    """
+    buckets, parts = np.zeros(0, np.int64), []
+    for column in [part["text"] for part in slices(pa.table({"text": texts}))] or [texts]:
+        pieces, words, bounds = _encode(column, hash_bits)
+        codes, own = pd.factorize(pieces.ravel())
+        places = pd.Index(own).get_indexer(buckets)
+        rows = np.full(len(own), -1, np.int32)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = np.flatnonzero(rows < 0)
+        rows[new] = len(buckets) + np.arange(len(new))
+        buckets = np.append(buckets, own[new])
+        parts.append(_Encoded(rows[codes].reshape(pieces.shape), words, bounds))
     firsts = bounds_of([len(part.pieces) for part in parts]).tolist()
-    return _Encoded(
+    encoded = _Encoded(
         np.vstack([part.pieces for part in parts]),
         np.concatenate([part.words + first for part, first in zip(parts, firsts)]),
         bounds_of(np.concatenate([np.diff(part.bounds) for part in parts])),
     )
+    return encoded, buckets
 
 
 def _untrained(
@@ -197,7 +209,8 @@ def _association(rows: np.ndarray, bounds: np.ndarray, labels: np.ndarray, size:
     the likelihood ratio must outweigh the number of buckets that were tried.
     """
     rows, bounds = as_sets(rows, bounds)
-    texts, ones = np.bincount(rows, None, size), np.bincount(rows, labels[owners(bounds)], size)
+    in_ones = rows[np.repeat(labels == 1, np.diff(bounds))]
+    texts, ones = np.bincount(rows, None, size), np.bincount(in_ones, None, size)
     base = (ones.sum() + 1) / (texts.sum() + 2)
     share = (ones + base) / (texts + 1)
     evidence = ones * np.log(share / base) + (texts - ones) * np.log((1 - share) / (1 - base))
