@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starwake.llm.arrays import counted, raw_bytes, reduced, run_starts, slices
+from starwake.llm.batches import rebatched
 from starwake.operators.skew import shuffle_partitions
 
 BLOCK_BYTES = 8 << 20
@@ -101,14 +102,13 @@ class Blocks:
             starts = np.flatnonzero(run_starts(shard))
             bounds = np.append(starts, len(keys))
             low_bytes = keys[order].view(np.uint8).reshape(-1, 8)[:, :key_bytes]
-            return pa.table(
-                {
-                    "block": pa.repeat(block["block"][0], len(starts)),
-                    "shard": shard[starts].astype(np.int32),
-                    "keys": _packed(low_bytes, bounds),
-                    "values": _packed(values[order].astype(value_type), bounds),
-                }
-            )
+            columns = {
+                "block": pa.repeat(block["block"][0], len(starts)),
+                "shard": shard[starts].astype(np.int32),
+                "keys": _packed(low_bytes, bounds),
+                "values": _packed(values[order].astype(value_type), bounds),
+            }
+            return rebatched(pa.table(columns))
 
         schema = "block int, shard int, keys binary, values binary"
         packed = self._grouped(self._rows, "block").applyInArrow(pack, schema)
@@ -169,7 +169,7 @@ class Blocks:
                 received["values"].filter(topics == topic) for topic in range(len(value_types))
             ]
             values = [raw_bytes(column)[0].view(kind) for column, kind in zip(packed, value_types)]
-            return finish(block, *(Reply(each, shards) for each in values))
+            return rebatched(finish(block, *(Reply(each, shards) for each in values)))
 
         tagged = [each.rows.withColumn("topic", F.lit(topic)) for topic, each in enumerate(answers)]
         received = self._grouped(reduce(DataFrame.union, tagged), "block")
@@ -232,4 +232,5 @@ def _unpacked_keys(asked: pa.Table, key_bytes: int) -> tuple[np.ndarray, np.ndar
 
 
 def _answers(asked: pa.Table, values: np.ndarray, bounds: np.ndarray) -> pa.Table:
-    return asked.select(["block", "shard"]).append_column("values", [_packed(values, bounds)])
+    answers = asked.select(["block", "shard"]).append_column("values", [_packed(values, bounds)])
+    return rebatched(answers)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwake.llm.arrays import bounds_of, list_array, mix, owners, ranges, slices, sums
+from starwake.llm.batches import small_batches
 from starwake.llm.blocks import Blocks, Reply, Tally, tallied
 from starwake.llm.components import relabelled
 from starwake.llm.linking import as_fraction, cluster, with_sides
@@ -61,7 +62,7 @@ def jaccard_join(
     another, and ties for keep go by row_key. Other columns are ignored; no rows give no rows.
     """
     ratio = as_fraction(threshold)
-    with short_lived_shuffles(docs.sparkSession):
+    with short_lived_shuffles(docs.sparkSession), small_batches(docs.sparkSession):
         profiles = materialize(_profiles(docs, width, ratio, orders))
         possible = profiles.where(F.col("digest").isNotNull())
         firsts = materialize(

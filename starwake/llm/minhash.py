@@ -24,7 +24,7 @@ from starwake.llm.arrays import (
     run_starts,
     sums,
 )
-from starwake.llm.words import Words
+from starwake.llm.words import Words, hash_phrases
 
 
 @dataclass(frozen=True)
@@ -52,11 +52,15 @@ def tune_bands(threshold: float, recall: float, max_hashes: int = 128) -> tuple[
 
 
 class Signatures:
-    """The band keys of some documents' long paragraphs, and the MinHashes of their windows."""
+    """The band keys of some documents' long paragraphs, and the MinHashes of their windows.
+
+    A task holds these for a whole block, so of the words only their hashes are kept.
+    """
 
     def __init__(self, rows: pa.Table, rule: PassageRule):
         self.rows, self.rule = rows, rule
-        self.words = words = Words(rows["text"])
+        words = Words(rows["text"])
+        self.word_hashes, self.word_bounds = words.hashes, words.bounds
 
         line_ends = np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))
         lengths = np.diff(line_ends, prepend=0)
@@ -66,10 +70,10 @@ class Signatures:
         self.bands = _band_keys(self.tokens, self.bounds, *tune_bands(rule.threshold, rule.recall))
 
         counts = np.maximum(np.diff(words.bounds) - rule.min_words + 1, 0)
-        self.windows, self.window_bounds = ranges(words.bounds[:-1], counts), bounds_of(counts)
+        self.window_bounds = bounds_of(counts)
         width = min(rule.width, rule.min_words)
         shingles = words.phrases(np.arange(len(words.hashes) - width + 1), width)
-        self.least = _sliding_minimum(shingles, rule.min_words - width + 1)[self.windows]
+        self.least = _sliding_minimum(shingles, rule.min_words - width + 1)[self._windows()]
 
     def keys(self) -> np.ndarray:
         """Every band key, and each document's distinct window MinHashes."""
@@ -96,15 +100,18 @@ class Signatures:
 
     def colliding_windows(self, counts: np.ndarray) -> pa.Table:
         """The runs of windows whose MinHash another document has, with a full hash of each."""
-        windows = self.windows[counts > 1]
+        windows = self._windows()[counts > 1]
         bounds = consecutive(windows)
-        hashes = list_array(self.words.phrases(windows, self.rule.min_words), bounds)
+        hashes = list_array(hash_phrases(self.word_hashes, windows, self.rule.min_words), bounds)
         lengths = np.diff(bounds) + self.rule.min_words - 1
         return pa.table({**self._located(windows[bounds[:-1]], lengths), "windows": hashes})
 
+    def _windows(self) -> np.ndarray:
+        return ranges(self.word_bounds[:-1], np.diff(self.window_bounds))
+
     def _located(self, first: np.ndarray, lengths: np.ndarray) -> dict:
-        row = np.searchsorted(self.words.bounds, first, side="right") - 1
-        start = first - self.words.bounds[row]
+        row = np.searchsorted(self.word_bounds, first, side="right") - 1
+        start = first - self.word_bounds[row]
         owner = {name: self.rows[name].take(row) for name in ("row_key", "rank")}
         return {**owner, "start": start, "end": start + lengths}
 

@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwake.llm.arrays import consecutive, flattened, list_array, owners, reduced, slices
+from starwake.llm.batches import small_batches
 from starwake.llm.blocks import Blocks, Reply, Tally, tallied
 from starwake.llm.components import relabelled
 from starwake.llm.cutting import cut_spans
 from starwake.llm.linking import as_fraction, cluster
 from starwake.llm.minhash import PassageRule, Signatures
 from starwake.llm.prefixes import prefix_postings, rare_prefixes, rarest_first
-from starwake.llm.rows import beside, doc_id, row_key, spare_name, text_or_empty, whole_row
+from starwake.llm.rows import apart, beside, doc_id, row_key, spare_name, text_or_empty, whole_row
 from starwake.sources.scratch import materialize, release, short_lived_shuffles
 
 # The paragraphs of a larger band bucket meet by their rarest shingles instead, which loses no
@@ -44,10 +45,8 @@ def cut_repeats(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame
     document, or between rows with the same id, stay. Null ids count as one id after all others.
     Long texts are searched whole, and no rows give no rows.
     """
-    rows, found = beside(docs, repeated_spans(docs, rule))
-    affected_text = F.when(F.col(found).isNotNull(), text_or_empty())
-    rows = rows.withColumn(found, cut_spans(affected_text, F.col(found)["spans"]))
-    removed = F.col(found)["removed"]
+    rows, found = beside(docs, _cut_texts(docs, rule))
+    removed = F.coalesce(F.col(found)["removed"], F.array())
     n_removed = F.aggregate(removed, F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     text = F.coalesce(F.col(found)["text"], "text")
     return rows.withColumns({"text": text, "n_removed": n_removed, "removed": removed}).drop(found)
@@ -73,7 +72,7 @@ def repeated_spans(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFr
     The rows are stored, so adaptive execution can split a hot key when texts are joined to them.
     """
     rank = F.coalesce(doc_id(), F.lit(2**63 - 1)).alias("rank")
-    with short_lived_shuffles(docs.sparkSession):
+    with short_lived_shuffles(docs.sparkSession), small_batches(docs.sparkSession):
         suspects = materialize(_colliding(docs.select(row_key(), rank, text_or_empty()), rule))
         windows = materialize(_later_windows(suspects.where("digest IS NULL"), rule.min_words))
         paragraphs = _later_paragraphs(suspects.where("digest IS NOT NULL"), rule)
@@ -83,6 +82,21 @@ def repeated_spans(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFr
     return by_text
 
 
+def _cut_texts(docs: DataFrame, rule: PassageRule) -> DataFrame:
+    """(row_key, text, removed) for each text with repeats.
+
+    The rows are stored, so the texts reach Python in small batches wherever the result is used.
+    """
+    spans = repeated_spans(docs, rule)
+    suspects, _ = apart(docs.select(doc_id(), text_or_empty()), spans)
+    texts = suspects.select("row_key", "doc.text").dropDuplicates(["row_key"])
+    cut = texts.join(spans, "row_key").withColumn("cut", cut_spans(F.col("text"), F.col("spans")))
+    with short_lived_shuffles(docs.sparkSession), small_batches(docs.sparkSession):
+        stored = materialize(cut.select("row_key", "cut.*"))
+    release(spans)
+    return stored
+
+
 def _colliding(docs: DataFrame, rule: PassageRule) -> DataFrame:
     """Paragraphs (with a digest) and runs of windows (without) that collide with any other."""
 

@@ -16,7 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from starwake.llm.arrays import as_sets, bounds_of, mix, ranges, reduced, slices
+from starwake.llm.arrays import bounds_of, mix, ranges, reduced, slices
 from starwake.llm.words import Words, hash_ranges
 
 STEM_BYTES = (4, 5, 6, 7)
@@ -129,7 +129,7 @@ def train(texts: pa.Array | pa.ChunkedArray, labels: np.ndarray, shape: Architec
         return model
     for piece in range(_PIECES):
         model.embeddings[:, piece % shape.dimensions] += _association(
-            rows[words, piece], bounds, labels, len(buckets) + 1
+            _Encoded(rows[:, piece], words, bounds), labels, len(buckets) + 1
         )
 
     in_reach, lengths = model.filters != 0, np.diff(bounds)
@@ -165,7 +165,7 @@ def _encode_all(texts: pa.Array | pa.ChunkedArray, hash_bits: int) -> tuple[_Enc
 
     Rows are numbered slice by slice, so the wide hashes of all texts are never held at once.
     """
-    buckets, parts = np.zeros(0, np.int64), []
+    buckets, parts, first = np.zeros(0, np.int64), [], 0
     for column in [part["text"] for part in slices(pa.table({"text": texts}))] or [texts]:
         pieces, words, bounds = _encode(column, hash_bits)
         codes, own = pd.factorize(pieces.ravel())
@@ -175,11 +175,11 @@ def _encode_all(texts: pa.Array | pa.ChunkedArray, hash_bits: int) -> tuple[_Enc
         new = np.flatnonzero(rows < 0)
         rows[new] = len(buckets) + np.arange(len(new))
         buckets = np.append(buckets, own[new])
-        parts.append(_Encoded(rows[codes].reshape(pieces.shape), words, bounds))
-    firsts = bounds_of([len(part.pieces) for part in parts]).tolist()
+        parts.append(_Encoded(rows[codes].reshape(pieces.shape), words + first, bounds))
+        first += len(pieces)
     encoded = _Encoded(
         np.vstack([part.pieces for part in parts]),
-        np.concatenate([part.words + first for part, first in zip(parts, firsts)]),
+        np.concatenate([part.words for part in parts]),
         bounds_of(np.concatenate([np.diff(part.bounds) for part in parts])),
     )
     return encoded, buckets
@@ -193,7 +193,8 @@ def _untrained(
         (len(widths), widths.max(), shape.dimensions), np.float32
     )
     filters[np.arange(widths.max()) >= widths[:, None]] = 0
-    embeddings = 0.002 * random.standard_normal((len(buckets) + 1, shape.dimensions), np.float32)
+    embeddings = random.standard_normal((len(buckets) + 1, shape.dimensions), np.float32)
+    embeddings *= 0.002
     embeddings[-1] = 0
     head = (
         np.zeros(len(widths)), np.zeros((shape.maxima, len(widths))), np.log([share / (1 - share)])
@@ -201,21 +202,28 @@ def _untrained(
     return TextCnn(shape.hash_bits, pd.Index(buckets), embeddings, filters, *head)
 
 
-def _association(rows: np.ndarray, bounds: np.ndarray, labels: np.ndarray, size: int) -> np.ndarray:
+def _association(sample: _Encoded, labels: np.ndarray, size: int) -> np.ndarray:
     """A starting value per bucket: how far it lifts the share of label 1, if that is not chance.
 
     Under max pooling only winning positions learn, so from a random start a telling word may never
     get a gradient. A long text holds any word more often, so chance goes by the texts' sizes, and
     the likelihood ratio must outweigh the number of buckets that were tried.
     """
-    rows, bounds = as_sets(rows, bounds)
-    in_ones = rows[np.repeat(labels == 1, np.diff(bounds))]
-    texts, ones = np.bincount(rows, None, size), np.bincount(in_ones, None, size)
+    texts, ones = np.zeros((2, size), np.int32)
+    for label, words in zip(labels, np.split(sample.words, sample.bounds[1:-1])):
+        # An indexed sum counts a bucket once, however often the text has it.
+        rows = sample.pieces[words]
+        texts[rows] += 1
+        ones[rows] += label == 1
+    met = np.flatnonzero(texts)
+    texts, ones = texts[met], ones[met]
     base = (ones.sum() + 1) / (texts.sum() + 2)
     share = (ones + base) / (texts + 1)
     evidence = ones * np.log(share / base) + (texts - ones) * np.log((1 - share) / (1 - base))
     lift = np.maximum(share - base, 0) / (1 - base)
-    return np.where(evidence > np.log(np.count_nonzero(texts > 1) + 1), lift, 0)
+    values = np.zeros(size)
+    values[met] = np.where(evidence > np.log(np.count_nonzero(texts > 1) + 1), lift, 0)
+    return values
 
 
 class _Adam:

@@ -55,10 +55,7 @@ class Words:
 
     def phrases(self, first: np.ndarray, length: np.ndarray | int) -> np.ndarray:
         """Hash the runs of `length` words that begin at the words numbered `first`."""
-        count = len(self.hashes)
-        running = bounds_of(self.hashes * np.cumprod(np.full(count, _BASE)))
-        unshift = np.cumprod(np.full(count, _BASE_INVERSE))
-        return mix((running[first + length] - running[first]) * unshift[first])
+        return hash_phrases(self.hashes, first, length)
 
     def shingle_sets(
         self, first: np.ndarray, lengths: np.ndarray, width: int
@@ -72,6 +69,13 @@ class Words:
         return as_sets(self.phrases(ranges(first, counts), widths), bounds_of(counts))
 
 
+def hash_phrases(hashes: np.ndarray, first: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+    """Like `Words.phrases`, from the hashes of the words alone."""
+    running = bounds_of(hashes * np.cumprod(np.full(len(hashes), _BASE)))
+    unshift = np.cumprod(np.full(len(hashes), _BASE_INVERSE))
+    return mix((running[first + length] - running[first]) * unshift[first])
+
+
 def hash_ranges(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Hash byte ranges eight bytes at a time, keying each piece by the bytes left from there."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])

@@ -9,6 +9,7 @@ from starwake.sources.datasets import small_table
 from starwake.sources.scratch import materialize
 from tests.llm.corpus import documents, edited, odd_rows, prose, sentence, with_clashes
 from tests.llm.test_classifiers import LABELS, insulting
+from tests.plans import plan_of, watch_writes
 
 CLEAN = {n: sentence(n, 150) for n in range(200) if n % 8}
 PASSAGE = " ".join(prose(3, 150)[40:100])
@@ -54,6 +55,23 @@ def test_stage_by_stage(spark, source):
     assert kept[4] and kept[4] < kept[3]
 
 
+def test_rows_reach_python_in_small_batches_only(spark, source, monkeypatch):
+    setting, limits = "spark.sql.execution.arrow.maxBytesPerBatch", []
+    before = spark.conf.get(setting)
+
+    def note_limit(rows):
+        if "Arrow" in plan_of(rows):
+            limits.append(int(spark.conf.get(setting).rstrip("b")))
+
+    watch_writes(monkeypatch, note_limit)
+    docs = spark.read.parquet(f"{source}/documents.parquet")
+    for name in ("toxicity", "near_duplicates", "substring_dedup"):
+        limits.clear()
+        docs = materialize(dict(corpus_pipeline.STAGES)[name](spark, docs, source))
+        assert max(limits) <= 1 << 20, name
+        assert spark.conf.get(setting) == before
+
+
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_source(spark, tmp_path, [])).collect() == []
 
