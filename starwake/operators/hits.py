daily_run: read each input once and reuse what the run wrote

Symptom: daily_run scanned the whole history and snapshot again for every step that needed only their live versions, and worked out the last run and the previous versions twice.
Evidence: On 0.11 GB it read 14,611,287 rows from inputs that hold 2.1 million: the history 5 times, the snapshot 9 times and the parsed hits 7 times.
Fix: A new Transaction lets a job read its own writes before its single commit. History and snapshot are divided into parts in one scan each, labels come from the written staging table, trends from the written last closed versions and the list of runs from the run log. Staging and quarantine skip the pages of parsed hits that they do not need. ingest_history shares the change.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 998 -> 1062 s, shuffle 2.01 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 2.66 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3511 -> 3217 s, shuffle 12.51 -> 12.56 GB, spill 0.00 -> 0.00 GB, read 23.94 -> 16.10 GB, longest task 29 -> 28 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1001 -> 986 s, shuffle 2.01 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 2.65 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -138,7 +138,8 @@ def triage(raw: DataFrame) -> DataFrame:
         F.when(~is_valid(), F.col("payload")).alias("payload"),
         F.when(~is_valid(), F.col("seq")).alias("_reject"),
     )
-    return first_per_key(rows, [*OBSERVATION_KEY, "_reject"], "seq").drop("_reject")
+    # The aggregate sorts by its key, so the rejects and each run lie together in a stored result.
+    return first_per_key(rows, ["_reject", *OBSERVATION_KEY], "seq").drop("_reject")
 
 
 def observations_of(triaged: DataFrame) -> DataFrame:

@@ -40,13 +40,17 @@ def trend_columns(start: str) -> list[Column | str]:
     ]
 
 
-def star_trends(snapshot: DataFrame, keeping: Sequence[str] = ()) -> DataFrame:
+def star_trends(
+    snapshot: DataFrame, keeping: Sequence[str] = (), closed: DataFrame | None = None
+) -> DataFrame:
     """Compare each open version with its repository's previous one.
 
     Growth is per version, not per day: an idle repository keeps its last growth. `keeping` names
-    further columns of the open version to return.
+    further columns of the open version to return. `closed` supplies the closed versions if they
+    are kept apart from `snapshot`; each repository's last one is enough.
     """
-    paired = open_versions(snapshot).join(previous_versions(snapshot), "repo_id", "left")
+    previous = previous_versions(snapshot if closed is None else closed)
+    paired = open_versions(snapshot).join(previous, "repo_id", "left")
     return paired.select(*trend_columns("dbt_valid_from"), *keeping)
 
 

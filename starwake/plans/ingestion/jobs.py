@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwake.functions.instants import instant
+from starwake.functions.instants import day_of, instant
 from starwake.operators import hits
 from starwake.operators.history import merge_staged, snapshot_each_run
 from starwake.operators.reduce import distinct_values, single_value
@@ -26,7 +26,7 @@ from starwake.sources import raw_store
 from starwake.sources.datasets import spread
 from starwake.sources.schemas import FINISHED_RUNS, HISTORY, QUARANTINE, RAW, SNAPSHOT, STAGING
 from starwake.sources.scratch import materialize, release
-from starwake.sources.warehouse import Warehouse, Write
+from starwake.sources.warehouse import Transaction, Warehouse, Write
 
 LANDED_RUNS = "landed_runs"
 _UNSUMMED = "runs_not_summed_up"
@@ -87,7 +87,7 @@ def ingest_history(
     A run is pending if it is later than every stored version and every finished run; older ones
     are left to `backfill_late_runs`. `until` postpones the runs after it.
     """
-    warehouse = Warehouse(spark, target, source)
+    warehouse = Transaction(spark, target, source)
     warehouse.commit(*_catch_up(warehouse, until).writes)
     return warehouse.table(HISTORY.name)
 
@@ -101,9 +101,10 @@ def daily_run(
     one pass and one commit, so a stopped job has applied none and a repeated job applies none.
     That commit also stores the tables repo_trends and repo_classification.
     """
-    warehouse = Warehouse(spark, target, source)
+    warehouse = Transaction(spark, target, source)
     snapshot = stored_snapshot(warehouse)
     runs, merged, last_run, writes = _catch_up(warehouse, until)
+    snapshot = snapshot.kept_in(warehouse)
     taken = snapshot.live
     if runs:
         taken = materialize(snapshot_each_run(merged, taken, snapshot.closed_from(runs[0]), runs))
@@ -111,7 +112,7 @@ def daily_run(
     elif not warehouse.holds(SNAPSHOT.name):
         writes.append(rewrite_snapshot(snapshot.rows))
     if runs or not warehouse.holds(marts.TRENDS):
-        writes += marts.trend_mart(warehouse, snapshot, taken)
+        writes.append(marts.trend_mart(warehouse, snapshot, taken))
     if runs or (warehouse.holds(STAGING.name) and not warehouse.holds(marts.LABELS)):
         writes.append(marts.label_mart(last_run))
     warehouse.commit(*writes)
@@ -128,11 +129,12 @@ class _Pending(NamedTuple):
     writes: list[Write]
 
 
-def _catch_up(warehouse: Warehouse, until: datetime | None) -> _Pending:
+def _catch_up(warehouse: Transaction, until: datetime | None) -> _Pending:
     history = stored_history(warehouse, optional=True)
     finished = None
     if warehouse.holds(FINISHED_RUNS.name):
         finished = single_value(warehouse.table(FINISHED_RUNS.name), F.max("run_ts"))
+    history = history.kept_in(warehouse)
     applied = max(filter(None, [finished, history.latest_start()]), default=None)
     raw = warehouse.input(RAW)
     if applied:
@@ -140,21 +142,27 @@ def _catch_up(warehouse: Warehouse, until: datetime | None) -> _Pending:
     if until:
         raw = raw.where(F.col("run_ts") <= instant(until))
 
-    triaged = materialize(hits.triage(spread(raw)))
+    triaged = materialize(hits.triage(spread(raw)).withColumn("run_day", day_of("run_ts")))
     staged = hits.as_staged(hits.observations_of(triaged))
-    runs = distinct_values(staged, "loaded_at")
+    log = materialize(_run_log(triaged))
+    runs = distinct_values(log, "run_ts")
     merged, last_run = history.live, warehouse.table_or_empty(STAGING)
     writes = [quarantine(warehouse, hits.rejects_of(triaged))]
     if runs:
         merged = materialize(merge_staged(history.live, staged))
-        last_run = staged.where(F.col("loaded_at") == instant(runs[-1]))
-        writes.append(Write(STAGING.name, last_run))
-        writes.append(Write(FINISHED_RUNS.name, _run_log(triaged), replacing=()))
+        last_run = warehouse.write(Write(STAGING.name, _staged_run(triaged, runs[-1])))
+        writes.append(Write(FINISHED_RUNS.name, log, replacing=()))
     if runs or not warehouse.holds(HISTORY.name):
         writes.append(history.advance(merged))
     return _Pending(runs, merged, last_run, writes)
 
 
+def _staged_run(triaged: DataFrame, run: datetime) -> DataFrame:
+    # Spark skips Parquet pages by a date, but not by a zoneless timestamp.
+    of_run = (F.col("run_day") == instant(run).cast("date")) & (F.col("run_ts") == instant(run))
+    return hits.as_staged(hits.observations_of(triaged.where(of_run)))
+
+
 def _run_log(triaged: DataFrame) -> DataFrame:
     counts = triaged.groupBy("run_ts").agg(
         F.count_if(hits.is_valid()).alias("repos"),

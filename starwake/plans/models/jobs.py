@@ -15,7 +15,7 @@ from starwake.plans.models.views import publish_models
 from starwake.plans.stored import rewrite_snapshot, stored_snapshot
 from starwake.sources.schemas import HISTORY, SNAPSHOT, STAGING
 from starwake.sources.scratch import materialize, release
-from starwake.sources.warehouse import Warehouse, Write
+from starwake.sources.warehouse import Transaction, Warehouse, Write
 
 
 def build_models(
@@ -37,7 +37,7 @@ def publish_marts(spark: SparkSession, source: str, target: str | None = None) -
     Return both releases as read back, trends and labels matched by repository. From then on
     `daily_run` keeps the tables repo_trends and repo_classification current by itself.
     """
-    warehouse = Warehouse(spark, target, source)
+    warehouse = Transaction(spark, target, source)
     snapshot, writes = stored_snapshot(warehouse), []
     # A model can only be known to be current if its source table is in the same warehouse.
     if not warehouse.holds(STAGING.name):
@@ -47,7 +47,7 @@ def publish_marts(spark: SparkSession, source: str, target: str | None = None) -
     if not warehouse.holds(SNAPSHOT.name):
         writes.append(rewrite_snapshot(snapshot.rows))
     if not warehouse.holds(marts.TRENDS):
-        writes += marts.trend_mart(warehouse, snapshot, snapshot.live)
+        writes.append(marts.trend_mart(warehouse, snapshot, snapshot.live))
     warehouse.commit(*writes)
 
     first = _release(warehouse, 1)

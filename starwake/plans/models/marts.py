@@ -16,7 +16,7 @@ from starwake.operators.reduce import last_per_key
 from starwake.operators.trends import closed_versions, star_trends
 from starwake.plans.stored import StoredVersions
 from starwake.sources.schemas import SNAPSHOT, STAGING, Table
-from starwake.sources.warehouse import Warehouse, Write
+from starwake.sources.warehouse import Transaction, Warehouse, Write
 
 TRENDS = "repo_trends"
 LABELS = "repo_classification"
@@ -54,14 +54,15 @@ def label_mart(staged: DataFrame) -> Write:
     return Write(LABELS, classification(staged), derived_from=STAGING.name)
 
 
-def trend_mart(warehouse: Warehouse, snapshot: StoredVersions, merged: DataFrame) -> list[Write]:
-    """Store the trends that `snapshot` has once `merged` takes the place of its open versions."""
-    earlier = warehouse.table(LAST_CLOSED) if warehouse.holds(LAST_CLOSED) else snapshot.rows
+def trend_mart(warehouse: Transaction, snapshot: StoredVersions, merged: DataFrame) -> Write:
+    """Store the trends that `snapshot` has once `merged` takes the place of its open versions.
+
+    The last closed versions are written at once, so that the trends need not read the others.
+    """
+    earlier = warehouse.table(LAST_CLOSED) if warehouse.holds(LAST_CLOSED) else snapshot.closed()
     closed = closed_versions(earlier).select(*_LAST_CLOSED_COLUMNS)
     versions = merged.unionByName(closed, allowMissingColumns=True)
     all_closed = closed_versions(versions).select(*_LAST_CLOSED_COLUMNS)
     last_closed = last_per_key(all_closed, ["repo_id"], "dbt_valid_from")
-    return [
-        Write(TRENDS, star_trends(versions), derived_from=SNAPSHOT.name),
-        Write(LAST_CLOSED, last_closed, derived_from=SNAPSHOT.name),
-    ]
+    stored = warehouse.write(Write(LAST_CLOSED, last_closed, derived_from=SNAPSHOT.name))
+    return Write(TRENDS, star_trends(merged, closed=stored), derived_from=SNAPSHOT.name)

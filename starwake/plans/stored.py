@@ -6,7 +6,7 @@ from collections.abc import Collection
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starwake.functions.instants import instant, naive_utc
@@ -16,7 +16,14 @@ from starwake.operators.runs import latest_valid_run
 from starwake.operators.scd2 import HISTORY_LAYOUT, SNAPSHOT_LAYOUT, Layout
 from starwake.sources.datasets import no_rows, spread
 from starwake.sources.schemas import HISTORY, QUARANTINE, RAW, SNAPSHOT, Table
-from starwake.sources.warehouse import LIVE_PART, RECENT_PART, Warehouse, Write, read_table
+from starwake.sources.warehouse import (
+    LIVE_PART,
+    RECENT_PART,
+    Transaction,
+    Warehouse,
+    Write,
+    read_table,
+)
 
 LIVE_PARTS = (LIVE_PART, RECENT_PART)
 CLOSED_PART = "closed"
@@ -49,6 +56,13 @@ class StoredVersions:
             return no_rows(self._warehouse.spark, self._table)
         return self._warehouse.input(self._table)
 
+    def closed(self) -> DataFrame:
+        """The closed versions."""
+        if not self._divided:
+            return self.rows.where(~self._layout.is_live())
+        parts = [part for part in self._warehouse.parts(self._table.name) if part not in LIVE_PARTS]
+        return self._warehouse.table(self._table.name, parts)
+
     def latest_start(self) -> datetime | None:
         """When the newest version started, if there is one."""
         return self._latest or single_value(self.rows, F.max(self._layout.start))
@@ -68,6 +82,22 @@ class StoredVersions:
         parts = [part for part in self._warehouse.parts(name) if not CLOSED_PART < part < first]
         return self._warehouse.table(name, parts)
 
+    def kept_in(self, transaction: Transaction) -> StoredVersions:
+        """These versions as a table of `transaction`, which gets them in one scan if it lacks them.
+
+        While they are in the source, every step that needs the live ones has to scan them all.
+        """
+        table, layout, seen = self._table, self._layout, Observation()
+        if self._absent or transaction.holds(table.name):
+            return self
+        # A row that is neither live nor closed is left out, as by `advance`, but its start counts.
+        rows = self.rows.observe(seen, F.max(layout.start).cast("string").alias("latest"))
+        transaction.write(_write(table, layout, rows.where(layout.is_live().isNotNull())))
+        kept = StoredVersions(transaction, table, layout)
+        if latest := seen.get["latest"]:
+            kept._latest = datetime.fromisoformat(latest)
+        return kept
+
     def advance(self, merged: DataFrame) -> Write:
         """Replace the live versions by `merged`, which holds what became of them and new ones."""
         if self._divided:

@@ -41,6 +41,7 @@ RECENT_PART = "recent"
 UNDIVIDED_PART = "all"
 
 _PART_COLUMN = "_part"
+_NEVER_LISTED = "folders_never_listed"
 _PUBLISHING = threading.Lock()
 
 
@@ -190,7 +191,8 @@ class Warehouse:
     def superseded_folders(self, keep_commits: int = 1) -> list[str]:
         """List the folders that only commits older than the newest `keep_commits` refer to.
 
-        They are what a retention policy may remove once no reader is that far behind.
+        They are what a retention policy may remove once no reader is that far behind. Parts that a
+        `Transaction` replaced before it published them are among them.
         """
         if keep_commits < 1:
             raise ValueError("The newest commit must be kept")
@@ -205,6 +207,7 @@ class Warehouse:
             }
             for group in (names[:-keep_commits], names[-keep_commits:])
         )
+        old.update(self._newest_commit()["notes"].get(_NEVER_LISTED, ()))
         return sorted(f"{self.root}/{folder}" for folder in old - kept)
 
     def _store(self, write: Write) -> _Stored:
@@ -249,6 +252,43 @@ class Warehouse:
         return json.loads(files.read_text(self.spark, f"{self.root}/_commits/{name}"))
 
 
+class Transaction(Warehouse):
+    """A warehouse in which a job can read its own writes before it commits them.
+
+    Later steps then use the written files instead of computing the same rows again. Nobody else
+    sees them until the next `commit`, which publishes them together with its own writes.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, source: str | None = None):
+        super().__init__(spark, root, source)
+        self._published = self._commit
+        self._early: list[_Stored] = []
+
+    def write(self, write: Write) -> DataFrame:
+        """Run one write of the next commit now, and read its table back."""
+        self._early.append(self._store(write))
+        self._commit = {**self._published, "tables": self._tables_after(self._early)}
+        return self.table(write.table)
+
+    def _tables_after(self, stored: list[_Stored]) -> dict[str, Any]:
+        tables = dict(self._published["tables"])
+        for done in stored:
+            tables[done.write.table] = done.applied_to(tables.get(done.write.table))
+        return tables
+
+    def _publish(self, stored: list[_Stored]) -> None:
+        stored = [*self._early, *stored]
+        # A part that one commit both writes and replaces is noted for `superseded_folders`.
+        unlisted = {folder for done in stored for folder in done.folders.values()}
+        for entry in self._tables_after(stored).values():
+            unlisted.difference_update(*entry["parts"].values())
+        if unlisted:
+            self.set_note(_NEVER_LISTED, sorted(unlisted.union(self.note(_NEVER_LISTED) or ())))
+        self._commit, self._early = self._published, []
+        super()._publish(stored)
+        self._published = self._commit
+
+
 def read_table(spark: SparkSession, location: str, table: Table) -> DataFrame:
     """Read a table from a warehouse or from a folder of plain datasets, whichever `location` is."""
     return Warehouse(spark, location).input(table)

@@ -29,6 +29,17 @@ def watch_writes(monkeypatch, inspect: Callable[[DataFrame], None]) -> None:
     monkeypatch.setattr(DataFrameWriter, "parquet", inspected)
 
 
+def scans_of(frames: list[DataFrame], folder: str) -> int:
+    """Count the scans in these plans that read files with `folder` in their path."""
+    count = 0
+    for rows in frames:
+        leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+        for leaf in map(leaves.apply, range(leaves.size())):
+            if leaf.nodeName() == "LogicalRelation":
+                count += any(folder in path for path in leaf.relation().inputFiles())
+    return count
+
+
 def rows_shuffled(rows: DataFrame) -> int:
     """Run a plan and add up the rows that its exchanges wrote."""
     execution = rows._jdf.queryExecution()

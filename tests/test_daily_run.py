@@ -15,8 +15,8 @@ from starwake.sources.warehouse import Warehouse
 from tests import naive
 from tests.awkward import RUNS, awkward_tables
 from tests.compare import assert_same_rows
-from tests.plans import plan_of
-from tests.rows import day, hit, read_rows, snapshot_version, version, write_tables
+from tests.plans import plan_of, scans_of
+from tests.rows import day, hit, raw_row, read_rows, snapshot_version, version, write_tables
 
 INPUTS = ("raw_repos", "repo_history", "repo_history_snapshot")
 OUTPUTS = ("staging_cleaned", "repo_history", "repo_history_snapshot")
@@ -171,3 +171,59 @@ def test_a_later_run_reads_no_closed_version(spark, tmp_path, target, written):
 
     assert_same_rows(daily_run(spark, source, target), THREE_RUN_TRENDS)
     assert not [path for rows in written for path in rows.inputFiles() if "_part=closed" in path]
+
+
+def test_each_input_is_scanned_once(spark, awkward_source, target, written):
+    daily_run(spark, awkward_source, target)
+
+    assert [scans_of(written, f"/{name}.parquet/") for name in INPUTS] == [1, 1, 1]
+    trends = [rows for rows in written if "prev_stars" in rows.columns]
+    assert scans_of(trends, "/last_closed_versions/") == 1
+    assert scans_of(trends, "/_part=closed") == 0
+    labels = [rows for rows in written if "topic_reclassified" in rows.columns]
+    assert scans_of(labels, f"{target}/staging_cleaned/") == 1
+
+
+def test_nulls_repeats_and_odd_runs(spark, tmp_path, target):
+    history = [
+        version(1, day(1), stars=4),
+        version(None, day(1), name=None),
+        {**version(3, day(2)), "is_current": None},
+    ]
+    source = write_tables(
+        tmp_path,
+        raw_repos=[
+            hit(day(2), 1, 1, stars=99),
+            hit(day(3), 1, 1, stars=5),
+            hit(day(3), 2, 2, name="gpt", stars=None),
+            *[hit(day(3.5), 1, 1, name=None, stars=10)] * 2,
+            raw_row(day(3.5), 2, None),
+            # This payload is broken on purpose, so that the newest run has no valid hit.
+            raw_row(day(4), 1, "{"),
+        ],
+        repo_history=history,
+        repo_history_snapshot=[
+            snapshot_version(1, day(1), stars=4),
+            snapshot_version(None, day(0), day(1)),
+            snapshot_version(None, day(1), name=None),
+            snapshot_version(4, day(0), day(1), stars=2),
+            *[snapshot_version(4, day(1), stars=3)] * 2,
+            snapshot_version(5, None, day(1)),
+        ],
+    )
+    expected = [
+        (1, None, "DE", 10, 5, 5, 100.0, day(3.5), "OTHER"),
+        (2, "gpt", "DE", None, None, None, None, day(3), None),
+        (None, None, "DE", 1, None, None, None, day(1), None),
+        *[(4, "repo", "DE", 3, 2, 1, 50.0, day(1), None)] * 2,
+    ]
+    assert_same_rows(daily_run(spark, source, target), expected)
+
+    stored = Warehouse(spark, target)
+    assert_same_rows(stored.table("finished_runs"), [(day(3), 2, 0), (day(3.5), 1, 1)])
+    assert_same_rows(stored.table("quarantine").select("reason"), [("empty",), ("not_object",)])
+    assert_same_rows(stored.table("staging_cleaned").select("repo_id", "stars"), [(1, 10)])
+    assert_same_rows(
+        stored.table("repo_history").select("repo_id", "stars", "is_current"),
+        [(1, 4, False), (1, 5, False), (1, 10, True), (2, None, True), (None, 1, True)],
+    )

@@ -17,7 +17,7 @@ from starwake.plans.models.reports import stage
 from starwake.plans.quality.jobs import validate_sources
 from starwake.sources import datasets, scratch
 from starwake.sources.schemas import SchemaError
-from starwake.sources.warehouse import ConcurrentWriteError, Warehouse, Write
+from starwake.sources.warehouse import ConcurrentWriteError, Transaction, Warehouse, Write
 from tests.rows import as_arrow, day, hit, staged, version, write_tables
 
 
@@ -75,6 +75,25 @@ def test_jobs_conflict_only_over_tables_they_used(spark, target):
     assert Warehouse(spark, target).tables() == ["a", "b"]
 
 
+def test_a_transaction_alone_sees_its_writes_until_it_commits(spark, target):
+    job, rival = Transaction(spark, target), Transaction(spark, target)
+    parity = F.when(F.col("id") % 2 == 0, "even").otherwise("odd")
+    early = job.write(Write("t", spark.range(4), parity))
+    rival.write(Write("t", spark.range(9)))
+    assert ids(job, "t", ["odd"]) == [1, 3]
+    assert Warehouse(spark, target).tables() == []
+
+    job.commit(Write("t", spark.range(4, 6), parity, replacing=["odd"]), Write("copy", early))
+    job.commit()
+    with pytest.raises(ConcurrentWriteError):
+        rival.commit()
+
+    reader = Warehouse(spark, target)
+    assert (ids(reader, "t"), ids(reader, "copy")) == ([0, 2, 4, 5], [0, 1, 2, 3])
+    [replaced] = reader.superseded_folders()
+    assert sorted(row.id for row in spark.read.parquet(replaced).collect()) == [1, 3]
+
+
 @pytest.mark.parametrize("found", ["missing", "string"])
 def test_a_missing_or_mistyped_column_stops_a_job(spark, tmp_path, target, found):
     table = as_arrow("repo_history", [version(1, day(1))]).drop_columns("stars")
