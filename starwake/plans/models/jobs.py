@@ -40,10 +40,12 @@ def publish_marts(spark: SparkSession, source: str, target: str | None = None) -
     warehouse = Transaction(spark, target, source)
     snapshot, writes = stored_snapshot(warehouse), []
     # A model can only be known to be current if its source table is in the same warehouse.
-    if not warehouse.holds(STAGING.name):
-        writes.append(Write(STAGING.name, warehouse.input(STAGING)))
-    if writes or not warehouse.holds(marts.LABELS):
+    new_staging = not warehouse.holds(STAGING.name)
+    if new_staging:
+        warehouse.write(Write(STAGING.name, warehouse.input(STAGING)))
+    if new_staging or not warehouse.holds(marts.LABELS):
         writes.append(marts.label_mart(warehouse.input(STAGING)))
+    snapshot = snapshot.kept_in(warehouse)
     if not warehouse.holds(SNAPSHOT.name):
         writes.append(rewrite_snapshot(snapshot.rows))
     if not warehouse.holds(marts.TRENDS):

@@ -11,9 +11,10 @@ from starwake.plans.history.jobs import rollback_history
 from starwake.plans.ingestion.jobs import land_raw, refresh_staging
 from starwake.plans.models.jobs import export_bi_extract, publish_marts
 from starwake.plans.models.views import publish_views
-from starwake.sources import raw_store
+from starwake.sources import files, raw_store
 from starwake.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql, assert_same_rows
+from tests.plans import scans_of
 from tests.rows import day, hit, snapshot_version, staged, version, write_tables
 
 
@@ -47,6 +48,45 @@ def test_two_releases_and_a_repeat(spark, behind, target):
     assert [model.inputFiles() for model in load_serving(spark, target)] == stored
 
 
+def test_publishing_scans_each_input_once(spark, behind, target, written):
+    publish_marts(spark, behind, target)
+    inputs = ("staging_cleaned", "repo_history", "repo_history_snapshot", "raw_repos")
+    assert [scans_of(written, f"/{name}.parquet/") for name in inputs] == [1, 1, 1, 1]
+
+
+def test_a_release_that_stops_publishes_nothing(spark, behind, target, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(files, "publish_text", stop)
+    with pytest.raises(InterruptedError):
+        publish_marts(spark, behind, target)
+    assert Warehouse(spark, target).tables() == []
+
+
+def test_releases_keep_null_and_repeated_ids(spark, tmp_path, target):
+    source = write_tables(
+        tmp_path,
+        staging_cleaned=[staged(None, name=None), *[staged(1, name="etl")] * 2],
+        repo_history=[],
+        repo_history_snapshot=[
+            snapshot_version(1, day(1), day(2), stars=3),
+            snapshot_version(1, day(2), day(3), stars=None),
+            snapshot_version(1, day(3), name=None, stars=4),
+            snapshot_version(2, day(1), day(2)),
+            snapshot_version(None, day(1)),
+        ],
+        raw_repos=[],
+    )
+    release = [
+        *[(1, None, "DE", 4, None, None, None, day(3), "etl", 2, 0, "DE")] * 2,
+        (None, "repo", "DE", 1, None, None, None, day(1), *[None] * 4),
+        (*[None] * 9, 0, 0, "OTHER"),
+    ]
+    expected = [(number, *row) for number in (1, 2) for row in release]
+    assert_same_rows(publish_marts(spark, source, target), expected)
+
+
 def test_a_later_session_reads_the_stored_models(spark, behind, target):
     publish_marts(spark, behind, target)
     later = spark.newSession()
