chat_round_trip: cut the Python work per character and per value

Symptom: Formatting conversations and reading them back took far more CPU than copying their text needs.
Evidence: On 0.05 GB, Python took 188 of 316 CPU seconds per GB. Most went to a lookahead tried at every character when escaping, a lazy pattern when parsing, and one Arrow scalar per field of every turn.
Fix: The escaping pattern is built once, starts with literals and runs only on texts that hold one of them. Parsing finds the markers by substring search. Nested Arrow columns are converted a slice at a time, and plain fields are looked up directly. The results are unchanged.
Effect: at 0.6 GB of input CPU 260 -> 193 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 618 -> 421 s, shuffle 1.70 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 35 -> 22 s, peak JVM execution memory of a task 169 -> 169 MB; with hot keys, at 0.6 GB of input CPU 225 -> 220 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 512 << 10
+SLICE_ROWS = 256
 
 
 @contextmanager
@@ -39,3 +40,14 @@ def rebatched(rows: pa.Table) -> pa.Table:
         step = max(batch.num_rows * BATCH_BYTES // max(batch.nbytes, 1), 1)
         pieces += [batch.slice(start, step) for start in range(0, batch.num_rows, step)]
     return pa.Table.from_batches(pieces) if pieces else rows
+
+
+def nested_values(column: pa.Array) -> Iterator:
+    """The values of a column of lists or structs, as NumPy arrays and dicts, with None for null.
+
+    Converting a slice at once costs several times less than `as_py` or `to_pylist`, which wrap
+    every field in an Arrow scalar first.
+    """
+    for start in range(0, len(column), SLICE_ROWS):
+        some = column.slice(start, SLICE_ROWS)
+        yield from some.to_pandas(integer_object_nulls=True, deduplicate_objects=False)

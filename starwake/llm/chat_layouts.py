@@ -194,6 +194,8 @@ def _converted(raw: bytes | None, layouts: Sequence[Layout], chosen: dict) -> tu
 
 def _at(record: object, path: str) -> list:
     """The values at a path, without nulls."""
+    if path.isidentifier() and isinstance(record, dict):
+        return [] if (value := record.get(path)) is None else [value]
     values = [record]
     for step in path.split("."):
         values = [each.get(step.removesuffix("[]")) for each in values if isinstance(each, dict)]
@@ -210,5 +212,5 @@ def _as_text(value: object) -> str:
         return _as_text(value.get("text"))
     if isinstance(value, str):
         # JSON can spell half a surrogate pair, which UTF-8 cannot.
-        return value.encode(errors="replace").decode()
+        return value if value.isascii() else value.encode(errors="replace").decode()
     return "" if value is None else json.dumps(value)

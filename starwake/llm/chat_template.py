@@ -7,12 +7,14 @@ them, and their own backslashes are doubled. Dropping each escaping backslash un
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starwake.llm.batches import nested_values
 from starwake.llm.chat_layouts import LAYOUTS, TURNS, Layout, canonical_turns
 from starwake.llm.rows import with_fields
 
@@ -50,14 +52,17 @@ class Template:
             raise ValueError("Control strings need two characters or more, and no backslash")
         if any(one[0] in other[1:] for one in markers for other in markers):
             raise ValueError("No marker may hold a marker's first character further in")
+        controls = (*markers, *self.reserved, "\\")
+        # With a literal at the start of each choice, a search skips all other characters.
+        choices = (f"{re.escape(each[0])}(?={re.escape(each[1:])})" for each in controls)
+        object.__setattr__(self, "_risky", re.compile("|".join(choices)))
+        object.__setattr__(self, "_initials", {each[0] for each in controls})
 
-    def render(self, turns: list[dict]) -> tuple[str, list[tuple[int, int]]]:
+    def render(self, turns: Iterable[dict]) -> tuple[str, list[tuple[int, int]]]:
         """The text of these turns, and the ranges [start, end) of code points under the mask."""
-        controls = (self.opening, self.divider, self.closing, *self.reserved, "\\")
-        risky = re.compile(f"(?={'|'.join(map(re.escape, controls))}).", re.DOTALL)
         pieces, spans, length = [], [], 0
         for turn in turns:
-            role, text = (risky.sub(r"\g<0>\\", turn[name]) for name in ("role", "text"))
+            role, text = self._escaped(turn["role"]), self._escaped(turn["text"])
             head = self.opening + role + self.divider
             if turn["role"] == self.trained_role:
                 start = length + len(head)
@@ -68,14 +73,29 @@ class Template:
 
     def parse(self, formatted: str) -> list[tuple[str, str]]:
         """The (role, text) of each turn that `render` wrote."""
-        markers = map(re.escape, (self.opening, self.divider, self.closing))
-        found = re.findall("{}(.*?){}(.*?){}\n".format(*markers), formatted, re.DOTALL)
-        return [(unescaped(role), unescaped(text)) for role, text in found]
+        turns, position, ending = [], 0, f"{self.closing}\n"
+        while (opened := formatted.find(self.opening, position)) >= 0:
+            role_start = opened + len(self.opening)
+            if (role_end := formatted.find(self.divider, role_start)) < 0:
+                break
+            text_start = role_end + len(self.divider)
+            if (text_end := formatted.find(ending, text_start)) < 0:
+                break
+            role, text = formatted[role_start:role_end], formatted[text_start:text_end]
+            turns.append((unescaped(role), unescaped(text)))
+            position = text_end + len(ending)
+        return turns
+
+    def _escaped(self, text: str) -> str:
+        for initial in self._initials:
+            if initial in text:
+                return self._risky.sub(r"\g<0>\\", text)
+        return text
 
 
 def unescaped(text: str) -> str:
     """A role or text as it was before formatting."""
-    return _ESCAPED.sub(r"\1", text)
+    return _ESCAPED.sub(r"\1", text) if "\\" in text else text
 
 
 def format_chats(
@@ -90,7 +110,8 @@ def format_chats(
     @F.arrow_udf("formatted string, loss_spans array<struct<start: long, end: long>>")
     def render(batch: pa.Array) -> pa.Array:
         rows = [
-            template.render(turns.as_py()) if turns.is_valid else (None, None) for turns in batch
+            (None, None) if turns is None else template.render(turns)
+            for turns in nested_values(batch)
         ]
         return pa.array(rows, pa.struct({"formatted": pa.string(), "loss_spans": _SPANS}))
 
@@ -100,15 +121,16 @@ def format_chats(
 def read_back(chats: DataFrame, template: Template = Template()) -> DataFrame:
     """Set turns and loss_text, all text under the mask, from formatted and loss_spans alone."""
 
-    def recovered(text: str | None, spans: list[dict] | None) -> tuple:
+    def recovered(text: str | None, spans: Iterable[dict] | None) -> tuple:
         if text is None:
             return None, None
-        masked = (unescaped(text[span["start"] : span["end"]]) for span in spans or ())
+        spans = () if spans is None else spans
+        masked = (unescaped(text[span["start"] : span["end"]]) for span in spans)
         return template.parse(text), "".join(masked)
 
     @F.arrow_udf("turns array<struct<role: string, text: string>>, loss_text string")
     def parse(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        rows = list(map(recovered, texts.to_pylist(), spans.to_pylist()))
+        rows = [recovered(text.as_py(), own) for text, own in zip(texts, nested_values(spans))]
         return pa.array(rows, pa.struct({"turns": TURNS, "loss_text": pa.string()}))
 
     return with_fields(chats, parse("formatted", "loss_spans"))

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import json
+import re
+import sys
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from starwake.llm.batches import SLICE_ROWS
 from starwake.llm.chat_layouts import canonical_turns, gather_turns
 from starwake.llm.chat_template import Template, format_chats, read_back, unescaped
 from starwake.sources.datasets import small_table
@@ -75,6 +78,52 @@ def test_any_turns_come_back_and_forge_nothing(turns):
     assert [text.count(each) for each in CONTROLS] == [len(turns)] * 3 + [0] * len(CONTROLS[3:])
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(HOSTILE, st.sampled_from([Template().reserved, ("[<s>", "<s>", "\n<", "éé")]))
+def test_every_control_string_is_escaped_even_where_they_overlap(text, reserved):
+    controls = (*CONTROLS[:3], *reserved, "\\")
+    escaped = "".join(char + "\\" * text.startswith(controls, at) for at, char in enumerate(text))
+    formatted, _ = Template(reserved=reserved).render([{"role": text, "text": text}])
+    assert formatted == f"<|turn|>{escaped}<|text|>{escaped}</s>\n"
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.sampled_from([*CONTROLS[:3], "</s>\n", *"\\a\n"]), min_size=8).map("".join))
+def test_whole_turns_are_found_in_any_jumble_of_markers(text):
+    found = re.findall(r"<\|turn\|>(.*?)<\|text\|>(.*?)</s>\n", text, re.DOTALL)
+    assert Template().parse(text) == [(unescaped(role), unescaped(said)) for role, said in found]
+
+
+def test_plain_text_goes_through_no_regular_expression():
+    template, searches, before = Template(), [], sys.getprofile()
+
+    def watch(_, event, function):
+        if event == "c_call" and isinstance(function.__self__, re.Pattern):
+            searches.append(function.__name__)
+
+    sys.setprofile(watch)
+    try:
+        turns = template.parse(template.render([{"role": "user", "text": "Hi"}])[0])
+    finally:
+        sys.setprofile(before)
+    assert (turns, searches) == ([("user", "Hi")], [])
+
+
+def test_null_texts_and_spans_in_a_long_batch(spark):
+    cases = [
+        (None, [{"start": 0, "end": 1}], None),
+        ("abcd", None, ""),
+        ("", [], ""),
+        ("abcd", [{"start": None, "end": 1}, {"start": 3, "end": None}], "ad"),
+        ("a😀cd", [{"start": 1, "end": 2**62 + 1}], "😀cd"),
+    ] * SLICE_ROWS
+    schema = "formatted string, loss_spans array<struct<start: long, end: long>>, masked string"
+    rows = read_back(small_table(spark, cases, schema)).collect()
+
+    assert len(rows) == len(cases)
+    assert [row.loss_text for row in rows] == [row.masked for row in rows]
+
+
 def test_odd_records_and_no_records(spark):
     long = sentence("long", 200_000)
     texts = [
